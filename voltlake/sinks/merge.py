@@ -1,0 +1,30 @@
+"""Upserts into a stored table that hand out surrogate ids and report what happened to each key."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from voltlake.operators.timeline import with_serial
+from voltlake.operators.versions import highest_id
+from voltlake.session import materialize
+from voltlake.sinks.parquet import ParquetWarehouse
+from voltlake.sinks.table import Table
+
+
+def upsert_with_ids(
+    warehouse: ParquetWarehouse, table: Table, incoming: DataFrame, id_column: str
+) -> DataFrame:
+    """Upsert rows with distinct, non-null keys. A stored key keeps its id; a new one gets the next.
+
+    Returns the table afterwards, with the ``action`` taken on each row (``inserted``, ``updated``
+    or ``kept``) and the id that it had before, which is null for an inserted row.
+    """
+    key, stored = list(table.key), warehouse.read(table)
+    matched = materialize(incoming.join(stored.select(*key, id_column), key, "left"))
+    is_new = F.col(id_column).isNull()
+    first_free = highest_id(stored, id_column)
+    inserted = with_serial(matched.where(is_new).drop(id_column), key, id_column, after=first_free)
+    warehouse.upsert(table, matched.where(~is_new).unionByName(inserted))
+
+    actions = matched.select(*key, F.when(is_new, "inserted").otherwise("updated").alias("action"))
+    outcome = warehouse.read(table).join(actions, key, "left").fillna({"action": "kept"})
+    return outcome.withColumn(id_column, F.when(F.col("action") != "inserted", F.col(id_column)))

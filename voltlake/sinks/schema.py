@@ -1,0 +1,69 @@
+"""The tables of the three layers and of the star schema."""
+
+from voltlake.sinks.table import Table
+from voltlake.sources.archive import FACT_METRICS, SCHEMAS, TIME, VALIDITY
+
+POSITION = {"kafka_partition": "int", "kafka_offset": "bigint"}
+
+BRONZE = Table(
+    "bronze_raw_data",
+    {**POSITION, "raw_data": "string", "ingestion_timestamp": TIME},
+    key=tuple(POSITION),
+    date_sql="ingestion_timestamp",
+    per_load=True,
+    required=("raw_data",),
+)
+
+SILVER = Table(
+    "silver_validated_data",
+    {
+        **POSITION,
+        "event_timestamp": TIME,
+        "voltage_v": "double",
+        "current_a": "double",
+        "power_kw": "double",
+        "solar_kw": "double",
+        "wind_kw": "double",
+        "fault_num": "int",
+        "fault_indicator": "string",
+        "temperature_c": "double",
+        "humidity_perc": "double",
+        "price_gbp": "double",
+        "data_quality_flag": "string",
+        "quality_score": "int",
+        "processed_timestamp": TIME,
+    },
+    key=tuple(POSITION),
+    date_sql="event_timestamp",
+    per_load=True,
+    defaults={"processed_timestamp": "current_timestamp()"},
+)
+
+MINUTE_FACTS = Table(
+    "fact_grid_metrics",
+    {"time_id": "bigint", "aggregated_timestamp": TIME, **FACT_METRICS},
+    key=("time_id", "aggregated_timestamp"),
+    date_sql="aggregated_timestamp",
+)
+
+# A month of minutes is a small file, so the calendar is partitioned by month.
+TIME_DIMENSION = Table(
+    "dim_time",
+    SCHEMAS["stored_times"],
+    key=("time_id",),
+    date_sql="try_to_timestamp(string(time_id div 1000000), 'yyyyMM')",
+)
+
+# The simplified price dimension: every price seen in a minute, never closed.
+PRICE_SNAPSHOTS = Table(
+    "dim_price",
+    {"price_value": "double", **VALIDITY},
+    key=("price_value", "effective_date"),
+    date_sql="effective_date",
+    defaults={"is_current": "true"},
+)
+
+# The full price dimension: one version per change, each closed by the next.
+PRICE_HISTORY = Table("dim_price_history", SCHEMAS["stored_prices"], key=("price_id",))
+
+LOCATION_DIMENSION = Table("dim_location", SCHEMAS["stored_locations"], key=("location_id",))

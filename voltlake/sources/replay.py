@@ -1,0 +1,63 @@
+"""Feeding an archived table to a streaming job in the order in which it arrived.
+
+An archive's files are in no particular order, but watermarks and per-device state depend on
+arrival. A replay cuts the table into spans of ``received_at`` in one pass and releases them one
+by one into a landing folder that the job reads.
+"""
+
+import math
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from voltlake.filesystem import Location
+from voltlake.functions.clock import epoch_micros
+from voltlake.sources import archive
+
+SPAN = "span"
+
+
+class Replay:
+    """A replay of one table through ``folder``. Opened again, it continues where it stopped."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, name: str, folder: str, min_spans: int = 2
+    ):
+        self._spark, self._name = spark, name
+        self._waiting, self._landing = f"{folder}/waiting", f"{folder}/landing"
+        if not Location(spark, self._landing).exists():
+            self._cut_into_spans(data_dir, min_spans)
+            Location(spark, self._landing).make_folder()
+
+    def stream(self) -> DataFrame:
+        """The released rows as a stream. A batch never splits a span, whose files are unordered."""
+        return archive.stream_reader(self._spark, self._name).parquet(f"{self._landing}/*")
+
+    def release_next(self) -> bool:
+        """Release the oldest waiting span; false if none is left."""
+        names = Location(self._spark, self._waiting).children()
+        spans = [int(name.removeprefix(f"{SPAN}=")) for name in names if name.startswith(SPAN)]
+        if not spans:
+            return False
+        oldest = Location(self._spark, f"{self._waiting}/{SPAN}={min(spans)}")
+        oldest.move_to(Location(self._spark, f"{self._landing}/{min(spans)}"))
+        return True
+
+    def steps(self) -> Iterator[DataFrame]:
+        """Yield the stream at least once, and again after each span that is released."""
+        self.release_next()
+        yield self.stream()
+        while self.release_next():
+            yield self.stream()
+
+    def _cut_into_spans(self, data_dir: str, min_spans: int) -> None:
+        rows = archive.read_table(self._spark, data_dir, self._name)
+        size = Location(self._spark, archive.table_path(data_dir, self._name)).size()
+        spans = max(min_spans, math.ceil(size / archive.batch_bytes(self._spark)))
+        arrival = epoch_micros("received_at")
+        first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+        width = ((last or 0) - (first or 0)) // spans + 1
+        spanned = rows.withColumn(SPAN, F.floor((arrival - (first or 0)) / width))
+        writer = spanned.write.partitionBy(SPAN).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self._waiting)
