@@ -1,8 +1,12 @@
 """Calendar arithmetic on zone-less UTC times."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from voltlake.functions.common import rows_from
+
 MICROS_PER_SECOND = 1_000_000
 # Devices are due to report this often.
 REPORTING_INTERVAL_SECONDS = 5
@@ -14,11 +18,42 @@ LAST_EPOCH_SECOND = 253_402_300_799
 WEEKEND_DAYS = (1, 7)
 
 
+def time_literal(time: datetime) -> Column:
+    """A zone-less constant. ``lit`` would read the time in the zone of the local machine."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
+def seconds(amount: int) -> Column:
+    """An interval to add to a time."""
+    return F.make_dt_interval(secs=F.lit(amount))
+
+
+def window_start(unit: str, time: Column | str) -> Column:
+    """Start of the tumbling ``minute``, ``hour`` or ``day``, for grouping events.
+
+    It costs a fraction of :func:`period_start`, but Spark leaves out the rows without a time.
+    """
+    return F.window(time, f"1 {unit}")["start"]
+
+
 def period_start(unit: str, time: Column | str) -> Column:
     """Start of the ``minute``, ``hour`` or ``day`` that holds the time."""
     return F.date_trunc(unit, time).cast("timestamp_ntz")
 
 
+def hour_and_day(hour_start: str) -> Column:
+    """Generator: the two trend periods that hold an hour, as ``grain`` and ``period_start``."""
+    return rows_from(
+        {"grain": F.lit(unit), "period_start": period_start(unit, hour_start)}
+        for unit in ("hour", "day")
+    )
+
+
+def quarter_of_day(time: Column | str) -> Column:
+    """0 for the night, 1 for the morning, 2 for the afternoon and 3 for the evening."""
+    return (F.hour(time) / 6).cast("int")
+
+
 def minute_id(time: Column | str) -> Column:
     """The minute as the number yyyyMMddHHmm. With twelve digits, it needs a bigint."""
     number = F.year(time).cast("bigint")
@@ -51,8 +86,8 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (epoch_micros(end) - epoch_micros(start)) / MICROS_PER_SECOND
 
 
-def from_epoch_seconds(seconds: Column) -> Column:
+def from_epoch_seconds(epoch_seconds: Column) -> Column:
     """Unix seconds as a time without their fraction; null outside the years 1970 to 9999."""
-    whole = seconds.try_cast("bigint")
+    whole = epoch_seconds.try_cast("bigint")
     time = F.timestamp_seconds(whole).cast("timestamp_ntz")
     return F.when(whole.between(0, LAST_EPOCH_SECOND), time)

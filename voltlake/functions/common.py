@@ -1,6 +1,7 @@
 """Small expressions without a subject of their own."""
 
 import operator
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -27,6 +28,11 @@ def percentage(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
+def shrunk_mean(total: Column, count: Column, prior: Column, prior_weight: float) -> Column:
+    """A mean that counts ``prior`` as so many more values. Without any values, it is the prior."""
+    return (F.zeroifnull(total) + prior * prior_weight) / (F.zeroifnull(count) + prior_weight)
+
+
 def computed_once(value: Column) -> Column:
     """The value as a generated column, for use in a ``select`` of its own.
 
@@ -34,3 +40,14 @@ def computed_once(value: Column) -> Column:
     away. It does neither with the output of a generator.
     """
     return F.explode(F.array(value))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body mentions it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def rows_from(records: Iterable[dict[str, Column]]) -> Column:
+    """Generator: one row for each record of named expressions."""
+    structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in records)
+    return F.inline(F.array(*structs))

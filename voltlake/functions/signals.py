@@ -35,3 +35,4 @@ SMOOTHING = {
     "humidity_pct": Smoothing(0.8, 60.0, LIMITS["humidity_pct"]),
     "price_gbp": Smoothing(0.85, 0.12, LIMITS["price_gbp"]),
 }
+SMOOTHED_COLUMNS = {name: f"smooth_{name}" for name in SMOOTHING}

@@ -1,13 +1,25 @@
 """The gold layer's aggregates. They work on batch and streaming DataFrames alike."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions.clock import calendar_fields, minute_id, period_start
+from voltlake.functions.clock import calendar_fields, minute_id, window_start
 from voltlake.functions.common import having
+from voltlake.operators.joins import with_zone
 
 MINUTE = "aggregated_timestamp"
 METRIC_INPUTS = ("event_time", "power_kw", "fault_num", "solar_kw", "temperature_c")
+PARTIAL_METRICS = {
+    "power_sum": "double",
+    "power_count": "bigint",
+    "max_fault_num": "int",
+    "total_solar_generated": "double",
+    "temperature_sum": "double",
+    "temperature_count": "bigint",
+    "event_count": "bigint",
+}
 
 
 def metrics() -> list[Column]:
@@ -39,10 +51,9 @@ def partial_metrics() -> list[Column]:
 
 def merged_partials() -> list[Column]:
     """Aggregates that combine rows of partial metrics into one such row."""
-    added = ("power_sum", "power_count", "temperature_sum", "temperature_count")
     return [
-        F.max("max_fault_num").alias("max_fault_num"),
-        *(F.sum(name).alias(name) for name in (*added, "total_solar_generated", "event_count")),
+        (F.max(name) if name == "max_fault_num" else F.sum(name)).alias(name)
+        for name in PARTIAL_METRICS
     ]
 
 
@@ -57,29 +68,39 @@ def finished_metrics() -> list[Column]:
     ]
 
 
-def per_minute(events: DataFrame, *aggregates: Column, by: tuple[str, ...] = ()) -> DataFrame:
+def per_minute(events: DataFrame, *aggregates: Column, by: Sequence[Column | str] = ()) -> DataFrame:
     """Aggregate events in tumbling minutes of ``event_time``; events without one are left out."""
     windows = events.groupBy(F.window("event_time", "1 minute"), *by).agg(*aggregates)
     start = F.col("window.start").cast("timestamp_ntz").alias(MINUTE)
     return windows.select(start, *windows.columns[1:])
 
 
-def minute_facts(events: DataFrame) -> DataFrame:
-    """One network-wide fact per minute with events."""
-    return per_minute(events, *metrics()).select(minute_id(MINUTE).alias("time_id"), "*")
+def minute_facts(events: DataFrame, *extra: Column) -> DataFrame:
+    """One network-wide fact per minute with events, with any ``extra`` aggregates."""
+    return per_minute(events, *metrics(), *extra).select(minute_id(MINUTE).alias("time_id"), "*")
+
+
+def zone_facts(events: DataFrame, meters: DataFrame) -> DataFrame:
+    """One fact per grid zone and minute with events.
+
+    Each device's minutes are totalled first, so no device can make the join to its zone skewed.
+    """
+    per_device = per_minute(events, *partial_metrics(), by=["device_id"])
+    totals = with_zone(per_device, meters).groupBy("grid_zone", MINUTE).agg(*merged_partials())
+    return totals.select("grid_zone", MINUTE, *finished_metrics())
 
 
 def time_dimension(events: DataFrame, time: str = "event_time") -> DataFrame:
     """One calendar row per minute with events."""
-    minutes = events.where(having(time)).select(period_start("minute", time).alias(MINUTE))
-    return minutes.distinct().select(*calendar_fields(MINUTE))
+    minutes = events.select(window_start("minute", time).alias("minute_start"))
+    return minutes.distinct().select(*calendar_fields("minute_start"))
 
 
 def price_snapshots(events: DataFrame) -> DataFrame:
     """One open, current version for every price seen in a minute."""
-    seen = events.where(having("event_time", "price_gbp")).select(
+    seen = events.where(having("price_gbp")).select(
         F.col("price_gbp").alias("price_value"),
-        period_start("minute", "event_time").alias("effective_date"),
+        window_start("minute", "event_time").alias("effective_date"),
     )
     return seen.distinct().withColumns(
         {"expiry_date": F.lit(None).cast("timestamp_ntz"), "is_current": F.lit(True)}

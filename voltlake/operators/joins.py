@@ -1,7 +1,7 @@
-"""Join helpers."""
+"""Helpers for joins and unions."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,12 +18,17 @@ def join_nullsafe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return joined.drop(*renamed.values())
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow, materialized rows for broadcast if counting shows that they are few.
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several DataFrames with the same column names."""
+    return reduce(DataFrame.unionByName, parts)
+
+
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their counted number is small.
 
     Otherwise the join is shuffled, and adaptive execution splits its hot keys.
     """
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
 def with_zone(rows: DataFrame, meters: DataFrame) -> DataFrame:

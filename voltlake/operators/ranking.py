@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# How many rows a glance at a table shows.
+PREVIEW_ROWS = 5
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
@@ -41,7 +44,7 @@ def _one_per_key(
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], size: int, rank_as: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, rank_as: str
 ) -> DataFrame:
     """The first ``size`` rows of each key, ranked from 1."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

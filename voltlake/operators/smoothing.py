@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.signals import UNLIMITED, Smoothing
 from voltlake.operators import step_scan
-from voltlake.operators.timeline import SLICE, Timeline
+from voltlake.operators.slicing import SLICE
+from voltlake.operators.timeline import Timeline
 
 # The scan travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(step_scan)

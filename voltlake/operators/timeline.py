@@ -3,108 +3,28 @@
 ``Window.partitionBy(device)`` sends every row of a device to one task, and a window without a
 partition sends it the whole table. A :class:`Timeline` gives the same answers in parallel:
 
-1. A sample of fixed size finds the keys that are too large, and points at which to cut them.
-2. The window runs within each slice between two cuts. Other keys are a single slice.
+1. Keys that are too large for a task are cut into slices. Every other key is a single slice.
+2. The window runs within each slice.
 3. One summary row per slice of a cut key tells each slice what came before or after it.
-
-The cuts only balance the work; any choice of them gives the same result. Their number follows the
-number of shuffle partitions and never the data, which bounds all that is collected or broadcast.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions.common import computed_once
 from voltlake.operators.joins import join_nullsafe
+from voltlake.operators.lookups import Lookup, row_number
+from voltlake.operators.ranking import top_per_key
+from voltlake.operators.slicing import SLICE, cut_large_keys, in_one_piece
 
-# Numbers the slices of a cut key from 1; it is 0 for a key in one piece.
-SLICE = "_slice"
 # Stands in for the key where one order runs over the whole table.
 WHOLE_TABLE = "_whole_table"
 
-SLICES_PER_PARTITION = 4
-MAX_SLICES = 65_536
-SAMPLES_PER_SLICE = 16
-
-
-@dataclass(frozen=True)
-class Lookup:
-    """A window function, split into its part within a slice and its part across slices."""
-
-    within: Callable[[WindowSpec], Column]
-    summarize: Callable[[Column], Column]
-    across: Callable[[Column, WindowSpec], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-def previous(value: Column | str) -> Lookup:
-    """The value in the key's preceding row; null in its first."""
-    return _neighbour(value, F.lag, F.max_by)
-
-
-def following(value: Column | str) -> Lookup:
-    """The value in the key's next row; null in its last."""
-    return _neighbour(value, F.lead, F.min_by)
-
-
-def running_sum(value: Column | str) -> Lookup:
-    """The sum of a non-null value over the key's rows up to and including this one."""
-    return Lookup(
-        within=lambda window: F.sum(value).over(_so_far(window)),
-        summarize=lambda _: F.sum(value),
-        across=lambda summary, slices: F.sum(summary).over(_before(slices)),
-        combine=lambda here, carried: here + F.coalesce(carried, F.lit(0)),
-    )
-
-
-def row_number() -> Lookup:
-    """The row's place within its key, from 1, as a bigint."""
-    return running_sum(F.lit(1))
-
-
-def earlier_max(value: Column | str) -> Lookup:
-    """The greatest value in the key's rows before this one."""
-    return Lookup(
-        within=lambda window: F.max(value).over(_before(window)),
-        summarize=lambda _: F.max(value),
-        across=lambda summary, slices: F.max(summary).over(_before(slices)),
-        combine=F.greatest,
-    )
-
-
-def latest(value: Column) -> Lookup:
-    """The last non-null value in the key's rows up to and including this one."""
-    return Lookup(
-        within=lambda window: F.last(value, ignorenulls=True).over(_so_far(window)),
-        summarize=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
-        across=lambda summary, slices: F.last(summary, ignorenulls=True).over(_before(slices)),
-        combine=F.coalesce,
-    )
-
-
-def _neighbour(value: Column | str, shift: Callable, edge: Callable) -> Lookup:
-    # The struct tells a neighbour whose value is null from a neighbour in another slice.
-    boxed = F.named_struct(F.lit("value"), value)
-    return Lookup(
-        within=lambda window: shift(boxed).over(window),
-        summarize=lambda position: edge(boxed, position),
-        across=lambda summary, slices: shift(summary).over(slices),
-        combine=lambda here, carried: F.coalesce(here, carried)["value"],
-    )
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
 
 @dataclass(frozen=True)
 class Timeline:
@@ -113,29 +33,28 @@ class Timeline:
     No two rows of a key may tie in ``order`` by the time they are annotated.
     """
 
-    rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    rows: DataFrame
     is_cut: bool
+    has_pile: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Cut the large keys of ``rows``; without keys, the whole table is one.
 
         This counts and samples the rows at once, and annotating reads them again. Pass a table
-        or a materialized result, and apply costly steps afterwards with :meth:`transform`.
+        or a materialized result, and apply filters and costly steps to the timeline afterwards.
         """
         if not keys:
-            rows, keys = rows.select("*", computed_once(F.lit(0)).alias(WHOLE_TABLE)), [WHOLE_TABLE]
-        cuts = _draw_cuts(rows, keys, order)
-        if cuts.num_rows == 0:
-            return cls.uncut(rows, keys, order)
-        return cls(_assign_slices(rows, cuts, keys, order), tuple(keys), tuple(order), True)
+            keys = [WHOLE_TABLE]
+            rows = rows.select("*", computed_once(F.lit(0)).alias(WHOLE_TABLE))
+        return cls(tuple(keys), tuple(order), *cut_large_keys(rows, keys, order))
 
     @classmethod
     def uncut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """For keys known to be small, such as those with one row per minute of the calendar."""
-        return cls(rows.withColumn(SLICE, F.lit(0)), tuple(keys), tuple(order), False)
+        return cls(tuple(keys), tuple(order), *in_one_piece(rows))
 
     @property
     def slice_keys(self) -> tuple[str, ...]:
@@ -149,24 +68,40 @@ class Timeline:
     def where(self, condition: Column) -> "Timeline":
         return replace(self, rows=self.rows.where(condition))
 
-    def distinct(self) -> "Timeline":
-        return replace(self, rows=self.rows.distinct())
+    def select(self, *columns: Column | str) -> "Timeline":
+        """Keep these columns besides the key and the order."""
+        return replace(self, rows=self.rows.select(*self.slice_keys, *self.order, *columns))
+
+    def with_columns(self, **columns: Column) -> "Timeline":
+        return replace(self, rows=self.rows.withColumns(columns))
 
-    def one_per_position(self, choose: Callable, tie_breaker: str) -> "Timeline":
-        """Among rows that tie in order, keep one: ``choose`` is a ``first_per_key`` or its like."""
-        position = [*self.slice_keys, *self.order]
-        return replace(self, rows=choose(self.rows, position, [tie_breaker]))
+    def one_per_position(self, *preference: Column | str) -> "Timeline":
+        """Of rows that tie in order keep the first by ``preference``; without it, they are copies.
+
+        This shares its shuffle and sort with the lookups that follow, unless a pile of tied rows
+        has to be thinned out before it reaches one task.
+        """
+        ranking = [*self.order, *preference]
+        if self.has_pile:
+            kept = top_per_key(self.rows, [*self.slice_keys, *self.order], ranking, 1, "_kept")
+        else:
+            window = Window.partitionBy(*self.slice_keys).orderBy(*ranking)
+            ties = (F.lag(name).over(window).eqNullSafe(F.col(name)) for name in self.order)
+            is_repeat = reduce(operator.and_, ties, F.lag(F.lit(True), 1, False).over(window))
+            kept = self.rows.withColumn("_kept", ~is_repeat).where("_kept")
+        return replace(self, rows=kept.drop("_kept"), has_pile=False)
 
     def annotate(self, **lookups: Lookup) -> "Timeline":
         """Add a column for each lookup. All of them share one shuffle and one summary."""
         window = Window.partitionBy(*self.slice_keys).orderBy(*self.order)
-        rows = self.rows.withColumns({name: of.within(window) for name, of in lookups.items()})
+        within = {name: of.within(window) for name, of in lookups.items()}
+        if not self.is_cut:
+            results = {name: of.combine(within[name], F.lit(None)) for name, of in lookups.items()}
+            return self.with_columns(**results)
         carried = {name: f"_carried_{name}" for name in lookups}
-        if self.is_cut:
-            rows = self.join_per_slice(rows, self._carry(lookups).withColumnsRenamed(carried))
-        else:
-            rows = rows.withColumns({column: F.lit(None) for column in carried.values()})
-        results = {name: of.combine(F.col(name), F.col(carried[name])) for name, of in lookups.items()}
+        per_slice = self._carry(lookups).withColumnsRenamed(carried)
+        rows = self.join_per_slice(self.rows.withColumns(within), per_slice)
+        results = {name: of.combine(rows[name], rows[carried[name]]) for name, of in lookups.items()}
         return replace(self, rows=rows.withColumns(results).drop(*carried.values()))
 
     def frame(self) -> DataFrame:
@@ -198,37 +133,3 @@ def with_serial(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     """Number all rows in ``order`` without gaps, starting behind ``after``."""
     numbered = Timeline.of(rows, [], order).annotate(**{name: row_number()}).frame()
     return numbered.withColumn(name, F.col(name) + after)
-
-
-def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table:
-    """One row per large key, with the ascending positions at which its slices end."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
-    fraction = sample_size / max(rows.count(), sample_size)
-    drawn = F.sort_array(F.collect_set(F.struct(*order)))
-    ends = F.filter(drawn, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
-    return (
-        rows.select(*keys, *order)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(ends.alias("_cuts"))
-        .where(F.size("_cuts") > 0)
-        .toArrow()
-    )
-
-
-def _assign_slices(
-    rows: DataFrame, cuts: pa.Table, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Find each row's slice by a binary search in its key's cuts, one projection per step."""
-    longest = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-    searched = join_nullsafe(
-        rows, F.broadcast(rows.sparkSession.createDataFrame(cuts)), keys, "left"
-    ).withColumn("_passed", F.lit(0))
-    passed = F.col("_passed")
-    for bit in reversed(range(longest.bit_length())):
-        ahead = passed + (1 << bit)
-        lies_behind = F.get("_cuts", ahead - 1) < F.struct(*order)
-        searched = searched.withColumn("_passed", F.when(lies_behind, ahead).otherwise(passed))
-    number = F.when(F.col("_cuts").isNull(), 0).otherwise(passed + 1)
-    return searched.select(*rows.columns, computed_once(number).alias(SLICE))

@@ -9,9 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.functions.clock import window_start
 from voltlake.functions.common import having
+from voltlake.operators.lookups import Lookup, following, latest, previous
 from voltlake.operators.ranking import last_per_key
-from voltlake.operators.timeline import Lookup, Timeline, following, latest, previous, with_serial
+from voltlake.operators.timeline import Timeline, with_serial
 from voltlake.session import materialize
 
 EFFECTIVE = "effective_date"
@@ -48,7 +50,7 @@ def version_history(
     """
     observed = Timeline.of(observations.where(having(EFFECTIVE)), keys, [EFFECTIVE])
     if tie_breaker:
-        observed = observed.one_per_position(last_per_key, tie_breaker)
+        observed = observed.one_per_position(F.desc(tie_breaker))
     return close_versions(keep_changes(observed, tracked), **extra)
 
 
@@ -63,9 +65,9 @@ def revised_versions(
     """
     dated = stored.where(having(key, EFFECTIVE)).select(key, EFFECTIVE, tracked, id_column)
     heads = last_per_key(dated, [key], [EFFECTIVE, id_column])
-    later = observations.join(heads.select(key, F.col(EFFECTIVE).alias("_since")), key, "left").where(
-        F.col("_since").isNull() | (F.col(EFFECTIVE) > F.col("_since"))
-    )
+    since = heads.select(key, F.col(EFFECTIVE).alias("_since"))
+    is_later = F.col("_since").isNull() | (F.col(EFFECTIVE) > F.col("_since"))
+    later = observations.join(since, key, "left").where(is_later)
     series = heads.unionByName(later.select(key, EFFECTIVE, tracked), allowMissingColumns=True)
     versions = materialize(version_history(materialize(series), [key], tracked))
     closed_heads = versions.where(having(id_column, "expiry_date"))
@@ -80,6 +82,22 @@ def highest_id(rows: DataFrame, id_column: str) -> int:
     return rows.agg(F.max(id_column)).first()[0] or 0
 
 
+def version_defects(versions: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """One row of id and ``defect`` for each way in which a version breaks its key's history."""
+    expiry, next_start = F.col("expiry_date"), F.col("next_start")
+    defects = {
+        "unclosed": expiry.isNull() & next_start.isNotNull(),
+        "gap": expiry < next_start,
+        "overlap": expiry > next_start,
+        "inverted": expiry < F.col(EFFECTIVE),
+        "wrong_flag": ~F.col("is_current").eqNullSafe(expiry.isNull()),
+    }
+    found = F.explode(F.array(*(F.when(applies, name) for name, applies in defects.items())))
+    history = Timeline.of(versions, keys, [EFFECTIVE, id_column])
+    linked = history.annotate(next_start=following(EFFECTIVE)).frame()
+    return linked.select(id_column, found.alias("defect")).where(having("defect"))
+
+
 def as_of(
     probes: DataFrame,
     versions: DataFrame,
@@ -105,3 +123,17 @@ def as_of(
     timeline = arrange(both, keys, [time, "_is_probe", "_tie"])
     found = timeline.annotate(version=latest(F.col("_version"))).frame()
     return found.where(F.col("_is_probe")).select(*probes.columns, "version")
+
+
+def as_of_minute(
+    probes: DataFrame, versions: DataFrame, keys: Sequence[str], minute: str, tie_breaker: str
+) -> DataFrame:
+    """:func:`as_of` for probes that lie on the start of a minute.
+
+    Of the versions that begin between two such starts only the last can be found. Without the
+    others, a key has at most two rows per minute of the calendar and needs no cutting.
+    """
+    just_before = F.col(EFFECTIVE) - F.expr("INTERVAL 1 MICROSECOND")
+    placed = versions.withColumn("_minute", window_start("minute", just_before))
+    findable = last_per_key(placed, [*keys, "_minute"], [EFFECTIVE, tie_breaker]).drop("_minute")
+    return as_of(probes, findable, keys, minute, tie_breaker, Timeline.uncut)

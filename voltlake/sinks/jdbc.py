@@ -1,88 +1,128 @@
-"""A PostgreSQL warehouse for the streamed layers. Its JDBC jar must be on Spark's class path.
+"""A relational warehouse for the streamed layers. Its JDBC jar must be on Spark's class path.
 
-Executors write each batch into a staging table in parallel. One statement then moves it into the
-target by key, so the target changes atomically and a repeated batch changes nothing.
+Executors write each batch into a staging table in parallel. One ``MERGE`` then moves it into the
+target by key, so the target changes atomically and a repeated batch changes nothing. The statements
+are standard SQL; PostgreSQL understands them from version 15 on.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from voltlake.session import prepare
 from voltlake.sinks.table import Table
 
+# Session settings with this prefix, such as ``user`` and ``password``, become JDBC options.
+OPTION_PREFIX = "spark.voltlake.jdbc."
+
 SQL_TYPES = {
     "bigint": "BIGINT",
     "boolean": "BOOLEAN",
     "double": "DOUBLE PRECISION",
     "int": "INTEGER",
-    "string": "TEXT",
+    "string": "CLOB",
     "timestamp_ntz": "TIMESTAMP",
 }
+POSTGRESQL_TYPES = {**SQL_TYPES, "string": "TEXT"}
 ROWS_PER_INSERT = 10_000
 MAX_CONNECTIONS = 32
 
 
-def staging_name(table: Table) -> str:
-    return f"{table.name}_staging"
-
-
-def create_statement(table: Table) -> str:
-    """Create the table, with its key and required columns, unless it exists."""
-    columns = ", ".join(
-        f'"{name}" {SQL_TYPES[kind]}{" NOT NULL" if name in table.required else ""}'
-        for name, kind in table.columns.items()
-    )
-    return f"CREATE TABLE IF NOT EXISTS {table.name} ({columns}, PRIMARY KEY ({_list(table.key)}))"
-
-
-def move_statement(table: Table, replace_stored: bool) -> str:
-    """Insert the staged rows; one whose key is stored replaces that row or is skipped."""
-    values = [name for name in table.columns if name not in table.key]
-    updates = ", ".join(f'"{name}" = EXCLUDED."{name}"' for name in values)
-    # A retried task may have staged its rows twice.
-    return (
-        f"INSERT INTO {table.name} ({_list(table.columns)}) "
-        f"SELECT DISTINCT ON ({_list(table.key)}) {_list(table.columns)} "
-        f"FROM {staging_name(table)} ON CONFLICT ({_list(table.key)}) "
-        + (f"DO UPDATE SET {updates}" if replace_stored else "DO NOTHING")
-    )
-
-
-def _list(names: Iterable[str]) -> str:
-    return ", ".join(f'"{name}"' for name in names)
-
-
 class JdbcWarehouse:
-    """Tables in the database at ``url``; ``options`` are Spark's JDBC options, such as ``user``."""
+    """Tables in the database at ``url``. Each also has a serial ``id`` that the database fills."""
 
-    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, url: str):
         self.spark = prepare(spark)
-        self._options = {"url": url, "preferTimestampNTZ": "true", **(options or {})}
+        self._types = POSTGRESQL_TYPES if url.startswith("jdbc:postgresql:") else SQL_TYPES
+        self._options = {"url": url, "preferTimestampNTZ": "true"} | {
+            name.removeprefix(OPTION_PREFIX): spark.conf.get(name)
+            for name in spark.conf.getAll
+            if name.startswith(OPTION_PREFIX)
+        }
 
     def create(self, table: Table) -> None:
-        self.execute(create_statement(table))
+        """Create the table and its staging table, unless they exist."""
+        columns = column_definitions(table, self._types)
+        unique_key = f"UNIQUE ({_quoted(table.key)})"
+        for name, parts in ((table.name, [*columns, unique_key]), (_staging(table), columns)):
+            if not self._exists(name):
+                self._execute(f"CREATE TABLE {name} ({', '.join(parts)})")
 
     def read(self, table: Table) -> DataFrame:
-        """The stored rows, over one connection: for checks and counts, not for bulk analysis."""
-        return self.spark.read.format("jdbc").options(**self._options, dbtable=table.name).load()
+        """The stored rows, read in ranges of their ids over several connections."""
+        bounds = f'SELECT min("id") AS least_id, max("id") AS greatest_id FROM {table.name}'
+        least, greatest = self._reader(query=bounds).load().first()
+        reader = self._reader(dbtable=table.name, partitionColumn="id", numPartitions=MAX_CONNECTIONS)
+        return reader.options(lowerBound=least or 0, upperBound=greatest or 0).load()
 
     def append(self, table: Table, rows: DataFrame, load: str) -> None:
         """Add rows. Their keys reveal a repeated load, so its name isn't needed."""
-        self.stage(table, table.conform(rows))
-        self.execute(move_statement(table, replace_stored=False))
+        self._stage(table, rows)
+        self._execute(merge_statement(table, replace_stored=False))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        self.stage(table, table.conform(rows))
-        self.execute(move_statement(table, replace_stored=True))
+        self._stage(table, rows)
+        self._execute(merge_statement(table, replace_stored=True))
 
-    def stage(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the table's staging table."""
+    def _stage(self, table: Table, rows: DataFrame) -> None:
+        staging = _staging(table)
+        self._execute(f"TRUNCATE TABLE {staging}")
         tuning = {"batchsize": ROWS_PER_INSERT, "numPartitions": MAX_CONNECTIONS}
-        options = {**tuning, **self._options, "dbtable": staging_name(table), "truncate": "true"}
-        rows.write.format("jdbc").options(**options).mode("overwrite").save()
+        writer = table.conform(rows).write.format("jdbc").options(**tuning | self._options)
+        writer.option("dbtable", staging).mode("append").save()
+        # A task that was lost just after its commit has staged its rows twice.
+        self._execute(
+            f"DELETE FROM {staging} t WHERE EXISTS "
+            f'(SELECT 1 FROM {staging} s WHERE {_same_key(table)} AND s."id" < t."id")'
+        )
+
+    def _exists(self, name: str) -> bool:
+        try:
+            self._reader(dbtable=name).load()
+        except Py4JJavaError:
+            # If the cause is anything but a missing table, creating it fails just as well.
+            return False
+        return True
+
+    def _execute(self, statement: str) -> None:
+        """Run a statement as the opening of a one-row read, over a connection that Spark makes."""
+        self._reader(sessionInitStatement=statement, query="VALUES (1)").load().collect()
+
+    def _reader(self, **options: str | int) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(**options | self._options)
+
+
+def column_definitions(table: Table, types: dict[str, str]) -> list[str]:
+    """The serial id and the declared columns, as parts of ``CREATE TABLE``."""
+    never_null = {*table.key, *table.required}
+    return [
+        '"id" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY',
+        *(
+            f'"{name}" {types[kind]}{" NOT NULL" if name in never_null else ""}'
+            for name, kind in table.columns.items()
+        ),
+    ]
+
+
+def merge_statement(table: Table, replace_stored: bool) -> str:
+    """Insert the staged rows; one whose key is stored replaces that row's values or is skipped."""
+    updates = ", ".join(f'"{name}" = s."{name}"' for name in table.columns if name not in table.key)
+    return (
+        f"MERGE INTO {table.name} t USING {_staging(table)} s ON {_same_key(table)} "
+        + (f"WHEN MATCHED THEN UPDATE SET {updates} " if replace_stored else "")
+        + f"WHEN NOT MATCHED THEN INSERT ({_quoted(table.columns)}) "
+        + f"VALUES ({_quoted(table.columns, 's.')})"
+    )
+
+
+def _staging(table: Table) -> str:
+    return f"{table.name}_staging"
+
+
+def _same_key(table: Table) -> str:
+    return " AND ".join(f't."{name}" = s."{name}"' for name in table.key)
+
 
-    def execute(self, statement: str) -> None:
-        """Run a statement that may safely run twice, as the opening of a one-row read."""
-        reader = self.spark.read.format("jdbc").options(**self._options)
-        reader.options(sessionInitStatement=statement, query="SELECT 1 AS done").load().collect()
+def _quoted(names: Iterable[str], prefix: str = "") -> str:
+    return ", ".join(f'{prefix}"{name}"' for name in names)

@@ -65,6 +65,16 @@ class ParquetWarehouse:
         """Make ``rows`` the whole content of each partition that they fall into."""
         self._write(table, rows, "overwrite")
 
+    def store(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like :meth:`replace`, and return the table as it is then."""
+        self.replace(table, rows)
+        return self.read(table)
+
+    def seed(self, table: Table, rows: DataFrame) -> None:
+        """Fill the table if it is still empty."""
+        if self.is_empty(table):
+            self.replace(table, rows)
+
     def append(self, table: Table, rows: DataFrame, load: str) -> None:
         """Add a load in partitions of its own, which a repeat of that load replaces."""
         if not table.per_load:
@@ -107,9 +117,11 @@ class ParquetWarehouse:
     def _write(self, table: Table, rows: DataFrame, mode: str, load: str | None = None) -> None:
         rows, partitions = table.conform(rows), []
         if table.date_sql:
-            # Rebalancing gathers a small date into one file and splits a large one over many.
-            rows = rows.withColumn(DATE, self._date(table)).hint("rebalance", DATE)
+            rows = rows.withColumn(DATE, self._date(table))
             partitions.append(DATE)
+            if not table.per_event:
+                # This gathers a small date into one file and splits a large one over many.
+                rows = rows.hint("rebalance", DATE)
         if table.per_load or not table.date_sql:
             rows = rows.withColumn(LOAD, F.lit(load or WHOLE))
             partitions.append(LOAD)

@@ -11,6 +11,7 @@ BRONZE = Table(
     key=tuple(POSITION),
     date_sql="ingestion_timestamp",
     per_load=True,
+    per_event=True,
     required=("raw_data",),
 )
 
@@ -36,6 +37,7 @@ SILVER = Table(
     key=tuple(POSITION),
     date_sql="event_timestamp",
     per_load=True,
+    per_event=True,
     defaults={"processed_timestamp": "current_timestamp()"},
 )
 

@@ -5,7 +5,6 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from voltlake.functions.common import having
 
@@ -21,6 +20,7 @@ class Table:
         date_sql: SQL over the columns for the date by which it is partitioned; a key must always
             have the same date. Without it, the table is kept in one piece.
         per_load: Whether it only grows, by one load of a stream at a time.
+        per_event: Whether it has a row per event, which makes it too large to shuffle for writing.
         required: Columns without which a row is not stored.
         defaults: SQL for the value of a column that is absent or null.
     """
@@ -30,17 +30,17 @@ class Table:
     key: tuple[str, ...] = ()
     date_sql: str | None = None
     per_load: bool = False
+    per_event: bool = False
     required: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the declared shape, with defaults filled in and incomplete rows dropped."""
-        values = {name: F.col(name) for name in self.columns}
+        values = {name: f"`{name}`" for name in self.columns}
         for name, default in self.defaults.items():
-            given = [F.col(name)] if name in rows.columns else []
-            values[name] = F.coalesce(*given, F.expr(default))
-        shaped = rows.select(*(values[name].cast(kind).alias(name) for name, kind in self.columns.items()))
-        return shaped.where(having(*self.required))
+            values[name] = f"coalesce(`{name}`, {default})" if name in rows.columns else default
+        typed = (f"cast({values[name]} AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        return rows.selectExpr(*typed).where(having(*self.required))
 
 
 class Warehouse(Protocol):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltlake.session import prepare
 
+DEFAULT_TOPIC = "telemetry"
 DEVICE_HEADER = "device_id"
 MESSAGES_PER_CORE_AND_BATCH = 1_000_000
 

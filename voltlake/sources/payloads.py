@@ -2,19 +2,19 @@
 
 A payload is decodable if it is exactly one strictly valid JSON object. Members that are missing or
 of another JSON type decode to null, undeclared ones are ignored, and a repeated name takes its last
-value. ``from_json`` alone is too lenient for that, and ``parse_json`` takes more than twice as
-long. So the first reads the ordinary payloads, and the second only those that it can't vouch for.
+value. ``from_json`` alone is too lenient for that, and going through a variant takes three times
+as long. So the first reads the ordinary payloads, and the second only those it can't vouch for.
 """
 
 import sys
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.clock import from_epoch_seconds
-from voltlake.functions.common import computed_once
+from voltlake.functions.common import bind, computed_once
 from voltlake.sources.archive import ddl
 
 
@@ -47,40 +47,53 @@ MEMBERS = (
 )
 
 JSON_WHITESPACE = " \t\r\n"
+_CORRUPT = "_corrupt"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_corrupt",
+    "columnNameOfCorruptRecord": _CORRUPT,
 }
+# from_json reads a value of any type into a string field. Such a value begins like this.
+_MAYBE_NO_STRING = r"^([-0-9\[{]|true|false)"
 
 
-def parse_strictly(payload: Column) -> Column:
-    """A variant array whose first element is the payload's value, for :func:`json_value`."""
+def json_value(payload: Column) -> Column:
+    """The payload as a variant; null unless it is exactly one strictly valid JSON value."""
     # Spark stops reading after the first value. An end mark that the payload can't foresee is
-    # the second element only if nothing but white space came after that value.
-    mark = F.xxhash64(payload).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), mark, F.lit("]")))
-
-
-def json_value(payload: Column, parsed: Column) -> Column:
-    """The payload's value as a variant; null unless the payload is exactly one JSON value."""
-    ends_there = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(payload)
-    return F.when(ends_there, F.try_variant_get(parsed, "$[0]", "variant"))
+    # the array's second element only if nothing but white space came after that value.
+    mark = F.xxhash64(payload)
+    marked = F.concat(F.lit("["), payload, F.lit(","), mark.cast("string"), F.lit("]"))
+    return bind(
+        F.try_parse_json(marked),
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]", "bigint") == mark,
+            F.try_variant_get(pair, "$[0]", "variant"),
+        ),
+    )
 
 
-def opens_object(payload: Column) -> Column:
-    return _trimmed(payload).startswith("{")
+def json_event(payload: Column) -> Column:
+    """The payload as a variant object; null unless it is decodable."""
+    return F.when(_trimmed(payload).startswith("{"), json_value(payload))
 
 
 def typed_value(value: Column, kind: str) -> Column:
     """A variant as ``double``, ``int`` or ``string``; null if it is of another JSON type."""
     json_type = F.schema_of_variant(value)
-    fits = {
-        "double": ~json_type.isin("STRING", "BOOLEAN"),
-        "int": json_type == "BIGINT",
-        "string": json_type == "STRING",
-    }
-    return F.when(fits[kind], value.try_cast(kind))
+    if kind == "double":
+        fits = ~json_type.isin("STRING", "BOOLEAN")
+    else:
+        fits = json_type == {"int": "BIGINT", "string": "STRING"}[kind]
+    return F.when(fits, value.try_cast(kind))
+
+
+def rejection_reason(payload: Column) -> Column:
+    """Why an undecodable payload is so: ``empty``, ``not_object`` or ``malformed``."""
+    return (
+        F.when(payload.isNull() | (_trimmed(payload) == ""), "empty")
+        .when(json_value(payload).isNotNull(), "not_object")
+        .otherwise("malformed")
+    )
 
 
 def parse_messages(messages: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
@@ -88,39 +101,18 @@ def parse_messages(messages: DataFrame, columns: Collection[str] | None = None)
 
     Naming the ``columns`` that are needed saves converting the other members.
     """
-    members = [
-        member
-        for member in MEMBERS
-        if columns is None or member.column in columns or member.column == "epoch_seconds"
-    ]
-    payload, quick, exact = F.col("payload"), F.col("_quick"), F.col("_exact")
-    # As a string, from_json would accept a value of any type.
-    schema = {m.name: "variant" if m.kind == "string" else m.kind for m in members}
-    schema = ddl({**schema, "_corrupt": "string"})
-    attempt = F.when(_is_flat_object(payload), F.from_json(payload, schema, _STRICT))
-    is_quick = quick.isNotNull() & quick["_corrupt"].isNull()
-    retry = F.when(~is_quick & opens_object(payload), parse_strictly(payload))
-    parsed = (
-        messages.select("*", computed_once(attempt).alias("_quick"))
-        .select("*", computed_once(retry).alias("_parsed"))
-        .select("*", computed_once(json_value(payload, F.col("_parsed"))).alias("_exact"))
+    timestamp, *others = MEMBERS
+    members = [timestamp, *(m for m in others if columns is None or m.column in columns)]
+    event = F.col("_event")
+    values = (
+        (_finite(event[m.name]) if m.kind == "double" else event[m.name]).alias(m.column)
+        for m in members
     )
-
-    def value_of(member: Member) -> Column:
-        direct = quick[member.name]
-        if member.kind == "string":
-            direct = typed_value(direct, "string")
-        careful = typed_value(F.try_variant_get(exact, f"$['{member.name}']", "variant"), member.kind)
-        if member.kind == "double":
-            direct, careful = _finite(direct), _finite(careful)
-        return F.when(is_quick, direct).otherwise(careful).alias(member.column)
-
-    decoded = parsed.select(
-        *messages.columns,
-        (is_quick | exact.isNotNull()).alias("is_decoded"),
-        *map(value_of, members),
+    return (
+        messages.select("*", computed_once(_decode(F.col("payload"), members)).alias("_event"))
+        .select(*messages.columns, event.isNotNull().alias("is_decoded"), *values)
+        .withColumn("event_time", from_epoch_seconds(F.col(timestamp.column)))
     )
-    return decoded.withColumn("event_time", from_epoch_seconds(F.col("epoch_seconds")))
 
 
 def decode_messages(messages: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
@@ -139,6 +131,28 @@ def encode_event(overrides: Mapping[str, Column]) -> Column:
     return json_object({m.name: overrides.get(m.column, F.col(m.column)) for m in MEMBERS})
 
 
+def _decode(payload: Column, members: Sequence[Member]) -> Column:
+    """A struct of the members; null if the payload isn't decodable."""
+
+    def from_variant(event: Column) -> Column:
+        values = (
+            typed_value(F.try_variant_get(event, f"$['{m.name}']", "variant"), m.kind).alias(m.name)
+            for m in members
+        )
+        intact = F.lit(None).cast("string").alias(_CORRUPT)
+        return F.when(event.isNotNull(), F.struct(*values, intact))
+
+    def settle(attempt: Column) -> Column:
+        in_doubt = attempt.isNull() | attempt[_CORRUPT].isNotNull()
+        for member in members:
+            if member.kind == "string":
+                in_doubt |= attempt[member.name].rlike(_MAYBE_NO_STRING)
+        return F.when(in_doubt, bind(json_event(payload), from_variant)).otherwise(attempt)
+
+    schema = ddl({**{m.name: m.kind for m in members}, _CORRUPT: "string"})
+    return bind(F.when(_is_flat_object(payload), F.from_json(payload, schema, _STRICT)), settle)
+
+
 def _trimmed(payload: Column) -> Column:
     # Trimming a set of characters is slow, and few payloads need it.
     is_tight = payload.startswith("{") & payload.endswith("}")
@@ -146,10 +160,10 @@ def _trimmed(payload: Column) -> Column:
 
 
 def _is_flat_object(payload: Column) -> Column:
-    """Whether the only closing brace ends the text, so that nothing can follow the object."""
+    """Whether no brace closes before the text ends, so that nothing can follow the object."""
     text = _trimmed(payload)
-    up_to_brace = F.octet_length(F.substring_index(text, "}", 1))
-    return text.startswith("{") & (up_to_brace == F.octet_length(text) - 1)
+    but_last_byte = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1)
+    return text.startswith("{") & ~but_last_byte.cast("string").contains("}")
 
 
 def _finite(number: Column) -> Column:

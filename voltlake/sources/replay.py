@@ -6,7 +6,7 @@ by one into a landing folder that the job reads.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +19,24 @@ SPAN = "span"
 
 
 class Replay:
-    """A replay of one table through ``folder``. Opened again, it continues where it stopped."""
+    """A replay of one table through ``folder``. Opened again, it continues where it stopped.
+
+    Naming the ``columns`` that the job reads saves copying the others, which then come as nulls.
+    """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, name: str, folder: str, min_spans: int = 2
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        name: str,
+        folder: str,
+        columns: Sequence[str] = ("*",),
+        min_spans: int = 2,
     ):
         self._spark, self._name = spark, name
         self._waiting, self._landing = f"{folder}/waiting", f"{folder}/landing"
         if not Location(spark, self._landing).exists():
-            self._cut_into_spans(data_dir, min_spans)
+            self._cut_into_spans(data_dir, columns, min_spans)
             Location(spark, self._landing).make_folder()
 
     def stream(self) -> DataFrame:
@@ -51,13 +60,13 @@ class Replay:
         while self.release_next():
             yield self.stream()
 
-    def _cut_into_spans(self, data_dir: str, min_spans: int) -> None:
+    def _cut_into_spans(self, data_dir: str, columns: Sequence[str], min_spans: int) -> None:
         rows = archive.read_table(self._spark, data_dir, self._name)
         size = Location(self._spark, archive.table_path(data_dir, self._name)).size()
         spans = max(min_spans, math.ceil(size / archive.batch_bytes(self._spark)))
         arrival = epoch_micros("received_at")
         first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
         width = ((last or 0) - (first or 0)) // spans + 1
-        spanned = rows.withColumn(SPAN, F.floor((arrival - (first or 0)) / width))
+        spanned = rows.select(*columns, F.floor((arrival - (first or 0)) / width).alias(SPAN))
         writer = spanned.write.partitionBy(SPAN).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self._waiting)

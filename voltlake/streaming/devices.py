@@ -11,21 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltlake.functions.clock import epoch_micros
 from voltlake.functions.common import having
-from voltlake.functions.electrical import POWER_INPUTS, real_power, voltage_fluctuation
-from voltlake.functions.faults import fault_class, fault_label
-from voltlake.functions.signals import SMOOTHING
+from voltlake.functions.electrical import POWER_INPUTS, real_power
+from voltlake.functions.signals import SMOOTHED_COLUMNS, SMOOTHING
+from voltlake.operators.classification import with_fault
 from voltlake.operators.joins import join_nullsafe
+from voltlake.operators.lookups import earlier_max
 from voltlake.operators.ranking import last_per_key
 from voltlake.operators.smoothing import apply_step, total_steps
-from voltlake.operators.timeline import Timeline, earlier_max
+from voltlake.operators.timeline import Timeline
 from voltlake.session import cached
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
 from voltlake.sources.archive import TIME
+from voltlake.sources.feeds import DEVICE
 from voltlake.streaming.runner import Load, Runner
 
-DEVICE = ["device_id"]
-ARRIVAL = ["received_at", "sample_id"]
+ARRIVAL = ("received_at", "sample_id")
+CLASSIFIER_INPUTS = (*DEVICE, *ARRIVAL, "sampled_at", *POWER_INPUTS)
+SMOOTHER_INPUTS = (*DEVICE, *ARRIVAL, *SMOOTHING)
 
 CLASSIFIED_SAMPLES = Table(
     "classified_samples",
@@ -51,7 +54,7 @@ SMOOTHED_SIGNALS = Table(
         "samples": "bigint",
         "last_received_at": TIME,
         "last_sample_id": "bigint",
-        **{f"smooth_{name}": "double" for name in SMOOTHING},
+        **dict.fromkeys(SMOOTHED_COLUMNS.values(), "double"),
     },
     key=("device_id",),
 )
@@ -63,7 +66,8 @@ def classify_arrivals(samples: DataFrame, memory: DataFrame) -> DataFrame:
     ``memory`` holds the time and power of each device's last accepted sample. It joins the timeline
     as rows without an arrival time, which sort before the samples.
     """
-    rows = samples.withColumn("power_kw", real_power()).unionByName(memory, allowMissingColumns=True)
+    powered = samples.withColumn("power_kw", real_power())
+    rows = powered.unionByName(memory, allowMissingColumns=True)
     # The last accepted sample is the newest so far and, of equally new ones, the first to arrive.
     candidate = F.struct(
         "sampled_at",
@@ -72,17 +76,13 @@ def classify_arrivals(samples: DataFrame, memory: DataFrame) -> DataFrame:
         F.bitwise_not("sample_id").alias("id_earliness"),
         "power_kw",
     )
-    arrivals = Timeline.of(rows, DEVICE, ARRIVAL).distinct().annotate(accepted=earlier_max(candidate))
+    arrivals = Timeline.of(rows, DEVICE, ARRIVAL).one_per_position()
+    linked = arrivals.annotate(accepted=earlier_max(candidate)).frame()
     last = F.col("accepted")
     is_fresh = last.isNull() | (F.col("sampled_at") > last["sampled_at"])
-    fault_num = fault_class(F.col("power_kw"), last["power_kw"], voltage_fluctuation())
-    return (
-        arrivals.frame()
-        .where(having("sample_id") & is_fresh)
-        .withColumn("fault_num", fault_num)
-        .withColumn("fault_indicator", fault_label(F.col("fault_num")))
-        .select(*CLASSIFIED_SAMPLES.columns)
-    )
+    fresh = linked.where(having("sample_id") & is_fresh)
+    classified = with_fault(fresh.withColumn("previous_power_kw", last["power_kw"]))
+    return classified.select(*CLASSIFIED_SAMPLES.columns)
 
 
 def start_fault_classification(
@@ -90,17 +90,18 @@ def start_fault_classification(
 ) -> StreamingQuery:
     """Append the fault class of every complete sample that isn't stale or repeated."""
     # The memory belongs to the stream's progress, so it lies beside that.
-    memories = ParquetWarehouse(warehouse.spark, f"{runner.checkpoints}/{CLASSIFIED_SAMPLES.name}_memory")
+    folder = f"{runner.checkpoints}/{CLASSIFIED_SAMPLES.name}_memory"
+    memories = ParquetWarehouse(warehouse.spark, folder)
 
     def store(batch: DataFrame, load: Load) -> None:
         memory = memories.read(_MEMORIES[(load.batch_id - 1) % 2])
         with cached(batch), cached(classify_arrivals(batch, memory)) as classified:
             warehouse.append(CLASSIFIED_SAMPLES, classified, load.name)
             seen = memory.unionByName(classified.select(*_MEMORY_COLUMNS))
-            memories.replace(_MEMORIES[load.batch_id % 2], last_per_key(seen, DEVICE, ["sampled_at"]))
+            newest = last_per_key(seen, DEVICE, ["sampled_at"])
+            memories.replace(_MEMORIES[load.batch_id % 2], newest)
 
-    measured = ("sampled_at", *POWER_INPUTS)
-    complete = samples.where(having(*measured)).select(*DEVICE, *ARRIVAL, *measured)
+    complete = samples.where(having("sampled_at", *POWER_INPUTS)).select(*CLASSIFIER_INPUTS)
     return runner.start(CLASSIFIED_SAMPLES.name, complete, store)
 
 
@@ -109,18 +110,18 @@ def advance_signals(samples: DataFrame, stored: DataFrame) -> DataFrame:
 
     Earlier samples are passed over, which makes a replayed batch and a repeated row harmless.
     """
-    positions = stored.select(*DEVICE, F.struct("last_received_at", "last_sample_id").alias("_seen"))
+    last_seen = F.struct("last_received_at", "last_sample_id").alias("_seen")
     position = F.struct(*(F.col(name).alias(f"last_{name}") for name in ARRIVAL))
 
     def unseen(rows: DataFrame) -> DataFrame:
-        known = join_nullsafe(rows, positions, DEVICE, "left")
+        known = join_nullsafe(rows, stored.select(*DEVICE, last_seen), DEVICE, "left")
         return known.where(F.col("_seen").isNull() | (position > F.col("_seen"))).drop("_seen")
 
     def average(name: str) -> Column:
-        start = F.coalesce(f"smooth_{name}", F.lit(SMOOTHING[name].start))
-        return apply_step(F.col(name), start).alias(f"smooth_{name}")
+        start = F.coalesce(SMOOTHED_COLUMNS[name], F.lit(SMOOTHING[name].start))
+        return apply_step(F.col(name), start).alias(SMOOTHED_COLUMNS[name])
 
-    arrivals = Timeline.of(samples, DEVICE, ARRIVAL).transform(unseen).distinct()
+    arrivals = Timeline.of(samples, DEVICE, ARRIVAL).transform(unseen).one_per_position()
     return join_nullsafe(total_steps(arrivals, SMOOTHING), stored, DEVICE, "left").select(
         *DEVICE,
         (F.coalesce("samples", F.lit(0)) + F.col("steps")).alias("samples"),
@@ -130,11 +131,14 @@ def advance_signals(samples: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def start_smoothing(samples: DataFrame, warehouse: ParquetWarehouse, runner: Runner) -> StreamingQuery:
+def start_smoothing(
+    samples: DataFrame, warehouse: ParquetWarehouse, runner: Runner
+) -> StreamingQuery:
     """Keep each device's smoothed and limited signals current in a stored table."""
 
     def store(batch: DataFrame, _: Load) -> None:
         with cached(batch):
-            warehouse.upsert(SMOOTHED_SIGNALS, advance_signals(batch, warehouse.read(SMOOTHED_SIGNALS)))
+            advanced = advance_signals(batch, warehouse.read(SMOOTHED_SIGNALS))
+            warehouse.upsert(SMOOTHED_SIGNALS, advanced)
 
-    return runner.start(SMOOTHED_SIGNALS.name, samples.select(*DEVICE, *ARRIVAL, *SMOOTHING), store)
+    return runner.start(SMOOTHED_SIGNALS.name, samples.select(*SMOOTHER_INPUTS), store)

@@ -8,7 +8,6 @@ minute of the calendar, whatever the number of devices.
 
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltlake.functions.validity import is_valid, quality_flag, quality_score
 from voltlake.operators.facts import METRIC_INPUTS, minute_facts, price_snapshots, time_dimension
+from voltlake.operators.joins import union_all
 from voltlake.session import cached
 from voltlake.sinks.schema import BRONZE, MINUTE_FACTS, PRICE_SNAPSHOTS, SILVER, TIME_DIMENSION
 from voltlake.sinks.table import Table, Warehouse
@@ -127,23 +127,22 @@ def _start_facts(messages: DataFrame, warehouse: Warehouse, runner: Runner) -> S
     )
 
 
-def table_census(warehouse: Warehouse) -> DataFrame:
+def table_census(warehouse: Warehouse, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:
     """Each layer table's row count and first and last time, read back from the warehouse."""
     minute = F.make_timestamp_ntz("year", "month", "day", "hour", "minute", F.lit(0))
-    times = [
-        (BRONZE, F.col("ingestion_timestamp")),
-        (SILVER, F.col("event_timestamp")),
-        (TIME_DIMENSION, minute),
-        (PRICE_SNAPSHOTS, F.col("effective_date")),
-        (MINUTE_FACTS, F.col("aggregated_timestamp")),
-    ]
-    counts = (
+    times = {
+        BRONZE.name: F.col("ingestion_timestamp"),
+        SILVER.name: F.col("event_timestamp"),
+        TIME_DIMENSION.name: minute,
+        PRICE_SNAPSHOTS.name: F.col("effective_date"),
+        MINUTE_FACTS.name: F.col("aggregated_timestamp"),
+    }
+    return union_all(
         warehouse.read(table).select(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.min(time).alias("first_time"),
-            F.max(time).alias("last_time"),
+            F.min(times[table.name]).alias("first_time"),
+            F.max(times[table.name]).alias("last_time"),
         )
-        for table, time in times
+        for table in tables
     )
-    return reduce(DataFrame.unionByName, counts)

@@ -1,24 +1,14 @@
-"""Starting, naming and watching streaming queries."""
+"""Starting, naming and awaiting streaming queries."""
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
-from pyspark.sql.streaming.listener import (
-    QueryIdleEvent,
-    QueryProgressEvent,
-    QueryStartedEvent,
-    QueryTerminatedEvent,
-    StreamingQueryProgress,
-)
+from pyspark.sql.streaming import StreamingQuery
 
 from voltlake.sinks.parquet import ParquetWarehouse
 
-log = logging.getLogger(__name__)
-
 # A continuous stream writes and saves its progress this often.
 CHECKPOINT_INTERVAL = "10 seconds"
 
@@ -38,17 +28,23 @@ class Load(NamedTuple):
 class Runner:
     """Runs streams that keep their progress below ``checkpoints``.
 
-    A stream either runs continuously or stops once it has caught up with its source.
+    A stream either runs continuously, one batch per ``interval``, or stops once it has caught up
+    with its source.
     """
 
     checkpoints: str
     continuous: bool = False
+    interval: str = CHECKPOINT_INTERVAL
 
     @classmethod
     def beside(cls, warehouse: ParquetWarehouse, continuous: bool = False) -> "Runner":
         """Keep the progress with the tables that it describes."""
         return cls(f"{warehouse.root}/_checkpoints", continuous)
 
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        return {"processingTime": self.interval} if self.continuous else {"availableNow": True}
+
     def start(
         self,
         name: str,
@@ -62,11 +58,10 @@ class Runner:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             store(batch, Load(stream_id, batch_id))
 
-        trigger = {"processingTime": CHECKPOINT_INTERVAL} if self.continuous else {"availableNow": True}
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.checkpoints}/{name}")
-            .trigger(**trigger)
+            .trigger(**self.trigger)
             .foreachBatch(store_batch)
             .start()
         )
@@ -79,31 +74,9 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        for query in queries:
-            query.stop()
-
-
-def describe_progress(progress: StreamingQueryProgress) -> str:
-    """One log line for a batch."""
-    state_rows = sum(operator.numRowsTotal for operator in progress.stateOperators)
-    late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-    return (
-        f"stream {progress.id} batch {progress.batchId}: {progress.numInputRows} rows in "
-        f"{progress.batchDuration} ms, {state_rows} rows of state, {late} late groups dropped"
-    )
-
-
-class ProgressLog(StreamingQueryListener):
-    """Logs the throughput, state size and late input of every batch."""
-
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        log.info("stream %s started", event.id)
-
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        log.info(describe_progress(event.progress))
+        stop_all(queries)
 
-    def onQueryIdle(self, event: QueryIdleEvent) -> None:
-        log.debug("stream %s is waiting for input", event.id)
 
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        log.info("stream %s ended: %s", event.id, event.exception or "without error")
+def stop_all(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        query.stop()
