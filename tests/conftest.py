@@ -1,6 +1,7 @@
 """The Spark session and the archives that the tests share."""
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -9,18 +10,21 @@ from pyspark.sql import SparkSession
 
 from tests.support.archives import write_archive
 from tests.support.awkward import awkward_tables
-from voltlake.operators.slicing import MIN_SLICE_ROWS_SETTING
-from voltlake.session import prepare
+from voltlake.operators.slicing import MIN_CUT_ROWS_SETTING
+from voltlake.session import overridden, prepare
+from voltlake.sinks.parquet import ParquetWarehouse
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        # A task may fail once, as it may on a cluster.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home}")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(home))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -49,12 +53,10 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: keys are cut, and joins are shuffled."""
-    settings = {MIN_SLICE_ROWS_SETTING: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    spark.conf.set(MIN_CUT_ROWS_SETTING, "16")
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+    spark.conf.unset(MIN_CUT_ROWS_SETTING)
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -63,3 +65,14 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> ParquetWarehouse:
+    return ParquetWarehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def database_url() -> str:
+    """A new, empty Derby database that lives inside the test's own JVM."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

@@ -1,6 +1,7 @@
 """Writing and reading archives without Spark."""
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -51,6 +52,11 @@ def message(offset: int, payload: dict | str | None, **values) -> dict:
     return {**position, "device_id": 1, "payload": text, **values}
 
 
+def event(offset: int, seconds: float, **members) -> dict:
+    """A message with a plausible event, unless ``members`` say otherwise."""
+    return message(offset, {"timestamp": unix_seconds(at(seconds)), **PLAUSIBLE, **members})
+
+
 def add_rows(folder: Path | str, table: str, rows: Iterable[dict]) -> None:
     """Add one file to a table of the archive. Columns that a row doesn't name are null."""
     path = Path(folder, f"{table}.parquet")
@@ -71,3 +77,27 @@ def write_archive(folder: Path, **tables: Iterable[dict]) -> str:
 
 def read_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
+
+
+def per_device(rows: Iterable[dict], *order: str) -> list[list[dict]]:
+    """Each device's rows in ``order``, with one row for each position."""
+    devices = defaultdict(dict)
+    for row in rows:
+        devices[row["device_id"]][tuple(row[name] for name in order)] = row
+    return [[series[position] for position in sorted(series)] for series in devices.values()]
+
+
+def complete(rows: Iterable[dict], *columns: str) -> list[dict]:
+    """The rows that have a value in each of the columns."""
+    return [row for row in rows if all(row[name] is not None for name in columns)]
+
+
+def valid_readings(folder: str, *columns: str) -> list[dict]:
+    """The archive's plausible readings that have a value in each of the columns."""
+    return [
+        row
+        for row in complete(read_rows(folder, "meter_readings"), *PLAUSIBLE, *columns)
+        if 0 <= row["power_kw"] <= 500
+        and 100 <= row["voltage_v"] <= 300
+        and 0 <= row["current_a"] <= 1000
+    ]

@@ -107,7 +107,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "fact_updates": draw.with_copies([{"update_id": n, **_fact(draw)} for n in draw.ids(90)]),
         "stored_locations": [_location(draw, number) for number in draw.ids(30)],
         "stored_prices": [_price(draw, number) for number in draw.ids(30)],
-        "stored_times": [_calendar_row(draw, m) for m in sorted({draw.minute() for _ in range(20)})],
+        "stored_times": [
+            _calendar_row(draw, minute) for minute in sorted({draw.minute() for _ in range(20)})
+        ],
     }
 
 
@@ -193,7 +195,8 @@ def _location(draw: _Draws, location_id: int) -> dict:
 
 
 def _price(draw: _Draws, price_id: int) -> dict:
-    return {"price_id": price_id, "price_value": draw.one_of(VALUES["price_gbp"]), **_validity(draw)}
+    value = draw.one_of(VALUES["price_gbp"])
+    return {"price_id": price_id, "price_value": value, **_validity(draw)}
 
 
 def _calendar_row(draw: _Draws, minute: datetime) -> dict:

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from voltlake.catalog import Job, defining_sql
+from voltlake.catalog import Job, defining_sql, with_shared_views
 from voltlake.sources.archive import SCHEMAS
 
 TOLERANCE = 1e-9
@@ -35,7 +35,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 
 def sql_rows(data_dir: str, statement: str) -> list[dict]:
-    return run_sql(data_dir, statement).to_pylist()
+    """The rows of a statement that may also use the library's shared views."""
+    return run_sql(data_dir, with_shared_views(statement)).to_pylist()
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:

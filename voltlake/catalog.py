@@ -38,9 +38,12 @@ def all_jobs() -> dict[str, Job]:
 def defining_sql(job: Job) -> str | None:
     """DuckDB SQL over the archived tables that gives the job's result, if there is such SQL."""
     path = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    if not path.is_file():
-        return None
-    statement, views = path.read_text(encoding="utf-8"), []
+    return with_shared_views(path.read_text(encoding="utf-8")) if path.is_file() else None
+
+
+def with_shared_views(statement: str) -> str:
+    """The statement, preceded by the definitions of the shared views that it needs."""
+    views = []
     for name in reversed(SHARED_VIEWS):
         if any(re.search(rf"\b{name}\b", text) for text in (statement, *views)):
             body = (files(sources) / f"{name}.sql").read_text(encoding="utf-8")

@@ -51,3 +51,9 @@ def rows_from(records: Iterable[dict[str, Column]]) -> Column:
     """Generator: one row for each record of named expressions."""
     structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in records)
     return F.inline(F.array(*structs))
+
+
+def names_that_apply(**conditions: Column) -> Column:
+    """Generator: one row with the name of each condition that is true."""
+    names = (F.when(condition, name) for name, condition in conditions.items())
+    return F.explode(F.array_compact(F.array(*names)))

@@ -68,7 +68,9 @@ def finished_metrics() -> list[Column]:
     ]
 
 
-def per_minute(events: DataFrame, *aggregates: Column, by: Sequence[Column | str] = ()) -> DataFrame:
+def per_minute(
+    events: DataFrame, *aggregates: Column, by: Sequence[Column | str] = ()
+) -> DataFrame:
     """Aggregate events in tumbling minutes of ``event_time``; events without one are left out."""
     windows = events.groupBy(F.window("event_time", "1 minute"), *by).agg(*aggregates)
     start = F.col("window.start").cast("timestamp_ntz").alias(MINUTE)

@@ -33,20 +33,19 @@ def _one_per_key(
 ) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
     counts = [F.count("*").alias(count_as)] if count_as else []
-    groups = rows.groupBy(*keys)
-    if len(order) == 1:
-        # Plain columns keep the aggregate in a hash table; a struct would make Spark sort.
-        chosen = groups.agg(*(choose(name, order[0]).alias(name) for name in values), *counts)
-    else:
-        whole_row = choose(F.struct(*values), F.struct(*order)).alias("_row")
-        chosen = groups.agg(whole_row, *counts).select("*", "_row.*")
+    whole_row = choose(F.struct(*values), F.struct(*order)).alias("_row")
+    chosen = rows.groupBy(*keys).agg(whole_row, *counts).select("*", "_row.*")
     return chosen.select(*rows.columns, *([count_as] if count_as else []))
 
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, rank_as: str
 ) -> DataFrame:
-    """The first ``size`` rows of each key, ranked from 1."""
+    """The first ``size`` rows of each key, ranked from 1.
+
+    Up to a size of 1,000, Spark applies the limit before the shuffle too (``WindowGroupLimit``),
+    so no task receives more than that many rows of a key from each map task.
+    """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank_as, rank).where(F.col(rank_as) <= size)
 

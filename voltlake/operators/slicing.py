@@ -5,12 +5,13 @@ The cuts only balance the work: any choice of them gives the same results. There
 ``MAX_SLICES``, however large the data, which bounds all that is collected or broadcast here.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.common import computed_once
@@ -20,9 +21,12 @@ from voltlake.operators.joins import join_nullsafe
 SLICE = "_slice"
 
 # A key with fewer rows is sorted faster than it is cut.
-MIN_SLICE_ROWS_SETTING = "spark.voltlake.minSliceRows"
-MIN_SLICE_ROWS = 250_000
+MIN_CUT_ROWS_SETTING = "spark.voltlake.minCutRows"
+MIN_CUT_ROWS = 50_000
+# Slices are hashed to shuffle partitions, so it takes many per partition to even them out.
 SLICES_PER_PARTITION = 16
+# A key is large if it fills half a partition.
+LARGE_KEY_SLICES = SLICES_PER_PARTITION // 2
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 16
 
@@ -33,11 +37,12 @@ class Slices(NamedTuple):
     rows: DataFrame
     # Whether any key has several slices.
     is_cut: bool = False
-    # Whether more rows than fit a slice tie in key and order, so that no cut can part them.
+    # Whether as many rows as make a large key tie in key and order, so that no cut can part them.
     has_pile: bool = False
 
 
 def in_one_piece(rows: DataFrame) -> Slices:
+    """Make every key a single slice."""
     return Slices(rows.withColumn(SLICE, F.lit(0)))
 
 
@@ -45,11 +50,12 @@ def cut_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """Count the rows and, if they are many, sample them and cut their large keys."""
     settings = rows.sparkSession.conf
     slices = int(settings.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION
-    least_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    least_rows = int(settings.get(MIN_CUT_ROWS_SETTING, str(MIN_CUT_ROWS)))
     total = rows.count()
     if total <= least_rows:
         return in_one_piece(rows)
-    cuts = _draw_cuts(rows, keys, order, max(least_rows, total // min(slices, MAX_SLICES)))
+    slice_rows = math.ceil(max(least_rows / LARGE_KEY_SLICES, total / min(slices, MAX_SLICES)))
+    cuts = _draw_cuts(rows, keys, order, slice_rows)
     if cuts.num_rows == 0:
         return in_one_piece(rows)
     has_pile = pc.any(cuts["_has_pile"]).as_py()
@@ -65,21 +71,18 @@ def _draw_cuts(
     """
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     drawn = F.sort_array(F.collect_list(F.struct(*order)))
+    piled = F.filter("_cuts", lambda cut, index: cut == F.get("_cuts", index + LARGE_KEY_SLICES))
     return (
         rows.select(*keys, *order)
         .sample(stride / slice_rows, seed=0)
         .groupBy(*keys)
         .agg(F.filter(drawn, lambda _, index: (index + 1) % stride == 0).alias("_cuts"))
-        .where(F.size("_cuts") > 0)
-        .withColumn("_has_pile", F.size(_repeated_neighbours("_cuts")) > 0)
+        .where(F.size("_cuts") >= LARGE_KEY_SLICES)
+        .withColumn("_has_pile", F.size(piled) > 0)
         .toArrow()
     )
 
 
-def _repeated_neighbours(values: str) -> Column:
-    return F.filter(values, lambda value, index: value == F.get(values, index + 1))
-
-
 def _assign_slices(
     rows: DataFrame, cuts: pa.Table, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -87,11 +90,10 @@ def _assign_slices(
     longest = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
     searched = join_nullsafe(
         rows, F.broadcast(rows.sparkSession.createDataFrame(cuts)), keys, "left"
-    ).withColumn("_passed", F.lit(0))
-    passed = F.col("_passed")
+    ).withColumns({"_position": F.struct(*order), "_passed": F.lit(0)})
     for bit in reversed(range(longest.bit_length())):
-        ahead = passed + (1 << bit)
-        lies_behind = F.get("_cuts", ahead - 1) < F.struct(*order)
-        searched = searched.withColumn("_passed", F.when(lies_behind, ahead).otherwise(passed))
-    number = F.when(F.col("_cuts").isNull(), 0).otherwise(passed + 1)
+        ahead = f"_passed + {1 << bit}"
+        step = f"if(get(_cuts, {ahead} - 1) < _position, {ahead}, _passed)"
+        searched = searched.withColumn("_passed", F.expr(step))
+    number = F.expr("if(_cuts IS NULL, 0, _passed + 1)")
     return searched.select(*rows.columns, computed_once(number).alias(SLICE))

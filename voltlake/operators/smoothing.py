@@ -1,8 +1,8 @@
 """Exponential moving averages, with or without limits, along a timeline.
 
-Every value depends on the one before, yet no device is walked in one task: the steps of each
-slice are composed into one function of the slice's start value, and chaining those functions
-gives every slice its true start value.
+Every value depends on the one before, yet no device is walked in one task. Each row is a step
+``y -> clip(scale * y + shift, low, high)``. The steps of a slice are composed into one function
+of the slice's start value, and chaining those functions gives every slice its true start value.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,74 +21,76 @@ from voltlake.operators.timeline import Timeline
 cloudpickle.register_pickle_by_value(step_scan)
 
 
+def step(scale: float, shift: Column | float, limits: tuple[float, float] = UNLIMITED) -> Column:
+    """The step that multiplies by ``scale``, adds ``shift`` and then applies the limits."""
+    fields = zip(step_scan.STEP_FIELDS, (scale, shift, *limits), strict=True)
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields))
+
+
 def smoothing_step(value: Column, smoothing: Smoothing) -> Column:
     """The step by which a value moves its average; a null value leaves it as it is."""
-    moves = _step(smoothing.inertia, (1 - smoothing.inertia) * value, *smoothing.limits)
-    return F.when(value.isNotNull(), moves).otherwise(_step(1.0, 0.0, *UNLIMITED))
+    moves = step(smoothing.inertia, (1 - smoothing.inertia) * value, smoothing.limits)
+    return F.when(value.isNotNull(), moves).otherwise(step(1.0, 0.0))
 
 
-def apply_step(step: Column, start: Column) -> Column:
-    """The value that a step, or a composition of steps, makes of ``start``."""
-    return F.least(F.greatest(step["scale"] * start + step["shift"], step["low"]), step["high"])
+def apply_step(column: str, start: Column) -> Column:
+    """The value that the step, or composition of steps, in ``column`` makes of ``start``."""
+    scale, shift, low, high = (F.col(f"{column}.{name}") for name in step_scan.STEP_FIELDS)
+    return F.least(F.greatest(scale * start + shift, low), high)
 
 
 def smooth(timeline: Timeline, signals: Mapping[str, Smoothing]) -> DataFrame:
     """Replace each signal column by its moving average after that row."""
-    timeline = _as_steps(timeline, signals)
-    rows = _compose(timeline.rows, timeline.slice_keys, timeline.order, list(signals))
+    steps = {name: smoothing_step(F.col(name), smoothing) for name, smoothing in signals.items()}
     starts = {name: F.lit(smoothing.start) for name, smoothing in signals.items()}
+    rows = _compose(timeline.rows, timeline.slice_keys, timeline.order, steps)
     if timeline.is_cut:
         slices = Window.partitionBy(*timeline.keys).orderBy(SLICE)
-        entering = _up_to_slice_ends(timeline, timeline.cut_rows(), list(signals)).select(
+        entering = _chain_slices(timeline, timeline.cut_rows(), steps, only_last=False).select(
             *timeline.slice_keys,
             *(
-                F.lag(apply_step(F.col(name), start)).over(slices).alias(f"_start_{name}")
+                F.lag(apply_step(name, start)).over(slices).alias(f"_start_{name}")
                 for name, start in starts.items()
             ),
         )
         rows = timeline.join_per_slice(rows, entering)
         starts = {name: F.coalesce(f"_start_{name}", start) for name, start in starts.items()}
-    averages = {name: apply_step(F.col(name), start) for name, start in starts.items()}
+    averages = {name: apply_step(name, start) for name, start in starts.items()}
     return rows.withColumns(averages).select(*timeline.frame().columns)
 
 
-def total_steps(timeline: Timeline, signals: Mapping[str, Smoothing]) -> DataFrame:
-    """The last row of each key, in which each signal column holds all the key's steps as one.
-
-    ``steps`` counts the key's rows. Use :func:`apply_step` to continue from a stored average.
-    """
-    timeline = _as_steps(timeline, signals)
-    slices = Window.partitionBy(*timeline.keys).orderBy(SLICE)
-    return (
-        _up_to_slice_ends(timeline, timeline.rows, list(signals))
-        .withColumn("steps", F.sum("_slice_rows").over(slices))
-        .where(F.col("_is_last"))
-        .select(*timeline.frame().columns, "steps")
-    )
-
-
-def _step(*fields: Column | float) -> Column:
-    return F.struct(*(F.lit(value).alias(name) for name, value in zip(step_scan.STEP_FIELDS, fields)))
-
-
-def _as_steps(timeline: Timeline, signals: Mapping[str, Smoothing]) -> Timeline:
-    steps = {name: smoothing_step(F.col(name), smoothing) for name, smoothing in signals.items()}
-    return timeline.transform(lambda rows: rows.withColumns(steps))
+def total_steps(timeline: Timeline, steps: Mapping[str, Column]) -> DataFrame:
+    """The last row of each key, in which each named column holds all the key's steps as one."""
+    if timeline.is_cut:
+        totals = _chain_slices(timeline, timeline.rows, steps, only_last=True)
+    else:
+        totals = _compose(timeline.rows, timeline.slice_keys, timeline.order, steps, only_last=True)
+    return totals.select(*timeline.keys, *timeline.order, *steps)
 
 
 def _compose(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], steps: Sequence[str]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    steps: Mapping[str, Column],
+    only_last: bool = False,
 ) -> DataFrame:
-    """Compose each row's steps with the earlier ones of its group; add ``_place``, ``_is_last``."""
+    """Compose each row's steps with the earlier ones of its group."""
     window = Window.partitionBy(*groups).orderBy(*order)
-    placed = rows.withColumns(
-        {"_place": F.row_number().over(window), "_is_last": F.lead(F.lit(False), 1, True).over(window)}
-    ).sortWithinPartitions(*groups, *order)
-    scan = partial(step_scan.scan_batches, place="_place", columns=steps)
-    return placed.mapInArrow(scan, placed.schema)
+    flags = {
+        "_opens_group": F.lag(F.lit(False), 1, True).over(window),
+        "_is_wanted": F.lead(F.lit(False), 1, True).over(window) if only_last else F.lit(True),
+    }
+    ordered = rows.withColumns(flags).sortWithinPartitions(*groups, *order).withColumns(dict(steps))
+    scan = partial(
+        step_scan.scan_batches, columns=[*steps], opens_group="_opens_group", is_wanted="_is_wanted"
+    )
+    return ordered.mapInArrow(scan, ordered.schema).drop(*flags)
 
 
-def _up_to_slice_ends(timeline: Timeline, rows: DataFrame, steps: Sequence[str]) -> DataFrame:
+def _chain_slices(
+    timeline: Timeline, rows: DataFrame, steps: Mapping[str, Column], only_last: bool
+) -> DataFrame:
     """The last row of each slice, with its key's steps composed from the start up to that row."""
-    ends = _compose(rows, timeline.slice_keys, timeline.order, steps).where(F.col("_is_last"))
-    return _compose(ends.withColumnRenamed("_place", "_slice_rows"), timeline.keys, [SLICE], steps)
+    ends = _compose(rows, timeline.slice_keys, timeline.order, steps, only_last=True)
+    return _compose(ends, timeline.keys, [SLICE], {name: F.col(name) for name in steps}, only_last)

@@ -1,7 +1,10 @@
 """The task-side part of smoothing: running composition of steps over sorted Arrow batches.
 
 A step is the function ``y -> clip(scale * y + shift, low, high)``. Two steps in a row are again
-such a step, so all prefixes of n steps can be composed in log2(n) vectorized passes.
+such a step, so the prefixes of n steps can be composed pairwise, in whole arrays at a time.
+
+In the arrays each column is a step. The rows are its ``STEP_FIELDS`` and, last, a flag that is 1
+if the step opens a group and so doesn't build on the one before.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,40 +15,41 @@ import pyarrow as pa
 STEP_FIELDS = ("scale", "shift", "low", "high")
 
 
-def compose_prefixes(steps: np.ndarray, earlier: np.ndarray) -> None:
-    """Compose each step, in place, with the ``earlier[i]`` steps before it.
+def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The steps that do ``first`` and then ``second``."""
+    scale, shift, low, high, opens_group = second
+    moved = first[1:4] * scale + shift
+    both = np.vstack([first[0] * scale, moved[0], np.clip(moved[1:], low, high), first[4]])
+    return np.where(opens_group == 1, second, both)
 
-    ``steps`` has one row per field of ``STEP_FIELDS`` and one column per step.
-    """
-    distance = 1
-    while distance <= earlier.max():
-        before, after = steps[:, :-distance], steps[:, distance:]
-        composed = before * after[0]
-        composed[1:] += after[1]
-        np.clip(composed[2:], after[2], after[3], out=composed[2:])
-        np.copyto(after, composed, where=earlier[distance:] >= distance)
-        distance *= 2
+
+def compose_prefixes(steps: np.ndarray) -> np.ndarray:
+    """Each step composed with all before it in its group."""
+    count = steps.shape[1]
+    if count < 2:
+        return steps
+    pairs = compose_prefixes(chain(steps[:, :-1:2], steps[:, 1::2]))
+    prefixes = steps.copy()
+    prefixes[:, 1::2] = pairs
+    prefixes[:, 2::2] = chain(pairs[:, : (count - 1) // 2], steps[:, 2::2])
+    return prefixes
 
 
 def scan_batches(
-    batches: Iterator[pa.RecordBatch], place: str, columns: Sequence[str]
+    batches: Iterator[pa.RecordBatch], columns: Sequence[str], opens_group: str, is_wanted: str
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each step in ``columns`` by the composition of its group's steps up to it.
+    """The wanted rows, with each step in ``columns`` composed with the earlier ones of its group.
 
-    Groups are contiguous, and ``place`` numbers their rows from 1. Only the last row of a batch
-    is remembered, so a group may be far larger than memory.
+    Only the last row of a batch is remembered, so a group may be far larger than memory.
     """
-    last = {name: np.zeros((len(STEP_FIELDS), 1)) for name in columns}
+    last = {name: np.zeros((len(STEP_FIELDS) + 1, 1)) for name in columns}
     for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        earlier = np.minimum(np.append(0, batch[place].to_numpy() - 1), np.arange(len(batch) + 1))
+        flags = batch[opens_group].to_numpy(zero_copy_only=False)
         for name in columns:
             fields = [field.to_numpy() for field in batch[name].flatten()]
-            steps = np.hstack([last[name], np.vstack(fields)])
-            compose_prefixes(steps, earlier)
+            steps = compose_prefixes(np.hstack([last[name], np.vstack([*fields, flags])]))
             last[name] = steps[:, -1:]
-            composed = pa.StructArray.from_arrays(list(steps[:, 1:]), type=batch[name].type)
+            composed = pa.StructArray.from_arrays(list(steps[:-1, 1:]), type=batch[name].type)
             index = batch.schema.get_field_index(name)
             batch = batch.set_column(index, batch.schema.field(index), composed)
-        yield batch
+        yield batch.filter(batch[is_wanted])

@@ -30,7 +30,7 @@ WHOLE_TABLE = "_whole_table"
 class Timeline:
     """Rows in ascending ``order`` within each key, where null is a key like any other.
 
-    No two rows of a key may tie in ``order`` by the time they are annotated.
+    Rows of a key that still tie in ``order`` when they are annotated must be copies of each other.
     """
 
     keys: tuple[str, ...]
@@ -66,6 +66,7 @@ class Timeline:
         return replace(self, rows=step(self.rows))
 
     def where(self, condition: Column) -> "Timeline":
+        """Keep the rows that meet the condition."""
         return replace(self, rows=self.rows.where(condition))
 
     def select(self, *columns: Column | str) -> "Timeline":
@@ -73,6 +74,7 @@ class Timeline:
         return replace(self, rows=self.rows.select(*self.slice_keys, *self.order, *columns))
 
     def with_columns(self, **columns: Column) -> "Timeline":
+        """Add columns that each row determines by itself."""
         return replace(self, rows=self.rows.withColumns(columns))
 
     def one_per_position(self, *preference: Column | str) -> "Timeline":
@@ -91,18 +93,22 @@ class Timeline:
             kept = self.rows.withColumn("_kept", ~is_repeat).where("_kept")
         return replace(self, rows=kept.drop("_kept"), has_pile=False)
 
+    def without_piles(self) -> "Timeline":
+        """Remove copies if there are too many of one row for a task; otherwise they may stay."""
+        return self.one_per_position() if self.has_pile else self
+
     def annotate(self, **lookups: Lookup) -> "Timeline":
         """Add a column for each lookup. All of them share one shuffle and one summary."""
         window = Window.partitionBy(*self.slice_keys).orderBy(*self.order)
         within = {name: of.within(window) for name, of in lookups.items()}
         if not self.is_cut:
-            results = {name: of.combine(within[name], F.lit(None)) for name, of in lookups.items()}
-            return self.with_columns(**results)
+            found = {name: of.combine(within[name], F.lit(None)) for name, of in lookups.items()}
+            return self.with_columns(**found)
         carried = {name: f"_carried_{name}" for name in lookups}
         per_slice = self._carry(lookups).withColumnsRenamed(carried)
         rows = self.join_per_slice(self.rows.withColumns(within), per_slice)
-        results = {name: of.combine(rows[name], rows[carried[name]]) for name, of in lookups.items()}
-        return replace(self, rows=rows.withColumns(results).drop(*carried.values()))
+        found = {name: of.combine(rows[name], rows[carried[name]]) for name, of in lookups.items()}
+        return replace(self, rows=rows.withColumns(found).drop(*carried.values()))
 
     def frame(self) -> DataFrame:
         """The rows without the helper columns."""

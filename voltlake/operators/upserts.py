@@ -19,13 +19,11 @@ def overlay(
     versions shrinks before the shuffle.
     """
     values = [name for name in stored.columns if name not in (*keys, id_column)]
-    is_untouched = F.max(version).isNull()
-    winners = (
-        F.when(is_untouched, F.max(name)).otherwise(F.max_by(name, version)).alias(name)
-        for name in values
-    )
+    # Inside a struct a null version counts as the lowest, where ``max_by`` would skip a bare one.
+    newest = F.max_by(F.struct(*values), F.struct(version)).alias("_newest")
     both = stored.unionByName(incoming, allowMissingColumns=True)
-    return both.groupBy(*keys).agg(F.max(id_column).alias(id_column), *winners)
+    merged = both.groupBy(*keys).agg(F.max(id_column).alias(id_column), newest)
+    return merged.select(*keys, id_column, "_newest.*")
 
 
 def merge_action(id_column: str, version: str) -> Column:

@@ -6,11 +6,11 @@ version of a key has no expiry and is the only current one.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.functions.clock import window_start
-from voltlake.functions.common import having
+from voltlake.functions.common import having, names_that_apply
 from voltlake.operators.lookups import Lookup, following, latest, previous
 from voltlake.operators.ranking import last_per_key
 from voltlake.operators.timeline import Timeline, with_serial
@@ -85,17 +85,30 @@ def highest_id(rows: DataFrame, id_column: str) -> int:
 def version_defects(versions: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     """One row of id and ``defect`` for each way in which a version breaks its key's history."""
     expiry, next_start = F.col("expiry_date"), F.col("next_start")
-    defects = {
-        "unclosed": expiry.isNull() & next_start.isNotNull(),
-        "gap": expiry < next_start,
-        "overlap": expiry > next_start,
-        "inverted": expiry < F.col(EFFECTIVE),
-        "wrong_flag": ~F.col("is_current").eqNullSafe(expiry.isNull()),
-    }
-    found = F.explode(F.array(*(F.when(applies, name) for name, applies in defects.items())))
+    defects = names_that_apply(
+        unclosed=expiry.isNull() & next_start.isNotNull(),
+        gap=expiry < next_start,
+        overlap=expiry > next_start,
+        inverted=expiry < F.col(EFFECTIVE),
+        wrong_flag=~F.col("is_current").eqNullSafe(expiry.isNull()),
+    )
+    return _with_next_start(versions, keys, id_column).select(id_column, defects.alias("defect"))
+
+
+def mend_intervals(versions: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """The same versions without their :func:`version_defects`; only their starts are trusted.
+
+    The last version of a key keeps a plausible expiry, which means that the key was retired.
+    """
+    retirement = F.when(F.col("expiry_date") >= F.col(EFFECTIVE), F.col("expiry_date"))
+    expiry = F.coalesce("next_start", retirement)
+    mended = {"expiry_date": expiry, "is_current": expiry.isNull()}
+    return _with_next_start(versions, keys, id_column).withColumns(mended).drop("next_start")
+
+
+def _with_next_start(versions: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     history = Timeline.of(versions, keys, [EFFECTIVE, id_column])
-    linked = history.annotate(next_start=following(EFFECTIVE)).frame()
-    return linked.select(id_column, found.alias("defect")).where(having("defect"))
+    return history.annotate(next_start=following(EFFECTIVE)).frame()
 
 
 def as_of(
@@ -104,13 +117,14 @@ def as_of(
     keys: Sequence[str],
     time: str,
     tie_breaker: str,
+    probe_id: str | None = None,
     arrange: Callable[[DataFrame, Sequence[str], Sequence[str]], Timeline] = Timeline.of,
 ) -> DataFrame:
     """Add to each probe a struct ``version``: the one that began last at or before its ``time``.
 
     Among versions that began together the highest ``tie_breaker`` wins; expiry isn't looked at.
-    Probes must be unique in keys and time. Both sides are sorted into one timeline, which avoids
-    the range join that would compare every probe with every version of its key.
+    Probes must be unique in keys, time and ``probe_id``. Both sides are sorted into one timeline,
+    which avoids the range join that would compare every probe with every version of its key.
     """
     marks = versions.where(having(EFFECTIVE)).select(
         *keys,
@@ -119,7 +133,8 @@ def as_of(
         F.col(tie_breaker).alias("_tie"),
         F.struct(*versions.columns).alias("_version"),
     )
-    both = probes.withColumn("_is_probe", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    tags = {"_is_probe": F.lit(True), "_tie": F.col(probe_id) if probe_id else F.lit(None)}
+    both = probes.withColumns(tags).unionByName(marks, allowMissingColumns=True)
     timeline = arrange(both, keys, [time, "_is_probe", "_tie"])
     found = timeline.annotate(version=latest(F.col("_version"))).frame()
     return found.where(F.col("_is_probe")).select(*probes.columns, "version")
@@ -136,4 +151,9 @@ def as_of_minute(
     just_before = F.col(EFFECTIVE) - F.expr("INTERVAL 1 MICROSECOND")
     placed = versions.withColumn("_minute", window_start("minute", just_before))
     findable = last_per_key(placed, [*keys, "_minute"], [EFFECTIVE, tie_breaker]).drop("_minute")
-    return as_of(probes, findable, keys, minute, tie_breaker, Timeline.uncut)
+    return as_of(probes, findable, keys, minute, tie_breaker, arrange=Timeline.uncut)
+
+
+def unless_expired(time: str) -> Column:
+    """The ``version`` that a lookup has found, or null if it had expired by ``time``."""
+    return F.when(F.col("version.expiry_date") <= F.col(time), None).otherwise(F.col("version"))

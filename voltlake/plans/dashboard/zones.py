@@ -47,7 +47,7 @@ def zone_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(is_valid(), F.col("power_kw")).alias("power_kw"),
         (is_valid() & (F.col("fault_num") > NORMAL)).alias("is_fault"),
     )
-    readings = first_per_key(scored, ["device_id", "event_time"], ["reading_id"])
+    readings = first_per_key(scored, ["event_time", "device_id"], ["reading_id"])
     # The least of these is the highest power and, among equals, the earliest.
     peak = F.struct((-F.col("power_kw")).alias("rank"), "event_time", "power_kw")
     device_days = readings.groupBy("device_id", F.to_date("event_time").alias("event_date")).agg(

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.common import having
 from voltlake.operators.ranking import last_per_key
-from voltlake.operators.versions import EFFECTIVE, revised_versions, version_history
+from voltlake.operators.versions import (
+    EFFECTIVE,
+    mend_intervals,
+    revised_versions,
+    version_history,
+)
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.schema import LOCATION_DIMENSION
 from voltlake.sources.archive import read_table
@@ -20,6 +25,7 @@ NATURAL_KEY = ("grid_zone", EFFECTIVE)
 VERSION_COLUMNS = ("location_name", "expiry_date", "is_current")
 
 MERGED_LOCATIONS = replace(LOCATION_DIMENSION, name="dim_location_merged")
+REPAIRED_LOCATIONS = replace(LOCATION_DIMENSION, name="dim_location_repaired")
 
 
 def location_history_scd2(
@@ -58,6 +64,20 @@ def location_history_merge(
     return merged.select(*NATURAL_KEY, stored_id.alias("stored_id"), *VERSION_COLUMNS)
 
 
+def location_history_repair(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the archived locations with touching intervals and flags that agree with them.
+
+    Every version stays under its id, so no fact loses its location. A zone whose last version was
+    closed stays retired, and a row without a zone or a start is left as it is.
+    """
+    archived, has_key = read_table(spark, data_dir, "stored_locations"), having(*NATURAL_KEY)
+    mended = mend_intervals(archived.where(has_key), ["grid_zone"], "location_id")
+    repaired = mended.unionByName(archived.where(~has_key))
+    return ParquetWarehouse(spark, warehouse_dir).store(REPAIRED_LOCATIONS, repaired)
+
+
 def _zone_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_table(spark, data_dir, "zone_changes").withColumnRenamed("changed_at", EFFECTIVE)
     return changes.where(having(*NATURAL_KEY))

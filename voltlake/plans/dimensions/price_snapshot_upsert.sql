@@ -6,7 +6,9 @@ WITH stored AS (
 ),
 seen AS (
     SELECT DISTINCT
-        price_gbp AS price_value, date_trunc('minute', event_time) AS effective_date, true AS is_seen
+        price_gbp AS price_value,
+        date_trunc('minute', event_time) AS effective_date,
+        true AS is_seen
     FROM meter_readings
     WHERE price_gbp IS NOT NULL AND event_time IS NOT NULL
 )

@@ -16,7 +16,7 @@ from voltlake.operators.versions import EFFECTIVE, close_versions, keep_changes,
 from voltlake.session import materialize
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.schema import PRICE_HISTORY, PRICE_SNAPSHOTS
-from voltlake.sources.archive import read_table, stream_messages
+from voltlake.sources.archive import MESSAGES, read_table, stream_table
 from voltlake.sources.feeds import DEVICE, read_readings
 from voltlake.streaming.prices import LIVE_PRICE_HISTORY, start_price_history
 from voltlake.streaming.runner import Runner
@@ -110,5 +110,6 @@ def price_history_stream(
     """Maintain the price history from the topic; a late event may split or join old versions."""
     warehouse = ParquetWarehouse(spark, warehouse_dir)
     runner = Runner.beside(warehouse, continuous)
-    start_price_history(stream_messages(spark, data_dir), warehouse, runner).awaitTermination()
+    messages = stream_table(spark, data_dir, MESSAGES)
+    start_price_history(messages, warehouse, runner).awaitTermination()
     return warehouse.read(LIVE_PRICE_HISTORY).select(EFFECTIVE, *VERSION_COLUMNS)

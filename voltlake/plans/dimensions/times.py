@@ -34,6 +34,8 @@ def time_dimension_insert_missing(
     return warehouse.read(EXTENDED_CALENDAR)
 
 
-def time_dimension_preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+def time_dimension_preview(
+    spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS
+) -> DataFrame:
     """Show any few rows of the archived calendar, to see that it is filled."""
     return numbered_head(read_table(spark, data_dir, "stored_times"), rows)

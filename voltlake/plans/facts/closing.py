@@ -10,8 +10,8 @@ from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
 from voltlake.sources.archive import FACT_METRICS
 from voltlake.sources.feeds import read_readings
-from voltlake.sources.replay import Replay
 from voltlake.streaming.minutes import CLOSED_MINUTES, late_input, start_closed_minutes
+from voltlake.streaming.replay import Replay
 from voltlake.streaming.runner import Runner
 
 log = logging.getLogger(__name__)
@@ -32,8 +32,8 @@ def closed_minute_fact_stream(
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
     runner = Runner.beside(warehouse)
-    folder = f"{warehouse.root}/_replays/{CLOSED_MINUTES.name}"
-    for readings in Replay(spark, data_dir, "meter_readings", folder, METRIC_INPUTS).steps():
+    replay = Replay(warehouse, CLOSED_MINUTES.name, data_dir, "meter_readings", METRIC_INPUTS)
+    for readings in replay.steps():
         start_closed_minutes(readings, warehouse, runner, delay_seconds).awaitTermination()
 
     facts = warehouse.read(CLOSED_MINUTES)

@@ -7,7 +7,7 @@ that it contains, which keeps a load harmless that was merged but never reached
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltlake.operators.facts import (
@@ -30,7 +30,11 @@ RUNNING_FACTS = Table(
     key=(MINUTE,),
     date_sql=MINUTE,
 )
-LEDGER = Table("loaded_increments", {"load_date": "date"}, key=("load_date",), per_load=True)
+LEDGER = Table(
+    "loaded_increments",
+    {"load_date": "date", "minutes": "bigint", "readings": "bigint"},
+    key=("load_date",),
+)
 
 
 def incremental_fact_load(
@@ -42,14 +46,19 @@ def incremental_fact_load(
     while the archive still grows. One scan of the archive serves all pending days.
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    loaded = [load_date for (load_date,) in warehouse.read(LEDGER).collect()]
+    loaded = [entry.load_date for entry in warehouse.read(LEDGER).collect()]
     arrival = F.to_date("received_at")
     pending = read_readings(spark, data_dir).where((arrival <= through) & ~arrival.isin(loaded))
     partials = materialize(per_minute(pending, *partial_metrics(), by=[arrival.alias("load_date")]))
 
-    schedule = partials.groupBy("load_date").agg(F.collect_set(F.to_date(MINUTE))).collect()
-    for load_date, days in sorted(schedule):
-        load_increment(warehouse, load_date, partials.where(F.col("load_date") == load_date), days)
+    increments = partials.groupBy("load_date").agg(
+        F.collect_set(F.to_date(MINUTE).cast("string")).alias("days"),
+        F.count("*").alias("minutes"),
+        F.sum("event_count").alias("readings"),
+    )
+    for load_date, days in sorted(increments.select("load_date", "days").collect()):
+        merge_increment(warehouse, partials.where(F.col("load_date") == load_date), days)
+    warehouse.insert_missing(LEDGER, increments)
 
     return warehouse.read(RUNNING_FACTS).select(
         MINUTE,
@@ -59,18 +68,17 @@ def incremental_fact_load(
     )
 
 
-def load_increment(
-    warehouse: ParquetWarehouse, load_date: date, partials: DataFrame, days: Collection[date]
+def merge_increment(
+    warehouse: ParquetWarehouse, partials: DataFrame, days: Collection[str]
 ) -> None:
-    """Add one increment's partial metrics to the stored ``days`` in which its minutes lie."""
+    """Add the partial metrics of one ``load_date`` to the stored ``days`` that they fall into."""
     stored = warehouse.read(RUNNING_FACTS, days)
-    merged_before = stored.where(F.array_contains("load_dates", load_date)).select(MINUTE)
-    new = partials.join(merged_before, MINUTE, "left_anti").select(
-        MINUTE, *PARTIAL_METRICS, F.array(F.lit(load_date)).alias("load_dates")
-    )
-    load_dates = F.sort_array(F.flatten(F.collect_list("load_dates"))).alias("load_dates")
-    merged = stored.unionByName(new).groupBy(MINUTE).agg(*merged_partials(), load_dates)
-    warehouse.replace(RUNNING_FACTS, merged)
+    both = stored.unionByName(partials, allowMissingColumns=True)
+    # A minute has at most two rows here: the stored one and that of the increment.
+    contained = F.max("load_dates").over(Window.partitionBy(MINUTE))
+    is_repeat = F.coalesce(F.array_contains(contained, F.col("load_date")), F.lit(False))
+    counted = both.withColumn("is_repeat", is_repeat).where("NOT is_repeat")
 
-    entry = warehouse.spark.range(1, numPartitions=1).select(F.lit(load_date).alias("load_date"))
-    warehouse.append(LEDGER, entry, load_date.isoformat())
+    dates = F.collect_list(F.coalesce("load_dates", F.array("load_date")))
+    load_dates = F.sort_array(F.flatten(dates)).alias("load_dates")
+    warehouse.replace(RUNNING_FACTS, counted.groupBy(MINUTE).agg(*merged_partials(), load_dates))

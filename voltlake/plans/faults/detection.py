@@ -11,12 +11,12 @@ from voltlake.operators.classification import classify_samples, with_previous_po
 from voltlake.operators.lookups import previous
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sources.feeds import EVENT_ORDER, reading_timeline, sample_timeline
-from voltlake.sources.replay import Replay
 from voltlake.streaming.devices import (
     CLASSIFIED_SAMPLES,
     CLASSIFIER_INPUTS,
     start_fault_classification,
 )
+from voltlake.streaming.replay import Replay
 from voltlake.streaming.runner import Runner
 
 VERDICT_COLUMNS = ("sample_id", "device_id", "fault_num", "fault_indicator")
@@ -48,8 +48,9 @@ def fault_classification_stream(
     A sample that isn't newer than its device's last accepted one is stale and gets no row.
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    folder = f"{warehouse.root}/_replays/{CLASSIFIED_SAMPLES.name}"
-    for samples in Replay(spark, data_dir, "sensor_samples", folder, CLASSIFIER_INPUTS).steps():
+    consumer = CLASSIFIED_SAMPLES.name
+    replay = Replay(warehouse, consumer, data_dir, "sensor_samples", CLASSIFIER_INPUTS)
+    for samples in replay.steps():
         start_fault_classification(samples, warehouse, Runner.beside(warehouse)).awaitTermination()
     return warehouse.read(CLASSIFIED_SAMPLES).select(*VERDICT_COLUMNS)
 

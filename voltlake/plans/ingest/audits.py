@@ -25,14 +25,14 @@ def payload_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     members = events.where(F.col("event").isNotNull()).lateralJoin(
         spark.tvf.variant_explode_outer(F.col("event").outer())
     )
-    value = F.col("value")
+    is_null = F.is_variant_null("value")
     counts = materialize(
         members.groupBy(F.col("key").alias("member")).agg(
             # An object is counted with its first member; an empty one has a row without any.
             F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("objects"),
             F.count("*").alias("present"),
-            F.count_if(F.is_variant_null(value)).alias("null_count"),
-            F.count_if(~F.is_variant_null(value) & _is_mistyped("key", value)).alias("mistyped_count"),
+            F.count_if(is_null).alias("null_count"),
+            F.count_if(~is_null & _is_mistyped("key", F.col("value"))).alias("mistyped_count"),
         )
     )
     objects = counts.select(F.coalesce(F.sum("objects"), F.lit(0))).scalar()

@@ -10,7 +10,7 @@ from voltlake.operators.ranking import last_per_key
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.schema import POSITION
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import MEASUREMENTS, read_messages, stream_messages
+from voltlake.sources.archive import MEASUREMENTS, MESSAGES, read_messages, stream_table
 from voltlake.sources.payloads import decode_messages, parse_messages, rejection_reason
 from voltlake.streaming.monitoring import INGEST_TOTALS, start_ingest_totals
 from voltlake.streaming.runner import Runner
@@ -80,6 +80,7 @@ def quality_metrics_stream(
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
     runner = Runner.beside(warehouse, continuous)
-    start_ingest_totals(stream_messages(spark, data_dir), warehouse, runner).awaitTermination()
+    messages = stream_table(spark, data_dir, MESSAGES)
+    start_ingest_totals(messages, warehouse, runner).awaitTermination()
     latest = last_per_key(warehouse.read(INGEST_TOTALS), ["kafka_partition"], ["batch_id"])
     return latest.drop("batch_id")

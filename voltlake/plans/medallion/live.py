@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.sinks.jdbc import JdbcWarehouse
 from voltlake.sinks.parquet import ParquetWarehouse
+from voltlake.sources.archive import MESSAGES
 from voltlake.sources.broker import DEFAULT_TOPIC, Topic
-from voltlake.sources.replay import Replay
 from voltlake.streaming.layers import LAYERS, start_layers, table_census
+from voltlake.streaming.replay import Replay
 from voltlake.streaming.runner import Runner, await_all, stop_all
 
 
@@ -38,8 +39,9 @@ def live_broker_to_database(
     if not data_dir:
         raise ValueError("Name either the servers of a broker or an archive to rehearse with.")
 
-    replay = Replay(spark, data_dir, "topic_messages", f"{folder.root}/_replays/live", min_spans=1)
-    queries = start_layers(replay.stream(), warehouse, replace(runner, interval="0 seconds"), tables)
+    replay = Replay(folder, "rehearsal", data_dir, MESSAGES, min_spans=1)
+    without_pauses = replace(runner, interval="0 seconds")
+    queries = start_layers(replay.stream(), warehouse, without_pauses, tables)
     try:
         while replay.release_next():
             for query in queries:

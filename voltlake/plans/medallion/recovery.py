@@ -9,8 +9,9 @@ from voltlake.operators.joins import join_nullsafe
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.schema import BRONZE, MINUTE_FACTS, SILVER
 from voltlake.sinks.table import Table
-from voltlake.sources.replay import Replay
+from voltlake.sources.archive import MESSAGES
 from voltlake.streaming.layers import start_layers
+from voltlake.streaming.replay import Replay
 from voltlake.streaming.runner import Runner, await_all, stop_all
 
 DRILLED_TABLES = (BRONZE, SILVER, MINUTE_FACTS)
@@ -43,7 +44,7 @@ def medallion_restart_recovery(
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
     runner = Runner.beside(warehouse)
-    replay = Replay(spark, data_dir, "topic_messages", f"{warehouse.root}/_replays/drill")
+    replay = Replay(warehouse, "drill", data_dir, MESSAGES)
 
     replay.release_next()
     await_all(start_layers(replay.stream(), warehouse, runner, DRILLED_TABLES))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.schema import BRONZE, MINUTE_FACTS, PRICE_SNAPSHOTS, SILVER, TIME_DIMENSION
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import stream_messages
+from voltlake.sources.archive import MESSAGES, stream_table
 from voltlake.streaming.layers import ALL_TABLES, LAYERS, start_layers, table_census
 from voltlake.streaming.runner import Runner, await_all
 
@@ -84,5 +84,5 @@ def _fill(
 ) -> ParquetWarehouse:
     warehouse = ParquetWarehouse(spark, warehouse_dir)
     runner = Runner.beside(warehouse, continuous)
-    await_all(start_layers(stream_messages(spark, data_dir), warehouse, runner, tables))
+    await_all(start_layers(stream_table(spark, data_dir, MESSAGES), warehouse, runner, tables))
     return warehouse

@@ -60,7 +60,8 @@ def _hourly_means(readings: DataFrame, column: str, cutoff: datetime, *keys: str
 def _known_mean(prior: Column, *group: Column | str) -> Column:
     """The mean of a group's known hours, which are no more than the calendar has."""
     window = Window.partitionBy(*group)
-    return shrunk_mean(F.sum("known").over(window), F.count("known").over(window), prior, PRIOR_HOURS)
+    total, count = F.sum("known").over(window), F.count("known").over(window)
+    return shrunk_mean(total, count, prior, PRIOR_HOURS)
 
 
 def _held_out(hours: DataFrame, column: str, forecast: Column) -> DataFrame:

@@ -17,7 +17,9 @@ MAX_ITERATIONS = 300
 MAX_STARTS = 10
 
 
-def consumption_pattern_clusters(spark: SparkSession, data_dir: str, patterns: int = 4) -> DataFrame:
+def consumption_pattern_clusters(
+    spark: SparkSession, data_dir: str, patterns: int = 4
+) -> DataFrame:
     """Cluster the devices by how their mean power is shared among the quarters of the day.
 
     Shares make large and small consumers comparable. A device needs readings in every quarter.

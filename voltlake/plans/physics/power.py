@@ -72,10 +72,12 @@ def device_energy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A reading stands for one reporting interval. A resent one counts once, and gaps aren't filled.
     """
-    readings = valid_readings(spark, data_dir, "event_time")
+    readings = valid_readings(spark, data_dir, "event_time").select(
+        "event_time", "device_id", "reading_id", "price_gbp", *ENERGIES.values()
+    )
     totals = {**ENERGIES, "import_cost_gbp": F.col("grid_in_kw") * F.col("price_gbp")}
     return (
-        first_per_key(readings, ["device_id", "event_time"], ["reading_id"])
+        first_per_key(readings, ["event_time", "device_id"], ["reading_id"])
         .groupBy("device_id", F.to_date("event_time").alias("event_date"))
         .agg(
             F.count("*").alias("readings"),

@@ -11,7 +11,7 @@ from voltlake.sources.feeds import sample_timeline, valid_readings
 
 
 def peak_hour_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each day's evening peak with its other hours: demand, price and price before surcharge."""
+    """Compare each day's evening peak with its other hours, with and without the surcharge."""
     halves = (
         valid_readings(spark, data_dir, "event_time", "price_gbp")
         .groupBy(

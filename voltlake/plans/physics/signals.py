@@ -8,8 +8,8 @@ from voltlake.functions.signals import LIMITS, SMOOTHED_COLUMNS, SMOOTHING
 from voltlake.operators.smoothing import smooth
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sources.feeds import distinct_samples, sample_timeline
-from voltlake.sources.replay import Replay
 from voltlake.streaming.devices import SMOOTHED_SIGNALS, SMOOTHER_INPUTS, start_smoothing
+from voltlake.streaming.replay import Replay
 from voltlake.streaming.runner import Runner
 
 
@@ -40,7 +40,7 @@ def sensor_smoothing_stream(
 ) -> DataFrame:
     """Replay the samples in arrival order and keep each device's limited averages current."""
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    folder = f"{warehouse.root}/_replays/{SMOOTHED_SIGNALS.name}"
-    for samples in Replay(spark, data_dir, "sensor_samples", folder, SMOOTHER_INPUTS).steps():
+    replay = Replay(warehouse, SMOOTHED_SIGNALS.name, data_dir, "sensor_samples", SMOOTHER_INPUTS)
+    for samples in replay.steps():
         start_smoothing(samples, warehouse, Runner.beside(warehouse)).awaitTermination()
     return warehouse.read(SMOOTHED_SIGNALS).drop("last_received_at")

@@ -1,6 +1,7 @@
 WITH linked AS (
     SELECT
-        *, lag(wind_kw, 1, 100) OVER (PARTITION BY device_id ORDER BY sampled_at, sample_id) AS before
+        *,
+        lag(wind_kw, 1, 100) OVER (PARTITION BY device_id ORDER BY sampled_at, sample_id) AS before
     FROM (SELECT DISTINCT * FROM sensor_samples)
     WHERE sampled_at IS NOT NULL AND wind_kw IS NOT NULL
 )

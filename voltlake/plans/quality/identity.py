@@ -19,7 +19,9 @@ FIRST_ARRIVALS = Table(
 )
 
 
-def reading_dedup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def reading_dedup(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the first arrival for each device and event time, with the number of its copies.
 
     A reading without a time can't be recognised as resent, so it always stays.

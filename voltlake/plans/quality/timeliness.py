@@ -1,6 +1,6 @@
 """Readings that come late, and readings that don't come at all."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions.clock import (
@@ -10,13 +10,15 @@ from voltlake.functions.clock import (
     seconds,
     seconds_between,
 )
-from voltlake.functions.common import having
+from voltlake.functions.common import having, percentage
 from voltlake.operators.facts import MINUTE, per_minute
 from voltlake.operators.lookups import earlier_max
 from voltlake.operators.timeline import Timeline
 from voltlake.sources.feeds import ARRIVAL_ORDER, DEVICE, read_readings
 
 SECONDS_PER_MINUTE = 60
+# Watermark delays worth comparing, in seconds: from none up to two days.
+CANDIDATE_DELAYS = (0, 5, 30, 60, 300, 1_800, 3_600, 21_600, 86_400, 172_800)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,21 +48,55 @@ def late_reading_report(
 ) -> DataFrame:
     """List the readings that arrived behind the watermark, and whether their minute had closed.
 
-    The watermark trails the newest event time that had arrived before, over all devices. Use the
-    report to choose the delay of a stream that closes its minutes.
+    The watermark trails the newest event time that had arrived before, over all devices.
     """
     time, watermark = F.col("event_time"), F.col("watermark")
-    arrivals = Timeline.of(read_readings(spark, data_dir), [], ARRIVAL_ORDER)
-    tracked = arrivals.where(having("event_time")).annotate(newest=earlier_max(time)).frame()
-    minute_end = period_start("minute", time) + seconds(SECONDS_PER_MINUTE)
     return (
-        tracked.withColumn("watermark", F.col("newest") - seconds(delay_seconds))
+        _with_newest_before(read_readings(spark, data_dir))
+        .withColumn("watermark", F.col("newest") - seconds(delay_seconds))
         .where(time < watermark)
         .select(
             "reading_id",
             time,
             watermark,
             seconds_between(time, watermark).alias("seconds_late"),
-            (minute_end <= watermark).alias("minute_closed"),
+            (_minute_end(time) <= watermark).alias("minute_closed"),
         )
     )
+
+
+def watermark_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the readings that each of several watermark delays would make late, or lose.
+
+    A late reading is lost if its minute has closed. Use the profile to choose the delay of a
+    stream that closes its minutes: a longer one loses less, but holds every fact back as long.
+    """
+    lags = _with_newest_before(read_readings(spark, data_dir)).select(
+        seconds_between("event_time", "newest").alias("behind"),
+        seconds_between(_minute_end(F.col("event_time")), "newest").alias("past_minute"),
+    )
+    totals = lags.select(
+        F.array(
+            *(
+                F.struct(
+                    F.lit(delay).alias("delay_seconds"),
+                    F.count("*").alias("readings"),
+                    F.count_if(F.col("behind") > delay).alias("late_readings"),
+                    F.count_if(F.col("past_minute") >= delay).alias("lost_readings"),
+                )
+                for delay in CANDIDATE_DELAYS
+            )
+        ).alias("profile")
+    )
+    lost_pct = percentage(F.col("lost_readings"), F.col("readings"))
+    return totals.select(F.inline("profile")).withColumn("lost_pct", lost_pct)
+
+
+def _with_newest_before(readings: DataFrame) -> DataFrame:
+    """The readings that have a time, each with the ``newest`` time that had arrived before it."""
+    arrivals = Timeline.of(readings, [], ARRIVAL_ORDER).where(having("event_time"))
+    return arrivals.annotate(newest=earlier_max("event_time")).frame()
+
+
+def _minute_end(time: Column) -> Column:
+    return period_start("minute", time) + seconds(SECONDS_PER_MINUTE)

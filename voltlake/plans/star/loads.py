@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.common import having
 from voltlake.operators.constraints import Dimension, check_star
-from voltlake.operators.facts import MINUTE, closing_price, minute_facts, time_dimension
-from voltlake.operators.joins import broadcast_if_few
-from voltlake.operators.versions import EFFECTIVE, as_of, version_history
+from voltlake.operators.facts import (
+    MINUTE,
+    closing_price,
+    minute_facts,
+    time_dimension,
+    zone_facts,
+)
+from voltlake.operators.versions import EFFECTIVE, as_of, as_of_minute, version_history
+from voltlake.plans.dimensions.locations import location_history_scd2
 from voltlake.session import materialize
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.schema import MINUTE_FACTS, PRICE_HISTORY, TIME_DIMENSION
@@ -22,6 +28,12 @@ STAR_PRICES = replace(PRICE_HISTORY, name="star_dim_price")
 STAR_FACTS = replace(
     MINUTE_FACTS, name="star_facts", columns={**MINUTE_FACTS.columns, "price_id": "bigint"}
 )
+STAR_ZONE_FACTS = replace(
+    STAR_FACTS,
+    name="star_zone_facts",
+    columns={"grid_zone": "string", **STAR_FACTS.columns, "location_id": "bigint"},
+    key=("grid_zone", MINUTE),
+)
 DASHBOARD_DATASET = Table(
     "dashboard_dataset",
     {
@@ -49,23 +61,8 @@ def star_schema_load(
     so a rerun gives the same keys. Fails if a key repeats or a reference doesn't resolve.
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    price = closing_price("reading_id").alias("price_value")
-    minutes = materialize(minute_facts(read_readings(spark, data_dir), price))
-
-    times = warehouse.store(STAR_TIMES, time_dimension(minutes, MINUTE))
-    observed = minutes.where(having("price_value")).select(
-        F.col("time_id").alias("price_id"), "price_value", F.col(MINUTE).alias(EFFECTIVE)
-    )
-    prices = warehouse.store(STAR_PRICES, version_history(observed, [], "price_value"))
-    priced = as_of(minutes, prices, [], MINUTE, "price_id")
-    facts = warehouse.store(STAR_FACTS, priced.withColumn("price_id", F.col("version.price_id")))
-    check_star(
-        facts,
-        STAR_FACTS.key,
-        [Dimension("time", times, "time_id"), Dimension("price", prices, "price_id")],
-    )
-
-    joined = facts.join(times, "time_id", "left").join(prices, "price_id", "left")
+    facts, times, prices = _load_network(warehouse, read_readings(spark, data_dir))
+    joined = facts.join(times.rows, "time_id", "left").join(prices.rows, "price_id", "left")
     return joined.select(
         "time_id",
         MINUTE,
@@ -78,6 +75,30 @@ def star_schema_load(
     )
 
 
+def zone_star_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store all three dimensions, and minute facts per zone whose keys point to each of them.
+
+    A fact names the versions of its zone and of the price that were in force when its minute
+    began, or null if there was none yet. Fails if a key repeats or a reference doesn't resolve.
+    """
+    warehouse, readings = ParquetWarehouse(spark, warehouse_dir), read_readings(spark, data_dir)
+    network, times, prices = _load_network(warehouse, readings)
+    versions = location_history_scd2(spark, data_dir, warehouse.root)
+
+    facts = zone_facts(readings, read_table(spark, data_dir, "meters"))
+    keyed = (
+        as_of_minute(facts, versions, ["grid_zone"], MINUTE, "location_id")
+        .withColumn("location_id", F.col("version.location_id"))
+        .join(network.select(MINUTE, "time_id", "price_id"), MINUTE, "left")
+    )
+    stored = warehouse.store(STAR_ZONE_FACTS, keyed)
+    locations = Dimension("location", versions, "location_id")
+    check_star(stored, STAR_ZONE_FACTS.key, [times, locations, prices])
+    return stored
+
+
 def star_dataset_export(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -95,21 +116,21 @@ def star_dataset_export(
     return ParquetWarehouse(spark, warehouse_dir).store(DASHBOARD_DATASET, wide)
 
 
-def fact_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the price version in force at each fact's minute, and flag facts that name another.
+def _load_network(
+    warehouse: ParquetWarehouse, readings: DataFrame
+) -> tuple[DataFrame, Dimension, Dimension]:
+    """Store and check the network-wide facts, the calendar and the price history."""
+    price = closing_price("reading_id").alias("price_value")
+    minutes = materialize(minute_facts(readings, price))
 
-    That is the version that began last, unless it had expired; an older one doesn't step in. The
-    search runs once per distinct minute and not once per fact.
-    """
-    facts = read_table(spark, data_dir, "stored_facts")
-    minutes = materialize(facts.where(having(MINUTE)).select(MINUTE).distinct())
-    found = as_of(minutes, read_table(spark, data_dir, "stored_prices"), [], MINUTE, "price_id")
-    expiry = F.col("version.expiry_date")
-    in_force = found.where(expiry.isNull() | (expiry > F.col(MINUTE)))
-    return facts.join(broadcast_if_few(in_force, minutes.count()), MINUTE, "left").select(
-        "fact_id",
-        MINUTE,
-        "version.price_id",
-        "version.price_value",
-        (~F.col("price_id").eqNullSafe(F.col("version.price_id"))).alias("key_differs"),
+    calendar = warehouse.store(STAR_TIMES, time_dimension(minutes, MINUTE))
+    observed = minutes.where(having("price_value")).select(
+        F.col("time_id").alias("price_id"), "price_value", F.col(MINUTE).alias(EFFECTIVE)
     )
+    history = warehouse.store(STAR_PRICES, version_history(observed, [], "price_value"))
+    priced = as_of(minutes, history, [], MINUTE, "price_id")
+    facts = warehouse.store(STAR_FACTS, priced.withColumn("price_id", F.col("version.price_id")))
+
+    times, prices = Dimension("time", calendar, "time_id"), Dimension("price", history, "price_id")
+    check_star(facts, STAR_FACTS.key, [times, prices])
+    return facts, times, prices

@@ -6,6 +6,7 @@ are standard SQL; PostgreSQL understands them from version 15 on.
 """
 
 from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -35,11 +36,12 @@ class JdbcWarehouse:
     def __init__(self, spark: SparkSession, url: str):
         self.spark = prepare(spark)
         self._types = POSTGRESQL_TYPES if url.startswith("jdbc:postgresql:") else SQL_TYPES
-        self._options = {"url": url, "preferTimestampNTZ": "true"} | {
+        self._properties = {
             name.removeprefix(OPTION_PREFIX): spark.conf.get(name)
             for name in spark.conf.getAll
             if name.startswith(OPTION_PREFIX)
         }
+        self._options = {"url": url, "preferTimestampNTZ": "true", **self._properties}
 
     def create(self, table: Table) -> None:
         """Create the table and its staging table, unless they exist."""
@@ -53,8 +55,8 @@ class JdbcWarehouse:
         """The stored rows, read in ranges of their ids over several connections."""
         bounds = f'SELECT min("id") AS least_id, max("id") AS greatest_id FROM {table.name}'
         least, greatest = self._reader(query=bounds).load().first()
-        reader = self._reader(dbtable=table.name, partitionColumn="id", numPartitions=MAX_CONNECTIONS)
-        return reader.options(lowerBound=least or 0, upperBound=greatest or 0).load()
+        ranges = {"partitionColumn": "id", "lowerBound": least or 0, "upperBound": greatest or 0}
+        return self._reader(dbtable=table.name, numPartitions=MAX_CONNECTIONS, **ranges).load()
 
     def append(self, table: Table, rows: DataFrame, load: str) -> None:
         """Add rows. Their keys reveal a repeated load, so its name isn't needed."""
@@ -62,6 +64,7 @@ class JdbcWarehouse:
         self._execute(merge_statement(table, replace_stored=False))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Store rows with distinct keys in place of those stored under the same keys."""
         self._stage(table, rows)
         self._execute(merge_statement(table, replace_stored=True))
 
@@ -86,8 +89,14 @@ class JdbcWarehouse:
         return True
 
     def _execute(self, statement: str) -> None:
-        """Run a statement as the opening of a one-row read, over a connection that Spark makes."""
-        self._reader(sessionInitStatement=statement, query="VALUES (1)").load().collect()
+        """Run a statement that Spark's reader and writer have no way to send."""
+        java = self.spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        for name, value in self._properties.items():
+            properties.setProperty(name, value)
+        connection = java.sql.DriverManager.getConnection(self._options["url"], properties)
+        with closing(connection):
+            connection.createStatement().execute(statement)
 
     def _reader(self, **options: str | int) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**options | self._options)

@@ -33,6 +33,7 @@ class ParquetWarehouse:
         self.root = (root or scratch_folder(spark)).rstrip("/")
 
     def path(self, table: Table) -> str:
+        """The table's folder."""
         return f"{self.root}/{table.name}"
 
     def create(self, table: Table) -> None:
@@ -40,16 +41,16 @@ class ParquetWarehouse:
         Location(self.spark, self.path(table)).make_folder()
 
     def is_empty(self, table: Table) -> bool:
+        """Whether no row has ever been written to the table."""
         return not self._partitions(table)
 
-    def read(self, table: Table, dates: Collection[date | None] | None = None) -> DataFrame:
+    def read(self, table: Table, dates: Collection[date | str | None] | None = None) -> DataFrame:
         """The stored rows; given ``dates``, only those partitions are even listed."""
         partitions = self._partitions(table)
         if dates is not None:
             partitions &= {f"{DATE}={day or NO_DATE}" for day in dates}
         if not partitions:
-            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
-            return self.spark.range(1).where(F.lit(False)).select(*nulls)
+            return self._no_rows(table)
         folders = [f"{self.path(table)}/{partition}" for partition in sorted(partitions)]
         reader = self.spark.read.schema(ddl(table.columns)).option("recursiveFileLookup", True)
         return reader.parquet(*folders)
@@ -58,12 +59,17 @@ class ParquetWarehouse:
         """The stored rows in the partitions that ``rows`` fall into."""
         if table.date_sql is None or self.is_empty(table):
             return self.read(table)
-        dates = rows.select(self._date(table)).distinct().collect()
+        dates = rows.select(self._date(table).cast("string")).distinct().collect()
         return self.read(table, [day for (day,) in dates])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of each partition that they fall into."""
+        """Make ``rows`` the whole content of their dates, or of a table that has no dates."""
+        whole = f"{self.path(table)}/{LOAD}={WHOLE}"
+        old_files = Location(self.spark, whole).children()
         self._write(table, rows, "overwrite")
+        if old_files and old_files == Location(self.spark, whole).children():
+            # There were no rows, so Spark had no partition to swap in.
+            self._no_rows(table).write.mode("overwrite").parquet(whole)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Like :meth:`replace`, and return the table as it is then."""
@@ -102,9 +108,18 @@ class ParquetWarehouse:
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         """Add those of the rows, which have distinct keys, whose key isn't stored yet."""
+        if self.is_empty(table):
+            self._write(table, rows, "append")
+            return
         with cached(table.conform(rows)) as new:
             stored = self.read_beside(table, new).select(*table.key)
-            self._write(table, join_nullsafe(new, stored, table.key, "left_anti"), "append")
+            # If the new keys prove to be few, Spark broadcasts them and shuffles no stored ones.
+            known = join_nullsafe(stored, new.select(*table.key), table.key, "left_semi")
+            self._write(table, join_nullsafe(new, known, table.key, "left_anti"), "append")
+
+    def _no_rows(self, table: Table) -> DataFrame:
+        nulls = (f"cast(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
+        return self.spark.range(1).where("false").selectExpr(*nulls)
 
     def _partitions(self, table: Table) -> set[str]:
         names = Location(self.spark, self.path(table)).children()

@@ -39,7 +39,7 @@ class Table:
         values = {name: f"`{name}`" for name in self.columns}
         for name, default in self.defaults.items():
             values[name] = f"coalesce(`{name}`, {default})" if name in rows.columns else default
-        typed = (f"cast({values[name]} AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        typed = (f"cast({values[name]} AS {self.columns[name]}) AS `{name}`" for name in values)
         return rows.selectExpr(*typed).where(having(*self.required))
 
 

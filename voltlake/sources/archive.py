@@ -13,6 +13,7 @@ from voltlake.filesystem import Location
 from voltlake.session import prepare
 
 TIME = "timestamp_ntz"
+MESSAGES = "topic_messages"
 # Below this size per core, a table has too few splits to keep the cluster busy.
 SPLIT_BYTES = 128 * 1024 * 1024
 BATCH_BYTES_PER_CORE = 8 * SPLIT_BYTES
@@ -50,7 +51,7 @@ _FACT_KEYS = {
 }
 
 SCHEMAS = {
-    "topic_messages": {
+    MESSAGES: {
         "kafka_partition": "int",
         "kafka_offset": "bigint",
         "received_at": TIME,
@@ -121,9 +122,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.schema(ddl(SCHEMAS[name])).parquet(table_path(data_dir, name))
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How much of a backlog one batch of a stream takes on."""
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived topic, spread over all cores for decoding."""
+    return _spread(read_table(spark, data_dir, MESSAGES), data_dir)
 
 
 def stream_reader(spark: SparkSession, name: str) -> DataStreamReader:
@@ -131,27 +132,24 @@ def stream_reader(spark: SparkSession, name: str) -> DataStreamReader:
     return prepare(spark).readStream.schema(ddl(SCHEMAS[name])).option("maxFileAge", "36500d")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An archived table as a stream that also picks up files added later, in no fixed order."""
-    # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    pattern = f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
-    return stream_reader(spark, name).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern)
+def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
+    """An archived table as a stream that also picks up files added later, in no fixed order.
 
-
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived topic, spread over all cores for decoding."""
-    return _spread(read_table(spark, data_dir, "topic_messages"), data_dir)
-
-
-def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived topic as a stream, spread over all cores for decoding."""
-    return _spread(stream_table(spark, data_dir, "topic_messages"), data_dir)
+    A backlog comes in batches that suit the size of the cluster, unless it is wanted ``at_once``.
+    """
+    reader = stream_reader(spark, name)
+    if not at_once:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    # A file stream refuses the path of a single file, but takes a pattern that matches it.
+    rows = reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
+    return _spread(rows, data_dir) if name == MESSAGES else rows
 
 
 def _spread(messages: DataFrame, data_dir: str) -> DataFrame:
     """Parsing costs far more than a shuffle, so shuffle a log that would leave cores idle."""
     spark = messages.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if Location(spark, table_path(data_dir, "topic_messages")).size() >= cores * SPLIT_BYTES:
+    if Location(spark, table_path(data_dir, MESSAGES)).size() >= cores * SPLIT_BYTES:
         return messages
     return messages.repartition(cores, "kafka_partition", "kafka_offset")

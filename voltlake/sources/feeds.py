@@ -31,12 +31,12 @@ def reading_timeline(spark: SparkSession, data_dir: str, order: Sequence[str]) -
 
 
 def distinct_samples(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``sample_id`` and the given columns of each sensor sample, once however often it is stored."""
+    """``sample_id`` and the given columns of each sample, once however often it is stored."""
     return read_table(spark, data_dir, "sensor_samples").select("sample_id", *columns).distinct()
 
 
 def sample_timeline(spark: SparkSession, data_dir: str, *required: str) -> Timeline:
-    """Each device's distinct samples that have a time and the ``required`` values, in time order."""
+    """Each device's distinct samples with a time and the ``required`` values, in time order."""
     samples = read_table(spark, data_dir, "sensor_samples")
     timeline = Timeline.of(samples, DEVICE, ["sampled_at", "sample_id"])
     return timeline.where(having("sampled_at", *required)).one_per_position()

@@ -54,7 +54,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": _CORRUPT,
 }
 # from_json reads a value of any type into a string field. Such a value begins like this.
-_MAYBE_NO_STRING = r"^([-0-9\[{]|true|false)"
+_MAYBE_NO_STRING = r'^([-0-9\[{"]|true|false)'
 
 
 def json_value(payload: Column) -> Column:
@@ -74,7 +74,7 @@ def json_value(payload: Column) -> Column:
 
 def json_event(payload: Column) -> Column:
     """The payload as a variant object; null unless it is decodable."""
-    return F.when(_trimmed(payload).startswith("{"), json_value(payload))
+    return F.when(_is_braced(_trimmed(payload)), json_value(payload))
 
 
 def typed_value(value: Column, kind: str) -> Column:
@@ -153,17 +153,20 @@ def _decode(payload: Column, members: Sequence[Member]) -> Column:
     return bind(F.when(_is_flat_object(payload), F.from_json(payload, schema, _STRICT)), settle)
 
 
+def _is_braced(text: Column) -> Column:
+    return text.startswith("{") & text.endswith("}")
+
+
 def _trimmed(payload: Column) -> Column:
     # Trimming a set of characters is slow, and few payloads need it.
-    is_tight = payload.startswith("{") & payload.endswith("}")
-    return F.when(is_tight, payload).otherwise(F.btrim(payload, F.lit(JSON_WHITESPACE)))
+    return F.when(_is_braced(payload), payload).otherwise(F.btrim(payload, F.lit(JSON_WHITESPACE)))
 
 
 def _is_flat_object(payload: Column) -> Column:
     """Whether no brace closes before the text ends, so that nothing can follow the object."""
     text = _trimmed(payload)
     but_last_byte = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1)
-    return text.startswith("{") & ~but_last_byte.cast("string").contains("}")
+    return _is_braced(text) & ~but_last_byte.cast("string").contains("}")
 
 
 def _finite(number: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltlake.functions.common import having
 from voltlake.functions.validity import is_valid
-from voltlake.operators.ranking import first_per_key
+from voltlake.operators.ranking import top_per_key
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
 from voltlake.sources.archive import SCHEMAS
@@ -14,8 +14,9 @@ from voltlake.streaming.runner import Load, Runner
 UNIQUE_READINGS = Table(
     "silver_unique_readings",
     SCHEMAS["meter_readings"],
-    key=("device_id", "event_time"),
+    key=("event_time", "device_id"),
     date_sql="event_time",
+    per_event=True,
 )
 
 
@@ -29,7 +30,7 @@ def start_deduplication(
     """
 
     def store(batch: DataFrame, _: Load) -> None:
-        survivors = first_per_key(batch, UNIQUE_READINGS.key, ["reading_id"])
+        survivors = top_per_key(batch, UNIQUE_READINGS.key, ["reading_id"], 1, "copy")
         warehouse.insert_missing(UNIQUE_READINGS, survivors)
 
     usable = readings.where(is_valid() & having("event_time"))

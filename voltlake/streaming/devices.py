@@ -5,19 +5,17 @@ per-key stateful operators would hand a busy device's whole batch to one Python
 state is a table with one row per device, and a batch is spread over timeline slices instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltlake.functions.clock import epoch_micros
 from voltlake.functions.common import having
 from voltlake.functions.electrical import POWER_INPUTS, real_power
 from voltlake.functions.signals import SMOOTHED_COLUMNS, SMOOTHING
 from voltlake.operators.classification import with_fault
-from voltlake.operators.joins import join_nullsafe
-from voltlake.operators.lookups import earlier_max
+from voltlake.operators.lookups import earlier_max, previous
 from voltlake.operators.ranking import last_per_key
-from voltlake.operators.smoothing import apply_step, total_steps
+from voltlake.operators.smoothing import apply_step, smoothing_step, step, total_steps
 from voltlake.operators.timeline import Timeline
 from voltlake.session import cached
 from voltlake.sinks.parquet import ParquetWarehouse
@@ -58,6 +56,8 @@ SMOOTHED_SIGNALS = Table(
     },
     key=("device_id",),
 )
+# The columns of a sample, and their counterparts in the stored state.
+_STORED_NAMES = {**{name: f"last_{name}" for name in ARRIVAL}, **SMOOTHED_COLUMNS}
 
 
 def classify_arrivals(samples: DataFrame, memory: DataFrame) -> DataFrame:
@@ -68,21 +68,16 @@ def classify_arrivals(samples: DataFrame, memory: DataFrame) -> DataFrame:
     """
     powered = samples.withColumn("power_kw", real_power())
     rows = powered.unionByName(memory, allowMissingColumns=True)
-    # The last accepted sample is the newest so far and, of equally new ones, the first to arrive.
-    candidate = F.struct(
-        "sampled_at",
-        F.col("received_at").isNull().alias("is_remembered"),
-        F.bitwise_not(epoch_micros("received_at")).alias("earliness"),
-        F.bitwise_not("sample_id").alias("id_earliness"),
-        "power_kw",
+    time, newest = F.col("sampled_at"), F.col("newest")
+    accepted = (
+        Timeline.of(rows, DEVICE, ARRIVAL)
+        .without_piles()
+        .annotate(newest=earlier_max(time))
+        .where(newest.isNull() | (time > newest))
+        .annotate(previous_power_kw=previous("power_kw"))
+        .where(having("sample_id"))
     )
-    arrivals = Timeline.of(rows, DEVICE, ARRIVAL).one_per_position()
-    linked = arrivals.annotate(accepted=earlier_max(candidate)).frame()
-    last = F.col("accepted")
-    is_fresh = last.isNull() | (F.col("sampled_at") > last["sampled_at"])
-    fresh = linked.where(having("sample_id") & is_fresh)
-    classified = with_fault(fresh.withColumn("previous_power_kw", last["power_kw"]))
-    return classified.select(*CLASSIFIED_SAMPLES.columns)
+    return with_fault(accepted.frame()).select(*CLASSIFIED_SAMPLES.columns)
 
 
 def start_fault_classification(
@@ -105,30 +100,24 @@ def start_fault_classification(
     return runner.start(CLASSIFIED_SAMPLES.name, complete, store)
 
 
-def advance_signals(samples: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new state of every device with samples beyond the last one that ``stored`` has seen.
+def advance_signals(stored: DataFrame, samples: DataFrame) -> DataFrame:
+    """Every device's state after the samples.
 
-    Earlier samples are passed over, which makes a replayed batch and a repeated row harmless.
+    A stored state takes the place of its last sample in the timeline, as a step that sets the
+    stored values. That cancels every step before it, so a replayed batch changes nothing.
     """
-    last_seen = F.struct("last_received_at", "last_sample_id").alias("_seen")
-    position = F.struct(*(F.col(name).alias(f"last_{name}") for name in ARRIVAL))
-
-    def unseen(rows: DataFrame) -> DataFrame:
-        known = join_nullsafe(rows, stored.select(*DEVICE, last_seen), DEVICE, "left")
-        return known.where(F.col("_seen").isNull() | (position > F.col("_seen"))).drop("_seen")
-
-    def average(name: str) -> Column:
-        start = F.coalesce(SMOOTHED_COLUMNS[name], F.lit(SMOOTHING[name].start))
-        return apply_step(F.col(name), start).alias(SMOOTHED_COLUMNS[name])
-
-    arrivals = Timeline.of(samples, DEVICE, ARRIVAL).transform(unseen).one_per_position()
-    return join_nullsafe(total_steps(arrivals, SMOOTHING), stored, DEVICE, "left").select(
-        *DEVICE,
-        (F.coalesce("samples", F.lit(0)) + F.col("steps")).alias("samples"),
-        F.col("received_at").alias("last_received_at"),
-        F.col("sample_id").alias("last_sample_id"),
-        *map(average, SMOOTHING),
-    )
+    as_sample = {stored_name: name for name, stored_name in _STORED_NAMES.items()}
+    rows = samples.unionByName(stored.withColumnsRenamed(as_sample), allowMissingColumns=True)
+    arrivals = Timeline.of(rows, DEVICE, ARRIVAL).one_per_position(F.desc_nulls_last("samples"))
+
+    starts = {"samples": 0.0, **{name: rule.start for name, rule in SMOOTHING.items()}}
+    moves = {name: smoothing_step(F.col(name), rule) for name, rule in SMOOTHING.items()}
+    steps = {
+        name: F.when(having("samples"), step(0.0, F.col(name).cast("double"))).otherwise(move)
+        for name, move in {"samples": step(1.0, 1.0), **moves}.items()
+    }
+    values = {name: apply_step(name, F.lit(start)) for name, start in starts.items()}
+    return total_steps(arrivals, steps).withColumns(values).withColumnsRenamed(_STORED_NAMES)
 
 
 def start_smoothing(
@@ -138,7 +127,6 @@ def start_smoothing(
 
     def store(batch: DataFrame, _: Load) -> None:
         with cached(batch):
-            advanced = advance_signals(batch, warehouse.read(SMOOTHED_SIGNALS))
-            warehouse.upsert(SMOOTHED_SIGNALS, advanced)
+            warehouse.merge(SMOOTHED_SIGNALS, batch, advance_signals)
 
     return runner.start(SMOOTHED_SIGNALS.name, samples.select(*SMOOTHER_INPUTS), store)

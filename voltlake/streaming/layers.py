@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from voltlake.filesystem import Location
 from voltlake.functions.validity import is_valid, quality_flag, quality_score
 from voltlake.operators.facts import METRIC_INPUTS, minute_facts, price_snapshots, time_dimension
 from voltlake.operators.joins import union_all
@@ -89,7 +90,8 @@ def start_layers(
 ) -> list[StreamingQuery]:
     """Create those of ``tables`` that are missing, and start or resume filling them.
 
-    Progress is saved for the set of tables, so resume with the same set.
+    Progress is saved for the set of tables. Resuming bronze or silver within another set would
+    append their messages a second time, so that is refused.
     """
     for table in tables:
         warehouse.create(table)
@@ -115,11 +117,15 @@ def _start_stateless(
                     warehouse.upsert(table, rows)
 
     name = "-".join(sorted(table.name for table in tables))
+    appended = {table.name for table in tables if table.per_load}
+    for saved in Location(messages.sparkSession, runner.checkpoints).children():
+        if saved != name and appended.intersection(saved.split("-")):
+            raise ValueError(f"This warehouse is loaded as {saved}; it can't resume as {name}.")
     return runner.start(name, decode_messages(messages, columns).drop("payload"), store)
 
 
 def _start_facts(messages: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
-    return runner.start(
+    return runner.start_totals(
         MINUTE_FACTS.name,
         minute_facts(decode_messages(messages, METRIC_INPUTS)),
         lambda changed, _: warehouse.upsert(MINUTE_FACTS, changed),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltlake.functions.clock import WATERMARK_DELAY_SECONDS, period_start
+from voltlake.functions.clock import WATERMARK_DELAY_SECONDS, period_start, seconds
 from voltlake.functions.common import having
 from voltlake.operators.facts import MINUTE, minute_facts
 from voltlake.session import cached
@@ -46,22 +46,25 @@ def start_closed_minutes(
     whole stream, so raise the delay if some of its partitions lag behind the others.
     """
     # A watermark needs a zoned time.
-    timed = readings.where(having("event_time")).withColumn("event_time", F.to_timestamp("event_time"))
-    facts = minute_facts(timed.withWatermark("event_time", f"{delay_seconds} seconds"))
-    return runner.start(
-        CLOSED_MINUTES.name, facts, lambda closed, load: warehouse.append(CLOSED_MINUTES, closed, load.name)
+    zoned = readings.withColumn("event_time", F.to_timestamp("event_time"))
+    timed = zoned.where(having("event_time"))
+    return runner.start_totals(
+        CLOSED_MINUTES.name,
+        minute_facts(timed.withWatermark("event_time", f"{delay_seconds} seconds")),
+        lambda closed, load: warehouse.append(CLOSED_MINUTES, closed, load.name),
+        output_mode="append",
     )
 
 
 def late_input(
     readings: DataFrame, closed_facts: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS
 ) -> DataFrame:
-    """One row: how many of the streamed readings belong to closed minutes, and how many were dropped.
+    """One row: how many streamed readings belong to closed minutes, and how many were dropped.
 
     Spark's own metric counts late groups after partial aggregation; this counts readings.
     """
     newest = readings.select(F.max("event_time")).scalar()
-    open_from = period_start("minute", newest - F.make_dt_interval(secs=F.lit(delay_seconds)))
+    open_from = period_start("minute", newest - seconds(delay_seconds))
     counted = closed_facts.select(F.coalesce(F.sum("event_count"), F.lit(0))).scalar()
     closed = readings.where(F.col("event_time") < open_from).select(F.count("*").alias("readings"))
     return closed.withColumn("dropped_readings", F.col("readings") - counted)
@@ -82,11 +85,12 @@ def hourly_trend(minutes: DataFrame) -> DataFrame:
 def start_hourly_trend(
     readings: DataFrame, warehouse: ParquetWarehouse, runner: Runner
 ) -> StreamingQuery:
-    """Upsert the minutes that a batch changes, then roll their days up again from what is stored."""
+    """Upsert the minutes that a batch changes, then roll their stored days up to hours again."""
 
     def store(changed: DataFrame, _: Load) -> None:
         with cached(changed):
             warehouse.upsert(TREND_MINUTES, changed)
-            warehouse.replace(TREND_HOURS, hourly_trend(warehouse.read_beside(TREND_MINUTES, changed)))
+            touched_days = warehouse.read_beside(TREND_MINUTES, changed)
+        warehouse.replace(TREND_HOURS, hourly_trend(touched_days))
 
-    return runner.start(TREND_HOURS.name, minute_facts(readings), store, output_mode="update")
+    return runner.start_totals(TREND_HOURS.name, minute_facts(readings), store, "update")

@@ -1,5 +1,7 @@
 """Streams that watch the network and the ingest itself."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -72,8 +74,9 @@ def add_alerts(stored: DataFrame, alerts: DataFrame, load: str) -> DataFrame:
     is_counted = F.bool_or(F.col("last_load") == load)
     both = stored.unionByName(alerts, allowMissingColumns=True)
     stored_count = F.sum(F.when(~is_new, F.col("blackout_readings")))
+    count = F.when(is_counted, stored_count).otherwise(F.sum("blackout_readings"))
     return both.groupBy(*ZONE_ALERTS.key).agg(
-        F.when(is_counted, stored_count).otherwise(F.sum("blackout_readings")).alias("blackout_readings"),
+        count.alias("blackout_readings"),
         F.min("first_event_time").alias("first_event_time"),
         F.min("min_voltage_v").alias("min_voltage_v"),
         F.when(F.bool_or(is_new), load).otherwise(F.max("last_load")).alias("last_load"),
@@ -90,12 +93,12 @@ def start_zone_alerts(
     """
 
     def store(batch: DataFrame, load: Load) -> None:
-        warehouse.merge(
-            ZONE_ALERTS, zone_alerts(batch, meters), lambda old, new: add_alerts(old, new, load.name)
-        )
+        alerts = zone_alerts(batch, meters)
+        warehouse.merge(ZONE_ALERTS, alerts, partial(add_alerts, load=load.name))
 
     blackouts = readings.where(having("event_time") & (F.col("fault_num") == BLACKOUT_RISK))
-    return runner.start(ZONE_ALERTS.name, blackouts.select("device_id", "event_time", "voltage_v"), store)
+    needed = blackouts.select("device_id", "event_time", "voltage_v")
+    return runner.start(ZONE_ALERTS.name, needed, store)
 
 
 def ingest_totals(messages: DataFrame) -> DataFrame:
@@ -111,7 +114,9 @@ def ingest_totals(messages: DataFrame) -> DataFrame:
     return totals.withColumn("error_rate_pct", percentage(errors, F.col("messages")))
 
 
-def start_ingest_totals(messages: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
+def start_ingest_totals(
+    messages: DataFrame, warehouse: Warehouse, runner: Runner
+) -> StreamingQuery:
     """Record the running totals of every partition after each batch."""
 
     def store(totals: DataFrame, load: Load) -> None:
@@ -119,4 +124,4 @@ def start_ingest_totals(messages: DataFrame, warehouse: Warehouse, runner: Runne
         recorded = totals.withColumn("batch_id", F.lit(load.batch_id)).hint("rebalance")
         warehouse.append(INGEST_TOTALS, recorded, load.name)
 
-    return runner.start(INGEST_TOTALS.name, ingest_totals(messages), store, output_mode="complete")
+    return runner.start_totals(INGEST_TOTALS.name, ingest_totals(messages), store, "complete")

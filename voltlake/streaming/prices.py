@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltlake.functions.clock import period_start
+from voltlake.functions.clock import period_start, time_literal
 from voltlake.functions.common import having
 from voltlake.operators.ranking import last_per_key
 from voltlake.operators.versions import EFFECTIVE, version_history
@@ -29,7 +29,9 @@ MINUTE_PRICES = Table(
     key=(EFFECTIVE,),
     date_sql=f"trunc({EFFECTIVE}, 'month')",
 )
-LIVE_PRICE_HISTORY = Table("dim_price_live", {"price_value": "double", **VALIDITY}, key=(EFFECTIVE,))
+LIVE_PRICE_HISTORY = Table(
+    "dim_price_live", {"price_value": "double", **VALIDITY}, key=(EFFECTIVE,)
+)
 
 
 def minute_prices(priced_events: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def minute_prices(priced_events: DataFrame) -> DataFrame:
 
 def revise_history(history: DataFrame, prices: DataFrame, since: datetime) -> DataFrame:
     """The history with all from ``since`` on derived again from the minutes' prices."""
-    start = F.lit(since.isoformat()).cast(TIME)
+    start = time_literal(since)
     earlier = history.where(F.col(EFFECTIVE) < start)
     ends_earlier = F.coalesce(F.col("expiry_date") < start, F.lit(False))
     # The version in force just before that minute may now end elsewhere, so it is derived too.
@@ -61,13 +63,16 @@ def start_price_history(
             since = latest.select(F.min(EFFECTIVE)).first()[0]
             if since is None:
                 return
-            warehouse.merge(MINUTE_PRICES, latest, lambda old, new: minute_prices(old.unionByName(new)))
+            warehouse.merge(
+                MINUTE_PRICES, latest, lambda stored, new: minute_prices(stored.unionByName(new))
+            )
         history, prices = warehouse.read(LIVE_PRICE_HISTORY), warehouse.read(MINUTE_PRICES)
         warehouse.replace(LIVE_PRICE_HISTORY, revise_history(history, prices, since))
 
     priced = (
         decode_messages(messages, ["price_gbp"])
         .where(having("event_time", "price_gbp"))
-        .withColumns({EFFECTIVE: period_start("minute", "event_time"), "price_value": F.col("price_gbp")})
+        .withColumn(EFFECTIVE, period_start("minute", "event_time"))
+        .withColumnRenamed("price_gbp", "price_value")
     )
     return runner.start(LIVE_PRICE_HISTORY.name, priced.select(*MINUTE_PRICES.columns), store)

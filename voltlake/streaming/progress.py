@@ -18,7 +18,7 @@ def describe_progress(progress: StreamingQueryProgress) -> str:
     state_rows = sum(operator.numRowsTotal for operator in progress.stateOperators)
     late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
     return (
-        f"stream {progress.id} batch {progress.batchId}: {progress.numInputRows} rows in "
+        f"{progress.name}, batch {progress.batchId}: {progress.numInputRows} rows in "
         f"{progress.batchDuration} ms, {state_rows} rows of state, {late} late groups dropped"
     )
 
@@ -27,7 +27,7 @@ class ProgressLog(StreamingQueryListener):
     """Logs the throughput, state size and late input of every batch."""
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        log.info("stream %s started", event.id)
+        log.info("stream %s started: %s", event.id, event.name)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         log.info(describe_progress(event.progress))

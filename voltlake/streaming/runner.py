@@ -7,10 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from voltlake.session import overridden
 from voltlake.sinks.parquet import ParquetWarehouse
 
 # A continuous stream writes and saves its progress this often.
 CHECKPOINT_INTERVAL = "10 seconds"
+MIN_STATE_PARTITIONS = 2
+CORES_PER_STATE_PARTITION = 32
 
 
 class Load(NamedTuple):
@@ -24,6 +27,9 @@ class Load(NamedTuple):
         return f"{self.stream_id}-{self.batch_id}"
 
 
+Store = Callable[[DataFrame, Load], None]
+
+
 @dataclass(frozen=True)
 class Runner:
     """Runs streams that keep their progress below ``checkpoints``.
@@ -46,11 +52,7 @@ class Runner:
         return {"processingTime": self.interval} if self.continuous else {"availableNow": True}
 
     def start(
-        self,
-        name: str,
-        stream: DataFrame,
-        store: Callable[[DataFrame, Load], None],
-        output_mode: str = "append",
+        self, name: str, stream: DataFrame, store: Store, output_mode: str = "append"
     ) -> StreamingQuery:
         """Start or resume a stream. After a crash, ``store`` gets the last batch once more."""
 
@@ -58,14 +60,30 @@ class Runner:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             store(batch, Load(stream_id, batch_id))
 
+        checkpoint = f"{self.checkpoints}/{name}"
         return (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self.checkpoints}/{name}")
+            stream.writeStream.queryName(checkpoint)
+            .outputMode(output_mode)
+            .option("checkpointLocation", checkpoint)
             .trigger(**self.trigger)
             .foreachBatch(store_batch)
             .start()
         )
 
+    def start_totals(
+        self, name: str, totals: DataFrame, store: Store, output_mode: str
+    ) -> StreamingQuery:
+        """Like :meth:`start`, for an aggregate with few groups, such as one per minute.
+
+        Every partition of its state commits files in every batch, so it gets far fewer of them
+        than the session would give a shuffle of events.
+        """
+        spark = totals.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        partitions = max(MIN_STATE_PARTITIONS, cores // CORES_PER_STATE_PARTITION)
+        with overridden(spark, "spark.sql.shuffle.partitions", str(partitions)):
+            return self.start(name, totals, store, output_mode)
+
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
@@ -78,5 +96,6 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def stop_all(queries: Sequence[StreamingQuery]) -> None:
+    """Stop the queries. Each can be resumed from its saved progress."""
     for query in queries:
         query.stop()
