@@ -1,5 +1,7 @@
 """Streams give the same tables however their input is cut up and wherever they crash."""
 
+from itertools import islice
+
 import pytest
 
 from tests.support.archives import add_rows, at, event, read_rows, reading, write_archive
@@ -10,6 +12,7 @@ from voltlake.plans.dimensions.prices import price_history_stream
 from voltlake.plans.facts.closing import LATE_INPUT, closed_minute_fact_stream
 from voltlake.sources.archive import stream_table
 from voltlake.streaming.minutes import CLOSED_MINUTES, start_closed_minutes
+from voltlake.streaming.replay import Replay
 from voltlake.streaming.runner import Runner
 
 # Each streaming job that has SQL, and the table that it streams.
@@ -126,3 +129,20 @@ def test_closed_minutes_lose_only_late_readings_and_report_them(spark, data_dir,
         assert late or powers[start] == pytest.approx(power)
     total = sum(minute["readings"] for minute in minutes)
     assert warehouse.read(LATE_INPUT).collect() == [(total, total - sum(counts.values()))]
+
+
+def test_a_continuous_replay_goes_on_in_arrival_order_as_the_archive_grows(
+    tmp_path, warehouse, monkeypatch
+):
+    monkeypatch.setattr("voltlake.streaming.replay.CHECKPOINT_SECONDS", 0)
+    archive = write_archive(tmp_path, meter_readings=[reading(2, 100), reading(1, 0)])
+    steps = Replay(warehouse, "log", archive, "meter_readings").steps(continuous=True)
+    add_rows(archive, "meter_readings", [reading(3, 100)])
+    batches = []
+
+    def note(batch, _):
+        batches.append([row.reading_id for row in batch.collect()])
+
+    for readings in islice(steps, 3):
+        Runner.beside(warehouse).start("log", readings, note).awaitTermination()
+    assert batches == [[1], [2], [3]]

@@ -103,3 +103,12 @@ def test_inserting_missing_rows_never_rewrites_stored_ones(warehouse, notes):
     warehouse.insert_missing(NOTES, notes(*((key, at(0), "new") for key in (1, 2, None))))
     assert stored_files < files_of(warehouse, "*")
     assert texts(warehouse.read(NOTES)) == {1: "old", 2: "new", None: "old"}
+
+
+def test_a_created_table_is_plain_parquet_with_its_declared_columns(spark, warehouse, notes):
+    warehouse.create(NOTES)
+    empty = spark.read.parquet(warehouse.path(NOTES))
+    assert dict(empty.dtypes) == NOTES.columns and empty.isEmpty()
+    warehouse.upsert(NOTES, notes((1, at(0), "one")))
+    stored = spark.read.parquet(warehouse.path(NOTES))
+    assert stored.collect() == [(1, at(0), "one", date(2024, 3, 2))]

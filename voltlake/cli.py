@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,7 @@ CONVERTERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoform
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand for each job, with the job's docstring as its help."""
     parser = argparse.ArgumentParser(prog="voltlake", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in sorted(all_jobs().items()):
@@ -27,6 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print or write its result."""
     options = vars(build_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -49,8 +52,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         flag = "--" + parameter.name.replace("_", "-")
-        convert = CONVERTERS.get(parameter.annotation, str)
-        if parameter.annotation is bool:
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        convert = CONVERTERS.get(kind, str)
+        if kind is bool:
             command.add_argument(flag, action="store_true")
         elif parameter.default is parameter.empty:
             command.add_argument(flag, type=convert, required=True)

@@ -1,4 +1,6 @@
-"""The few folder operations that DataFrame readers and writers don't offer, on any Hadoop path."""
+"""The few file operations that DataFrame readers and writers don't offer, on any Hadoop path."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,7 @@ class Location:
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is anything at the path."""
         return self._files.exists(self._path)
 
     def size(self) -> int:
@@ -25,8 +28,15 @@ class Location:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
+    def make_file(self, content: bytes) -> None:
+        """Create a small file, and the folders above it. It must not exist yet."""
+        with closing(self._files.create(self._path, False)) as file:
+            file.write(content)
+
     def move_to(self, target: "Location") -> None:
+        """Rename the file or folder."""
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self._path} to {target._path}.")

@@ -23,6 +23,12 @@ def time_literal(time: datetime) -> Column:
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
+def in_range(time: str, start: datetime | None, end: datetime | None) -> Column:
+    """Whether the time lies from ``start`` up to, not including, ``end``. None is no bound."""
+    has_started = F.col(time) >= time_literal(start) if start else F.lit(True)
+    return has_started & (F.col(time) < time_literal(end)) if end else has_started
+
+
 def seconds(amount: int) -> Column:
     """An interval to add to a time."""
     return F.make_dt_interval(secs=F.lit(amount))

@@ -25,6 +25,7 @@ class Smoothing(NamedTuple):
     limits: tuple[float, float] = UNLIMITED
 
     def unlimited(self) -> "Smoothing":
+        """The same average without its limits."""
         return self._replace(limits=UNLIMITED)
 
 

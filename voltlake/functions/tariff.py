@@ -22,6 +22,7 @@ def is_peak(time: Column | str) -> Column:
 
 
 def surcharge(peak: Column) -> Column:
+    """What the price includes for the peak."""
     return F.when(peak, PEAK_SURCHARGE_GBP).otherwise(0.0)
 
 

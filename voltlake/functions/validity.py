@@ -18,9 +18,11 @@ class Rule(NamedTuple):
 
     @property
     def flag(self) -> str:
+        """The quality flag of a row that breaks the rule."""
         return f"INVALID_{self.name.upper()}"
 
     def holds(self) -> Column:
+        """Whether the row passes; never null."""
         value = F.col(self.column)
         return value.isNotNull() & value.between(self.low, self.high)
 

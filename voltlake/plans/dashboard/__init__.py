@@ -1 +1,4 @@
-"""The tiles, charts and tables of the dashboard."""
+"""The tiles, charts and tables of the dashboard.
+
+Those that take ``start`` and ``end`` show the time from the one up to, not including, the other.
+"""

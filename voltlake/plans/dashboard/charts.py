@@ -1,11 +1,14 @@
 """Charts of how demand depends on the calendar and on the temperature."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.functions.clock import window_start
+from voltlake.functions.clock import in_range, window_start
 from voltlake.functions.common import rows_from
 from voltlake.operators.correlation import moments, pearson, pool_moments
+from voltlake.operators.facts import MINUTE
 from voltlake.operators.ranking import top_per_key
 from voltlake.sources.archive import read_table
 from voltlake.sources.feeds import valid_readings
@@ -13,28 +16,40 @@ from voltlake.sources.feeds import valid_readings
 SCATTER_POINTS_PER_HOUR = 200
 
 
-def weekend_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekend_demand_profile(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Compare demand by hour between weekdays and weekends, as the time dimension dates the facts.
 
     Facts whose minute isn't in the dimension form a group of nulls, so that none is lost.
     """
-    facts = read_table(spark, data_dir, "stored_facts")
-    dated = facts.join(read_table(spark, data_dir, "stored_times"), "time_id", "left")
-    return dated.groupBy("is_weekend", "hour").agg(
+    facts = read_table(spark, data_dir, "stored_facts").where(in_range(MINUTE, start, end))
+    minutes = facts.groupBy("time_id").agg(
         F.count("*").alias("fact_rows"),
-        F.avg("avg_power_kw").alias("avg_power_kw"),
+        F.sum("avg_power_kw").alias("power_sum"),
+        F.count("avg_power_kw").alias("power_count"),
         F.max("avg_power_kw").alias("peak_power_kw"),
         F.sum("total_solar_generated").alias("total_solar_generated"),
     )
+    dated = minutes.join(read_table(spark, data_dir, "stored_times"), "time_id", "left")
+    return dated.groupBy("is_weekend", "hour").agg(
+        F.sum("fact_rows").alias("fact_rows"),
+        F.try_divide(F.sum("power_sum"), F.sum("power_count")).alias("avg_power_kw"),
+        F.max("peak_power_kw").alias("peak_power_kw"),
+        F.sum("total_solar_generated").alias("total_solar_generated"),
+    )
 
 
-def demand_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_temperature_correlation(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Correlate power with temperature: overall, per day, per hour of the day and per device.
 
     The three scopes of time are pooled from the moments of single hours. The coefficient is null
     where either value never varies.
     """
-    readings = valid_readings(spark, data_dir, "event_time", "temperature_c")
+    is_shown = in_range("event_time", start, end)
+    readings = valid_readings(spark, data_dir, "event_time", "temperature_c").where(is_shown)
     summary = moments("power_kw", "temperature_c")
 
     hours = readings.groupBy(window_start("hour", "event_time").alias("hour_start")).agg(*summary)

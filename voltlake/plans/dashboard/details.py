@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.functions.clock import time_literal
+from voltlake.functions.clock import in_range
 from voltlake.functions.common import having
 from voltlake.operators.facts import MINUTE
 from voltlake.operators.ranking import PREVIEW_ROWS, numbered_head
@@ -29,8 +29,7 @@ def fact_detail_page(
     page_size: int = 1000,
 ) -> DataFrame:
     """Give each fact from ``start`` up to ``end`` its page and line in the detail table."""
-    in_range = (F.col(MINUTE) >= time_literal(start)) & (F.col(MINUTE) < time_literal(end))
-    facts = read_table(spark, data_dir, "stored_facts").where(in_range)
+    facts = read_table(spark, data_dir, "stored_facts").where(in_range(MINUTE, start, end))
     before = F.col("facts_before")
     return with_serial(facts, [MINUTE, "fact_id"], "facts_before", after=-1).select(
         "fact_id",

@@ -1,9 +1,11 @@
 """The headline numbers of the dashboard, and their trends."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltlake.functions.clock import hour_and_day, window_start
+from voltlake.functions.clock import hour_and_day, in_range, window_start
 from voltlake.functions.common import having, positive_part
 from voltlake.functions.electrical import renewable_power
 from voltlake.functions.faults import BLACKOUT_RISK, reports_known_fault
@@ -36,14 +38,18 @@ TILES = Table(
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Replace the stored headline tiles, for all facts and for their last seven days.
 
     Power is shown as the plain mean of the minutes and as the mean weighted by their events. The
     alert is on if any fact in scope reached blackout risk.
     """
-    facts = read_table(spark, data_dir, "stored_facts")
+    facts = read_table(spark, data_dir, "stored_facts").where(in_range(MINUTE, start, end))
     recent_after = facts.select(F.max(MINUTE) - F.make_dt_interval(F.lit(RECENT_DAYS))).scalar()
     scopes = {"all": F.lit(True), f"last_{RECENT_DAYS}_days": F.col("is_recent")}
     totals = facts.withColumn("is_recent", F.col(MINUTE) > recent_after).select(
@@ -54,7 +60,9 @@ def dashboard_refresh(
     return ParquetWarehouse(spark, warehouse_dir).store(TILES, tiles.withColumn("alert", alert))
 
 
-def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_trend(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Roll the facts up to hours and days, with each period's power relative to the one before.
 
     The ratio is null where the period just before has no facts; an older one doesn't step in.
@@ -64,7 +72,7 @@ def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("max_fault_num").alias("max_fault_num"),
         F.sum("event_count").alias("event_count"),
     ]
-    facts = read_table(spark, data_dir, "stored_facts")
+    facts = read_table(spark, data_dir, "stored_facts").where(in_range(MINUTE, start, end))
     hours = facts.groupBy(window_start("hour", MINUTE).alias("hour_start")).agg(
         F.count("*").alias("fact_rows"),
         F.sum("avg_power_kw").alias("power_sum"),
@@ -99,13 +107,16 @@ def hourly_trend_stream(
     return warehouse.read(TREND_HOURS)
 
 
-def efficiency_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def efficiency_index(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Compute, per hour, the share of demand that local solar and wind cover.
 
     Each reading is covered on its own, so one device's surplus doesn't count for another.
     """
     covered = positive_part(F.least("power_kw", renewable_power()))
-    readings = valid_readings(spark, data_dir, "solar_kw", "wind_kw")
+    is_shown = in_range("event_time", start, end)
+    readings = valid_readings(spark, data_dir, "solar_kw", "wind_kw").where(is_shown)
     hours = readings.groupBy(window_start("hour", "event_time").alias("hour_start")).agg(
         F.count("*").alias("readings"),
         F.sum("power_kw").alias("demand_kw"),

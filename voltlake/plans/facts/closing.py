@@ -23,17 +23,18 @@ def closed_minute_fact_stream(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
+    continuous: bool = False,
     delay_seconds: int = WATERMARK_DELAY_SECONDS,
 ) -> DataFrame:
     """Replay the readings in arrival order, and append each minute's fact when it closes.
 
-    A closed minute is never revised. The readings that came too late for theirs are counted in
-    the table ``late_input`` and in the log.
+    A closed minute is never revised. When the job ends, the readings that came too late for
+    theirs are counted in the table ``late_input`` and in the log.
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
     runner = Runner.beside(warehouse)
     replay = Replay(warehouse, CLOSED_MINUTES.name, data_dir, "meter_readings", METRIC_INPUTS)
-    for readings in replay.steps():
+    for readings in replay.steps(continuous):
         start_closed_minutes(readings, warehouse, runner, delay_seconds).awaitTermination()
 
     facts = warehouse.read(CLOSED_MINUTES)

@@ -41,7 +41,7 @@ def fault_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fault_classification_stream(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, continuous: bool = False
 ) -> DataFrame:
     """Replay the samples in arrival order and classify them as they come.
 
@@ -50,7 +50,7 @@ def fault_classification_stream(
     warehouse = ParquetWarehouse(spark, warehouse_dir)
     consumer = CLASSIFIED_SAMPLES.name
     replay = Replay(warehouse, consumer, data_dir, "sensor_samples", CLASSIFIER_INPUTS)
-    for samples in replay.steps():
+    for samples in replay.steps(continuous):
         start_fault_classification(samples, warehouse, Runner.beside(warehouse)).awaitTermination()
     return warehouse.read(CLASSIFIED_SAMPLES).select(*VERDICT_COLUMNS)
 

@@ -1,9 +1,11 @@
 """Summaries of the faults that devices report themselves."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.functions.clock import seconds, window_start
+from voltlake.functions.clock import in_range, seconds, window_start
 from voltlake.functions.common import having, percentage
 from voltlake.functions.faults import NORMAL, fault_label, has_known_class
 from voltlake.operators.lookups import latest, previous
@@ -17,9 +19,11 @@ HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 
 
-def fault_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def fault_heatmap(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Map the reported faults onto the 168 hours of the week, empty ones included."""
-    readings = read_readings(spark, data_dir, "fault_num")
+    readings = read_readings(spark, data_dir, "fault_num").where(in_range("event_time", start, end))
     hours = readings.groupBy(window_start("hour", "event_time").alias("hour_start")).agg(
         F.count("*").alias("readings"),
         F.count_if(F.col("fault_num") > NORMAL).alias("fault_readings"),

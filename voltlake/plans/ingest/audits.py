@@ -8,7 +8,7 @@ from voltlake.operators.lookups import previous
 from voltlake.operators.timeline import Timeline
 from voltlake.session import materialize
 from voltlake.sources.archive import read_messages, read_table
-from voltlake.sources.payloads import MEMBERS, json_event, typed_value
+from voltlake.sources.payloads import MEMBERS, is_of_kind, json_event
 
 # Offsets are packed into the 64 bits of a bigint.
 WORD_BITS = 64
@@ -100,7 +100,7 @@ def _is_mistyped(name: str, value: Column) -> Column:
     verdicts = (
         F.when(
             F.col(name).isin([member.name for member in MEMBERS if member.kind == kind]),
-            typed_value(value, kind).isNull(),
+            ~is_of_kind(value, kind),
         )
         for kind in sorted({member.kind for member in MEMBERS})
     )

@@ -36,11 +36,11 @@ def sensor_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_smoothing_stream(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, continuous: bool = False
 ) -> DataFrame:
     """Replay the samples in arrival order and keep each device's limited averages current."""
     warehouse = ParquetWarehouse(spark, warehouse_dir)
     replay = Replay(warehouse, SMOOTHED_SIGNALS.name, data_dir, "sensor_samples", SMOOTHER_INPUTS)
-    for samples in replay.steps():
+    for samples in replay.steps(continuous):
         start_smoothing(samples, warehouse, Runner.beside(warehouse)).awaitTermination()
     return warehouse.read(SMOOTHED_SIGNALS).drop("last_received_at")

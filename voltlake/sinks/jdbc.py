@@ -1,8 +1,8 @@
 """A relational warehouse for the streamed layers. Its JDBC jar must be on Spark's class path.
 
-Executors write each batch into a staging table in parallel. One ``MERGE`` then moves it into the
+Executors write each batch into a staging table in parallel. One transaction then moves it into the
 target by key, so the target changes atomically and a repeated batch changes nothing. The statements
-are standard SQL; PostgreSQL understands them from version 15 on.
+are standard SQL; PostgreSQL understands their ``MERGE`` from version 15 on.
 """
 
 from collections.abc import Iterable
@@ -45,7 +45,7 @@ class JdbcWarehouse:
 
     def create(self, table: Table) -> None:
         """Create the table and its staging table, unless they exist."""
-        columns = column_definitions(table, self._types)
+        columns = _column_definitions(table, self._types)
         unique_key = f"UNIQUE ({_quoted(table.key)})"
         for name, parts in ((table.name, [*columns, unique_key]), (_staging(table), columns)):
             if not self._exists(name):
@@ -61,24 +61,18 @@ class JdbcWarehouse:
     def append(self, table: Table, rows: DataFrame, load: str) -> None:
         """Add rows. Their keys reveal a repeated load, so its name isn't needed."""
         self._stage(table, rows)
-        self._execute(merge_statement(table, replace_stored=False))
+        self._execute(_drop_staged_copies(table), _insert_missing(table))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Store rows with distinct keys in place of those stored under the same keys."""
         self._stage(table, rows)
-        self._execute(merge_statement(table, replace_stored=True))
+        self._execute(_drop_staged_copies(table), _update_stored(table), _insert_missing(table))
 
     def _stage(self, table: Table, rows: DataFrame) -> None:
-        staging = _staging(table)
-        self._execute(f"TRUNCATE TABLE {staging}")
+        self._execute(f"TRUNCATE TABLE {_staging(table)}")
         tuning = {"batchsize": ROWS_PER_INSERT, "numPartitions": MAX_CONNECTIONS}
         writer = table.conform(rows).write.format("jdbc").options(**tuning | self._options)
-        writer.option("dbtable", staging).mode("append").save()
-        # A task that was lost just after its commit has staged its rows twice.
-        self._execute(
-            f"DELETE FROM {staging} t WHERE EXISTS "
-            f'(SELECT 1 FROM {staging} s WHERE {_same_key(table)} AND s."id" < t."id")'
-        )
+        writer.option("dbtable", _staging(table)).mode("append").save()
 
     def _exists(self, name: str) -> bool:
         try:
@@ -88,21 +82,28 @@ class JdbcWarehouse:
             return False
         return True
 
-    def _execute(self, statement: str) -> None:
-        """Run a statement that Spark's reader and writer have no way to send."""
+    def _execute(self, *statements: str) -> None:
+        """Run statements in one transaction, which Spark's reader and writer have no way to do."""
         java = self.spark.sparkContext._jvm.java
         properties = java.util.Properties()
         for name, value in self._properties.items():
             properties.setProperty(name, value)
         connection = java.sql.DriverManager.getConnection(self._options["url"], properties)
         with closing(connection):
-            connection.createStatement().execute(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
 
     def _reader(self, **options: str | int) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**options | self._options)
 
 
-def column_definitions(table: Table, types: dict[str, str]) -> list[str]:
+def _column_definitions(table: Table, types: dict[str, str]) -> list[str]:
     """The serial id and the declared columns, as parts of ``CREATE TABLE``."""
     never_null = {*table.key, *table.required}
     return [
@@ -114,14 +115,28 @@ def column_definitions(table: Table, types: dict[str, str]) -> list[str]:
     ]
 
 
-def merge_statement(table: Table, replace_stored: bool) -> str:
-    """Insert the staged rows; one whose key is stored replaces that row's values or is skipped."""
-    updates = ", ".join(f'"{name}" = s."{name}"' for name in table.columns if name not in table.key)
+def _drop_staged_copies(table: Table) -> str:
+    """A task that was lost just after its commit has staged its rows twice."""
+    staging = _staging(table)
+    return (
+        f"DELETE FROM {staging} t WHERE EXISTS "
+        f'(SELECT 1 FROM {staging} s WHERE {_same_key(table)} AND s."id" < t."id")'
+    )
+
+
+def _update_stored(table: Table) -> str:
+    values = ", ".join(f'"{name}" = s."{name}"' for name in table.columns if name not in table.key)
     return (
         f"MERGE INTO {table.name} t USING {_staging(table)} s ON {_same_key(table)} "
-        + (f"WHEN MATCHED THEN UPDATE SET {updates} " if replace_stored else "")
-        + f"WHEN NOT MATCHED THEN INSERT ({_quoted(table.columns)}) "
-        + f"VALUES ({_quoted(table.columns, 's.')})"
+        f"WHEN MATCHED THEN UPDATE SET {values}"
+    )
+
+
+def _insert_missing(table: Table) -> str:
+    columns = _quoted(table.columns)
+    return (
+        f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {_staging(table)} s "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {table.name} t WHERE {_same_key(table)})"
     )
 
 
@@ -133,5 +148,5 @@ def _same_key(table: Table) -> str:
     return " AND ".join(f't."{name}" = s."{name}"' for name in table.key)
 
 
-def _quoted(names: Iterable[str], prefix: str = "") -> str:
-    return ", ".join(f'{prefix}"{name}"' for name in names)
+def _quoted(names: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)

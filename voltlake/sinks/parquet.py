@@ -5,11 +5,14 @@ executor therefore costs a retry and never rows. Partitions for which a write ha
 they are. Plain Parquet has no transactions: give each table one writer at a time.
 """
 
+import io
 from collections.abc import Callable, Collection
 from datetime import date
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from voltlake.filesystem import Location
 from voltlake.operators.joins import join_nullsafe
@@ -23,6 +26,8 @@ LOAD = "partition_load"
 WHOLE = "whole"
 # How Spark names the partition of a null date.
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+# Where Parquet readers look for the schema of a folder.
+SCHEMA_FILE = "_common_metadata"
 
 
 class ParquetWarehouse:
@@ -37,8 +42,12 @@ class ParquetWarehouse:
         return f"{self.root}/{table.name}"
 
     def create(self, table: Table) -> None:
-        """Create the table's folder. Its columns are declared, so it is readable while empty."""
-        Location(self.spark, self.path(table)).make_folder()
+        """Create the table unless it exists, so that any reader sees its columns while empty."""
+        schema_file = Location(self.spark, f"{self.path(table)}/{SCHEMA_FILE}")
+        if not schema_file.exists():
+            content = io.BytesIO()
+            pq.write_metadata(to_arrow_schema(self._no_rows(table).schema), content)
+            schema_file.make_file(content.getvalue())
 
     def is_empty(self, table: Table) -> bool:
         """Whether no row has ever been written to the table."""

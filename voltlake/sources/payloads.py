@@ -77,14 +77,14 @@ def json_event(payload: Column) -> Column:
     return F.when(_is_braced(_trimmed(payload)), json_value(payload))
 
 
-def typed_value(value: Column, kind: str) -> Column:
-    """A variant as ``double``, ``int`` or ``string``; null if it is of another JSON type."""
+def is_of_kind(value: Column, kind: str) -> Column:
+    """Whether a variant is a JSON value that suits a ``double``, ``int`` or ``string`` column."""
     json_type = F.schema_of_variant(value)
     if kind == "double":
-        fits = ~json_type.isin("STRING", "BOOLEAN")
-    else:
-        fits = json_type == {"int": "BIGINT", "string": "STRING"}[kind]
-    return F.when(fits, value.try_cast(kind))
+        return F.substring_index(json_type, "(", 1).isin("DECIMAL", "BIGINT", "DOUBLE")
+    if kind == "int":
+        return (json_type == "BIGINT") & value.try_cast("int").isNotNull()
+    return json_type == "STRING"
 
 
 def rejection_reason(payload: Column) -> Column:
@@ -135,10 +135,7 @@ def _decode(payload: Column, members: Sequence[Member]) -> Column:
     """A struct of the members; null if the payload isn't decodable."""
 
     def from_variant(event: Column) -> Column:
-        values = (
-            typed_value(F.try_variant_get(event, f"$['{m.name}']", "variant"), m.kind).alias(m.name)
-            for m in members
-        )
+        values = (_member_of(event, member).alias(member.name) for member in members)
         intact = F.lit(None).cast("string").alias(_CORRUPT)
         return F.when(event.isNotNull(), F.struct(*values, intact))
 
@@ -153,6 +150,11 @@ def _decode(payload: Column, members: Sequence[Member]) -> Column:
     return bind(F.when(_is_flat_object(payload), F.from_json(payload, schema, _STRICT)), settle)
 
 
+def _member_of(event: Column, member: Member) -> Column:
+    value = F.try_variant_get(event, f"$['{member.name}']", "variant")
+    return F.when(is_of_kind(value, member.kind), value.try_cast(member.kind))
+
+
 def _is_braced(text: Column) -> Column:
     return text.startswith("{") & text.endswith("}")
 

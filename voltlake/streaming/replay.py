@@ -6,6 +6,7 @@ by one into a landing folder that the job reads.
 """
 
 import math
+import time
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from voltlake.filesystem import Location
 from voltlake.functions.clock import epoch_micros
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sources import archive
-from voltlake.streaming.runner import Load, Runner
+from voltlake.streaming.runner import CHECKPOINT_SECONDS, Load, Runner
 
 SPAN = "span"
 SPAN_ROWS_PER_CORE = 20_000_000
@@ -39,13 +40,13 @@ class Replay:
         columns: Sequence[str] = ("*",),
         min_spans: int = 2,
     ):
-        folder = f"{warehouse.root}/_replays/{consumer}"
+        self._folder = f"{warehouse.root}/_replays/{consumer}"
         self._spark, self._table, self._min_spans = warehouse.spark, table, min_spans
-        self._waiting, self._landing = f"{folder}/waiting", f"{folder}/landing"
+        self._waiting, self._landing = f"{self._folder}/waiting", f"{self._folder}/landing"
         Location(self._spark, self._landing).make_folder()
         unseen = archive.stream_table(self._spark, data_dir, table, at_once=True)
-        arrivals = unseen.select(*columns, epoch_micros("received_at").alias("_arrival"))
-        Runner(folder).start("progress", arrivals, self._cut_into_spans).awaitTermination()
+        self._unseen = unseen.select(*columns, epoch_micros("received_at").alias("_arrival"))
+        self._take_unseen_files()
 
     def stream(self) -> DataFrame:
         """The released rows as a stream. A batch never splits a span, whose files are unordered."""
@@ -61,12 +62,24 @@ class Replay:
         oldest.move_to(Location(self._spark, f"{self._landing}/{min(spans)}"))
         return True
 
-    def steps(self) -> Iterator[DataFrame]:
-        """Yield the stream at least once, and again after each span that is released."""
+    def steps(self, continuous: bool = False) -> Iterator[DataFrame]:
+        """Yield the stream at least once, and again after each span that is released.
+
+        A ``continuous`` replay doesn't end with the last span, but waits for the archive to grow.
+        """
         self.release_next()
         yield self.stream()
-        while self.release_next():
-            yield self.stream()
+        while True:
+            while self.release_next():
+                yield self.stream()
+            if not continuous:
+                return
+            time.sleep(CHECKPOINT_SECONDS)
+            self._take_unseen_files()
+
+    def _take_unseen_files(self) -> None:
+        cutting = Runner(self._folder).start("progress", self._unseen, self._cut_into_spans)
+        cutting.awaitTermination()
 
     def _cut_into_spans(self, rows: DataFrame, load: Load) -> None:
         count, first, last = rows.select(F.count("*"), F.min("_arrival"), F.max("_arrival")).first()

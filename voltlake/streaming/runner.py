@@ -11,7 +11,7 @@ from voltlake.session import overridden
 from voltlake.sinks.parquet import ParquetWarehouse
 
 # A continuous stream writes and saves its progress this often.
-CHECKPOINT_INTERVAL = "10 seconds"
+CHECKPOINT_SECONDS = 10
 MIN_STATE_PARTITIONS = 2
 CORES_PER_STATE_PARTITION = 32
 
@@ -24,6 +24,7 @@ class Load(NamedTuple):
 
     @property
     def name(self) -> str:
+        """A text that is safe to use in a path."""
         return f"{self.stream_id}-{self.batch_id}"
 
 
@@ -40,7 +41,7 @@ class Runner:
 
     checkpoints: str
     continuous: bool = False
-    interval: str = CHECKPOINT_INTERVAL
+    interval: str = f"{CHECKPOINT_SECONDS} seconds"
 
     @classmethod
     def beside(cls, warehouse: ParquetWarehouse, continuous: bool = False) -> "Runner":
@@ -49,6 +50,7 @@ class Runner:
 
     @property
     def trigger(self) -> dict[str, str | bool]:
+        """The arguments for Spark's trigger."""
         return {"processingTime": self.interval} if self.continuous else {"availableNow": True}
 
     def start(
