@@ -9,7 +9,6 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,20 +54,21 @@ def cut_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     if total <= least_rows:
         return in_one_piece(rows)
     slice_rows = math.ceil(max(least_rows / LARGE_KEY_SLICES, total / min(slices, MAX_SLICES)))
-    cuts = _draw_cuts(rows, keys, order, slice_rows)
-    if cuts.num_rows == 0:
+    sampled = _draw_cuts(rows, keys, order, slice_rows)
+    # Collecting fixes the sample, so a task that runs again puts each row where it did before.
+    drawn = sampled.toArrow()
+    if drawn.num_rows == 0:
         return in_one_piece(rows)
-    has_pile = pc.any(cuts["_has_pile"]).as_py()
-    return Slices(_assign_slices(rows, cuts, keys, order), True, has_pile)
+    cuts = rows.sparkSession.createDataFrame(drawn, sampled.schema)
+    most_cuts = pc.max(pc.list_value_length(drawn["_cuts"])).as_py()
+    sliced = _assign_slices(rows, cuts, keys, order, most_cuts)
+    return Slices(sliced, is_cut=True, has_pile=pc.any(drawn["_has_pile"]).as_py())
 
 
 def _draw_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
-) -> pa.Table:
-    """One row per large key, with the ascending positions at which its slices end.
-
-    Collecting them fixes the sample, so a task that runs again puts each row where it did before.
-    """
+) -> DataFrame:
+    """One row per large key, with the ascending positions at which its slices end."""
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     drawn = F.sort_array(F.collect_list(F.struct(*order)))
     piled = F.filter("_cuts", lambda cut, index: cut == F.get("_cuts", index + LARGE_KEY_SLICES))
@@ -79,19 +79,17 @@ def _draw_cuts(
         .agg(F.filter(drawn, lambda _, index: (index + 1) % stride == 0).alias("_cuts"))
         .where(F.size("_cuts") >= LARGE_KEY_SLICES)
         .withColumn("_has_pile", F.size(piled) > 0)
-        .toArrow()
     )
 
 
 def _assign_slices(
-    rows: DataFrame, cuts: pa.Table, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], most_cuts: int
 ) -> DataFrame:
     """Find each row's slice by a binary search in its key's cuts, one projection per step."""
-    longest = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-    searched = join_nullsafe(
-        rows, F.broadcast(rows.sparkSession.createDataFrame(cuts)), keys, "left"
-    ).withColumns({"_position": F.struct(*order), "_passed": F.lit(0)})
-    for bit in reversed(range(longest.bit_length())):
+    searched = join_nullsafe(rows, F.broadcast(cuts), keys, "left").withColumns(
+        {"_position": F.struct(*order), "_passed": F.lit(0)}
+    )
+    for bit in reversed(range(most_cuts.bit_length())):
         ahead = f"_passed + {1 << bit}"
         step = f"if(get(_cuts, {ahead} - 1) < _position, {ahead}, _passed)"
         searched = searched.withColumn("_passed", F.expr(step))
