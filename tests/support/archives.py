@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from voltlake.sources.archive import SCHEMAS
+from voltlake.schemas import SCHEMAS
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -19,6 +19,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+HOUR, DAY = 3_600, 86_400
 # A Saturday.
 NOON = datetime(2024, 3, 2, 12)
 PLAUSIBLE = {"power_kw": 50.0, "voltage_v": 230.0, "current_a": 200.0}

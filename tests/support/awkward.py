@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from tests.support.archives import unix_seconds
-from voltlake.sources.archive import SCHEMAS
+from voltlake.schemas import SCHEMAS
 from voltlake.sources.payloads import MEMBERS
 
 # Just before midnight of a leap day, the evening peak, its end, daylight, and an unset clock.

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from voltlake.catalog import Job, defining_sql, with_shared_views
-from voltlake.sources.archive import SCHEMAS
+from voltlake.schemas import SCHEMAS
 
 TOLERANCE = 1e-9
 

@@ -4,10 +4,11 @@ from datetime import datetime
 
 import pytest
 
-from tests.support.archives import complete, read_rows, write_archive
-from tests.support.results import assert_as_defined, rows_of
+from tests.support.archives import DAY, at, complete, event, read_rows, write_archive
+from tests.support.results import assert_as_defined, by_key, rows_of
 from voltlake.catalog import all_jobs
 from voltlake.plans.dimensions.times import time_dimension_preview
+from voltlake.sources.star import read_facts
 
 START, END = datetime(2024, 2, 24), datetime(2024, 3, 2, 17)
 FILTERED_VIEWS = (
@@ -42,3 +43,23 @@ def test_the_calendar_preview_shows_up_to_five_different_stored_rows(spark, data
     assert sorted(row.pop("row_num") for row in shown) == [1, 2, 3, 4, 5][: len(stored)]
     assert len({row["time_id"] for row in shown}) == len(shown)
     assert all(row in stored for row in shown)
+
+
+def test_a_streamed_warehouse_stands_in_for_an_archive(spark, tmp_path, warehouse):
+    priced = {"electricity_price_gbp_per_kwh": 0.15}
+    messages = [event(0, 0, **priced), event(1, DAY, power_kw=900, fault_num=3, **priced)]
+    archive, folder = write_archive(tmp_path, topic_messages=messages), warehouse.root
+    jobs = all_jobs()
+    jobs["gold_layer_stream"](spark, archive, folder)
+    jobs["reading_ingest_stream"](spark, archive, folder)
+
+    assert by_key(jobs["latest_facts"](spark, folder), "row_num", "avg_power_kw") == {1: 900, 2: 50}
+    assert by_key(jobs["dashboard_refresh"](spark, folder), "scope", "alert")["all"]
+    assert jobs["weekend_demand_profile"](spark, folder).first()[:3] == (True, 12, 2)
+    assert len(by_key(jobs["current_prices"](spark, folder), "price_id", "price_value")) == 2
+    assert jobs["orphan_fact_report"](spark, folder).isEmpty()
+    assert by_key(jobs["quality_summary"](spark, folder), "category", "share_pct")["OK"] == 50
+
+    second_day = read_facts(spark, folder, start=at(DAY))
+    assert [fact.max_fault_num for fact in second_day.collect()] == [3]
+    assert len(second_day.inputFiles()) == 1

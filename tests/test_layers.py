@@ -5,13 +5,14 @@ from datetime import datetime
 
 import pytest
 
-from tests.support.archives import add_rows, at, event, message, write_archive
+from tests.support.archives import HOUR, add_rows, at, event, message, write_archive
 from tests.support.failures import forget_last_commits
 from tests.support.results import assert_as_defined, assert_same_rows, by_key, rows_of, sql_rows
 from voltlake.plans.medallion import chain, streams
 from voltlake.plans.medallion.live import live_broker_to_database
-from voltlake.sinks.schema import MINUTE_FACTS, PRICE_SNAPSHOTS, SILVER, TIME_DIMENSION
-from voltlake.sources.archive import MESSAGES, stream_table
+from voltlake.schemas import MESSAGES
+from voltlake.sinks.layers import MINUTE_FACTS, PRICE_SNAPSHOTS, SILVER, TIME_DIMENSION
+from voltlake.sources.archive import stream_table
 from voltlake.streaming.layers import start_layers
 from voltlake.streaming.runner import Runner, stop_all
 
@@ -59,7 +60,7 @@ def test_a_few_messages_worked_through_by_hand(spark, tmp_path, warehouse):
 
 
 def test_a_running_stream_lets_a_late_event_revise_its_minute(spark, tmp_path, warehouse):
-    archive = write_archive(tmp_path, topic_messages=[event(0, 0), event(1, 30 * 3600)])
+    archive = write_archive(tmp_path, topic_messages=[event(0, 0), event(1, 30 * HOUR)])
     runner = Runner(str(tmp_path / "progress"), continuous=True, interval="0 seconds")
     messages = stream_table(spark, archive, MESSAGES)
     (query,) = start_layers(messages, warehouse, runner, [MINUTE_FACTS])
@@ -72,7 +73,7 @@ def test_a_running_stream_lets_a_late_event_revise_its_minute(spark, tmp_path, w
     finally:
         stop_all([query])
     powers = by_key(warehouse.read(MINUTE_FACTS), "aggregated_timestamp", "avg_power_kw")
-    assert powers == {at(0): 100.0, at(30 * 3600): 50.0}
+    assert powers == {at(0): 100.0, at(30 * HOUR): 50.0}
 
 
 def test_a_continuous_stream_saves_its_progress_every_ten_seconds(warehouse):

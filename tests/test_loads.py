@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.archives import at, read_rows, reading, write_archive
+from tests.support.archives import DAY, at, read_rows, reading, write_archive
 from tests.support.results import assert_as_defined, assert_same_rows, by_key, rows_of
 from voltlake.catalog import all_jobs
 from voltlake.errors import IntegrityError
@@ -18,7 +18,6 @@ from voltlake.plans.facts import increments, rollups, updates
 from voltlake.plans.quality import validation
 from voltlake.sinks.parquet import ParquetWarehouse
 
-DAY = 86_400
 MERGING_LOADS = (
     "fact_upsert_merge",
     "location_history_merge",

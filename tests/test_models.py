@@ -9,7 +9,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support.archives import per_device, read_rows, reading, valid_readings, write_archive
+from tests.support.archives import (
+    HOUR,
+    per_device,
+    read_rows,
+    reading,
+    valid_readings,
+    write_archive,
+)
 from tests.support.results import assert_same_rows, by_key, rows_of
 from voltlake.plans.models.fault_risk import fault_risk_model
 from voltlake.plans.models.forecasts import demand_forecast, price_forecast
@@ -17,7 +24,6 @@ from voltlake.plans.models.patterns import SHARES, consumption_pattern_clusters
 from voltlake.plans.models.price_formula import price_model_fit
 
 CUTOFF = datetime(2024, 3, 8)
-HOUR = 3600
 # Each forecast with its column, its keys, its limits and the share of a constant's error allowed.
 FORECASTS = {
     "demand": (demand_forecast, "power_kw", ["device_id"], (0, 500), 0.8),

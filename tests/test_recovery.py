@@ -20,6 +20,7 @@ STREAMED_TABLES = {
     "silver_validate_stream": "topic_messages",
     "gold_minute_fact_stream": "topic_messages",
     "medallion_fanout_stream": "topic_messages",
+    "reading_ingest_stream": "topic_messages",
     "price_history_stream": "topic_messages",
     "quality_metrics_stream": "topic_messages",
     "hourly_trend_stream": "meter_readings",

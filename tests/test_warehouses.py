@@ -6,14 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.archives import at
+from tests.support.archives import DAY, at
 from tests.support.failures import failing_once
 from tests.support.results import by_key
+from voltlake.schemas import ddl
 from voltlake.sinks.jdbc import JdbcWarehouse
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import ddl
 
-DAY = 86_400
 NOTES = Table(
     "notes",
     {"number": "int", "time": "timestamp_ntz", "text": "string"},

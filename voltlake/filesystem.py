@@ -17,6 +17,10 @@ class Location:
         """Whether there is anything at the path."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file, and not a folder, at the path."""
+        return self._files.isFile(self._path)
+
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()

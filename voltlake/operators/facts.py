@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from voltlake.functions.clock import calendar_fields, minute_id, window_start
 from voltlake.functions.common import having
 from voltlake.operators.joins import with_zone
+from voltlake.schemas import MINUTE
 
-MINUTE = "aggregated_timestamp"
 METRIC_INPUTS = ("event_time", "power_kw", "fault_num", "solar_kw", "temperature_c")
 PARTIAL_METRICS = {
     "power_sum": "double",

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from voltlake.functions.clock import in_range, window_start
 from voltlake.functions.common import rows_from
 from voltlake.operators.correlation import moments, pearson, pool_moments
-from voltlake.operators.facts import MINUTE
 from voltlake.operators.ranking import top_per_key
-from voltlake.sources.archive import read_table
 from voltlake.sources.feeds import valid_readings
+from voltlake.sources.star import read_facts, read_star
 
 SCATTER_POINTS_PER_HOUR = 200
 
@@ -23,7 +22,7 @@ def weekend_demand_profile(
 
     Facts whose minute isn't in the dimension form a group of nulls, so that none is lost.
     """
-    facts = read_table(spark, data_dir, "stored_facts").where(in_range(MINUTE, start, end))
+    facts = read_facts(spark, data_dir, start, end)
     minutes = facts.groupBy("time_id").agg(
         F.count("*").alias("fact_rows"),
         F.sum("avg_power_kw").alias("power_sum"),
@@ -31,7 +30,7 @@ def weekend_demand_profile(
         F.max("avg_power_kw").alias("peak_power_kw"),
         F.sum("total_solar_generated").alias("total_solar_generated"),
     )
-    dated = minutes.join(read_table(spark, data_dir, "stored_times"), "time_id", "left")
+    dated = minutes.join(read_star(spark, data_dir, "stored_times"), "time_id", "left")
     return dated.groupBy("is_weekend", "hour").agg(
         F.sum("fact_rows").alias("fact_rows"),
         F.try_divide(F.sum("power_sum"), F.sum("power_count")).alias("avg_power_kw"),

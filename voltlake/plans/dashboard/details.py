@@ -5,19 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.functions.clock import in_range
 from voltlake.functions.common import having
-from voltlake.operators.facts import MINUTE
 from voltlake.operators.ranking import PREVIEW_ROWS, numbered_head
 from voltlake.operators.timeline import with_serial
-from voltlake.sources.archive import FACT_METRICS, read_table
+from voltlake.schemas import FACT_METRICS, MINUTE
+from voltlake.sources.star import read_facts
 
 SHOWN_COLUMNS = (MINUTE, "location_id", *FACT_METRICS)
 
 
 def latest_facts(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Show the newest fact rows, to see that the gold layer is fresh."""
-    facts = read_table(spark, data_dir, "stored_facts").where(having(MINUTE))
+    facts = read_facts(spark, data_dir).where(having(MINUTE))
     return numbered_head(facts.select("fact_id", *SHOWN_COLUMNS), rows, [MINUTE, "fact_id"])
 
 
@@ -29,7 +28,7 @@ def fact_detail_page(
     page_size: int = 1000,
 ) -> DataFrame:
     """Give each fact from ``start`` up to ``end`` its page and line in the detail table."""
-    facts = read_table(spark, data_dir, "stored_facts").where(in_range(MINUTE, start, end))
+    facts = read_facts(spark, data_dir, start, end)
     before = F.col("facts_before")
     return with_serial(facts, [MINUTE, "fact_id"], "facts_before", after=-1).select(
         "fact_id",

@@ -9,11 +9,12 @@ from voltlake.functions.clock import hour_and_day, in_range, window_start
 from voltlake.functions.common import having, positive_part
 from voltlake.functions.electrical import renewable_power
 from voltlake.functions.faults import BLACKOUT_RISK, reports_known_fault
-from voltlake.operators.facts import MINUTE
+from voltlake.schemas import MINUTE
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import read_table, stream_table
+from voltlake.sources.archive import stream_table
 from voltlake.sources.feeds import read_readings, valid_readings
+from voltlake.sources.star import read_facts
 from voltlake.streaming.minutes import TREND_HOURS, start_hourly_trend
 from voltlake.streaming.runner import Runner
 
@@ -49,7 +50,7 @@ def dashboard_refresh(
     Power is shown as the plain mean of the minutes and as the mean weighted by their events. The
     alert is on if any fact in scope reached blackout risk.
     """
-    facts = read_table(spark, data_dir, "stored_facts").where(in_range(MINUTE, start, end))
+    facts = read_facts(spark, data_dir, start, end)
     recent_after = facts.select(F.max(MINUTE) - F.make_dt_interval(F.lit(RECENT_DAYS))).scalar()
     scopes = {"all": F.lit(True), f"last_{RECENT_DAYS}_days": F.col("is_recent")}
     totals = facts.withColumn("is_recent", F.col(MINUTE) > recent_after).select(
@@ -72,7 +73,7 @@ def kpi_trend(
         F.max("max_fault_num").alias("max_fault_num"),
         F.sum("event_count").alias("event_count"),
     ]
-    facts = read_table(spark, data_dir, "stored_facts").where(in_range(MINUTE, start, end))
+    facts = read_facts(spark, data_dir, start, end)
     hours = facts.groupBy(window_start("hour", MINUTE).alias("hour_start")).agg(
         F.count("*").alias("fact_rows"),
         F.sum("avg_power_kw").alias("power_sum"),

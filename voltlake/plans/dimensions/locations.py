@@ -11,14 +11,9 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.common import having
 from voltlake.operators.ranking import last_per_key
-from voltlake.operators.versions import (
-    EFFECTIVE,
-    mend_intervals,
-    revised_versions,
-    version_history,
-)
+from voltlake.operators.versions import EFFECTIVE, mend_intervals, revised_versions, version_history
+from voltlake.sinks.layers import LOCATION_DIMENSION
 from voltlake.sinks.parquet import ParquetWarehouse
-from voltlake.sinks.schema import LOCATION_DIMENSION
 from voltlake.sources.archive import read_table
 
 NATURAL_KEY = ("grid_zone", EFFECTIVE)

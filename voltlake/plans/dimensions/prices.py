@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.common import having
-from voltlake.operators.facts import MINUTE, closing_price, per_minute, price_snapshots
+from voltlake.operators.facts import closing_price, per_minute, price_snapshots
 from voltlake.operators.lookups import following, row_count, row_number
 from voltlake.operators.ranking import last_per_key
 from voltlake.operators.timeline import Timeline
 from voltlake.operators.upserts import merge_action, overlay
 from voltlake.operators.versions import EFFECTIVE, close_versions, keep_changes, version_history
+from voltlake.schemas import MESSAGES, MINUTE
 from voltlake.session import materialize
+from voltlake.sinks.layers import PRICE_HISTORY, PRICE_SNAPSHOTS
 from voltlake.sinks.parquet import ParquetWarehouse
-from voltlake.sinks.schema import PRICE_HISTORY, PRICE_SNAPSHOTS
-from voltlake.sources.archive import MESSAGES, read_table, stream_table
+from voltlake.sources.archive import read_table, stream_table
 from voltlake.sources.feeds import DEVICE, read_readings
+from voltlake.sources.star import read_star
 from voltlake.streaming.prices import LIVE_PRICE_HISTORY, start_price_history
 from voltlake.streaming.runner import Runner
 
@@ -33,8 +35,8 @@ MERGED_SNAPSHOTS = replace(
 
 
 def current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the archived price versions that are flagged as current, whatever their dates say."""
-    return read_table(spark, data_dir, "stored_prices").where("is_current").drop("is_current")
+    """List the price versions that are flagged as current, whatever their dates say."""
+    return read_star(spark, data_dir, "stored_prices").where("is_current").drop("is_current")
 
 
 def price_snapshot_upsert(
@@ -93,13 +95,13 @@ def device_price_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_history_repair(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the archived prices as a sound history: touching intervals and one current version.
+    """Store the price versions as a sound history: touching intervals and one current version.
 
     Only each row's price and start are trusted. Of rows that start together the last stored
     counts, and a row that repeats the price before it is dropped.
     """
-    archived = read_table(spark, data_dir, "stored_prices").where(having("price_value"))
-    trusted = archived.select("price_id", "price_value", EFFECTIVE)
+    versions = read_star(spark, data_dir, "stored_prices").where(having("price_value"))
+    trusted = versions.select("price_id", "price_value", EFFECTIVE)
     history = version_history(trusted, [], "price_value", tie_breaker="price_id")
     return ParquetWarehouse(spark, warehouse_dir).store(REPAIRED_PRICES, history)
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from voltlake.operators.facts import time_dimension
 from voltlake.operators.ranking import PREVIEW_ROWS, numbered_head
+from voltlake.sinks.layers import TIME_DIMENSION
 from voltlake.sinks.parquet import ParquetWarehouse
-from voltlake.sinks.schema import TIME_DIMENSION
 from voltlake.sources.archive import read_table
 from voltlake.sources.feeds import read_readings
+from voltlake.sources.star import read_star
 
 EXTENDED_CALENDAR = replace(
     TIME_DIMENSION,
@@ -37,5 +38,5 @@ def time_dimension_insert_missing(
 def time_dimension_preview(
     spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS
 ) -> DataFrame:
-    """Show any few rows of the archived calendar, to see that it is filled."""
-    return numbered_head(read_table(spark, data_dir, "stored_times"), rows)
+    """Show any few rows of the calendar, to see that it is filled."""
+    return numbered_head(read_star(spark, data_dir, "stored_times"), rows)

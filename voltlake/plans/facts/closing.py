@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.functions.clock import WATERMARK_DELAY_SECONDS
-from voltlake.operators.facts import METRIC_INPUTS, MINUTE
+from voltlake.operators.facts import METRIC_INPUTS
+from voltlake.schemas import FACT_METRICS, MINUTE
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import FACT_METRICS
 from voltlake.sources.feeds import read_readings
 from voltlake.streaming.minutes import CLOSED_MINUTES, late_input, start_closed_minutes
 from voltlake.streaming.replay import Replay

@@ -11,17 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltlake.operators.facts import (
-    MINUTE,
     PARTIAL_METRICS,
     finished_metrics,
     merged_partials,
     partial_metrics,
     per_minute,
 )
+from voltlake.schemas import MINUTE, TIME
 from voltlake.session import materialize
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import TIME
 from voltlake.sources.feeds import read_readings
 
 RUNNING_FACTS = Table(

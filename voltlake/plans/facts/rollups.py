@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.functions.clock import window_start
 from voltlake.functions.common import having
-from voltlake.operators.facts import MINUTE, metrics, minute_facts, zone_facts
+from voltlake.operators.facts import metrics, minute_facts, zone_facts
 from voltlake.operators.versions import EFFECTIVE, as_of_minute
+from voltlake.schemas import FACT_METRICS, MINUTE, TIME
+from voltlake.sinks.layers import MINUTE_FACTS
 from voltlake.sinks.parquet import ParquetWarehouse
-from voltlake.sinks.schema import MINUTE_FACTS
-from voltlake.sources.archive import FACT_METRICS, TIME, read_table
+from voltlake.sources.archive import read_table
 from voltlake.sources.feeds import read_readings, valid_readings
 
 # Network-wide facts belong to no single location or price version and carry this key instead.

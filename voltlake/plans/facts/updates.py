@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.functions.common import having
-from voltlake.operators.facts import MINUTE
 from voltlake.operators.ranking import last_per_key
 from voltlake.operators.upserts import merge_action, overlay
+from voltlake.schemas import FACT_METRICS, MINUTE, SCHEMAS
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import FACT_METRICS, SCHEMAS, read_table
+from voltlake.sources.archive import read_table
 
 KEY = ("location_id", MINUTE)
 

@@ -7,12 +7,14 @@ from voltlake.errors import IntegrityError
 from voltlake.functions.common import having
 from voltlake.functions.validity import CHECKED_COLUMNS, is_valid
 from voltlake.operators.ranking import last_per_key
+from voltlake.schemas import MEASUREMENTS, MESSAGES
+from voltlake.sinks.layers import POSITION
 from voltlake.sinks.parquet import ParquetWarehouse
-from voltlake.sinks.schema import POSITION
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import MEASUREMENTS, MESSAGES, read_messages, stream_table
+from voltlake.sources.archive import read_messages, read_table, stream_table
 from voltlake.sources.payloads import decode_messages, parse_messages, rejection_reason
 from voltlake.streaming.monitoring import INGEST_TOTALS, start_ingest_totals
+from voltlake.streaming.readings import start_reading_archive
 from voltlake.streaming.runner import Runner
 
 DEAD_LETTERS = Table(
@@ -32,6 +34,20 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select(*POSITION, "event_time", *MEASUREMENTS)
 
 
+def reading_ingest_stream(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, continuous: bool = False
+) -> DataFrame:
+    """Stream the topic into typed readings, so that the reports on readings can run on it.
+
+    The warehouse gets a table ``meter_readings``, and can then be given to them as a data folder.
+    """
+    warehouse = ParquetWarehouse(spark, warehouse_dir)
+    runner = Runner.beside(warehouse, continuous)
+    messages = stream_table(spark, data_dir, MESSAGES)
+    start_reading_archive(messages, warehouse.root, runner).awaitTermination()
+    return read_table(spark, warehouse.root, "meter_readings")
+
+
 def message_dead_letters(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

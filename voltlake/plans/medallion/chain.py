@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.validity import failed_rules, is_valid
 from voltlake.operators.facts import minute_facts
+from voltlake.schemas import MEASUREMENTS, TIME
+from voltlake.sinks.layers import MINUTE_FACTS, POSITION
 from voltlake.sinks.parquet import ParquetWarehouse
-from voltlake.sinks.schema import MINUTE_FACTS, POSITION
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import MEASUREMENTS, TIME, read_messages
+from voltlake.sources.archive import read_messages
 from voltlake.sources.payloads import decode_messages
 from voltlake.streaming.layers import LAYER_COLUMNS
 

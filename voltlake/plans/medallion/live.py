@@ -4,9 +4,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltlake.schemas import MESSAGES
 from voltlake.sinks.jdbc import JdbcWarehouse
 from voltlake.sinks.parquet import ParquetWarehouse
-from voltlake.sources.archive import MESSAGES
 from voltlake.sources.broker import DEFAULT_TOPIC, Topic
 from voltlake.streaming.layers import LAYERS, start_layers, table_census
 from voltlake.streaming.replay import Replay

@@ -4,12 +4,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.operators.facts import MINUTE
 from voltlake.operators.joins import join_nullsafe
+from voltlake.schemas import MESSAGES, MINUTE
+from voltlake.sinks.layers import BRONZE, MINUTE_FACTS, SILVER
 from voltlake.sinks.parquet import ParquetWarehouse
-from voltlake.sinks.schema import BRONZE, MINUTE_FACTS, SILVER
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import MESSAGES
 from voltlake.streaming.layers import start_layers
 from voltlake.streaming.replay import Replay
 from voltlake.streaming.runner import Runner, await_all, stop_all

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltlake.schemas import MESSAGES
+from voltlake.sinks.layers import BRONZE, MINUTE_FACTS, PRICE_SNAPSHOTS, SILVER, TIME_DIMENSION
 from voltlake.sinks.parquet import ParquetWarehouse
-from voltlake.sinks.schema import BRONZE, MINUTE_FACTS, PRICE_SNAPSHOTS, SILVER, TIME_DIMENSION
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import MESSAGES, stream_table
+from voltlake.sources.archive import stream_table
 from voltlake.streaming.layers import ALL_TABLES, LAYERS, start_layers, table_census
 from voltlake.streaming.runner import Runner, await_all
 

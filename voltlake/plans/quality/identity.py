@@ -7,9 +7,10 @@ from voltlake.functions.validity import CHECKED_COLUMNS, is_valid
 from voltlake.operators.lookups import row_number
 from voltlake.operators.ranking import first_per_key
 from voltlake.operators.timeline import Timeline
+from voltlake.schemas import SCHEMAS
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import SCHEMAS, stream_table
+from voltlake.sources.archive import stream_table
 from voltlake.sources.feeds import ARRIVAL_ORDER, read_readings
 from voltlake.streaming.deduplication import UNIQUE_READINGS, start_deduplication
 from voltlake.streaming.runner import Runner

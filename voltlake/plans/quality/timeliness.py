@@ -11,9 +11,10 @@ from voltlake.functions.clock import (
     seconds_between,
 )
 from voltlake.functions.common import having, percentage
-from voltlake.operators.facts import MINUTE, per_minute
+from voltlake.operators.facts import per_minute
 from voltlake.operators.lookups import earlier_max
 from voltlake.operators.timeline import Timeline
+from voltlake.schemas import MINUTE
 from voltlake.sources.feeds import ARRIVAL_ORDER, DEVICE, read_readings
 
 SECONDS_PER_MINUTE = 60

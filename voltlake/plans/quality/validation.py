@@ -16,9 +16,9 @@ from voltlake.functions.validity import (
     quality_score,
 )
 from voltlake.operators.lookups import row_count, row_number, running_sum
+from voltlake.schemas import SCHEMAS
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import SCHEMAS
 from voltlake.sources.feeds import ARRIVAL_ORDER, read_readings, reading_timeline
 
 ACCEPTED = Table("accepted_readings", SCHEMAS["meter_readings"], key=("reading_id",))

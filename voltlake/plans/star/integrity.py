@@ -1,14 +1,14 @@
-"""Reports on what earlier loads left broken in the archived warehouse."""
+"""Reports on what earlier loads left broken in the star schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.common import having
 from voltlake.operators.constraints import Dimension, orphans, repeated_keys
-from voltlake.operators.facts import MINUTE
 from voltlake.operators.joins import union_all
 from voltlake.operators.versions import EFFECTIVE, version_defects
-from voltlake.sources.archive import read_table
+from voltlake.schemas import MINUTE
+from voltlake.sources.star import read_facts, read_star
 
 # Each table's id, and the two columns that are meant to be unique together.
 UNIQUE_KEYS = {
@@ -30,7 +30,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each key that several rows of the facts, locations or prices hold."""
     return union_all(
         repeated_keys(
-            read_table(spark, data_dir, table),
+            read_star(spark, data_dir, table),
             [subject, time],
             F.min(id_column).alias("first_id"),
             F.max(id_column).alias("last_id"),
@@ -47,7 +47,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_fact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each time, location or price key of a fact that its dimension doesn't have."""
-    facts = read_table(spark, data_dir, "stored_facts")
+    facts = read_facts(spark, data_dir)
     dimensions = (_dimension(spark, data_dir, name) for name in DIMENSIONS)
     return union_all(
         orphans(facts, dimension).select(
@@ -77,4 +77,4 @@ def version_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dimension(spark: SparkSession, data_dir: str, name: str) -> Dimension:
     table, id_column = DIMENSIONS[name]
-    return Dimension(name, read_table(spark, data_dir, table), id_column)
+    return Dimension(name, read_star(spark, data_dir, table), id_column)

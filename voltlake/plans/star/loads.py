@@ -7,21 +7,17 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.common import having
 from voltlake.operators.constraints import Dimension, check_star
-from voltlake.operators.facts import (
-    MINUTE,
-    closing_price,
-    minute_facts,
-    time_dimension,
-    zone_facts,
-)
+from voltlake.operators.facts import closing_price, minute_facts, time_dimension, zone_facts
 from voltlake.operators.versions import EFFECTIVE, as_of, as_of_minute, version_history
 from voltlake.plans.dimensions.locations import location_history_scd2
+from voltlake.schemas import FACT_METRICS, MINUTE, TIME
 from voltlake.session import materialize
+from voltlake.sinks.layers import MINUTE_FACTS, PRICE_HISTORY, TIME_DIMENSION
 from voltlake.sinks.parquet import ParquetWarehouse
-from voltlake.sinks.schema import MINUTE_FACTS, PRICE_HISTORY, TIME_DIMENSION
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import FACT_METRICS, TIME, read_table
+from voltlake.sources.archive import read_table
 from voltlake.sources.feeds import read_readings
+from voltlake.sources.star import read_facts, read_star
 
 STAR_TIMES = replace(TIME_DIMENSION, name="star_dim_time")
 STAR_PRICES = replace(PRICE_HISTORY, name="star_dim_price")
@@ -102,16 +98,16 @@ def zone_star_load(
 def star_dataset_export(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the archived facts with the attributes of their dimensions, partitioned by day.
+    """Store the facts with the attributes of their dimensions, partitioned by day.
 
     A missing or dangling key gives nulls, so no fact is lost. Spark broadcasts a dimension only
     while its files are small; beyond that it shuffles, and splits the hot keys.
     """
     wide = (
-        read_table(spark, data_dir, "stored_facts")
-        .join(read_table(spark, data_dir, "stored_locations"), "location_id", "left")
-        .join(read_table(spark, data_dir, "stored_times"), "time_id", "left")
-        .join(read_table(spark, data_dir, "stored_prices"), "price_id", "left")
+        read_facts(spark, data_dir)
+        .join(read_star(spark, data_dir, "stored_locations"), "location_id", "left")
+        .join(read_star(spark, data_dir, "stored_times"), "time_id", "left")
+        .join(read_star(spark, data_dir, "stored_prices"), "price_id", "left")
     )
     return ParquetWarehouse(spark, warehouse_dir).store(DASHBOARD_DATASET, wide)
 

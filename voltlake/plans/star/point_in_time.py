@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.common import having
-from voltlake.operators.facts import MINUTE
 from voltlake.operators.joins import broadcast_if_few
 from voltlake.operators.versions import as_of, unless_expired
+from voltlake.schemas import MINUTE
 from voltlake.session import materialize
-from voltlake.sources.archive import read_table
+from voltlake.sources.star import read_facts, read_star
 
 
 def fact_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +21,9 @@ def fact_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The search runs once per distinct minute and not once per fact.
     """
-    facts = read_table(spark, data_dir, "stored_facts")
+    facts = read_facts(spark, data_dir)
     minutes = materialize(facts.where(having(MINUTE)).select(MINUTE).distinct())
-    found = as_of(minutes, read_table(spark, data_dir, "stored_prices"), [], MINUTE, "price_id")
+    found = as_of(minutes, read_star(spark, data_dir, "stored_prices"), [], MINUTE, "price_id")
     in_force = found.withColumn("version", unless_expired(MINUTE))
     return facts.join(broadcast_if_few(in_force, minutes.count()), MINUTE, "left").select(
         "fact_id",
@@ -39,8 +39,8 @@ def fact_location_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The zone is that of the version which the fact names, so a dangling key finds nothing.
     """
-    locations = read_table(spark, data_dir, "stored_locations").where(having("grid_zone"))
-    facts = read_table(spark, data_dir, "stored_facts").select("fact_id", MINUTE, "location_id")
+    locations = read_star(spark, data_dir, "stored_locations").where(having("grid_zone"))
+    facts = read_facts(spark, data_dir).select("fact_id", MINUTE, "location_id")
     zoned = facts.join(locations.select("location_id", "grid_zone"), "location_id", "left")
     found = as_of(materialize(zoned), locations, ["grid_zone"], MINUTE, "location_id", "fact_id")
     return found.withColumn("version", unless_expired(MINUTE)).select(

@@ -1,7 +1,7 @@
 """The tables of the three layers and of the star schema."""
 
+from voltlake.schemas import FACT_METRICS, MINUTE, SCHEMAS, TIME, VALIDITY
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import FACT_METRICS, SCHEMAS, TIME, VALIDITY
 
 POSITION = {"kafka_partition": "int", "kafka_offset": "bigint"}
 
@@ -43,9 +43,9 @@ SILVER = Table(
 
 MINUTE_FACTS = Table(
     "fact_grid_metrics",
-    {"time_id": "bigint", "aggregated_timestamp": TIME, **FACT_METRICS},
-    key=("time_id", "aggregated_timestamp"),
-    date_sql="aggregated_timestamp",
+    {"time_id": "bigint", MINUTE: TIME, **FACT_METRICS},
+    key=("time_id", MINUTE),
+    date_sql=MINUTE,
 )
 
 # A month of minutes is a small file, so the calendar is partitioned by month.

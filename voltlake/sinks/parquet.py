@@ -16,9 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from voltlake.filesystem import Location
 from voltlake.operators.joins import join_nullsafe
+from voltlake.schemas import ddl
 from voltlake.session import cached, prepare, scratch_folder
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import ddl
 
 DATE = "partition_date"
 LOAD = "partition_load"
@@ -49,6 +49,10 @@ class ParquetWarehouse:
             pq.write_metadata(to_arrow_schema(self._no_rows(table).schema), content)
             schema_file.make_file(content.getvalue())
 
+    def exists(self, table: Table) -> bool:
+        """Whether the table has been created or written."""
+        return Location(self.spark, self.path(table)).exists()
+
     def is_empty(self, table: Table) -> bool:
         """Whether no row has ever been written to the table."""
         return not self._partitions(table)
@@ -64,6 +68,11 @@ class ParquetWarehouse:
         reader = self.spark.read.schema(ddl(table.columns)).option("recursiveFileLookup", True)
         return reader.parquet(*folders)
 
+    def read_between(self, table: Table, first: date, last: date) -> DataFrame:
+        """The stored rows of the dates from ``first`` through ``last``."""
+        dates = (name.removeprefix(f"{DATE}=") for name in self._partitions(table))
+        return self.read(table, [day for day in dates if str(first) <= day <= str(last)])
+
     def read_beside(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows in the partitions that ``rows`` fall into."""
         if table.date_sql is None or self.is_empty(table):

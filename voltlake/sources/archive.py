@@ -1,119 +1,22 @@
 """The Parquet tables that hold archived feeds and the warehouse as earlier loads left it.
 
-Each lies at ``<data folder>/<name>.parquet``, as one file or as a folder of files. Schemas are
-declared, never inferred.
+Each lies at ``<data folder>/<name>.parquet``, as one file or as a folder of files.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from voltlake.filesystem import Location
+from voltlake.schemas import MESSAGES, SCHEMAS, ddl
 from voltlake.session import prepare
 
-TIME = "timestamp_ntz"
-MESSAGES = "topic_messages"
 # Below this size per core, a table has too few splits to keep the cluster busy.
 SPLIT_BYTES = 128 * 1024 * 1024
 BATCH_BYTES_PER_CORE = 8 * SPLIT_BYTES
 
-MEASUREMENTS = {
-    "voltage_v": "double",
-    "current_a": "double",
-    "power_kw": "double",
-    "reactive_power_kvar": "double",
-    "power_factor": "double",
-    "solar_kw": "double",
-    "wind_kw": "double",
-    "grid_in_kw": "double",
-    "grid_out_kw": "double",
-    "voltage_fluct_pct": "double",
-    "fault_indicator": "string",
-    "fault_num": "int",
-    "temperature_c": "double",
-    "humidity_pct": "double",
-    "price_gbp": "double",
-}
-FACT_METRICS = {
-    "avg_power_kw": "double",
-    "max_fault_num": "int",
-    "total_solar_generated": "double",
-    "avg_temperature_c": "double",
-    "event_count": "bigint",
-}
-VALIDITY = {"effective_date": TIME, "expiry_date": TIME, "is_current": "boolean"}
-_FACT_KEYS = {
-    "time_id": "bigint",
-    "location_id": "bigint",
-    "price_id": "bigint",
-    "aggregated_timestamp": TIME,
-}
-
-SCHEMAS = {
-    MESSAGES: {
-        "kafka_partition": "int",
-        "kafka_offset": "bigint",
-        "received_at": TIME,
-        "device_id": "bigint",
-        "payload": "string",
-    },
-    "meter_readings": {
-        "reading_id": "bigint",
-        "device_id": "bigint",
-        "event_time": TIME,
-        "received_at": TIME,
-        **MEASUREMENTS,
-    },
-    "sensor_samples": {
-        "sample_id": "bigint",
-        "device_id": "bigint",
-        "sampled_at": TIME,
-        "received_at": TIME,
-        "voltage_v": "double",
-        "current_a": "double",
-        "power_factor": "double",
-        "solar_kw": "double",
-        "wind_kw": "double",
-        "temperature_c": "double",
-        "humidity_pct": "double",
-        "price_gbp": "double",
-    },
-    "meters": {"device_id": "bigint", "grid_zone": "string", "installed_at": TIME},
-    "zone_changes": {
-        "change_id": "bigint",
-        "grid_zone": "string",
-        "location_name": "string",
-        "changed_at": TIME,
-    },
-    "stored_facts": {"fact_id": "bigint", **_FACT_KEYS, **FACT_METRICS},
-    "fact_updates": {"update_id": "bigint", **_FACT_KEYS, **FACT_METRICS},
-    "stored_locations": {
-        "location_id": "bigint",
-        "grid_zone": "string",
-        "location_name": "string",
-        **VALIDITY,
-    },
-    "stored_prices": {"price_id": "bigint", "price_value": "double", **VALIDITY},
-    "stored_times": {
-        "time_id": "bigint",
-        "year": "int",
-        "month": "int",
-        "day": "int",
-        "hour": "int",
-        "minute": "int",
-        "day_of_week": "int",
-        "is_weekend": "boolean",
-    },
-}
-
-
-def ddl(columns: Mapping[str, str]) -> str:
-    """Names and types as a schema string."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the table lies."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -141,8 +44,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool =
     if not at_once:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-    # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    rows = reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
+    path = table_path(data_dir, name)
+    if Location(spark, path).is_file():
+        # A file stream refuses the path of a single file, but takes a pattern that matches it.
+        path = table_path(data_dir, f"{{{name}}}")
+    rows = reader.parquet(path)
     return _spread(rows, data_dir) if name == MESSAGES else rows
 
 

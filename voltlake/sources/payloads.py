@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.clock import from_epoch_seconds
 from voltlake.functions.common import bind, computed_once
-from voltlake.sources.archive import ddl
+from voltlake.schemas import ddl
 
 
 class Member(NamedTuple):

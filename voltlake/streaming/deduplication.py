@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from voltlake.functions.common import having
 from voltlake.functions.validity import is_valid
 from voltlake.operators.ranking import top_per_key
+from voltlake.schemas import SCHEMAS
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import SCHEMAS
 from voltlake.streaming.runner import Load, Runner
 
 UNIQUE_READINGS = Table(

@@ -17,10 +17,10 @@ from voltlake.operators.lookups import earlier_max, previous
 from voltlake.operators.ranking import last_per_key
 from voltlake.operators.smoothing import apply_step, smoothing_step, step, total_steps
 from voltlake.operators.timeline import Timeline
+from voltlake.schemas import TIME
 from voltlake.session import cached
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import TIME
 from voltlake.sources.feeds import DEVICE
 from voltlake.streaming.runner import Load, Runner
 

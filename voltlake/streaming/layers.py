@@ -19,7 +19,7 @@ from voltlake.functions.validity import is_valid, quality_flag, quality_score
 from voltlake.operators.facts import METRIC_INPUTS, minute_facts, price_snapshots, time_dimension
 from voltlake.operators.joins import union_all
 from voltlake.session import cached
-from voltlake.sinks.schema import BRONZE, MINUTE_FACTS, PRICE_SNAPSHOTS, SILVER, TIME_DIMENSION
+from voltlake.sinks.layers import BRONZE, MINUTE_FACTS, PRICE_SNAPSHOTS, SILVER, TIME_DIMENSION
 from voltlake.sinks.table import Table, Warehouse
 from voltlake.sources.payloads import decode_messages, json_object
 from voltlake.streaming.runner import Load, Runner

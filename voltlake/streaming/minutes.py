@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltlake.functions.clock import WATERMARK_DELAY_SECONDS, period_start, seconds
 from voltlake.functions.common import having
-from voltlake.operators.facts import MINUTE, minute_facts
+from voltlake.operators.facts import minute_facts
+from voltlake.schemas import MINUTE, TIME
 from voltlake.session import cached
+from voltlake.sinks.layers import MINUTE_FACTS
 from voltlake.sinks.parquet import ParquetWarehouse
-from voltlake.sinks.schema import MINUTE_FACTS
 from voltlake.sinks.table import Table, Warehouse
-from voltlake.sources.archive import TIME
 from voltlake.streaming.runner import Load, Runner
 
 CLOSED_MINUTES = replace(MINUTE_FACTS, name="fact_closed_minutes", per_load=True)

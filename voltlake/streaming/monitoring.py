@@ -11,9 +11,9 @@ from voltlake.functions.common import having, percentage
 from voltlake.functions.faults import BLACKOUT_RISK
 from voltlake.functions.validity import CHECKED_COLUMNS, is_valid
 from voltlake.operators.joins import with_zone
+from voltlake.schemas import TIME
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table, Warehouse
-from voltlake.sources.archive import TIME
 from voltlake.sources.payloads import parse_messages
 from voltlake.streaming.runner import Load, Runner
 

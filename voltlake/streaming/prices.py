@@ -15,11 +15,11 @@ from voltlake.functions.clock import period_start, time_literal
 from voltlake.functions.common import having
 from voltlake.operators.ranking import last_per_key
 from voltlake.operators.versions import EFFECTIVE, version_history
+from voltlake.schemas import TIME, VALIDITY
 from voltlake.session import cached
+from voltlake.sinks.layers import POSITION
 from voltlake.sinks.parquet import ParquetWarehouse
-from voltlake.sinks.schema import POSITION
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import TIME, VALIDITY
 from voltlake.sources.payloads import decode_messages
 from voltlake.streaming.runner import Load, Runner
 

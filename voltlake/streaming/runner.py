@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voltlake.session import overridden
 from voltlake.sinks.parquet import ParquetWarehouse
@@ -53,6 +53,12 @@ class Runner:
         """The arguments for Spark's trigger."""
         return {"processingTime": self.interval} if self.continuous else {"availableNow": True}
 
+    def writer(self, name: str, stream: DataFrame) -> DataStreamWriter:
+        """A writer that has its trigger and the place for its progress, but no sink yet."""
+        checkpoint = f"{self.checkpoints}/{name}"
+        named = stream.writeStream.queryName(checkpoint).option("checkpointLocation", checkpoint)
+        return named.trigger(**self.trigger)
+
     def start(
         self, name: str, stream: DataFrame, store: Store, output_mode: str = "append"
     ) -> StreamingQuery:
@@ -62,15 +68,7 @@ class Runner:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             store(batch, Load(stream_id, batch_id))
 
-        checkpoint = f"{self.checkpoints}/{name}"
-        return (
-            stream.writeStream.queryName(checkpoint)
-            .outputMode(output_mode)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**self.trigger)
-            .foreachBatch(store_batch)
-            .start()
-        )
+        return self.writer(name, stream).outputMode(output_mode).foreachBatch(store_batch).start()
 
     def start_totals(
         self, name: str, totals: DataFrame, store: Store, output_mode: str
