@@ -31,7 +31,7 @@ MERGING_LOADS = (
 def contents(warehouse):
     return {
         table.name: pq.read_table(table, partitioning=None).to_pylist()
-        for table in Path(warehouse.root).iterdir()
+        for table in Path(warehouse.root).glob("[!_]*")
     }
 
 

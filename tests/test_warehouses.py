@@ -1,5 +1,6 @@
 """Both warehouses store the same rows, however often a write is repeated."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -11,6 +12,7 @@ from tests.support.failures import failing_once
 from tests.support.results import by_key
 from voltlake.schemas import ddl
 from voltlake.sinks.jdbc import JdbcWarehouse
+from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
 
 NOTES = Table(
@@ -89,6 +91,21 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, notes):
     assert texts(warehouse.read(NOTES)) == {1: "one"}
 
 
+def test_a_merge_that_dies_while_swapping_a_day_is_finished_by_the_next(warehouse, notes):
+    class DyingWarehouse(ParquetWarehouse):
+        def replace(self, table, rows):
+            if table == NOTES:
+                shutil.rmtree(Path(self.path(NOTES), "partition_date=2024-03-02"))
+                raise OSError("The old day is gone, and the new one isn't there yet.")
+            super().replace(table, rows)
+
+    warehouse.upsert(NOTES, notes((1, at(0), "one"), (2, at(0), "two")))
+    with pytest.raises(OSError, match="old day is gone"):
+        DyingWarehouse(warehouse.spark, warehouse.root).upsert(NOTES, notes((2, at(0), "new")))
+    warehouse.upsert(NOTES, notes((3, at(DAY), "three")))
+    assert texts(warehouse.read(NOTES)) == {1: "one", 2: "new", 3: "three"}
+
+
 def test_a_table_without_dates_is_replaced_even_by_nothing(warehouse, notes):
     undated = replace(NOTES, date_sql=None)
     warehouse.replace(undated, notes((1, at(0), "one")))

@@ -1,7 +1,9 @@
 """The few file operations that DataFrame readers and writers don't offer, on any Hadoop path."""
 
+import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -36,11 +38,16 @@ class Location:
         self._files.mkdirs(self._path)
 
     def make_file(self, content: bytes) -> None:
-        """Create a small file, and the folders above it. It must not exist yet."""
-        with closing(self._files.create(self._path, False)) as file:
+        """Create a small file and the folders above it. It appears whole or not at all."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}._COPYING_")
+        with closing(self._files.create(draft)) as file:
             file.write(content)
+        self._rename(draft, self._path)
 
     def move_to(self, target: "Location") -> None:
         """Rename the file or folder."""
-        if not self._files.rename(self._path, target._path):
-            raise OSError(f"Could not move {self._path} to {target._path}.")
+        self._rename(self._path, target._path)
+
+    def _rename(self, source: JavaObject, target: JavaObject) -> None:
+        if not self._files.rename(source, target):
+            raise OSError(f"Could not move {source} to {target}.")

@@ -4,7 +4,6 @@ Means can't be merged, so the table stores sums and counts. Each minute also lis
 that it contains, which keeps a load harmless that was merged but never reached the ledger.
 """
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,6 +27,7 @@ RUNNING_FACTS = Table(
     {MINUTE: TIME, **PARTIAL_METRICS, "load_dates": "array<date>"},
     key=(MINUTE,),
     date_sql=MINUTE,
+    regroup=False,
 )
 LEDGER = Table(
     "loaded_increments",
@@ -56,7 +56,8 @@ def incremental_fact_load(
         F.sum("event_count").alias("readings"),
     )
     for load_date, days in sorted(increments.select("load_date", "days").collect()):
-        merge_increment(warehouse, partials.where(F.col("load_date") == load_date), days)
+        increment = partials.where(F.col("load_date") == load_date)
+        warehouse.merge(RUNNING_FACTS, increment, add_increment, days)
     warehouse.insert_missing(LEDGER, increments)
 
     return warehouse.read(RUNNING_FACTS).select(
@@ -67,11 +68,8 @@ def incremental_fact_load(
     )
 
 
-def merge_increment(
-    warehouse: ParquetWarehouse, partials: DataFrame, days: Collection[str]
-) -> None:
-    """Add the partial metrics of one ``load_date`` to the stored ``days`` that they fall into."""
-    stored = warehouse.read(RUNNING_FACTS, days)
+def add_increment(stored: DataFrame, partials: DataFrame) -> DataFrame:
+    """Add the partial metrics of one ``load_date`` to the minutes that don't contain it yet."""
     both = stored.unionByName(partials, allowMissingColumns=True)
     # A minute has at most two rows here: the stored one and that of the increment.
     contained = F.max("load_dates").over(Window.partitionBy(MINUTE))
@@ -80,4 +78,4 @@ def merge_increment(
 
     dates = F.collect_list(F.coalesce("load_dates", F.array("load_date")))
     load_dates = F.sort_array(F.flatten(dates)).alias("load_dates")
-    warehouse.replace(RUNNING_FACTS, counted.groupBy(MINUTE).agg(*merged_partials(), load_dates))
+    return counted.groupBy(MINUTE).agg(*merged_partials(), load_dates)

@@ -32,14 +32,14 @@ CHAINED_BRONZE = Table(
     {**POSITION, "received_at": TIME, **_EVENT},
     key=tuple(POSITION),
     date_sql="received_at",
-    per_event=True,
+    regroup=False,
 )
 CHAINED_SILVER = Table(
     "chained_silver",
     {**_EVENT, "received_at": TIME, "copies": "bigint"},
     key=("device_id", "payload_digest"),
     date_sql="event_time",
-    per_event=True,
+    regroup=False,
 )
 CHAINED_QUARANTINE = Table(
     "chained_quarantine", {**CHAINED_BRONZE.columns, "failed_rules": "string"}, key=tuple(POSITION)

@@ -11,7 +11,7 @@ BRONZE = Table(
     key=tuple(POSITION),
     date_sql="ingestion_timestamp",
     per_load=True,
-    per_event=True,
+    regroup=False,
     required=("raw_data",),
 )
 
@@ -37,7 +37,7 @@ SILVER = Table(
     key=tuple(POSITION),
     date_sql="event_timestamp",
     per_load=True,
-    per_event=True,
+    regroup=False,
     defaults={"processed_timestamp": "current_timestamp()"},
 )
 

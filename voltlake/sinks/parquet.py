@@ -1,8 +1,9 @@
 """A warehouse of partitioned Parquet tables, one folder each, that any Spark job can read.
 
 Every write adds or swaps single partitions, and only after all its tasks have succeeded. A lost
-executor therefore costs a retry and never rows. Partitions for which a write has no rows stay as
-they are. Plain Parquet has no transactions: give each table one writer at a time.
+executor therefore costs a retry and never rows, and a write that a crash has cut short can be
+repeated. Dates for which a write has no rows stay as they are. Plain Parquet has no transactions:
+give each table one writer at a time.
 """
 
 import io
@@ -95,9 +96,11 @@ class ParquetWarehouse:
         return self.read(table)
 
     def seed(self, table: Table, rows: DataFrame) -> None:
-        """Fill the table if it is still empty."""
-        if self.is_empty(table):
+        """Give the table its first rows, unless an earlier run has finished doing so."""
+        mark = Location(self.spark, f"{self.path(table)}/_SEEDED")
+        if not mark.exists():
             self.replace(table, rows)
+            mark.make_file(b"")
 
     def append(self, table: Table, rows: DataFrame, load: str) -> None:
         """Add a load in partitions of its own, which a repeat of that load replaces."""
@@ -115,14 +118,28 @@ class ParquetWarehouse:
         self.merge(table, table.conform(rows), supersede)
 
     def merge(
-        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        table: Table,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        dates: Collection[str] | None = None,
     ) -> None:
-        """Rewrite the partitions that ``rows`` fall into with ``combine(stored, rows)``."""
+        """Rewrite the partitions that ``rows`` fall into with ``combine(stored, rows)``.
+
+        Naming their ``dates`` saves a pass over the rows. The result goes to a journal first,
+        from which the next merge finishes it if a crash cuts the swap of partitions short.
+        """
+        self._apply_journal(table)
         if self.is_empty(table):
             self.replace(table, combine(self.read(table), rows))
             return
-        with cached(rows):
-            self.replace(table, combine(self.read_beside(table, rows), rows))
+        if dates is None and table.date_sql:
+            with cached(rows):
+                self.replace(table.journal, combine(self.read_beside(table, rows), rows))
+        else:
+            self.replace(table.journal, combine(self.read(table, dates), rows))
+        self._journal_mark(table, "_PENDING").make_file(b"")
+        self._apply_journal(table)
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         """Add those of the rows, which have distinct keys, whose key isn't stored yet."""
@@ -135,6 +152,15 @@ class ParquetWarehouse:
             known = join_nullsafe(stored, new.select(*table.key), table.key, "left_semi")
             self._write(table, join_nullsafe(new, known, table.key, "left_anti"), "append")
 
+    def _apply_journal(self, table: Table) -> None:
+        pending = self._journal_mark(table, "_PENDING")
+        if pending.exists():
+            self.replace(table, self.read(table.journal))
+            pending.move_to(self._journal_mark(table, "_APPLIED"))
+
+    def _journal_mark(self, table: Table, state: str) -> Location:
+        return Location(self.spark, f"{self.path(table.journal)}/{LOAD}={WHOLE}/{state}")
+
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = (f"cast(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
         return self.spark.range(1).where("false").selectExpr(*nulls)
@@ -152,7 +178,7 @@ class ParquetWarehouse:
         if table.date_sql:
             rows = rows.withColumn(DATE, self._date(table))
             partitions.append(DATE)
-            if not table.per_event:
+            if table.regroup:
                 # This gathers a small date into one file and splits a large one over many.
                 rows = rows.hint("rebalance", DATE)
         if table.per_load or not table.date_sql:

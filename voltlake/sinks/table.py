@@ -1,7 +1,7 @@
 """What a stored table looks like, whichever warehouse holds it."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,8 @@ class Table:
         date_sql: SQL over the columns for the date by which it is partitioned; a key must always
             have the same date. Without it, the table is kept in one piece.
         per_load: Whether it only grows, by one load of a stream at a time.
-        per_event: Whether it has a row per event, which makes it too large to shuffle for writing.
+        regroup: Whether rows are shuffled by date for writing, which gives fewer files. That
+            doesn't pay for a table with a row per event, or for writes of only a few rows.
         required: Columns without which a row is not stored.
         defaults: SQL for the value of a column that is absent or null.
     """
@@ -30,10 +31,15 @@ class Table:
     key: tuple[str, ...] = ()
     date_sql: str | None = None
     per_load: bool = False
-    per_event: bool = False
+    regroup: bool = True
     required: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def journal(self) -> "Table":
+        """The table that holds merged rows on their way into this one."""
+        return replace(self, name=f"_journals/{self.name}", date_sql=None)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the declared shape, with defaults filled in and incomplete rows dropped."""
         values = {name: f"`{name}`" for name in self.columns}

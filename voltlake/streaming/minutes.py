@@ -16,7 +16,7 @@ from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table, Warehouse
 from voltlake.streaming.runner import Load, Runner
 
-CLOSED_MINUTES = replace(MINUTE_FACTS, name="fact_closed_minutes", per_load=True)
+CLOSED_MINUTES = replace(MINUTE_FACTS, name="fact_closed_minutes", per_load=True, regroup=False)
 TREND_MINUTES = replace(MINUTE_FACTS, name="trend_minutes")
 TREND_HOURS = Table(
     "trend_hours",

@@ -120,8 +120,7 @@ def start_ingest_totals(
     """Record the running totals of every partition after each batch."""
 
     def store(totals: DataFrame, load: Load) -> None:
-        # There is one row per topic partition, which makes one small file.
-        recorded = totals.withColumn("batch_id", F.lit(load.batch_id)).hint("rebalance")
+        recorded = totals.withColumn("batch_id", F.lit(load.batch_id))
         warehouse.append(INGEST_TOTALS, recorded, load.name)
 
     return runner.start_totals(INGEST_TOTALS.name, ingest_totals(messages), store, "complete")

@@ -6,6 +6,7 @@ batch touches. Both tables have at most one row per minute of the calendar.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,8 +67,8 @@ def start_price_history(
             warehouse.merge(
                 MINUTE_PRICES, latest, lambda stored, new: minute_prices(stored.unionByName(new))
             )
-        history, prices = warehouse.read(LIVE_PRICE_HISTORY), warehouse.read(MINUTE_PRICES)
-        warehouse.replace(LIVE_PRICE_HISTORY, revise_history(history, prices, since))
+        prices = warehouse.read(MINUTE_PRICES)
+        warehouse.merge(LIVE_PRICE_HISTORY, prices, partial(revise_history, since=since))
 
     priced = (
         decode_messages(messages, ["price_gbp"])
