@@ -1,6 +1,6 @@
 """What the batch loads leave in the warehouse, and that running them again does no harm."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -77,6 +77,13 @@ def test_an_increment_counts_once_even_if_its_ledger_entry_was_lost(
     assert ledger == {date(2024, 3, day): 1 for day in (2, 3, 4)}
 
 
+def test_an_increment_is_loaded_even_if_the_old_calendar_skipped_its_date(spark, tmp_path):
+    readings = [reading(1, 0, received_at=datetime(1582, 10, 10)), reading(2, 5)]
+    archive = write_archive(tmp_path, meter_readings=readings)
+    load = increments.incremental_fact_load
+    assert_as_defined(load(spark, archive), load, archive)
+
+
 def test_fact_rows_without_a_key_are_set_aside(spark, awkward_dir, warehouse):
     updates.fact_upsert_merge(spark, awkward_dir, warehouse.root)
     given = read_rows(awkward_dir, "stored_facts") + read_rows(awkward_dir, "fact_updates")

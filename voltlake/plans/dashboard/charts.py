@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions.clock import in_range, window_start
@@ -75,15 +75,19 @@ def correlation_scatter_sample(
     Each reading gets a lottery ticket from its id and the seed, and the lowest tickets win, so the
     sample is uniform and doesn't depend on how the input is laid out.
     """
-    ticket = F.shiftrightunsigned(F.xxhash64("reading_id", F.lit(seed)), 1) / float(2**63)
+    ticket = F.shiftrightunsigned(F.xxhash64("reading_id", F.lit(seed)), 1)
     readings = valid_readings(spark, data_dir, "event_time", "temperature_c").withColumns(
-        {"hour": F.hour("event_time"), "ticket": ticket}
+        {"hour": F.hour("event_time"), "ticket": ticket, "magnitude": F.floor(F.log1p(ticket))}
     )
-    # At most 24 rows.
-    populations = F.broadcast(readings.groupBy("hour").agg(F.count("*").alias("population")))
-    # Only low tickets are sorted. The chance that this leaves too few is below 1e-30.
-    contenders = readings.join(populations, "hour").where(
-        F.col("ticket") * F.col("population") <= 2 * points + 200
+    # Counting tickets by magnitude shows which can win, so that only those are sorted. There are
+    # 44 magnitudes for each of the 24 hours.
+    hour = Window.partitionBy("hour")
+    lower_tickets = F.sum("count").over(hour.orderBy("magnitude")) - F.col("count")
+    magnitudes = (
+        readings.groupBy("hour", "magnitude")
+        .count()
+        .withColumns({"population": F.sum("count").over(hour), "can_win": lower_tickets < points})
     )
+    contenders = readings.join(F.broadcast(magnitudes.where("can_win")), ["hour", "magnitude"])
     drawn = top_per_key(contenders, ["hour"], ["ticket", "reading_id"], points, "draw")
     return drawn.select("hour", "draw", "population", "reading_id", "power_kw", "temperature_c")

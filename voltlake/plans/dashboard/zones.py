@@ -14,7 +14,7 @@ from voltlake.sources.feeds import read_readings, valid_readings
 
 VOLTAGE_QUANTILES = {"p05_voltage_v": 0.05, "p50_voltage_v": 0.5, "p95_voltage_v": 0.95}
 # An estimate's rank is off by at most the zone's readings divided by this.
-QUANTILE_ACCURACY = 1000
+QUANTILE_ACCURACY = 250
 
 
 def worst_devices_per_zone(spark: SparkSession, data_dir: str, devices: int = 3) -> DataFrame:

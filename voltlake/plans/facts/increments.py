@@ -45,9 +45,11 @@ def incremental_fact_load(
     while the archive still grows. One scan of the archive serves all pending days.
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    loaded = [entry.load_date for entry in warehouse.read(LEDGER).collect()]
+    # Dates go to Spark as text, which no conversion between calendars can shift.
+    loaded = [str(entry.load_date) for entry in warehouse.read(LEDGER).collect()]
     arrival = F.to_date("received_at")
-    pending = read_readings(spark, data_dir).where((arrival <= through) & ~arrival.isin(loaded))
+    is_pending = (arrival <= str(through)) & ~arrival.isin(loaded)
+    pending = read_readings(spark, data_dir).where(is_pending)
     partials = materialize(per_minute(pending, *partial_metrics(), by=[arrival.alias("load_date")]))
 
     increments = partials.groupBy("load_date").agg(
@@ -56,7 +58,7 @@ def incremental_fact_load(
         F.sum("event_count").alias("readings"),
     )
     for load_date, days in sorted(increments.select("load_date", "days").collect()):
-        increment = partials.where(F.col("load_date") == load_date)
+        increment = partials.where(F.col("load_date") == str(load_date))
         warehouse.merge(RUNNING_FACTS, increment, add_increment, days)
     warehouse.insert_missing(LEDGER, increments)
 

@@ -29,7 +29,7 @@ _EVENT = {
 
 CHAINED_BRONZE = Table(
     "chained_bronze",
-    {**POSITION, "received_at": TIME, **_EVENT},
+    {**POSITION, "received_at": TIME, "payload": "string", **_EVENT},
     key=tuple(POSITION),
     date_sql="received_at",
     regroup=False,
@@ -61,7 +61,7 @@ def medallion_chained_load(
 
 
 def load_bronze(warehouse: ParquetWarehouse, messages: DataFrame) -> None:
-    """Store every decodable message."""
+    """Store every decodable message, as its text and as typed columns."""
     events = decode_messages(messages, LAYER_COLUMNS)
     digest = F.unhex(F.sha2("payload", 256))
     warehouse.replace(CHAINED_BRONZE, events.withColumn("payload_digest", digest))

@@ -9,7 +9,7 @@ from voltlake.sources.archive import table_path
 from voltlake.sources.payloads import decode_messages
 from voltlake.streaming.runner import Runner
 
-# A reading's id is its partition followed by this many bits of its offset.
+# A reading's id is its partition, of at most 32,768, followed by this many bits of its offset.
 OFFSET_BITS = 48
 
 
