@@ -21,6 +21,7 @@ class Topic:
     starting_offsets: str = "latest"
 
     def read_options(self, cores: int) -> dict[str, str]:
+        """The connector's options for a cluster with so many cores."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -31,9 +32,6 @@ class Topic:
             "maxOffsetsPerTrigger": str(cores * MESSAGES_PER_CORE_AND_BATCH),
         }
 
-    def write_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream with the columns of the archived message log."""
         options = self.read_options(spark.sparkContext.defaultParallelism)
@@ -41,7 +39,8 @@ class Topic:
 
     def send(self, messages: DataFrame) -> None:
         """Publish rows with ``device_id`` and ``payload``, at least once."""
-        to_records(messages).write.format("kafka").options(**self.write_options()).save()
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        to_records(messages).write.format("kafka").options(**options).save()
 
 
 def from_records(records: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming.listener import (
 log = logging.getLogger(__name__)
 
 
-def describe_progress(progress: StreamingQueryProgress) -> str:
+def _describe(progress: StreamingQueryProgress) -> str:
     state_rows = sum(operator.numRowsTotal for operator in progress.stateOperators)
     late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
     return (
@@ -30,7 +30,7 @@ class ProgressLog(StreamingQueryListener):
         log.info("stream %s started: %s", event.id, event.name)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        log.info(describe_progress(event.progress))
+        log.info("%s", _describe(event.progress))
 
     def onQueryIdle(self, event: QueryIdleEvent) -> None:
         log.debug("stream %s is waiting for input", event.id)
