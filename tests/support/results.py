@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from voltlake.catalog import Job, defining_sql, with_shared_views
+from voltlake.catalog import Job, defining_sql
 from voltlake.schemas import SCHEMAS
 
 TOLERANCE = 1e-9
@@ -34,9 +34,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def sql_rows(data_dir: str, statement: str) -> list[dict]:
-    """The rows of a statement that may also use the library's shared views."""
-    return run_sql(data_dir, with_shared_views(statement)).to_pylist()
+def sql_rows(data_dir: str, job: Job, name: str | None = None) -> list[dict]:
+    """The rows of the job's SQL, or of the named statement beside it."""
+    return run_sql(data_dir, defining_sql(job, name)).to_pylist()
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:

@@ -8,6 +8,7 @@ import pytest
 from tests.support.archives import HOUR, add_rows, at, event, message, write_archive
 from tests.support.failures import forget_last_commits
 from tests.support.results import assert_as_defined, assert_same_rows, by_key, rows_of, sql_rows
+from voltlake.plans.ingest.messages import layer_reconciliation
 from voltlake.plans.medallion import chain, streams
 from voltlake.plans.medallion.live import live_broker_to_database
 from voltlake.schemas import MESSAGES
@@ -17,20 +18,13 @@ from voltlake.streaming.layers import start_layers
 from voltlake.streaming.runner import Runner, stop_all
 
 PRICE = "electricity_price_gbp_per_kwh"
-BRONZE_RECORDS = """
-    SELECT
-        kafka_partition, kafka_offset, event_time AS ingestion_timestamp,
-        whole_seconds::BIGINT AS timestamp, voltage_v, current_a, power_kw, solar_kw, wind_kw,
-        fault_num, fault_indicator, temperature_c, humidity_pct AS "humidity_%", price_gbp AS price
-    FROM decoded_messages
-"""
 
 
 def test_bronze_repacks_every_decodable_message(spark, data_dir):
     records = rows_of(streams.bronze_ingest_stream(spark, data_dir))
     for record in records:
         record.update(json.loads(record.pop("raw_data")))
-    assert_same_rows(records, sql_rows(data_dir, BRONZE_RECORDS))
+    assert_same_rows(records, sql_rows(data_dir, streams.bronze_ingest_stream, "bronze_records"))
 
 
 def test_a_few_messages_worked_through_by_hand(spark, tmp_path, warehouse):
@@ -91,15 +85,12 @@ def test_bronze_cannot_be_fed_by_a_second_stream(spark, tmp_path, warehouse):
 
 def test_the_chain_accounts_for_every_bronze_row(spark, awkward_dir, warehouse):
     chain.medallion_chained_load(spark, awkward_dir, warehouse.root)
-    (counts,) = sql_rows(
-        awkward_dir,
-        "SELECT count(*) AS decoded, count(*) FILTER (is_valid) AS valid FROM decoded_messages",
-    )
+    days = sql_rows(awkward_dir, layer_reconciliation)
     reasons = [row.failed_rules for row in warehouse.read(chain.CHAINED_QUARANTINE).collect()]
     copies = [row.copies for row in warehouse.read(chain.CHAINED_SILVER).collect()]
-    assert warehouse.read(chain.CHAINED_BRONZE).count() == counts["decoded"]
-    assert len(copies) < sum(copies) == counts["valid"]
-    assert all(reasons) and len(reasons) == counts["decoded"] - counts["valid"]
+    assert warehouse.read(chain.CHAINED_BRONZE).count() == sum(day["bronze_rows"] for day in days)
+    assert len(copies) < sum(copies) == sum(day["silver_rows"] for day in days)
+    assert all(reasons) and len(reasons) == sum(day["rejected_rows"] for day in days)
 
 
 def test_the_rehearsal_of_the_live_service_fills_all_layers(spark, awkward_dir):

@@ -47,13 +47,15 @@ def test_a_second_run_changes_no_stored_value(spark, awkward_dir, warehouse, nam
         assert_same_rows(after[table], rows)
 
 
-def test_a_backfill_replaces_only_the_days_that_it_has(spark, tmp_path, warehouse):
-    first = [reading(1, 0), reading(2, DAY), reading(3, DAY + 60)]
-    corrected = [reading(4, DAY, power_kw=70.0)]
-    for folder, readings in (("first", first), ("corrected", corrected)):
+def test_a_backfill_replaces_only_the_chosen_days_that_it_has(spark, tmp_path, warehouse):
+    def backfill(folder, readings, **days):
         archive = write_archive(tmp_path / folder, meter_readings=readings)
-        facts = rollups.minute_fact_backfill(spark, archive, warehouse.root)
-    assert by_key(facts, "aggregated_timestamp", "avg_power_kw") == {at(0): 50.0, at(DAY): 70.0}
+        facts = rollups.minute_fact_backfill(spark, archive, warehouse.root, **days)
+        return by_key(facts, "aggregated_timestamp", "avg_power_kw")
+
+    backfill("first", [reading(1, 0), reading(2, DAY), reading(3, DAY + 60)])
+    corrected = [reading(4, DAY, power_kw=70.0), reading(5, 2 * DAY)]
+    assert backfill("corrected", corrected, end=date(2024, 3, 4)) == {at(0): 50.0, at(DAY): 70.0}
 
 
 def test_an_increment_counts_once_even_if_its_ledger_entry_was_lost(

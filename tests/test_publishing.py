@@ -14,23 +14,12 @@ from voltlake.sources.broker import Topic, from_records, to_records
 from voltlake.sources.payloads import MEMBERS
 
 ROUNDED = ("power_kw", "reactive_power_kvar", "grid_in_kw", "grid_out_kw", "voltage_fluct_pct")
-EVENTS = """
-    SELECT
-        *,
-        fluctuation AS voltage_fluct_pct,
-        voltage_v * current_a / 1000 AS apparent,
-        if(apparent > abs(power_kw), sqrt(abs(apparent ** 2 - power_kw ** 2)), 0)
-            AS reactive_power_kvar,
-        power_kw - solar_kw - wind_kw AS balance,
-        (abs(balance) + balance) / 2 AS grid_in_kw,
-        (abs(balance) - balance) / 2 AS grid_out_kw
-    FROM complete_samples
-"""
 
 
 def test_every_complete_sample_is_sent_once_with_its_derived_values(spark, data_dir, warehouse):
     messages = rows_of(telemetry_publish(spark, data_dir, warehouse.root))
-    events = {event["sample_id"]: event for event in sql_rows(data_dir, EVENTS)}
+    expected = sql_rows(data_dir, telemetry_publish, "unrounded_events")
+    events = {event["sample_id"]: event for event in expected}
     assert sorted(message["sample_id"] for message in messages) == sorted(events)
 
     for message in messages:

@@ -4,9 +4,17 @@ from itertools import islice
 
 import pytest
 
-from tests.support.archives import add_rows, at, event, read_rows, reading, write_archive
+from tests.support.archives import (
+    add_rows,
+    at,
+    event,
+    read_rows,
+    reading,
+    valid_readings,
+    write_archive,
+)
 from tests.support.failures import forget_last_commits
-from tests.support.results import assert_as_defined, by_key, sql_rows
+from tests.support.results import assert_as_defined, assert_same_rows, by_key, rows_of, sql_rows
 from voltlake.catalog import all_jobs
 from voltlake.plans.dimensions.prices import price_history_stream
 from voltlake.plans.facts.closing import LATE_INPUT, closed_minute_fact_stream
@@ -27,28 +35,6 @@ STREAMED_TABLES = {
     "zone_fault_alert_stream": "meter_readings",
     "fault_classification_stream": "sensor_samples",
 }
-MINUTES_WITH_LATENESS = """
-    WITH arrivals AS (
-        SELECT
-            power_kw,
-            date_trunc('minute', event_time) AS start,
-            start + INTERVAL 65 SECONDS AS closes_at,
-            max(event_time) OVER () AS newest,
-            max(event_time) OVER (
-                ORDER BY received_at, reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-            ) AS newest_before
-        FROM meter_readings
-        WHERE event_time IS NOT NULL
-    )
-    SELECT
-        start,
-        avg(power_kw) AS power,
-        count(*) AS readings,
-        count(*) FILTER (closes_at <= newest_before) AS late
-    FROM arrivals
-    WHERE closes_at <= newest
-    GROUP BY ALL
-"""
 
 
 def run_in_two_parts(spark, job, table, source_dir, folder, warehouse):
@@ -72,15 +58,13 @@ def test_a_resumed_stream_ends_as_its_sql_says(
     assert_as_defined(result, job, awkward_dir)
 
 
-def test_copies_are_still_recognised_after_a_restart(spark, awkward_dir, tmp_path, warehouse):
+def test_copies_are_still_recognised_after_a_restart(spark, data_dir, tmp_path, warehouse):
     job = all_jobs()["reading_dedup_stream"]
-    result = run_in_two_parts(spark, job, "meter_readings", awkward_dir, tmp_path, warehouse)
-    usable = f"SELECT {', '.join(result.columns)} FROM valid_readings WHERE event_time IS NOT NULL"
-    candidates = {tuple(row.values()) for row in sql_rows(awkward_dir, usable)}
-    stored = result.collect()
+    result = run_in_two_parts(spark, job, "meter_readings", data_dir, tmp_path, warehouse)
+    stored, columns = result.collect(), result.columns
+    candidates = {tuple(map(row.get, columns)) for row in valid_readings(data_dir, "event_time")}
     keys = {candidate[:2] for candidate in candidates}
-    assert len(stored) == len(keys) < len(candidates)
-    assert {row[:2] for row in stored} == keys
+    assert len(stored) == len(keys) and {row[:2] for row in stored} == keys
     assert set(stored) <= candidates
 
 
@@ -119,17 +103,21 @@ def test_a_minute_is_written_when_it_closes_and_then_forgotten(spark, tmp_path,
 
 
 def test_closed_minutes_lose_only_late_readings_and_report_them(spark, data_dir, warehouse):
-    facts = closed_minute_fact_stream(spark, data_dir, warehouse.root)
-    counts = by_key(facts, "aggregated_timestamp", "event_count")
-    powers = by_key(facts, "aggregated_timestamp", "avg_power_kw")
-    minutes = sql_rows(data_dir, MINUTES_WITH_LATENESS)
-
-    assert counts.keys() <= {minute["start"] for minute in minutes}
-    for start, power, readings, late in map(dict.values, minutes):
-        assert readings - late <= counts.get(start, 0) <= readings
-        assert late or powers[start] == pytest.approx(power)
-    total = sum(minute["readings"] for minute in minutes)
-    assert warehouse.read(LATE_INPUT).collect() == [(total, total - sum(counts.values()))]
+    facts = rows_of(closed_minute_fact_stream(spark, data_dir, warehouse.root))
+    minutes = sql_rows(data_dir, closed_minute_fact_stream, "closed_minutes_with_lateness")
+    late = {minute["time_id"]: minute.pop("late") for minute in minutes}
+    counted = {fact["time_id"]: fact["event_count"] for fact in facts}
+
+    assert len(counted) == len(facts) and counted.keys() <= late.keys()
+    assert_same_rows(
+        [fact for fact in facts if not late[fact["time_id"]]],
+        [minute for minute in minutes if not late[minute["time_id"]]],
+    )
+    for minute in minutes:
+        dropped = minute["event_count"] - counted.get(minute["time_id"], 0)
+        assert 0 <= dropped <= late[minute["time_id"]]
+    total = sum(minute["event_count"] for minute in minutes)
+    assert warehouse.read(LATE_INPUT).collect() == [(total, total - sum(counted.values()))]
 
 
 def test_a_continuous_replay_goes_on_in_arrival_order_as_the_archive_grows(

@@ -35,14 +35,16 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
-def defining_sql(job: Job) -> str | None:
-    """DuckDB SQL over the archived tables that gives the job's result, if there is such SQL."""
-    path = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    return with_shared_views(path.read_text(encoding="utf-8")) if path.is_file() else None
+def defining_sql(job: Job, name: str | None = None) -> str | None:
+    """DuckDB SQL over the archived tables that gives the job's result, if there is such SQL.
 
+    Where SQL can only state a part of the result, or its bounds, that statement has a ``name``.
+    """
+    path = files(job.__module__.rpartition(".")[0]) / f"{name or job.__name__}.sql"
+    return _with_shared_views(path.read_text(encoding="utf-8")) if path.is_file() else None
 
-def with_shared_views(statement: str) -> str:
-    """The statement, preceded by the definitions of the shared views that it needs."""
+
+def _with_shared_views(statement: str) -> str:
     views = []
     for name in reversed(SHARED_VIEWS):
         if any(re.search(rf"\b{name}\b", text) for text in (statement, *views)):

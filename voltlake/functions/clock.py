@@ -1,6 +1,6 @@
 """Calendar arithmetic on zone-less UTC times."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,12 +18,12 @@ LAST_EPOCH_SECOND = 253_402_300_799
 WEEKEND_DAYS = (1, 7)
 
 
-def time_literal(time: datetime) -> Column:
-    """A zone-less constant. ``lit`` would read the time in the zone of the local machine."""
+def time_literal(time: date) -> Column:
+    """A time, or the start of a day, without a zone. ``lit`` would apply the local machine's."""
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
-def in_range(time: str, start: datetime | None, end: datetime | None) -> Column:
+def in_range(time: str, start: date | None, end: date | None) -> Column:
     """Whether the time lies from ``start`` up to, not including, ``end``. None is no bound."""
     has_started = F.col(time) >= time_literal(start) if start else F.lit(True)
     return has_started & (F.col(time) < time_literal(end)) if end else has_started

@@ -1,10 +1,11 @@
 """Fact tables built from the archived readings, for the network, its zones and its devices."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.functions.clock import window_start
+from voltlake.functions.clock import in_range, window_start
 from voltlake.functions.common import having
 from voltlake.operators.facts import metrics, minute_facts, zone_facts
 from voltlake.operators.versions import EFFECTIVE, as_of_minute
@@ -32,14 +33,18 @@ BACKFILLED_FACTS = replace(
 
 
 def minute_fact_backfill(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """Rebuild the network's one-minute facts from the archive, plausible or not.
 
-    The table is partitioned by day. A run replaces the days for which the archive has readings
-    and leaves all others alone.
+    The table is partitioned by day. A run replaces the days for which the archive has readings,
+    from ``start`` up to, not including, ``end``, and leaves all others alone.
     """
-    facts = minute_facts(read_readings(spark, data_dir))
+    facts = minute_facts(read_readings(spark, data_dir).where(in_range("event_time", start, end)))
     return ParquetWarehouse(spark, warehouse_dir).store(BACKFILLED_FACTS, facts)
 
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 REQUIRED_SETTINGS = {
     # Stored times carry no zone and mean UTC.
@@ -72,7 +73,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    # Otherwise even a tiny aggregate would be cached in as many pieces as a shuffle has.
+    with overridden(rows.sparkSession, ADAPTIVE_CACHE_SETTING, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -93,35 +93,40 @@ def start_layers(
     Progress is saved for the set of tables. Resuming bronze or silver within another set would
     append their messages a second time, so that is refused.
     """
+    stateless = [table for table in tables if table.name in _STATELESS_FEEDS]
+    name, appended = _stream_name(stateless), {table.name for table in tables if table.per_load}
+    for saved in Location(messages.sparkSession, runner.checkpoints).children():
+        if saved != name and appended.intersection(saved.split("-")):
+            raise ValueError(f"This warehouse is loaded as {saved}; it can't resume as {name}.")
+
     for table in tables:
         warehouse.create(table)
-    stateless = [table for table in tables if table.name in _STATELESS_FEEDS]
-    queries = [_start_stateless(messages, warehouse, runner, stateless)] if stateless else []
-    if MINUTE_FACTS in tables:
-        queries.append(_start_facts(messages, warehouse, runner))
+    queries = [_start_facts(messages, warehouse, runner)] if MINUTE_FACTS in tables else []
+    if stateless:
+        queries.append(_start_stateless(messages, warehouse, runner, stateless))
     return queries
 
 
+def _stream_name(tables: Sequence[Table]) -> str:
+    return "-".join(sorted(table.name for table in tables))
+
+
 def _start_stateless(
     messages: DataFrame, warehouse: Warehouse, runner: Runner, tables: Sequence[Table]
 ) -> StreamingQuery:
     columns = {column for table in tables for column in _STATELESS_FEEDS[table.name].columns}
 
-    def store(events: DataFrame, load: Load) -> None:
-        with cached(events) if len(tables) > 1 else nullcontext():
+    def store(batch: DataFrame, load: Load) -> None:
+        with cached(batch) if len(tables) > 1 else nullcontext():
             for table in tables:
-                rows = _STATELESS_FEEDS[table.name].rows(events)
+                rows = _STATELESS_FEEDS[table.name].rows(batch)
                 if table.per_load:
                     warehouse.append(table, rows, load.name)
                 else:
                     warehouse.upsert(table, rows)
 
-    name = "-".join(sorted(table.name for table in tables))
-    appended = {table.name for table in tables if table.per_load}
-    for saved in Location(messages.sparkSession, runner.checkpoints).children():
-        if saved != name and appended.intersection(saved.split("-")):
-            raise ValueError(f"This warehouse is loaded as {saved}; it can't resume as {name}.")
-    return runner.start(name, decode_messages(messages, columns).drop("payload"), store)
+    events = decode_messages(messages, columns).drop("payload")
+    return runner.start(_stream_name(tables), events, store)
 
 
 def _start_facts(messages: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
