@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests.support.archives import write_archive
 from tests.support.awkward import awkward_tables
+from voltlake.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from voltlake.operators.slicing import MIN_CUT_ROWS_SETTING
 from voltlake.session import overridden, prepare
 from voltlake.sinks.parquet import ParquetWarehouse
@@ -51,12 +52,16 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small tables take the paths of large ones: keys are cut, and joins are shuffled."""
-    spark.conf.set(MIN_CUT_ROWS_SETTING, "16")
+    monkeypatch.setattr("voltlake.operators.joins.FREQUENT_KEYS", 2)
+    limits = {MIN_CUT_ROWS_SETTING: "16", MAX_BROADCAST_BYTES_SETTING: "0"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
     with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
-    spark.conf.unset(MIN_CUT_ROWS_SETTING)
+    for name in limits:
+        spark.conf.unset(name)
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])

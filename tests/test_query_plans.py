@@ -2,12 +2,12 @@
 
 import io
 import re
-from contextlib import ExitStack, redirect_stdout
+from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
 
-from voltlake.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, with_zone
+from voltlake.operators.joins import join_dimension
 from voltlake.operators.ranking import top_per_key
 from voltlake.plans.facts.rollups import device_hourly_facts
 from voltlake.plans.faults.detection import fault_classification
@@ -52,27 +52,13 @@ def test_a_version_lookup_does_not_pair_every_fact_with_every_version(spark, awk
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_too_many_rows_are_not_broadcast(spark):
-    rows = spark.range(9)
-    assert "Broadcast" in plan_of(rows.join(broadcast_if_few(rows, 9), "id"))
-    too_many = broadcast_if_few(rows, MAX_BROADCAST_ROWS + 1)
-    assert "Broadcast" not in plan_of(rows.join(too_many, "id"))
-
-
-@pytest.mark.usefixtures("as_if_large")
-def test_a_busy_device_is_split_when_the_register_is_too_large_to_broadcast(spark):
-    readings = spark.range(200_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 0, id % 5000) AS device_id", "xxhash64(id) AS value"
-    )
-    meters = spark.range(5000).selectExpr("id AS device_id", "string(id % 7) AS grid_zone")
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
-    }
-    with ExitStack() as settings:
-        for name, value in scaled_down.items():
-            settings.enter_context(overridden(spark, name, value))
-        peaks = with_zone(readings, meters).groupBy("grid_zone").max("value")
-        assert len(peaks.collect()) == 7
-    assert "skew=true" in plan_of(peaks)
+@pytest.mark.parametrize("busy_key", ["0", "null"])
+def test_a_busy_key_stays_spread_out_when_its_dimension_is_too_large_to_broadcast(spark, busy_key):
+    rows = spark.range(60_000, numPartitions=8).selectExpr(f"if(id % 3 = 0, {busy_key}, id) AS key")
+    dimension = spark.range(60_000).selectExpr("id AS key", "-id AS value")
+    with overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        joined = join_dimension(rows, dimension, "key")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert "SortMergeJoin" in plan_of(joined)
+    assert sum(sizes) == 60_000 and max(sizes) < 6_000
+    assert joined.where("NOT value <=> -key").isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from voltlake.errors import IntegrityError
 from voltlake.functions.common import having
-from voltlake.operators.joins import union_all
+from voltlake.operators.joins import join_dimension, union_all
 
 
 class Dimension(NamedTuple):
@@ -28,7 +28,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], *extra: Column) -> DataFr
 def orphans(facts: DataFrame, dimension: Dimension) -> DataFrame:
     """The facts that point to no row of the dimension. A null id points nowhere and is fine."""
     column = dimension.id_column
-    return facts.where(having(column)).join(dimension.rows.select(column), column, "left_anti")
+    pointing = facts.where(having(column))
+    return join_dimension(pointing, dimension.rows.select(column), column, "left_anti")
 
 
 def check_star(facts: DataFrame, key: Sequence[str], dimensions: Sequence[Dimension]) -> None:

@@ -1,4 +1,4 @@
-"""Helpers for joins and unions."""
+"""Joins that stay balanced when one key is far more frequent than the others, and unions."""
 
 import operator
 from collections.abc import Iterable, Sequence
@@ -7,7 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 2_000_000
+from voltlake.session import materialize
+
+MAX_BROADCAST_BYTES_SETTING = "spark.voltlake.maxBroadcastBytes"
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# What a value takes in a broadcast, besides its text.
+BYTES_PER_VALUE = 16
+FREQUENT_KEYS = 10_000
 
 
 def join_nullsafe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -18,23 +24,38 @@ def join_nullsafe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return joined.drop(*renamed.values())
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several DataFrames with the same column names."""
-    return reduce(DataFrame.unionByName, parts)
+def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join rows, of which many may share a key, to a flat dimension with one row per key.
+
+    A dimension that measures small is broadcast. Of a larger one, only the rows for the most
+    frequent keys are, so that all the keys that are left for the shuffle are rare.
+    """
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES))
+    if _size_in_bytes(dimension) <= int(limit):
+        return rows.join(F.broadcast(dimension), key, how)
 
+    ranking = rows.groupBy(key).count().orderBy(F.desc("count"))
+    frequent = F.broadcast(materialize(ranking.limit(FREQUENT_KEYS).select(key)))
+    excerpt = F.broadcast(dimension.join(frequent, key, "left_semi"))
+    common = join_nullsafe(rows, frequent, [key], "left_semi").join(excerpt, key, how)
+    rare = join_nullsafe(rows, frequent, [key], "left_anti").join(dimension, key, how)
+    return common.unionByName(rare)
 
-def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted number is small.
 
-    Otherwise the join is shuffled, and adaptive execution splits its hot keys.
+def with_zone(totals: DataFrame, meters: DataFrame) -> DataFrame:
+    """Add ``grid_zone`` to totals per device; null for a null or unregistered ``device_id``.
+
+    Totals have no frequent key, so Spark can decide from the register's size how to join it.
     """
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+    return totals.join(meters.select("device_id", "grid_zone"), "device_id", "left")
+
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several DataFrames with the same column names."""
+    return reduce(DataFrame.unionByName, parts)
 
-def with_zone(rows: DataFrame, meters: DataFrame) -> DataFrame:
-    """Add each row's ``grid_zone``; null for a null or unregistered ``device_id``.
 
-    The register grows with the fleet, so Spark decides from its size whether to broadcast it.
-    Aggregate per device first where possible: that shrinks the join and removes its hot key.
-    """
-    return rows.join(meters.select("device_id", "grid_zone"), "device_id", "left")
+def _size_in_bytes(rows: DataFrame) -> int:
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    row_size = sum(texts, F.lit(BYTES_PER_VALUE * len(rows.columns)))
+    return rows.select(F.sum(row_size)).first()[0] or 0

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from voltlake.functions.clock import window_start
 from voltlake.functions.common import having, names_that_apply
+from voltlake.operators.joins import join_dimension
 from voltlake.operators.lookups import Lookup, following, latest, previous
 from voltlake.operators.ranking import last_per_key
 from voltlake.operators.timeline import Timeline, with_serial
@@ -67,7 +68,7 @@ def revised_versions(
     heads = last_per_key(dated, [key], [EFFECTIVE, id_column])
     since = heads.select(key, F.col(EFFECTIVE).alias("_since"))
     is_later = F.col("_since").isNull() | (F.col(EFFECTIVE) > F.col("_since"))
-    later = observations.join(since, key, "left").where(is_later)
+    later = join_dimension(observations, since, key).where(is_later)
     series = heads.unionByName(later.select(key, EFFECTIVE, tracked), allowMissingColumns=True)
     versions = materialize(version_history(materialize(series), [key], tracked))
     closed_heads = versions.where(having(id_column, "expiry_date"))

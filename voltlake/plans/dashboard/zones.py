@@ -7,7 +7,7 @@ from voltlake.functions.clock import period_start
 from voltlake.functions.common import having, percentage
 from voltlake.functions.faults import BLACKOUT_RISK, NORMAL, reports_known_fault
 from voltlake.functions.validity import is_valid
-from voltlake.operators.joins import with_zone
+from voltlake.operators.joins import join_dimension, with_zone
 from voltlake.operators.ranking import first_per_key, top_per_key
 from voltlake.sources.archive import read_table
 from voltlake.sources.feeds import read_readings, valid_readings
@@ -78,7 +78,8 @@ def voltage_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each task sums its readings up in one sketch per zone, so a busy zone stays spread out.
     """
-    zoned = with_zone(valid_readings(spark, data_dir), read_table(spark, data_dir, "meters"))
+    zones = read_table(spark, data_dir, "meters").select("device_id", "grid_zone")
+    zoned = join_dimension(valid_readings(spark, data_dir), zones, "device_id")
     estimates = F.percentile_approx("voltage_v", [*VOLTAGE_QUANTILES.values()], QUANTILE_ACCURACY)
     return zoned.groupBy("grid_zone").agg(
         F.count("*").alias("readings"),

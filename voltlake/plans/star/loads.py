@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voltlake.functions.common import having
 from voltlake.operators.constraints import Dimension, check_star
 from voltlake.operators.facts import closing_price, minute_facts, time_dimension, zone_facts
+from voltlake.operators.joins import join_dimension
 from voltlake.operators.versions import EFFECTIVE, as_of, as_of_minute, version_history
 from voltlake.plans.dimensions.locations import location_history_scd2
 from voltlake.schemas import FACT_METRICS, MINUTE, TIME
@@ -30,6 +31,12 @@ STAR_ZONE_FACTS = replace(
     columns={"grid_zone": "string", **STAR_FACTS.columns, "location_id": "bigint"},
     key=("grid_zone", MINUTE),
 )
+# The id of each dimension, and what the dashboard shows of it.
+SHOWN_ATTRIBUTES = {
+    "stored_locations": ("location_id", "grid_zone", "location_name"),
+    "stored_times": ("time_id", "hour", "day_of_week", "is_weekend"),
+    "stored_prices": ("price_id", "price_value"),
+}
 DASHBOARD_DATASET = Table(
     "dashboard_dataset",
     {
@@ -100,15 +107,12 @@ def star_dataset_export(
 ) -> DataFrame:
     """Store the facts with the attributes of their dimensions, partitioned by day.
 
-    A missing or dangling key gives nulls, so no fact is lost. Spark broadcasts a dimension only
-    while its files are small; beyond that it shuffles, and splits the hot keys.
+    A missing or dangling key gives nulls, so no fact is lost.
     """
-    wide = (
-        read_facts(spark, data_dir)
-        .join(read_star(spark, data_dir, "stored_locations"), "location_id", "left")
-        .join(read_star(spark, data_dir, "stored_times"), "time_id", "left")
-        .join(read_star(spark, data_dir, "stored_prices"), "price_id", "left")
-    )
+    wide = read_facts(spark, data_dir)
+    for table, (id_column, *attributes) in SHOWN_ATTRIBUTES.items():
+        dimension = read_star(spark, data_dir, table).select(id_column, *attributes)
+        wide = join_dimension(wide, dimension, id_column)
     return ParquetWarehouse(spark, warehouse_dir).store(DASHBOARD_DATASET, wide)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.common import having
-from voltlake.operators.joins import broadcast_if_few
+from voltlake.operators.joins import join_dimension
 from voltlake.operators.versions import as_of, unless_expired
 from voltlake.schemas import MINUTE
 from voltlake.session import materialize
@@ -25,13 +25,10 @@ def fact_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     minutes = materialize(facts.where(having(MINUTE)).select(MINUTE).distinct())
     found = as_of(minutes, read_star(spark, data_dir, "stored_prices"), [], MINUTE, "price_id")
     in_force = found.withColumn("version", unless_expired(MINUTE))
-    return facts.join(broadcast_if_few(in_force, minutes.count()), MINUTE, "left").select(
-        "fact_id",
-        MINUTE,
-        "version.price_id",
-        "version.price_value",
-        (~F.col("price_id").eqNullSafe(F.col("version.price_id"))).alias("key_differs"),
-    )
+    prices = materialize(in_force.select(MINUTE, "version.price_id", "version.price_value"))
+    priced = join_dimension(facts.withColumnRenamed("price_id", "stored_id"), prices, MINUTE)
+    differs = ~F.col("stored_id").eqNullSafe(F.col("price_id"))
+    return priced.select("fact_id", *prices.columns, differs.alias("key_differs"))
 
 
 def fact_location_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +38,7 @@ def fact_location_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     locations = read_star(spark, data_dir, "stored_locations").where(having("grid_zone"))
     facts = read_facts(spark, data_dir).select("fact_id", MINUTE, "location_id")
-    zoned = facts.join(locations.select("location_id", "grid_zone"), "location_id", "left")
+    zoned = join_dimension(facts, locations.select("location_id", "grid_zone"), "location_id")
     found = as_of(materialize(zoned), locations, ["grid_zone"], MINUTE, "location_id", "fact_id")
     return found.withColumn("version", unless_expired(MINUTE)).select(
         "fact_id",

@@ -15,10 +15,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A payload that repeats a member is still valid JSON; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Split the hot key of a shuffled join, even where that costs another shuffle.
+    # Tables are written by date, and this is what spreads a large date over many tasks.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
