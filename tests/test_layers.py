@@ -105,8 +105,3 @@ def test_the_live_service_fills_a_database_once_despite_a_crash(
     forget_last_commits(warehouse.root)
     census = live_broker_to_database(spark, awkward_dir, warehouse.root, jdbc_url=database_url)
     assert_as_defined(census, streams.medallion_fanout_stream, awkward_dir)
-
-
-def test_the_live_service_needs_a_source(spark):
-    with pytest.raises(ValueError, match="broker or an archive"):
-        live_broker_to_database(spark)

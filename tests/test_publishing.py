@@ -1,16 +1,13 @@
-"""Published events carry the right values and come back unchanged through the topic's format."""
+"""Published events carry the right values, and every sample is accounted for."""
 
 import json
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support.archives import NOON, read_rows, unix_seconds
+from tests.support.archives import read_rows, unix_seconds
 from tests.support.results import rows_of, sql_rows
-from voltlake.functions.clock import time_literal
 from voltlake.plans.ingest.publishing import PUBLISH_REPORTS, telemetry_publish
-from voltlake.sources.broker import Topic, from_records, to_records
 from voltlake.sources.payloads import MEMBERS
 
 ROUNDED = ("power_kw", "reactive_power_kvar", "grid_in_kw", "grid_out_kw", "voltage_fluct_pct")
@@ -42,18 +39,3 @@ def test_every_complete_sample_is_sent_once_with_its_derived_values(spark, data_
     (report,) = warehouse.read(PUBLISH_REPORTS).collect()
     assert (report.sent, report.not_sent) == (len(events), samples - len(events))
     assert report.error_rate_pct == (100 * report.not_sent / samples if samples else None)
-
-
-def test_messages_come_back_unchanged_from_broker_records(spark):
-    sent = [(2**40, '{"fault_indicator": "prüfung"}'), (None, "{}"), (7, None)]
-    records = to_records(spark.createDataFrame(sent, "device_id bigint, payload string"))
-    arrival = time_literal(NOON).cast("timestamp")
-    kept = records.withColumns({"partition": F.lit(2), "offset": F.lit(9), "timestamp": arrival})
-    assert from_records(kept).collect() == [(2, 9, NOON, *message) for message in sent]
-
-
-def test_a_topic_is_read_from_its_newest_offset_on_all_cores():
-    options = Topic("broker.invalid:9092", "telemetry").read_options(cores=64)
-    assert options["subscribe"] == "telemetry"
-    assert options["startingOffsets"] == "latest"
-    assert options["minPartitions"] == "64"

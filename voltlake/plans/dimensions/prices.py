@@ -13,12 +13,12 @@ from voltlake.operators.ranking import last_per_key
 from voltlake.operators.timeline import Timeline
 from voltlake.operators.upserts import merge_action, overlay
 from voltlake.operators.versions import EFFECTIVE, close_versions, keep_changes, version_history
-from voltlake.schemas import MESSAGES, MINUTE
+from voltlake.schemas import MINUTE
 from voltlake.session import materialize
 from voltlake.sinks.layers import PRICE_HISTORY, PRICE_SNAPSHOTS
 from voltlake.sinks.parquet import ParquetWarehouse
-from voltlake.sources.archive import read_table, stream_table
-from voltlake.sources.feeds import DEVICE, read_readings
+from voltlake.sources.archive import read_table
+from voltlake.sources.feeds import DEVICE, read_readings, stream_messages
 from voltlake.sources.star import read_star
 from voltlake.streaming.prices import LIVE_PRICE_HISTORY, start_price_history
 from voltlake.streaming.runner import Runner
@@ -112,6 +112,6 @@ def price_history_stream(
     """Maintain the price history from the topic; a late event may split or join old versions."""
     warehouse = ParquetWarehouse(spark, warehouse_dir)
     runner = Runner.beside(warehouse, continuous)
-    messages = stream_table(spark, data_dir, MESSAGES)
+    messages = stream_messages(spark, data_dir)
     start_price_history(messages, warehouse, runner).awaitTermination()
     return warehouse.read(LIVE_PRICE_HISTORY).select(EFFECTIVE, *VERSION_COLUMNS)

@@ -7,11 +7,12 @@ from voltlake.errors import IntegrityError
 from voltlake.functions.common import having
 from voltlake.functions.validity import CHECKED_COLUMNS, is_valid
 from voltlake.operators.ranking import last_per_key
-from voltlake.schemas import MEASUREMENTS, MESSAGES
+from voltlake.schemas import MEASUREMENTS
 from voltlake.sinks.layers import POSITION
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import read_messages, read_table, stream_table
+from voltlake.sources.archive import read_messages, read_table
+from voltlake.sources.feeds import stream_messages
 from voltlake.sources.payloads import decode_messages, parse_messages, rejection_reason
 from voltlake.streaming.monitoring import INGEST_TOTALS, start_ingest_totals
 from voltlake.streaming.readings import start_reading_archive
@@ -43,7 +44,7 @@ def reading_ingest_stream(
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
     runner = Runner.beside(warehouse, continuous)
-    messages = stream_table(spark, data_dir, MESSAGES)
+    messages = stream_messages(spark, data_dir)
     start_reading_archive(messages, warehouse.root, runner).awaitTermination()
     return read_table(spark, warehouse.root, "meter_readings")
 
@@ -96,7 +97,7 @@ def quality_metrics_stream(
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
     runner = Runner.beside(warehouse, continuous)
-    messages = stream_table(spark, data_dir, MESSAGES)
+    messages = stream_messages(spark, data_dir)
     start_ingest_totals(messages, warehouse, runner).awaitTermination()
     latest = last_per_key(warehouse.read(INGEST_TOTALS), ["kafka_partition"], ["batch_id"])
     return latest.drop("batch_id")

@@ -13,7 +13,7 @@ from voltlake.functions.common import having, percentage
 from voltlake.operators.classification import classify_samples
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
-from voltlake.sources.broker import DEFAULT_TOPIC, Topic
+from voltlake.sources.broker import Topic
 from voltlake.sources.feeds import distinct_samples, sample_timeline
 from voltlake.sources.payloads import decode_messages, encode_event
 
@@ -39,24 +39,20 @@ PUBLISH_REPORTS = Table(
 
 
 def telemetry_publish(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    servers: str | None = None,
-    topic: str = DEFAULT_TOPIC,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, topic: str | None = None
 ) -> DataFrame:
     """Send one JSON event, with derived power values and fault class, per complete sample.
 
-    Events go to the broker at ``servers`` or else, one per line, to a new folder below the
-    warehouse's ``outgoing``. Samples without a time, voltage, current or power factor can't be
+    Events go to the ``kafka://`` address in ``topic`` or else, one per line, to a new folder below
+    the warehouse's ``outgoing``. Samples without a time, voltage, current or power factor can't be
     sent; each run stores and logs their share as its error rate.
     """
     warehouse, run = ParquetWarehouse(spark, warehouse_dir), uuid.uuid4().hex
     samples = classify_samples(sample_timeline(spark, data_dir, *electrical.POWER_INPUTS))
     messages = warehouse.store(OUTBOX, samples.withColumn("payload", sample_payload()))
     sent = messages.count()
-    if servers:
-        Topic(servers, topic).send(messages)
+    if topic:
+        Topic.at(topic).send(messages)
     else:
         _send_to_folder(messages, f"{warehouse.root}/outgoing/{run}", sent)
 

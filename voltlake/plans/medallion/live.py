@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltlake.schemas import MESSAGES
 from voltlake.sinks.jdbc import JdbcWarehouse
 from voltlake.sinks.parquet import ParquetWarehouse
-from voltlake.sources.broker import DEFAULT_TOPIC, Topic
+from voltlake.sources.broker import Topic, is_topic
 from voltlake.streaming.layers import LAYERS, start_layers, table_census
 from voltlake.streaming.replay import Replay
 from voltlake.streaming.runner import Runner, await_all, stop_all
@@ -15,29 +15,25 @@ from voltlake.streaming.runner import Runner, await_all, stop_all
 
 def live_broker_to_database(
     spark: SparkSession,
-    data_dir: str | None = None,
+    data_dir: str,
     warehouse_dir: str | None = None,
-    servers: str | None = None,
-    topic: str = DEFAULT_TOPIC,
     jdbc_url: str | None = None,
     layers: str = ",".join(LAYERS),
 ) -> DataFrame:
     """Run the layers continuously, from the newest offset of a live topic into a database.
 
-    With ``servers`` the job consumes that broker until it is stopped. Without, it rehearses: the
-    layers start on an empty topic, the archive in ``data_dir`` is played into it while they run,
-    and they stop when they have caught up. Without ``jdbc_url`` the tables are kept as Parquet in
-    ``warehouse_dir``, which always holds the progress. Returns what each table holds at the end.
+    Given a ``kafka://`` address as ``data_dir``, the job consumes that topic until it is stopped.
+    Given a folder, it rehearses: the layers start on an empty topic, the archive is played into it
+    while they run, and they stop when they have caught up. Without ``jdbc_url`` the tables are kept
+    as Parquet in ``warehouse_dir``, which always holds the progress. Returns what each table holds.
     """
     tables = [table for layer in layers.split(",") for table in LAYERS[layer]]
     folder = ParquetWarehouse(spark, warehouse_dir)
     warehouse = JdbcWarehouse(spark, jdbc_url) if jdbc_url else folder
     runner = Runner.beside(folder, continuous=True)
-    if servers:
-        await_all(start_layers(Topic(servers, topic).stream(spark), warehouse, runner, tables))
+    if is_topic(data_dir):
+        await_all(start_layers(Topic.at(data_dir).stream(spark), warehouse, runner, tables))
         return table_census(warehouse, tables)
-    if not data_dir:
-        raise ValueError("Name either the servers of a broker or an archive to rehearse with.")
 
     replay = Replay(folder, "rehearsal", data_dir, MESSAGES, min_spans=1)
     without_pauses = replace(runner, interval="0 seconds")

@@ -1,19 +1,19 @@
 """Entry points for the streamed layers, alone and together.
 
-Each reads the archived topic as a stream. With ``continuous`` it keeps watching the archive and
-saves its progress every ten seconds; otherwise it stops when it has caught up. Given the same
-``warehouse_dir`` again, it resumes where it stopped, without losing or repeating a message.
+Each streams the topic archived in ``data_dir``, or the live one if that is a ``kafka://`` address.
+With ``continuous`` it keeps running and saves its progress every ten seconds; otherwise it stops
+when it has caught up. Given the same ``warehouse_dir`` again, it resumes where it stopped, without
+losing or repeating a message.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.schemas import MESSAGES
 from voltlake.sinks.layers import BRONZE, MINUTE_FACTS, PRICE_SNAPSHOTS, SILVER, TIME_DIMENSION
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import stream_table
+from voltlake.sources.feeds import stream_messages
 from voltlake.streaming.layers import ALL_TABLES, LAYERS, start_layers, table_census
 from voltlake.streaming.runner import Runner, await_all
 
@@ -85,5 +85,5 @@ def _fill(
 ) -> ParquetWarehouse:
     warehouse = ParquetWarehouse(spark, warehouse_dir)
     runner = Runner.beside(warehouse, continuous)
-    await_all(start_layers(stream_table(spark, data_dir, MESSAGES), warehouse, runner, tables))
+    await_all(start_layers(stream_messages(spark, data_dir), warehouse, runner, tables))
     return warehouse

@@ -1,46 +1,61 @@
 """The live topic, through Spark's Kafka connector (``spark-sql-kafka-0-10``)."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.session import prepare
 
-DEFAULT_TOPIC = "telemetry"
+CONNECTOR = "kafka"
 DEVICE_HEADER = "device_id"
 MESSAGES_PER_CORE_AND_BATCH = 1_000_000
 
 
+def is_topic(address: str) -> bool:
+    """Whether an address names a live topic and not a folder."""
+    return address.startswith("kafka://")
+
+
 @dataclass(frozen=True)
 class Topic:
-    """A topic on a broker. ``starting_offsets`` only matters before the first checkpoint."""
+    """A topic, and the connector's options for reaching it."""
 
-    servers: str
     name: str
-    starting_offsets: str = "latest"
+    options: Mapping[str, str]
+
+    @classmethod
+    def at(cls, address: str) -> "Topic":
+        """The topic at ``kafka://servers/name``, which may end in ``?option=value&...``."""
+        _, servers, path, query, _ = urlsplit(address)
+        name = path.strip("/")
+        if not (is_topic(address) and servers and name):
+            raise ValueError("The topic's address is not of the form kafka://servers/name.")
+        return cls(name, {"kafka.bootstrap.servers": servers, **dict(parse_qsl(query))})
 
     def read_options(self, cores: int) -> dict[str, str]:
-        """The connector's options for a cluster with so many cores."""
+        """The options for a cluster with so many cores. A new stream skips what is there."""
         return {
-            "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": self.starting_offsets,
+            "startingOffsets": "latest",
             "includeHeaders": "true",
             # A topic has fewer partitions than a cluster has cores, and one may be hot.
             "minPartitions": str(cores),
             "maxOffsetsPerTrigger": str(cores * MESSAGES_PER_CORE_AND_BATCH),
+            **self.options,
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream with the columns of the archived message log."""
         options = self.read_options(spark.sparkContext.defaultParallelism)
-        return from_records(prepare(spark).readStream.format("kafka").options(**options).load())
+        return from_records(prepare(spark).readStream.format(CONNECTOR).options(**options).load())
 
     def send(self, messages: DataFrame) -> None:
         """Publish rows with ``device_id`` and ``payload``, at least once."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        to_records(messages).write.format("kafka").options(**options).save()
+        writer = to_records(messages).write.format(CONNECTOR).mode("append")
+        writer.options(topic=self.name, **self.options).save()
 
 
 def from_records(records: DataFrame) -> DataFrame:

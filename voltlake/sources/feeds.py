@@ -1,4 +1,4 @@
-"""The views of the two typed feeds that most jobs start from."""
+"""The views of the three feeds that most jobs start from."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from voltlake.functions.common import having
 from voltlake.functions.validity import is_valid
 from voltlake.operators.timeline import Timeline
-from voltlake.sources.archive import read_table
+from voltlake.schemas import MESSAGES
+from voltlake.sources.archive import read_table, stream_table
+from voltlake.sources.broker import Topic, is_topic
 
 DEVICE = ("device_id",)
 # Readings in the order in which they reached the store, and in that of their devices' clocks.
@@ -15,6 +17,13 @@ ARRIVAL_ORDER = ("received_at", "reading_id")
 EVENT_ORDER = ("event_time", "reading_id")
 
 
+def stream_messages(spark: SparkSession, source: str) -> DataFrame:
+    """The messages of a live topic, or those archived in a data folder, as a stream."""
+    if is_topic(source):
+        return Topic.at(source).stream(spark)
+    return stream_table(spark, source, MESSAGES)
+
+
 def read_readings(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
     """The meter readings that have a value in each ``required`` column, valid or not."""
     return read_table(spark, data_dir, "meter_readings").where(having(*required))
