@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A task may fail once, as it may on a cluster.
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "3")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home}")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

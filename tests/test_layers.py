@@ -61,8 +61,6 @@ def test_a_running_stream_lets_a_late_event_revise_its_minute(spark, tmp_path, w
     try:
         query.processAllAvailable()
         add_rows(archive, MESSAGES, [event(2, 5, power_kw=150)])
-        while query.lastProgress.batchId < 1:
-            query.processAllAvailable()
         query.processAllAvailable()
     finally:
         stop_all([query])

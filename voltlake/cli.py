@@ -16,6 +16,14 @@ from voltlake.catalog import Job, all_jobs
 from voltlake.streaming.progress import ProgressLog
 
 CONVERTERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+SHARED_OPTIONS = {
+    "data_dir": "the folder with the input tables",
+    "warehouse_dir": "the folder for stored tables and progress; give it again to resume",
+    "continuous": "keep running after catching up",
+    "start": "the first time to include, such as 2024-03-01",
+    "end": "the first time to leave out",
+    "cutoff": "the time before which readings are used for training",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -51,15 +59,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
-        flag = "--" + parameter.name.replace("_", "-")
+        flag, about = "--" + parameter.name.replace("_", "-"), SHARED_OPTIONS.get(parameter.name)
         kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
         convert = CONVERTERS.get(kind, str)
         if kind is bool:
-            command.add_argument(flag, action="store_true")
+            command.add_argument(flag, action="store_true", help=about)
         elif parameter.default is parameter.empty:
-            command.add_argument(flag, type=convert, required=True)
+            command.add_argument(flag, type=convert, required=True, help=about)
         else:
-            shown = None if parameter.default is None else "default: %(default)s"
+            shown = about if parameter.default is None else f"{about or ''} (default: %(default)s)"
             command.add_argument(flag, type=convert, default=parameter.default, help=shown)
     command.add_argument("--output", help="a new folder for the result; else its top is printed")
     command.set_defaults(job=job)

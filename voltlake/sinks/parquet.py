@@ -7,6 +7,7 @@ give each table one writer at a time.
 """
 
 import io
+import logging
 from collections.abc import Callable, Collection
 from datetime import date
 
@@ -21,6 +22,8 @@ from voltlake.schemas import ddl
 from voltlake.session import cached, prepare, scratch_folder
 from voltlake.sinks.table import Table
 
+log = logging.getLogger(__name__)
+
 DATE = "partition_date"
 LOAD = "partition_load"
 # The only partition of a table that has no date.
@@ -37,6 +40,8 @@ class ParquetWarehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = prepare(spark)
         self.root = (root or scratch_folder(spark)).rstrip("/")
+        if not root:
+            log.info("no warehouse was named, so tables go to %s", self.root)
 
     def path(self, table: Table) -> str:
         """The table's folder."""
