@@ -1,10 +1,14 @@
 """Ways to make a job go through what it may meet on a cluster."""
 
+import shutil
 from pathlib import Path
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from voltlake.sinks.parquet import ParquetWarehouse
+from voltlake.sinks.table import Table
+
 
 def forget_last_commits(warehouse_dir: str) -> None:
     """Leave each stream as after a crash between writing its last batch and recording that."""
@@ -16,6 +20,13 @@ def forget_last_commits(warehouse_dir: str) -> None:
         (log / f".{last}.crc").unlink(missing_ok=True)
 
 
+def interrupt_last_merge(warehouse: ParquetWarehouse, table: Table) -> None:
+    """Leave the table as after a crash between dropping an old partition and adding the new one."""
+    (mark,) = Path(warehouse.path(table.journal)).glob("*/_APPLIED")
+    mark.rename(mark.with_name("_PENDING"))
+    shutil.rmtree(max(Path(warehouse.path(table)).glob("partition_*")))
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt fails after it has passed them on."""
 

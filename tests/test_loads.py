@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.archives import DAY, at, read_rows, reading, write_archive
+from tests.support.failures import interrupt_last_merge
 from tests.support.results import assert_as_defined, assert_same_rows, by_key, rows_of
 from voltlake.catalog import all_jobs
 from voltlake.errors import IntegrityError
@@ -105,6 +106,13 @@ def test_new_location_versions_get_unused_keys(spark, awkward_dir, warehouse):
     assert archived < zones.keys() and None not in zones
 
 
+def test_the_location_merge_recovers_from_a_crash_in_its_swap(spark, awkward_dir, warehouse):
+    merge = locations.location_history_merge
+    merge(spark, awkward_dir, warehouse.root)
+    interrupt_last_merge(warehouse, locations.MERGED_LOCATIONS)
+    assert_as_defined(merge(spark, awkward_dir, warehouse.root), merge, awkward_dir)
+
+
 def test_repaired_histories_have_no_defects(spark, awkward_dir):
     price_versions = prices.price_history_repair(spark, awkward_dir)
     assert version_defects(price_versions, [], "price_id").isEmpty()

@@ -1,6 +1,5 @@
 """Both warehouses store the same rows, however often a write is repeated."""
 
-import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -8,11 +7,10 @@ from pathlib import Path
 import pytest
 
 from tests.support.archives import DAY, at
-from tests.support.failures import failing_once
+from tests.support.failures import failing_once, interrupt_last_merge
 from tests.support.results import by_key
 from voltlake.schemas import ddl
 from voltlake.sinks.jdbc import JdbcWarehouse
-from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
 
 NOTES = Table(
@@ -67,6 +65,13 @@ def test_failed_tasks_leave_no_rows_behind(any_warehouse, notes):
     assert texts(any_warehouse.read(NOTES)) == {1: "old", 2: "new", 3: "new"}
 
 
+def test_a_character_that_databases_refuse_does_not_stop_a_load(spark, database_url, notes):
+    database = JdbcWarehouse(spark, database_url)
+    database.create(NOTES)
+    database.upsert(NOTES, notes((1, at(0), "a\0b")))
+    assert texts(database.read(NOTES)) == {1: "a\N{REPLACEMENT CHARACTER}b"}
+
+
 def test_defaults_fill_gaps_and_incomplete_rows_are_dropped(notes):
     strict = replace(NOTES, required=("time",), defaults={"text": "'blank'"})
     rows = notes((1, at(0), None), (2, None, "no time"), (3, at(0), "given"))
@@ -92,16 +97,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, notes):
 
 
 def test_a_merge_that_dies_while_swapping_a_day_is_finished_by_the_next(warehouse, notes):
-    class DyingWarehouse(ParquetWarehouse):
-        def replace(self, table, rows):
-            if table == NOTES:
-                shutil.rmtree(Path(self.path(NOTES), "partition_date=2024-03-02"))
-                raise OSError("The old day is gone, and the new one isn't there yet.")
-            super().replace(table, rows)
-
     warehouse.upsert(NOTES, notes((1, at(0), "one"), (2, at(0), "two")))
-    with pytest.raises(OSError, match="old day is gone"):
-        DyingWarehouse(warehouse.spark, warehouse.root).upsert(NOTES, notes((2, at(0), "new")))
+    warehouse.upsert(NOTES, notes((2, at(0), "new")))
+    interrupt_last_merge(warehouse, NOTES)
     warehouse.upsert(NOTES, notes((3, at(DAY), "three")))
     assert texts(warehouse.read(NOTES)) == {1: "one", 2: "new", 3: "three"}
 

@@ -1,22 +1,27 @@
-"""Merging whole rows into stored ones by key, so that the newest version wins.
-
-The stored table remembers in a ``version`` column which incoming row it took last; it is null for
-a row that none has touched. That makes a merge repeatable, in any order of the incoming rows.
-"""
+"""Merging whole rows into stored ones by key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.operators.joins import join_nullsafe
+
+
+def supersede(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The incoming rows, which have distinct keys, and the stored rows of all other keys."""
+    kept = join_nullsafe(stored, incoming.select(*keys), keys, "left_anti")
+    return kept.unionByName(incoming)
+
 
 def overlay(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], id_column: str, version: str
 ) -> DataFrame:
     """One row per key: its highest version, nulls included, under the id that it was stored with.
 
-    Stored keys must be distinct. This is one aggregation and no join, so a key with very many
-    versions shrinks before the shuffle.
+    A stored row remembers in ``version`` which incoming row it took last, or null if none. That
+    makes the merge repeatable, in any order of the incoming rows. Stored keys must be distinct.
+    This is one aggregation and no join, so a key with very many versions shrinks early.
     """
     values = [name for name in stored.columns if name not in (*keys, id_column)]
     # Inside a struct a null version counts as the lowest, where ``max_by`` would skip a bare one.

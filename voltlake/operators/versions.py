@@ -15,6 +15,7 @@ from voltlake.operators.joins import join_dimension
 from voltlake.operators.lookups import Lookup, following, latest, previous
 from voltlake.operators.ranking import last_per_key
 from voltlake.operators.timeline import Timeline, with_serial
+from voltlake.operators.upserts import supersede
 from voltlake.session import materialize
 
 EFFECTIVE = "effective_date"
@@ -55,14 +56,14 @@ def version_history(
     return close_versions(keep_changes(observed, tracked), **extra)
 
 
-def revised_versions(
+def extend_history(
     stored: DataFrame, observations: DataFrame, key: str, tracked: str, id_column: str
 ) -> DataFrame:
-    """The rows to upsert into a stored dimension so that it takes in later observations.
+    """A stored dimension after it has taken in later observations.
 
-    These are the new versions, with unused ids, and the head of each key that they close. The head
-    is the stored version that began last. Observations up to its start are ignored, so applying
-    the same ones twice changes nothing. They must be unique in key and ``effective_date``.
+    New versions get unused ids and close the head of their key, which is the stored version that
+    began last. Observations up to its start are ignored, so applying the same ones twice changes
+    nothing. They must be unique in key and ``effective_date``.
     """
     dated = stored.where(having(key, EFFECTIVE)).select(key, EFFECTIVE, tracked, id_column)
     heads = last_per_key(dated, [key], [EFFECTIVE, id_column])
@@ -73,14 +74,9 @@ def revised_versions(
     versions = materialize(version_history(materialize(series), [key], tracked))
     closed_heads = versions.where(having(id_column, "expiry_date"))
     opened = versions.where(F.col(id_column).isNull()).drop(id_column)
-    return closed_heads.unionByName(
-        with_serial(opened, [key, EFFECTIVE], id_column, after=highest_id(stored, id_column))
-    )
-
-
-def highest_id(rows: DataFrame, id_column: str) -> int:
-    """The greatest id in use, or 0 if there is none."""
-    return rows.agg(F.max(id_column)).first()[0] or 0
+    highest_id = stored.agg(F.max(id_column)).first()[0] or 0
+    numbered = with_serial(opened, [key, EFFECTIVE], id_column, after=highest_id)
+    return supersede(stored, closed_heads, [id_column]).unionByName(numbered)
 
 
 def version_defects(versions: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:

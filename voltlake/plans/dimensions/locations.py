@@ -5,13 +5,14 @@ one instant, the one entered last counts.
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.common import having
 from voltlake.operators.ranking import last_per_key
-from voltlake.operators.versions import EFFECTIVE, mend_intervals, revised_versions, version_history
+from voltlake.operators.versions import EFFECTIVE, extend_history, mend_intervals, version_history
 from voltlake.sinks.layers import LOCATION_DIMENSION
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sources.archive import read_table
@@ -49,9 +50,8 @@ def location_history_merge(
     warehouse.seed(MERGED_LOCATIONS, archived)
 
     changes = last_per_key(_zone_changes(spark, data_dir), NATURAL_KEY, ["change_id"])
-    stored = warehouse.read(MERGED_LOCATIONS)
-    revised = revised_versions(stored, changes, "grid_zone", "location_name", "location_id")
-    warehouse.upsert(MERGED_LOCATIONS, revised)
+    roles = {"key": "grid_zone", "tracked": "location_name", "id_column": "location_id"}
+    warehouse.merge(MERGED_LOCATIONS, changes, partial(extend_history, **roles))
 
     location_id = F.col("location_id")
     stored_id = F.when(location_id <= archived.select(F.max(location_id)).scalar(), location_id)

@@ -10,6 +10,7 @@ from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from voltlake.session import prepare
 from voltlake.sinks.table import Table
@@ -71,7 +72,8 @@ class JdbcWarehouse:
     def _stage(self, table: Table, rows: DataFrame) -> None:
         self._execute(f"TRUNCATE TABLE {_staging(table)}")
         tuning = {"batchsize": ROWS_PER_INSERT, "numPartitions": MAX_CONNECTIONS}
-        writer = table.conform(rows).write.format("jdbc").options(**tuning | self._options)
+        storable = _without_nul(table.conform(rows))
+        writer = storable.write.format("jdbc").options(**tuning | self._options)
         writer.option("dbtable", _staging(table)).mode("append").save()
 
     def _exists(self, name: str) -> bool:
@@ -103,6 +105,14 @@ class JdbcWarehouse:
         return self.spark.read.format("jdbc").options(**options | self._options)
 
 
+def _without_nul(rows: DataFrame) -> DataFrame:
+    """PostgreSQL refuses text with this character, so one message could stop a stream for good."""
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    return rows.withColumns(
+        {name: F.translate(name, "\0", "\N{REPLACEMENT CHARACTER}") for name in texts}
+    )
+
+
 def _column_definitions(table: Table, types: dict[str, str]) -> list[str]:
     """The serial id and the declared columns, as parts of ``CREATE TABLE``."""
     never_null = {*table.key, *table.required}

@@ -10,6 +10,7 @@ import io
 import logging
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from voltlake.filesystem import Location
 from voltlake.operators.joins import join_nullsafe
+from voltlake.operators.upserts import supersede
 from voltlake.schemas import ddl
 from voltlake.session import cached, prepare, scratch_folder
 from voltlake.sinks.table import Table
@@ -115,12 +117,7 @@ class ParquetWarehouse:
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Store rows with distinct keys in place of those stored under the same keys."""
-
-        def supersede(stored: DataFrame, new: DataFrame) -> DataFrame:
-            kept = join_nullsafe(stored, new.select(*table.key), table.key, "left_anti")
-            return kept.unionByName(new)
-
-        self.merge(table, table.conform(rows), supersede)
+        self.merge(table, table.conform(rows), partial(supersede, keys=table.key))
 
     def merge(
         self,
@@ -132,7 +129,8 @@ class ParquetWarehouse:
         """Rewrite the partitions that ``rows`` fall into with ``combine(stored, rows)``.
 
         Naming their ``dates`` saves a pass over the rows. The result goes to a journal first,
-        from which the next merge finishes it if a crash cuts the swap of partitions short.
+        from which the next merge finishes it if a crash cuts the swap of partitions short. So
+        derive changes from ``stored``, never from an earlier read of the table.
         """
         self._apply_journal(table)
         if self.is_empty(table):
