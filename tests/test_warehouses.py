@@ -19,7 +19,7 @@ NOTES = Table(
     key=("number",),
     date_sql="time",
 )
-JOURNAL = replace(NOTES, name="journal", per_load=True)
+LOG = replace(NOTES, name="note_log", per_load=True)
 
 
 @pytest.fixture
@@ -51,10 +51,10 @@ def test_an_upsert_replaces_by_key_and_can_be_repeated(any_warehouse, notes):
 
 
 def test_a_repeated_load_is_stored_once(any_warehouse, notes):
-    any_warehouse.create(JOURNAL)
+    any_warehouse.create(LOG)
     for load, number in (("a", 1), ("b", 2), ("b", 2)):
-        any_warehouse.append(JOURNAL, notes((number, at(0.000001), load)), load)
-    stored = any_warehouse.read(JOURNAL).select(*JOURNAL.columns).collect()
+        any_warehouse.append(LOG, notes((number, at(0.000001), load)), load)
+    stored = any_warehouse.read(LOG).select(*LOG.columns).collect()
     assert sorted(stored) == [(1, at(0.000001), "a"), (2, at(0.000001), "b")]
 
 
@@ -112,11 +112,18 @@ def test_a_table_without_dates_is_replaced_even_by_nothing(warehouse, notes):
 
 
 def test_inserting_missing_rows_never_rewrites_stored_ones(warehouse, notes):
-    warehouse.insert_missing(NOTES, notes((1, at(0), "old"), (None, at(0), "old")))
-    stored_files = files_of(warehouse, "*")
-    warehouse.insert_missing(NOTES, notes(*((key, at(0), "new") for key in (1, 2, None))))
-    assert stored_files < files_of(warehouse, "*")
-    assert texts(warehouse.read(NOTES)) == {1: "old", 2: "new", None: "old"}
+    warehouse.insert_missing(LOG, notes((1, at(0), "old"), (None, at(0), "old")))
+    stored_files = set(warehouse.read(LOG).inputFiles())
+    warehouse.insert_missing(LOG, notes(*((key, at(0), "new") for key in (1, 2, None))))
+    assert stored_files < set(warehouse.read(LOG).inputFiles())
+    assert texts(warehouse.read(LOG)) == {1: "old", 2: "new", None: "old"}
+
+
+def test_an_insert_does_not_publish_the_task_files_of_a_crashed_job(warehouse, notes):
+    rows = notes((1, at(0), "one"))
+    rows.write.parquet(f"{warehouse.path(LOG)}/_temporary/0/task_0/partition_date=2024-03-02")
+    warehouse.insert_missing(LOG, rows)
+    assert texts(warehouse.read(LOG)) == {1: "one"}
 
 
 def test_a_created_table_is_plain_parquet_with_its_declared_columns(spark, warehouse, notes):

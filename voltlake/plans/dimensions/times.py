@@ -17,6 +17,7 @@ EXTENDED_CALENDAR = replace(
     TIME_DIMENSION,
     name="dim_time_extended",
     columns={**TIME_DIMENSION.columns, "inserted": "boolean"},
+    per_load=True,
     defaults={"inserted": "false"},
 )
 

@@ -33,6 +33,7 @@ LEDGER = Table(
     "loaded_increments",
     {"load_date": "date", "minutes": "bigint", "readings": "bigint"},
     key=("load_date",),
+    per_load=True,
 )
 
 

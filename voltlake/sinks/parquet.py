@@ -8,6 +8,7 @@ give each table one writer at a time.
 
 import io
 import logging
+import uuid
 from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
@@ -28,7 +29,7 @@ log = logging.getLogger(__name__)
 
 DATE = "partition_date"
 LOAD = "partition_load"
-# The only partition of a table that has no date.
+# The load of rows that replace a table's content. It is the only partition where there is no date.
 WHOLE = "whole"
 # How Spark names the partition of a null date.
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
@@ -92,7 +93,7 @@ class ParquetWarehouse:
         """Make ``rows`` the whole content of their dates, or of a table that has no dates."""
         whole = f"{self.path(table)}/{LOAD}={WHOLE}"
         old_files = Location(self.spark, whole).children()
-        self._write(table, rows, "overwrite")
+        self._write(table, rows, WHOLE)
         if old_files and old_files == Location(self.spark, whole).children():
             # There were no rows, so Spark had no partition to swap in.
             self._no_rows(table).write.mode("overwrite").parquet(whole)
@@ -113,7 +114,7 @@ class ParquetWarehouse:
         """Add a load in partitions of its own, which a repeat of that load replaces."""
         if not table.per_load:
             raise ValueError(f"{table.name} is not declared to grow by loads.")
-        self._write(table, rows, "overwrite", load)
+        self._write(table, rows, load)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Store rows with distinct keys in place of those stored under the same keys."""
@@ -146,14 +147,16 @@ class ParquetWarehouse:
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         """Add those of the rows, which have distinct keys, whose key isn't stored yet."""
+        # Spark's append mode would also publish the task files that a crashed job has left.
+        load = uuid.uuid4().hex
         if self.is_empty(table):
-            self._write(table, rows, "append")
+            self.append(table, rows, load)
             return
         with cached(table.conform(rows)) as new:
             stored = self.read_beside(table, new).select(*table.key)
             # If the new keys prove to be few, Spark broadcasts them and shuffles no stored ones.
             known = join_nullsafe(stored, new.select(*table.key), table.key, "left_semi")
-            self._write(table, join_nullsafe(new, known, table.key, "left_anti"), "append")
+            self.append(table, join_nullsafe(new, known, table.key, "left_anti"), load)
 
     def _apply_journal(self, table: Table) -> None:
         pending = self._journal_mark(table, "_PENDING")
@@ -176,7 +179,7 @@ class ParquetWarehouse:
     def _date(table: Table) -> Column:
         return F.expr(table.date_sql).cast("date")
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, load: str | None = None) -> None:
+    def _write(self, table: Table, rows: DataFrame, load: str) -> None:
         rows, partitions = table.conform(rows), []
         if table.date_sql:
             rows = rows.withColumn(DATE, self._date(table))
@@ -185,7 +188,7 @@ class ParquetWarehouse:
                 # This gathers a small date into one file and splits a large one over many.
                 rows = rows.hint("rebalance", DATE)
         if table.per_load or not table.date_sql:
-            rows = rows.withColumn(LOAD, F.lit(load or WHOLE))
+            rows = rows.withColumn(LOAD, F.lit(load))
             partitions.append(LOAD)
         writer = rows.write.partitionBy(*partitions).option("partitionOverwriteMode", "dynamic")
-        writer.mode(mode).parquet(self.path(table))
+        writer.mode("overwrite").parquet(self.path(table))

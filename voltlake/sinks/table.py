@@ -19,7 +19,7 @@ class Table:
         key: The columns that identify a row.
         date_sql: SQL over the columns for the date by which it is partitioned; a key must always
             have the same date. Without it, the table is kept in one piece.
-        per_load: Whether it only grows, by one load of a stream at a time.
+        per_load: Whether it only grows, by one load at a time.
         regroup: Whether rows are shuffled by date for writing, which gives fewer files. That
             doesn't pay for a table with a row per event, or for writes of only a few rows.
         required: Columns without which a row is not stored.

@@ -16,6 +16,7 @@ UNIQUE_READINGS = Table(
     SCHEMAS["meter_readings"],
     key=("event_time", "device_id"),
     date_sql="event_time",
+    per_load=True,
     regroup=False,
 )
 
