@@ -15,6 +15,10 @@ class Location:
         self._path = context._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full, percent-encoded address, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether there is anything at the path."""
         return self._files.exists(self._path)

@@ -30,12 +30,15 @@ def prepare(spark: SparkSession) -> SparkSession:
 @contextmanager
 def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block."""
-    before = spark.conf.get(setting)
+    before = spark.conf.get(setting, None)
     spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
 
 
 def shared_folder(spark: SparkSession) -> str:
