@@ -9,6 +9,7 @@ that a hot bucket overfills, with vectors or with queries, is split into blocks
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -89,24 +90,30 @@ class NeighbourIndex:
         """The ``k`` nearest found per query: ``query_id``, ``rank`` from 1, ``id`` and ``distance``.
 
         Distances are exact, in double precision, and ties go to the smaller id. A row with the
-        query's own id is never found. Queries that couldn't be indexed get no rows, and repeated
-        ones count once. ``cell_bytes`` bounds a task's memory and has no effect on results.
+        query's own id is never found. A query whose buckets hold fewer than ``k`` others is compared
+        with all rows. Queries that couldn't be indexed get no rows, and repeated ones count once.
+        ``cell_bytes`` bounds a task's memory and has no effect on results.
         """
         dimensions = self.tables.directions.shape[2]
         capacity = max(1, cell_bytes // (8 * dimensions))
-        cells = max(1, math.ceil(2 * TABLES * self.size / capacity))
         asked = _usable(queries, id_column, vector_column).where(F.size("vector") == dimensions)
-        visits = stored(_visits(asked, self.tables, self.probes, cells))
-        entries = _entries(self.vectors, self.tables, cells)
-
-        def rank(indexed: pa.Table, visiting: pa.Table) -> pa.Table:
-            return _rank_candidates(indexed, visiting, k)
-
-        k, tile = self.k, ("cell", "entry_block", "visit_block")
-        entries, visits = _in_blocks(entries, visits, capacity)
+        found = stored(self._probe(asked, self.tables, capacity))
+        served = found.where(F.col("rank") == self.k).select("query_id")
+        starved = stored(asked.join(served.toDF("id"), "id", "left_anti"))
+        if starved.isEmpty():
+            return found
+        one_bucket = HashTables.random(1, 0, dimensions, 1.0, 0)
+        complete = found.join(served, "query_id", "left_semi")
+        return complete.unionByName(self._probe(starved, one_bucket, capacity))
+
+    def _probe(self, queries: DataFrame, tables: HashTables, capacity: int) -> DataFrame:
+        cells = max(1, math.ceil(2 * len(tables.salts) * self.size / capacity))
+        visits = stored(_visits(queries, tables, self.probes, cells))
+        entries, visits = _in_blocks(_entries(self.vectors, tables, cells), visits, capacity)
+        tile, rank = ("cell", "entry_block", "visit_block"), partial(_rank_candidates, self.k)
         found = entries.groupBy(*tile).cogroup(visits.groupBy(*tile)).applyInArrow(rank, MATCHES)
         merged = found.groupBy("query_id", "id").agg(F.min("distance").alias("distance"))
-        best = top_per_key(merged, ["query_id"], ["distance", "id"], k, "rank")
+        best = top_per_key(merged, ["query_id"], ["distance", "id"], self.k, "rank")
         return best.select("query_id", "rank", "id", "distance")
 
 
@@ -183,7 +190,8 @@ def _entries(vectors: DataFrame, tables: HashTables, cells: int) -> DataFrame:
     """Each vector once per table, with its bucket and that bucket's cell."""
 
     def buckets(batch: pa.Array) -> pa.Array:
-        return list_array(np.full(len(batch), TABLES), tables.buckets(_matrix(batch)).ravel())
+        found = tables.buckets(_matrix(batch))
+        return list_array(np.full(len(found), found.shape[1]), found.ravel())
 
     keys = F.arrow_udf(buckets, "array<long>")("vector")
     entries = vectors.select("id", "vector", F.explode(keys).alias("bucket"))
@@ -226,7 +234,7 @@ def _in_blocks(entries: DataFrame, visits: DataFrame, capacity: int) -> list[Dat
     ]
 
 
-def _rank_candidates(indexed: pa.Table, visiting: pa.Table, k: int) -> pa.Table:
+def _rank_candidates(k: int, indexed: pa.Table, visiting: pa.Table) -> pa.Table:
     """For each visiting query, the ``k`` nearest of the vectors in the buckets that it probes."""
     indexed = indexed.sort_by("bucket")
     ids, buckets = indexed["id"].to_numpy(), indexed["bucket"].to_numpy()
