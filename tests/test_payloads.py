@@ -100,3 +100,20 @@ def test_every_undecodable_payload_gets_its_reason(messages):
     assert {reason for _, reason in reasons} == {"empty", "malformed", "not_object"}
     for payload, reason in reasons:
         assert reason == parse_strictly(payload), payload
+
+
+def test_a_fraction_too_fine_for_a_double_is_still_cut_off(spark):
+    payloads = [('{"timestamp": 1709380859.99999999}',), ('{"timestamp": 1709380860, "a": 0.9999}',)]
+    parsed = parse_messages(spark.createDataFrame(payloads, "payload string"))
+    assert [row.event_time.second for row in parsed.collect()] == [59, 0]
+
+
+def test_objects_beyond_the_limits_of_spark_s_parser_are_set_aside_as_malformed(spark):
+    def outsized(depth, digits, letters):
+        members = (f'"a": {"[" * depth}{"]" * depth}', f'"a": {"1" * digits}', f'"{"a" * letters}": 1')
+        return [(f"{{{member}}}",) for member in members]
+
+    payloads = outsized(900, 1_000, 50_000) + outsized(1_200, 1_500, 60_000)
+    parsed = parse_messages(spark.createDataFrame(payloads, "payload string"))
+    reason = F.when(~F.col("is_decoded"), rejection_reason(F.col("payload")))
+    assert [row[0] for row in parsed.select(reason).collect()] == [None] * 3 + ["malformed"] * 3

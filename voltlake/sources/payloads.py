@@ -45,6 +45,7 @@ MEMBERS = (
     Member("humidity_%", "humidity_pct"),
     Member("electricity_price_gbp_per_kwh", "price_gbp"),
 )
+TIMESTAMP = MEMBERS[0]
 
 JSON_WHITESPACE = " \t\r\n"
 _CORRUPT = "_corrupt"
@@ -55,6 +56,8 @@ _STRICT = {
 }
 # from_json reads a value of any type into a string field. Such a value begins like this.
 _MAYBE_NO_STRING = r'^([-0-9\[{"]|true|false)'
+# Only a number with this in it can be so close below a whole second that a double rounds it up.
+_ALMOST_WHOLE = ".9999"
 
 
 def json_value(payload: Column) -> Column:
@@ -144,6 +147,7 @@ def _decode(payload: Column, members: Sequence[Member]) -> Column:
         for member in members:
             if member.kind == "string":
                 in_doubt |= attempt[member.name].rlike(_MAYBE_NO_STRING)
+        in_doubt |= (attempt[TIMESTAMP.name] % 1 == 0) & payload.contains(_ALMOST_WHOLE)
         return F.when(in_doubt, bind(json_event(payload), from_variant)).otherwise(attempt)
 
     schema = ddl({**{m.name: m.kind for m in members}, _CORRUPT: "string"})
@@ -152,7 +156,11 @@ def _decode(payload: Column, members: Sequence[Member]) -> Column:
 
 def _member_of(event: Column, member: Member) -> Column:
     value = F.try_variant_get(event, f"$['{member.name}']", "variant")
-    return F.when(is_of_kind(value, member.kind), value.try_cast(member.kind))
+    typed = value.try_cast(member.kind)
+    if member == TIMESTAMP:
+        # A variant holds up to 38 digits exactly, so the fraction is cut before any rounding.
+        typed = F.coalesce(value.try_cast("bigint").cast(member.kind), typed)
+    return F.when(is_of_kind(value, member.kind), typed)
 
 
 def _is_braced(text: Column) -> Column:
