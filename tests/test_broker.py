@@ -37,8 +37,10 @@ def test_messages_come_back_unchanged_from_broker_records(spark):
     assert from_records(kept).collect() == [(2, 9, NOON, *message) for message in sent]
 
 
-def test_published_samples_reach_the_gold_layer(spark, tmp_path, address):
+def test_samples_published_twice_reach_the_gold_layer_once(spark, tmp_path, warehouse, address):
     samples = [sample(1, 0), sample(2, 5, current_a=400.0), sample(3, 10, voltage_v=None)]
-    telemetry_publish(spark, write_archive(tmp_path, sensor_samples=samples), topic=address)
+    archive = write_archive(tmp_path, sensor_samples=samples)
+    for _ in range(2):
+        telemetry_publish(spark, archive, warehouse.root, topic=address)
     facts = gold_minute_fact_stream(spark, f"{address}&startingOffsets=earliest")
     assert facts.collect() == [(202403021200, NOON, 69.0, 3, None, None, 2)]

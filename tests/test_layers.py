@@ -12,7 +12,13 @@ from voltlake.plans.ingest.messages import layer_reconciliation
 from voltlake.plans.medallion import chain, streams
 from voltlake.plans.medallion.live import live_broker_to_database
 from voltlake.schemas import MESSAGES
-from voltlake.sinks.layers import MINUTE_FACTS, PRICE_SNAPSHOTS, SILVER, TIME_DIMENSION
+from voltlake.sinks.layers import (
+    MINUTE_FACTS,
+    MINUTE_TOTALS,
+    PRICE_SNAPSHOTS,
+    SILVER,
+    TIME_DIMENSION,
+)
 from voltlake.sources.archive import stream_table
 from voltlake.streaming.layers import start_layers
 from voltlake.streaming.runner import Runner, stop_all
@@ -41,7 +47,7 @@ def test_a_few_messages_worked_through_by_hand(spark, tmp_path, warehouse):
     assert by_key(silver, "kafka_offset", "event_timestamp") == {0: at(1), 1: at(60)}
     stamps = by_key(silver, "kafka_offset", "processed_timestamp").values()
     assert all(stamp > datetime(2025, 1, 1) for stamp in stamps)
-    assert sorted(warehouse.read(MINUTE_FACTS).collect()) == [
+    assert sorted(warehouse.read(MINUTE_FACTS).select(*MINUTE_TOTALS.columns).collect()) == [
         (202403021200, at(0), 455.0, 2, 10.0, 20.0, 2),
         (202403021201, at(60), 30.0, None, None, None, 1),
     ]

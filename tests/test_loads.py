@@ -26,6 +26,8 @@ MERGING_LOADS = (
     "price_snapshot_upsert",
     "star_schema_load",
     "time_dimension_insert_missing",
+    "warehouse_integrity_repair",
+    "warehouse_refresh_cycle",
 )
 
 
@@ -70,7 +72,7 @@ def test_an_increment_counts_once_even_if_its_ledger_entry_was_lost(
     untouched_day = Path(warehouse.path(increments.RUNNING_FACTS), "partition_date=2024-03-03")
     untouched_files = set(untouched_day.iterdir())
     with monkeypatch.context() as patch:
-        patch.setattr(ParquetWarehouse, "insert_missing", lambda *_: None)
+        patch.setattr(ParquetWarehouse, "upsert", lambda *_: None)
         load(spark, archive, warehouse.root)
     for _ in range(2):
         assert_as_defined(load(spark, archive, warehouse.root), load, archive)

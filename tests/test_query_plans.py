@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from voltlake.catalog import all_jobs
 from voltlake.operators.joins import join_dimension
 from voltlake.operators.ranking import top_per_key
 from voltlake.plans.facts.rollups import device_hourly_facts
@@ -40,6 +41,23 @@ def test_dropping_copies_and_looking_back_share_one_shuffle_and_sort(spark, awkw
     assert plan.count("Exchange ") == plan.count("Sort ") == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["price_history_scd2", "star_schema_load", "zone_star_load", "device_energy_cost"]
+)
+def test_the_readings_are_scanned_once_and_never_sorted(spark, awkward_dir, monkeypatch, name):
+    plans, frames = [], type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def noting_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frames, "checkpoint", noting_checkpoint)
+    plans.append(plan_of(all_jobs()[name](spark, awkward_dir)))
+    [plan] = (plan for plan in plans if "reading_id" in plan)
+    assert len(re.findall("FileScan.*reading_id", plan)) == 1 and "SortAggregate" not in plan
+
+
 def test_a_ranking_is_cut_short_before_its_shuffle(spark):
     ranked = top_per_key(spark.range(9).withColumn("key", F.col("id") % 2), ["key"], ["id"], 3, "n")
     assert re.search(r"(?s)Exchange .*WindowGroupLimit .*Partial", plan_of(ranked))

@@ -31,6 +31,8 @@ STREAMED_TABLES = {
     "reading_ingest_stream": "topic_messages",
     "price_history_stream": "topic_messages",
     "quality_metrics_stream": "topic_messages",
+    "topic_to_dashboard_stream": "topic_messages",
+    "bronze_json_profile": "topic_messages",
     "hourly_trend_stream": "meter_readings",
     "zone_fault_alert_stream": "meter_readings",
     "fault_classification_stream": "sensor_samples",
@@ -42,7 +44,8 @@ def run_in_two_parts(spark, job, table, source_dir, folder, warehouse):
     rows = read_rows(source_dir, table)
     rows.sort(key=lambda row: (row["received_at"], row.get("sample_id", 0)))
     half = len(rows) // 2
-    archive = write_archive(folder, meters=read_rows(source_dir, "meters"), **{table: rows[:half]})
+    registers = {name: read_rows(source_dir, name) for name in ("meters", "stored_locations")}
+    archive = write_archive(folder, **registers, **{table: rows[:half]})
     job(spark, archive, warehouse.root)
     forget_last_commits(warehouse.root)
     add_rows(archive, table, rows[half:])

@@ -37,6 +37,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as file:
+            return file.readAllBytes().decode()
+
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
@@ -48,6 +53,13 @@ class Location:
             file.write(content)
         self._rename(draft, self._path)
 
+    def settle(self, proposal: str) -> str:
+        """The text of a small file, which becomes ``proposal`` if there is no such file yet."""
+        if self.exists():
+            return self.text()
+        self.make_file(proposal.encode())
+        return proposal
+
     def move_to(self, target: "Location") -> None:
         """Rename the file or folder."""
         self._rename(self._path, target._path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voltlake.functions.common import rows_from
 
 MICROS_PER_SECOND = 1_000_000
+SECONDS_PER_MINUTE = 60
 # Devices are due to report this often.
 REPORTING_INTERVAL_SECONDS = 5
 # How far the watermark trails the newest event time.
@@ -87,6 +88,15 @@ def epoch_micros(time: Column | str) -> Column:
     return F.unix_micros(F.to_timestamp(time))
 
 
+def position(time: Column | str, row_id: str) -> Column:
+    """One number that orders rows by a time and then by a bigint id.
+
+    Spark can hash-aggregate by it, where a struct of the two would make it sort all rows.
+    """
+    ids_per_microsecond = F.expr(f"{2**64}BD")
+    return epoch_micros(time).cast("decimal(19,0)") * ids_per_microsecond + F.col(row_id)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from ``start`` to ``end``, with their fraction."""
     return (epoch_micros(end) - epoch_micros(start)) / MICROS_PER_SECOND

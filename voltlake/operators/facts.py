@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions.clock import calendar_fields, minute_id, window_start
+from voltlake.functions.clock import calendar_fields, minute_id, position, window_start
 from voltlake.functions.common import having
 from voltlake.operators.joins import with_zone
 from voltlake.schemas import MINUTE
@@ -82,14 +82,22 @@ def minute_facts(events: DataFrame, *extra: Column) -> DataFrame:
     return per_minute(events, *metrics(), *extra).select(minute_id(MINUTE).alias("time_id"), "*")
 
 
-def zone_facts(events: DataFrame, meters: DataFrame) -> DataFrame:
-    """One fact per grid zone and minute with events.
+def zone_partials(events: DataFrame, meters: DataFrame, priced: bool = False) -> DataFrame:
+    """The partial metrics per grid zone and minute; if ``priced``, also its closing reading.
 
     Each device's minutes are totalled first, so no device can make the join to its zone skewed.
     """
-    per_device = per_minute(events, *partial_metrics(), by=["device_id"])
-    totals = with_zone(per_device, meters).groupBy("grid_zone", MINUTE).agg(*merged_partials())
-    return totals.select("grid_zone", MINUTE, *finished_metrics())
+    closing = closing_reading() if priced else []
+    if priced:
+        events = with_price_position(events)
+    per_device = per_minute(events, *partial_metrics(), *closing, by=["device_id"])
+    per_zone = with_zone(per_device, meters).groupBy("grid_zone", MINUTE)
+    return per_zone.agg(*merged_partials(), *closing)
+
+
+def zone_facts(events: DataFrame, meters: DataFrame) -> DataFrame:
+    """One fact per grid zone and minute with events."""
+    return zone_partials(events, meters).select("grid_zone", MINUTE, *finished_metrics())
 
 
 def time_dimension(events: DataFrame, time: str = "event_time") -> DataFrame:
@@ -109,7 +117,15 @@ def price_snapshots(events: DataFrame) -> DataFrame:
     )
 
 
-def closing_price(*tie_breakers: str) -> Column:
-    """Aggregate: the price of the latest event that has one, ties going to the highest breakers."""
-    position = F.struct("event_time", *tie_breakers)
-    return F.max_by("price_gbp", F.when(having("price_gbp"), position))
+def with_price_position(readings: DataFrame) -> DataFrame:
+    """Add ``price_position``, which orders the readings that have a price by time and id."""
+    place = F.when(having("price_gbp"), position("event_time", "reading_id"))
+    return readings.withColumn("price_position", place)
+
+
+def closing_reading() -> list[Column]:
+    """Aggregates: price and position of the last reading. They can be applied to their result."""
+    return [
+        F.max_by("price_gbp", "price_position").alias("price_gbp"),
+        F.max("price_position").alias("price_position"),
+    ]

@@ -24,6 +24,15 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max_by, None)
 
 
+def lowest_id_per_key(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """Like :func:`first_per_key` by a unique id that is never null.
+
+    Each column is chosen by itself, so rows without texts or structs are hashed and not sorted.
+    """
+    values = (F.min_by(name, id_column).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*values)
+
+
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],

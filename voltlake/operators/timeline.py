@@ -46,14 +46,13 @@ class Timeline:
         This counts and samples the rows at once, and annotating reads them again. Pass a table
         or a materialized result, and apply filters and costly steps to the timeline afterwards.
         """
-        if not keys:
-            keys = [WHOLE_TABLE]
-            rows = rows.select("*", computed_once(F.lit(0)).alias(WHOLE_TABLE))
+        rows, keys = _keyed(rows, keys)
         return cls(tuple(keys), tuple(order), *cut_large_keys(rows, keys, order))
 
     @classmethod
     def uncut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """For keys known to be small, such as those with one row per minute of the calendar."""
+        rows, keys = _keyed(rows, keys)
         return cls(tuple(keys), tuple(order), *in_one_piece(rows))
 
     @property
@@ -135,6 +134,12 @@ class Timeline:
         )
 
 
+def _keyed(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+    if keys:
+        return rows, keys
+    return rows.select("*", computed_once(F.lit(0)).alias(WHOLE_TABLE)), [WHOLE_TABLE]
+
+
 def with_serial(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number all rows in ``order`` without gaps, starting behind ``after``."""
     numbered = Timeline.of(rows, [], order).annotate(**{name: row_number()}).frame()

@@ -15,26 +15,26 @@ def supersede(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Da
 
 
 def overlay(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], id_column: str, version: str
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], fixed: Sequence[str], version: str
 ) -> DataFrame:
-    """One row per key: its highest version, nulls included, under the id that it was stored with.
+    """One row per key: its highest version, nulls included, with its stored ``fixed`` columns.
 
     A stored row remembers in ``version`` which incoming row it took last, or null if none. That
     makes the merge repeatable, in any order of the incoming rows. Stored keys must be distinct.
     This is one aggregation and no join, so a key with very many versions shrinks early.
     """
-    values = [name for name in stored.columns if name not in (*keys, id_column)]
+    values = [name for name in stored.columns if name not in (*keys, *fixed)]
     # Inside a struct a null version counts as the lowest, where ``max_by`` would skip a bare one.
     newest = F.max_by(F.struct(*values), F.struct(version)).alias("_newest")
     both = stored.unionByName(incoming, allowMissingColumns=True)
-    merged = both.groupBy(*keys).agg(F.max(id_column).alias(id_column), newest)
-    return merged.select(*keys, id_column, "_newest.*")
+    merged = both.groupBy(*keys).agg(*(F.max(name).alias(name) for name in fixed), newest)
+    return merged.select(*keys, *fixed, "_newest.*")
 
 
 def merge_action(id_column: str, version: str) -> Column:
     """What merging did to a row: ``inserted``, ``updated`` or ``kept``."""
     return (
-        F.when(F.col(id_column).isNull(), "inserted")
-        .when(F.col(version).isNotNull(), "updated")
-        .otherwise("kept")
+        F.when(F.col(version).isNull(), "kept")
+        .when(F.col(id_column).isNull(), "inserted")
+        .otherwise("updated")
     )

@@ -50,15 +50,23 @@ def dashboard_refresh(
     Power is shown as the plain mean of the minutes and as the mean weighted by their events. The
     alert is on if any fact in scope reached blackout risk.
     """
-    facts = read_facts(spark, data_dir, start, end)
+    tiles = headline_tiles(read_facts(spark, data_dir, start, end))
+    return ParquetWarehouse(spark, warehouse_dir).store(TILES, tiles)
+
+
+def headline_tiles(facts: DataFrame) -> DataFrame:
+    """The tiles of :func:`dashboard_refresh` for any table of facts."""
     recent_after = facts.select(F.max(MINUTE) - F.make_dt_interval(F.lit(RECENT_DAYS))).scalar()
     scopes = {"all": F.lit(True), f"last_{RECENT_DAYS}_days": F.col("is_recent")}
     totals = facts.withColumn("is_recent", F.col(MINUTE) > recent_after).select(
         *(_tile(scope, covered).alias(scope) for scope, covered in scopes.items())
     )
-    tiles = totals.select(F.inline(F.array(*scopes)))
-    alert = F.coalesce(F.col("max_fault_num") >= BLACKOUT_RISK, F.lit(False))
-    return ParquetWarehouse(spark, warehouse_dir).store(TILES, tiles.withColumn("alert", alert))
+    return totals.select(F.inline(F.array(*scopes))).withColumn("alert", is_alert())
+
+
+def is_alert() -> Column:
+    """Whether ``max_fault_num`` is known to have reached blackout risk."""
+    return F.coalesce(F.col("max_fault_num") >= BLACKOUT_RISK, F.lit(False))
 
 
 def kpi_trend(
@@ -102,7 +110,7 @@ def hourly_trend_stream(
 ) -> DataFrame:
     """Keep stored minute facts and their hourly roll-up in step, however late a reading comes."""
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    runner = Runner.beside(warehouse, continuous)
+    runner = Runner.beside(warehouse, continuous, data_dir)
     readings = stream_table(spark, data_dir, "meter_readings")
     start_hourly_trend(readings, warehouse, runner).awaitTermination()
     return warehouse.read(TREND_HOURS)

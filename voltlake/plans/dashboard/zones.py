@@ -8,7 +8,7 @@ from voltlake.functions.common import having, percentage
 from voltlake.functions.faults import BLACKOUT_RISK, NORMAL, reports_known_fault
 from voltlake.functions.validity import is_valid
 from voltlake.operators.joins import join_dimension, with_zone
-from voltlake.operators.ranking import first_per_key, top_per_key
+from voltlake.operators.ranking import lowest_id_per_key, top_per_key
 from voltlake.sources.archive import read_table
 from voltlake.sources.feeds import read_readings, valid_readings
 
@@ -47,7 +47,7 @@ def zone_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(is_valid(), F.col("power_kw")).alias("power_kw"),
         (is_valid() & (F.col("fault_num") > NORMAL)).alias("is_fault"),
     )
-    readings = first_per_key(scored, ["event_time", "device_id"], ["reading_id"])
+    readings = lowest_id_per_key(scored, ["event_time", "device_id"], "reading_id")
     # The least of these is the highest power and, among equals, the earliest.
     peak = F.struct((-F.col("power_kw")).alias("rank"), "event_time", "power_kw")
     device_days = readings.groupBy("device_id", F.to_date("event_time").alias("event_date")).agg(

@@ -67,12 +67,17 @@ def location_history_repair(
     Every version stays under its id, so no fact loses its location. A zone whose last version was
     closed stays retired, and a row without a zone or a start is left as it is.
     """
-    archived, has_key = read_table(spark, data_dir, "stored_locations"), having(*NATURAL_KEY)
-    mended = mend_intervals(archived.where(has_key), ["grid_zone"], "location_id")
-    repaired = mended.unionByName(archived.where(~has_key))
+    repaired = mended_locations(read_table(spark, data_dir, "stored_locations"))
     return ParquetWarehouse(spark, warehouse_dir).store(REPAIRED_LOCATIONS, repaired)
 
 
+def mended_locations(locations: DataFrame) -> DataFrame:
+    """The rows that :func:`location_history_repair` stores, for any location dimension."""
+    has_key = having(*NATURAL_KEY)
+    mended = mend_intervals(locations.where(has_key), ["grid_zone"], "location_id")
+    return mended.unionByName(locations.where(~has_key))
+
+
 def _zone_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_table(spark, data_dir, "zone_changes").withColumnRenamed("changed_at", EFFECTIVE)
     return changes.where(having(*NATURAL_KEY))

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.common import having
-from voltlake.operators.facts import closing_price, per_minute, price_snapshots
+from voltlake.operators.facts import (
+    closing_reading,
+    per_minute,
+    price_snapshots,
+    with_price_position,
+)
 from voltlake.operators.lookups import following, row_count, row_number
 from voltlake.operators.ranking import last_per_key
 from voltlake.operators.timeline import Timeline
@@ -52,7 +57,7 @@ def price_snapshot_upsert(
     warehouse.seed(MERGED_SNAPSHOTS, last_per_key(archived, key, ["price_id"]))
 
     seen = price_snapshots(read_readings(spark, data_dir)).withColumn("was_observed", F.lit(True))
-    seen_wins = partial(overlay, keys=key, id_column="price_id", version="was_observed")
+    seen_wins = partial(overlay, keys=key, fixed=["price_id"], version="was_observed")
     warehouse.merge(MERGED_SNAPSHOTS, seen, seen_wins)
 
     action = merge_action("price_id", "was_observed").alias("action")
@@ -68,8 +73,8 @@ def price_history_scd2(
     A minute's price is that of its latest reading. Minutes without one don't end a version.
     """
     readings = read_readings(spark, data_dir, "price_gbp")
-    minutes = per_minute(readings, closing_price("reading_id").alias("price_value"))
-    observed = materialize(minutes.withColumnRenamed(MINUTE, EFFECTIVE))
+    minutes = per_minute(with_price_position(readings), *closing_reading())
+    observed = materialize(minutes.select(MINUTE, "price_gbp").toDF(EFFECTIVE, "price_value"))
     history = version_history(observed, [], "price_value", price_id=row_number())
     stored = ParquetWarehouse(spark, warehouse_dir).store(PRICE_HISTORY, history)
     return stored.select(EFFECTIVE, "price_id", *VERSION_COLUMNS)
@@ -100,18 +105,22 @@ def price_history_repair(
     Only each row's price and start are trusted. Of rows that start together the last stored
     counts, and a row that repeats the price before it is dropped.
     """
-    versions = read_star(spark, data_dir, "stored_prices").where(having("price_value"))
-    trusted = versions.select("price_id", "price_value", EFFECTIVE)
-    history = version_history(trusted, [], "price_value", tie_breaker="price_id")
+    history = mended_prices(read_star(spark, data_dir, "stored_prices"))
     return ParquetWarehouse(spark, warehouse_dir).store(REPAIRED_PRICES, history)
 
 
+def mended_prices(prices: DataFrame) -> DataFrame:
+    """The rows that :func:`price_history_repair` stores, for any price dimension."""
+    trusted = prices.where(having("price_value")).select("price_id", "price_value", EFFECTIVE)
+    return version_history(trusted, [], "price_value", tie_breaker="price_id")
+
+
 def price_history_stream(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, continuous: bool = False
 ) -> DataFrame:
     """Maintain the price history from the topic; a late event may split or join old versions."""
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    runner = Runner.beside(warehouse, continuous)
+    runner = Runner.beside(warehouse, continuous, data_dir)
     messages = stream_messages(spark, data_dir)
     start_price_history(messages, warehouse, runner).awaitTermination()
     return warehouse.read(LIVE_PRICE_HISTORY).select(EFFECTIVE, *VERSION_COLUMNS)

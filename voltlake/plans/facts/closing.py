@@ -1,6 +1,7 @@
 """Minute facts that are final: written once, when the watermark closes their minute."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +10,13 @@ from voltlake.operators.facts import METRIC_INPUTS
 from voltlake.schemas import FACT_METRICS, MINUTE
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
-from voltlake.sources.feeds import read_readings
-from voltlake.streaming.minutes import CLOSED_MINUTES, late_input, start_closed_minutes
+from voltlake.sources.feeds import ARRIVAL_ORDER, read_readings
+from voltlake.streaming.minutes import (
+    CLOSED_MINUTES,
+    late_input,
+    start_closed_minutes,
+    timely_readings,
+)
 from voltlake.streaming.replay import Replay
 from voltlake.streaming.runner import Runner
 
@@ -28,14 +34,18 @@ def closed_minute_fact_stream(
 ) -> DataFrame:
     """Replay the readings in arrival order, and append each minute's fact when it closes.
 
-    A closed minute is never revised. When the job ends, the readings that came too late for
-    theirs are counted in the table ``late_input`` and in the log.
+    A closed minute is never revised. A reading is dropped exactly if those that arrived before it
+    had closed its minute, whatever the size of the table or the cluster. When the job ends, the
+    dropped readings are counted in the table ``late_input`` and in the log.
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    runner = Runner.beside(warehouse)
-    replay = Replay(warehouse, CLOSED_MINUTES.name, data_dir, "meter_readings", METRIC_INPUTS)
+    columns = (*METRIC_INPUTS, *ARRIVAL_ORDER)
+    timely = partial(timely_readings, warehouse, delay_seconds)
+    replay = Replay(
+        warehouse, CLOSED_MINUTES.name, data_dir, "meter_readings", columns, admit=timely
+    )
     for readings in replay.steps(continuous):
-        start_closed_minutes(readings, warehouse, runner, delay_seconds).awaitTermination()
+        start_closed_minutes(readings, warehouse, replay.runner(), delay_seconds).awaitTermination()
 
     facts = warehouse.read(CLOSED_MINUTES)
     late = late_input(read_readings(spark, data_dir), facts, delay_seconds)

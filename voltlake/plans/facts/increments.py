@@ -1,14 +1,15 @@
 """Minute facts kept current by daily loads.
 
-Means can't be merged, so the table stores sums and counts. Each minute also lists the increments
-that it contains, which keeps a load harmless that was merged but never reached the ledger.
+Means can't be merged, so each increment stores its own share of sums and counts per minute. Loading
+it again replaces that share, whether nothing has changed or its day has grown since.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlake.functions.clock import minute_id
 from voltlake.operators.facts import (
     PARTIAL_METRICS,
     finished_metrics,
@@ -18,22 +19,23 @@ from voltlake.operators.facts import (
 )
 from voltlake.schemas import MINUTE, TIME
 from voltlake.session import materialize
+from voltlake.sinks.layers import MINUTE_FACTS
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
 from voltlake.sources.feeds import read_readings
 
 RUNNING_FACTS = Table(
     "fact_running_totals",
-    {MINUTE: TIME, **PARTIAL_METRICS, "load_dates": "array<date>"},
-    key=(MINUTE,),
+    {MINUTE: TIME, "load_date": "date", **PARTIAL_METRICS},
+    key=(MINUTE, "load_date"),
     date_sql=MINUTE,
+    per_load=True,
     regroup=False,
 )
 LEDGER = Table(
     "loaded_increments",
     {"load_date": "date", "minutes": "bigint", "readings": "bigint"},
     key=("load_date",),
-    per_load=True,
 )
 
 
@@ -42,43 +44,41 @@ def incremental_fact_load(
 ) -> DataFrame:
     """Merge the readings into the stored minute facts, one day of arrival at a time.
 
-    Days that the ledger lists are not loaded again, so pass the last complete day as ``through``
-    while the archive still grows. One scan of the archive serves all pending days.
+    A day up to ``through`` is loaded unless the ledger lists it with as many readings as the
+    archive has now. So a day that was still growing is put right by the next run.
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    # Dates go to Spark as text, which no conversion between calendars can shift.
-    loaded = [str(entry.load_date) for entry in warehouse.read(LEDGER).collect()]
-    arrival = F.to_date("received_at")
-    is_pending = (arrival <= str(through)) & ~arrival.isin(loaded)
-    pending = read_readings(spark, data_dir).where(is_pending)
-    partials = materialize(per_minute(pending, *partial_metrics(), by=[arrival.alias("load_date")]))
+    readings = read_readings(spark, data_dir, "event_time")
+    arrivals = readings.withColumn("load_date", F.to_date("received_at"))
+    # Dates pass through Python as text, which no conversion between calendars can shift.
+    if pending := _pending_dates(warehouse, arrivals.where(F.col("load_date") <= str(through))):
+        _load(warehouse, arrivals, pending)
+    return _facts(warehouse.read(RUNNING_FACTS))
+
+
+def _pending_dates(warehouse: ParquetWarehouse, arrivals: DataFrame) -> list[str]:
+    warehouse.recover(LEDGER)
+    archived = arrivals.groupBy("load_date").agg(F.count("*").alias("readings"))
+    changed = archived.join(warehouse.read(LEDGER), ["load_date", "readings"], "left_anti")
+    dates = changed.orderBy("load_date").select(F.col("load_date").cast("string"))
+    return [day for (day,) in dates.collect()]
 
-    increments = partials.groupBy("load_date").agg(
-        F.collect_set(F.to_date(MINUTE).cast("string")).alias("days"),
-        F.count("*").alias("minutes"),
-        F.sum("event_count").alias("readings"),
-    )
-    for load_date, days in sorted(increments.select("load_date", "days").collect()):
-        increment = partials.where(F.col("load_date") == str(load_date))
-        warehouse.merge(RUNNING_FACTS, increment, add_increment, days)
-    warehouse.insert_missing(LEDGER, increments)
 
-    return warehouse.read(RUNNING_FACTS).select(
-        MINUTE,
-        *finished_metrics(),
-        F.size("load_dates").alias("load_count"),
-        F.array_max("load_dates").alias("last_load_date"),
-    )
+def _load(warehouse: ParquetWarehouse, arrivals: DataFrame, dates: list[str]) -> None:
+    """One scan serves all the dates, and its range lets Parquet skip the others."""
+    is_due = F.col("received_at").between(dates[0], f"{dates[-1]} 23:59:59.999999")
+    due = arrivals.where(is_due & F.col("load_date").isin(dates))
+    shares = materialize(per_minute(due, *partial_metrics(), by=["load_date"]))
+    for day in dates:
+        warehouse.append(RUNNING_FACTS, shares.where(F.col("load_date") == day), day)
 
+    touched = warehouse.read_beside(RUNNING_FACTS, shares).join(shares, MINUTE, "left_semi")
+    warehouse.upsert(MINUTE_FACTS, _facts(touched).withColumn("time_id", minute_id(MINUTE)))
+    totals = F.count("*").alias("minutes"), F.sum("event_count").alias("readings")
+    warehouse.upsert(LEDGER, shares.groupBy("load_date").agg(*totals))
 
-def add_increment(stored: DataFrame, partials: DataFrame) -> DataFrame:
-    """Add the partial metrics of one ``load_date`` to the minutes that don't contain it yet."""
-    both = stored.unionByName(partials, allowMissingColumns=True)
-    # A minute has at most two rows here: the stored one and that of the increment.
-    contained = F.max("load_dates").over(Window.partitionBy(MINUTE))
-    is_repeat = F.coalesce(F.array_contains(contained, F.col("load_date")), F.lit(False))
-    counted = both.withColumn("is_repeat", is_repeat).where("NOT is_repeat")
 
-    dates = F.collect_list(F.coalesce("load_dates", F.array("load_date")))
-    load_dates = F.sort_array(F.flatten(dates)).alias("load_dates")
-    return counted.groupBy(MINUTE).agg(*merged_partials(), load_dates)
+def _facts(shares: DataFrame) -> DataFrame:
+    loads = F.count("*").cast("int").alias("load_count"), F.max("load_date").alias("last_load_date")
+    merged = shares.groupBy(MINUTE).agg(*merged_partials(), *loads)
+    return merged.select(MINUTE, *finished_metrics(), "load_count", "last_load_date")

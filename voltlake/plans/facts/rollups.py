@@ -9,8 +9,8 @@ from voltlake.functions.clock import in_range, window_start
 from voltlake.functions.common import having
 from voltlake.operators.facts import metrics, minute_facts, zone_facts
 from voltlake.operators.versions import EFFECTIVE, as_of_minute
-from voltlake.schemas import FACT_METRICS, MINUTE, TIME
-from voltlake.sinks.layers import MINUTE_FACTS
+from voltlake.schemas import FACT_METRICS, MINUTE
+from voltlake.sinks.layers import LOCATION_FACTS
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sources.archive import read_table
 from voltlake.sources.feeds import read_readings, valid_readings
@@ -19,16 +19,8 @@ from voltlake.sources.feeds import read_readings, valid_readings
 PLACEHOLDER_KEY = "1"
 
 BACKFILLED_FACTS = replace(
-    MINUTE_FACTS,
-    name="fact_backfill",
-    columns={
-        "time_id": "bigint",
-        MINUTE: TIME,
-        "location_id": "bigint",
-        "price_id": "bigint",
-        **FACT_METRICS,
-    },
-    defaults={"location_id": PLACEHOLDER_KEY, "price_id": PLACEHOLDER_KEY},
+    LOCATION_FACTS,
+    defaults=LOCATION_FACTS.defaults | dict.fromkeys(["location_id", "price_id"], PLACEHOLDER_KEY),
 )
 
 
@@ -41,11 +33,15 @@ def minute_fact_backfill(
 ) -> DataFrame:
     """Rebuild the network's one-minute facts from the archive, plausible or not.
 
-    The table is partitioned by day. A run replaces the days for which the archive has readings,
-    from ``start`` up to, not including, ``end``, and leaves all others alone.
+    The fact table is partitioned by day. A run replaces the days for which the archive has
+    readings, from ``start`` up to, not including, ``end``, and leaves all others alone.
     """
     facts = minute_facts(read_readings(spark, data_dir).where(in_range("event_time", start, end)))
-    return ParquetWarehouse(spark, warehouse_dir).store(BACKFILLED_FACTS, facts)
+    warehouse = ParquetWarehouse(spark, warehouse_dir)
+    warehouse.recover(BACKFILLED_FACTS)
+    warehouse.replace(BACKFILLED_FACTS, facts)
+    stored = warehouse.read(BACKFILLED_FACTS)
+    return stored.select("time_id", MINUTE, "location_id", "price_id", *FACT_METRICS)
 
 
 def device_hourly_facts(spark: SparkSession, data_dir: str) -> DataFrame:

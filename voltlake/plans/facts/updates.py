@@ -1,27 +1,42 @@
-"""Applying corrected fact rows to the stored fact table."""
-
-from functools import partial
+"""Applying corrected and backfilled fact rows to the stored fact table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from voltlake.filesystem import Location
 from voltlake.functions.common import having
+from voltlake.operators.facts import minute_facts
+from voltlake.operators.joins import union_all
 from voltlake.operators.ranking import last_per_key
 from voltlake.operators.upserts import merge_action, overlay
+from voltlake.plans.dashboard.tiles import dashboard_refresh, is_alert
+from voltlake.plans.facts.rollups import BACKFILLED_FACTS
 from voltlake.schemas import FACT_METRICS, MINUTE, SCHEMAS
+from voltlake.session import materialize
+from voltlake.sinks.layers import LOCATION_FACTS
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
-from voltlake.sources.archive import read_table
+from voltlake.sources.archive import read_table, table_path
+from voltlake.sources.feeds import read_readings
+from voltlake.sources.star import DIMENSION_TABLES
 
-KEY = ("location_id", MINUTE)
+KEY = LOCATION_FACTS.key
 
-LOCATION_FACTS = Table(
-    "fact_location_metrics",
-    {**SCHEMAS["stored_facts"], "update_id": "bigint"},
-    key=KEY,
-    date_sql=MINUTE,
-    defaults={"update_id": "null"},
+UNKEYED_FACTS = Table("fact_rows_without_key", {**SCHEMAS["stored_facts"], "update_id": "bigint"})
+STAGE_TOTALS = Table(
+    "refresh_stage_totals",
+    {
+        "stage": "string",
+        "fact_date": "date",
+        "fact_rows": "bigint",
+        "avg_power_kw": "double",
+        "total_solar_generated": "double",
+        "max_fault_num": "int",
+        "event_count": "bigint",
+        "alert": "boolean",
+    },
+    key=("stage", "fact_date"),
 )
-UNKEYED_FACTS = Table("fact_rows_without_key", LOCATION_FACTS.columns)
 
 
 def fact_upsert_merge(
@@ -29,20 +44,84 @@ def fact_upsert_merge(
 ) -> DataFrame:
     """Upsert the pending fact rows by location and minute; the highest ``update_id`` wins.
 
-    The first run copies the archived facts into the warehouse, where the highest ``fact_id``
-    stands for a repeated key. Only days with updates are rewritten. Rows of either source with a
-    null in their key are set aside in a table of their own.
+    A warehouse without facts first gets a copy of the archived star schema, where the highest
+    ``fact_id`` stands for a repeated key. Only days with updates are rewritten. Rows of either
+    source with a null in their key are set aside in a table of their own.
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    facts = read_table(spark, data_dir, "stored_facts")
-    updates = read_table(spark, data_dir, "fact_updates")
+    if warehouse.is_empty(LOCATION_FACTS):
+        _copy_dimensions(warehouse, data_dir)
+    warehouse.seed(LOCATION_FACTS, _archived_facts(spark, data_dir))
+    apply_corrections(warehouse, data_dir)
+
+    action = merge_action("fact_id", "update_id").alias("action")
+    merged = warehouse.read(LOCATION_FACTS).where(having(*KEY))
+    return merged.select(*KEY, "fact_id", "time_id", "price_id", *FACT_METRICS, action)
+
+
+def warehouse_refresh_cycle(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load, correct and backfill the fact table, and refresh the dashboard after each stage.
+
+    Returns the table's totals per day as each stage left it. The first stage replaces the whole
+    table, so a rerun goes through the same states.
+    """
+    warehouse = ParquetWarehouse(spark, warehouse_dir)
+    stages = {"loaded": load_archive, "corrected": apply_corrections, "backfilled": add_backfill}
+    totals = []
+    for name, stage in stages.items():
+        stage(warehouse, data_dir)
+        dashboard_refresh(spark, warehouse.root, warehouse.root)
+        totals.append(materialize(_daily_totals(warehouse).withColumn("stage", F.lit(name))))
+    return warehouse.store(STAGE_TOTALS, union_all(totals))
+
+
+def load_archive(warehouse: ParquetWarehouse, data_dir: str) -> None:
+    """Replace the star schema with the archived one, with one fact per complete key."""
+    _copy_dimensions(warehouse, data_dir)
+    warehouse.store(LOCATION_FACTS, _archived_facts(warehouse.spark, data_dir))
 
+
+def apply_corrections(warehouse: ParquetWarehouse, data_dir: str) -> None:
+    """Merge the pending fact rows, and set aside those and the archived ones without a key."""
+    facts = read_table(warehouse.spark, data_dir, "stored_facts")
+    updates = read_table(warehouse.spark, data_dir, "fact_updates")
     unkeyed = facts.unionByName(updates, allowMissingColumns=True).where(~having(*KEY))
     warehouse.replace(UNKEYED_FACTS, unkeyed)
-    warehouse.seed(LOCATION_FACTS, last_per_key(facts.where(having(*KEY)), KEY, ["fact_id"]))
-    newest_wins = partial(overlay, keys=KEY, id_column="fact_id", version="update_id")
-    warehouse.merge(LOCATION_FACTS, updates.where(having(*KEY)), newest_wins)
+    warehouse.merge(LOCATION_FACTS, updates.where(having(*KEY)), _newest_wins)
 
-    action = merge_action("fact_id", "update_id").alias("action")
-    merged = warehouse.read(LOCATION_FACTS)
-    return merged.select(*KEY, "fact_id", "time_id", "price_id", *FACT_METRICS, action)
+
+def add_backfill(warehouse: ParquetWarehouse, data_dir: str) -> None:
+    """Upsert a network-wide fact for each minute with readings, under the placeholder location."""
+    warehouse.upsert(BACKFILLED_FACTS, minute_facts(read_readings(warehouse.spark, data_dir)))
+
+
+def _archived_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    keyed = read_table(spark, data_dir, "stored_facts").where(having(*KEY))
+    return last_per_key(keyed, KEY, ["fact_id"])
+
+
+def _copy_dimensions(warehouse: ParquetWarehouse, data_dir: str) -> None:
+    """Archived facts point to archived dimensions, so these come along where there are any."""
+    for name, table in DIMENSION_TABLES.items():
+        if Location(warehouse.spark, table_path(data_dir, name)).exists():
+            warehouse.store(table, read_table(warehouse.spark, data_dir, name))
+
+
+def _newest_wins(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Other loads store facts without a location. No update can mean those, so they stay."""
+    is_keyed = having(*KEY)
+    merged = overlay(stored.where(is_keyed), updates, KEY, ["fact_id", "grid_zone"], "update_id")
+    return merged.unionByName(stored.where(~is_keyed))
+
+
+def _daily_totals(warehouse: ParquetWarehouse) -> DataFrame:
+    days = warehouse.read(LOCATION_FACTS).groupBy(F.to_date(MINUTE).alias("fact_date"))
+    return days.agg(
+        F.count("*").alias("fact_rows"),
+        F.avg("avg_power_kw").alias("avg_power_kw"),
+        F.sum("total_solar_generated").alias("total_solar_generated"),
+        F.max("max_fault_num").alias("max_fault_num"),
+        F.sum("event_count").alias("event_count"),
+    ).withColumn("alert", is_alert())

@@ -17,7 +17,6 @@ from voltlake.streaming.devices import (
     start_fault_classification,
 )
 from voltlake.streaming.replay import Replay
-from voltlake.streaming.runner import Runner
 
 VERDICT_COLUMNS = ("sample_id", "device_id", "fault_num", "fault_indicator")
 
@@ -51,7 +50,8 @@ def fault_classification_stream(
     consumer = CLASSIFIED_SAMPLES.name
     replay = Replay(warehouse, consumer, data_dir, "sensor_samples", CLASSIFIER_INPUTS)
     for samples in replay.steps(continuous):
-        start_fault_classification(samples, warehouse, Runner.beside(warehouse)).awaitTermination()
+        query = start_fault_classification(samples, warehouse, replay.runner(), replay.released)
+        query.awaitTermination()
     return warehouse.read(CLASSIFIED_SAMPLES).select(*VERDICT_COLUMNS)
 
 

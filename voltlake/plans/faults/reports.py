@@ -13,6 +13,7 @@ from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sources.archive import read_table, stream_table
 from voltlake.sources.feeds import read_readings, reading_timeline
 from voltlake.streaming.monitoring import ZONE_ALERTS, start_zone_alerts
+from voltlake.streaming.revisions import Revisions
 from voltlake.streaming.runner import Runner
 
 HOURS_PER_DAY = 24
@@ -90,8 +91,8 @@ def zone_fault_alert_stream(
 ) -> DataFrame:
     """Keep one stored alert per zone and minute in which a device reports blackout risk."""
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    runner = Runner.beside(warehouse, continuous)
+    runner = Runner.beside(warehouse, continuous, data_dir)
     readings = stream_table(spark, data_dir, "meter_readings")
     meters = read_table(spark, data_dir, "meters")
     start_zone_alerts(readings, meters, warehouse, runner).awaitTermination()
-    return warehouse.read(ZONE_ALERTS).drop("last_load")
+    return Revisions(warehouse, ZONE_ALERTS).current()

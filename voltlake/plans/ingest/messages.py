@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from voltlake.errors import IntegrityError
 from voltlake.functions.common import having
 from voltlake.functions.validity import CHECKED_COLUMNS, is_valid
-from voltlake.operators.ranking import last_per_key
 from voltlake.schemas import MEASUREMENTS
 from voltlake.sinks.layers import POSITION
 from voltlake.sinks.parquet import ParquetWarehouse
@@ -14,7 +13,7 @@ from voltlake.sinks.table import Table
 from voltlake.sources.archive import read_messages, read_table
 from voltlake.sources.feeds import stream_messages
 from voltlake.sources.payloads import decode_messages, parse_messages, rejection_reason
-from voltlake.streaming.monitoring import INGEST_TOTALS, start_ingest_totals
+from voltlake.streaming.monitoring import LATEST_TOTALS, start_ingest_totals
 from voltlake.streaming.readings import start_reading_archive
 from voltlake.streaming.runner import Runner
 
@@ -43,7 +42,7 @@ def reading_ingest_stream(
     The warehouse gets a table ``meter_readings``, and can then be given to them as a data folder.
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    runner = Runner.beside(warehouse, continuous)
+    runner = Runner.beside(warehouse, continuous, data_dir)
     messages = stream_messages(spark, data_dir)
     start_reading_archive(messages, warehouse.root, runner).awaitTermination()
     return read_table(spark, warehouse.root, "meter_readings")
@@ -96,8 +95,7 @@ def quality_metrics_stream(
     The running totals are recorded after every batch; the latest ones are returned.
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    runner = Runner.beside(warehouse, continuous)
+    runner = Runner.beside(warehouse, continuous, data_dir)
     messages = stream_messages(spark, data_dir)
     start_ingest_totals(messages, warehouse, runner).awaitTermination()
-    latest = last_per_key(warehouse.read(INGEST_TOTALS), ["kafka_partition"], ["batch_id"])
-    return latest.drop("batch_id")
+    return warehouse.read(LATEST_TOTALS).drop("batch_id")

@@ -14,7 +14,7 @@ from voltlake.operators.classification import classify_samples
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
 from voltlake.sources.broker import Topic
-from voltlake.sources.feeds import distinct_samples, sample_timeline
+from voltlake.sources.feeds import distinct_samples, sample_timeline, source_identity
 from voltlake.sources.payloads import decode_messages, encode_event
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,12 @@ OUTBOX = Table(
     },
     key=("sample_id",),
 )
+DELIVERIES = Table(
+    "delivered_samples",
+    {"topic": "string", "sample_id": "bigint"},
+    key=("topic", "sample_id"),
+    per_load=True,
+)
 PUBLISH_REPORTS = Table(
     "publish_reports",
     {"run": "string", "sent": "bigint", "not_sent": "bigint", "error_rate_pct": "double"},
@@ -43,18 +49,19 @@ def telemetry_publish(
 ) -> DataFrame:
     """Send one JSON event, with derived power values and fault class, per complete sample.
 
-    Events go to the ``kafka://`` address in ``topic`` or else, one per line, to a new folder below
-    the warehouse's ``outgoing``. Samples without a time, voltage, current or power factor can't be
-    sent; each run stores and logs their share as its error rate.
+    Events go to the ``kafka://`` address in ``topic``, unless an earlier run has delivered them.
+    Without a topic they replace, one per line, the warehouse's folder ``outgoing/telemetry``.
+    Samples without a time, voltage, current or power factor can't be sent; each run stores and logs
+    their share as its error rate.
     """
     warehouse, run = ParquetWarehouse(spark, warehouse_dir), uuid.uuid4().hex
     samples = classify_samples(sample_timeline(spark, data_dir, *electrical.POWER_INPUTS))
     messages = warehouse.store(OUTBOX, samples.withColumn("payload", sample_payload()))
     sent = messages.count()
     if topic:
-        Topic.at(topic).send(messages)
+        _send_to_topic(messages, topic, warehouse)
     else:
-        _send_to_folder(messages, f"{warehouse.root}/outgoing/{run}", sent)
+        _send_to_folder(messages, f"{warehouse.root}/outgoing/telemetry", sent)
 
     needed = ("sampled_at", *electrical.POWER_INPUTS)
     not_sent = distinct_samples(spark, data_dir, *needed).where(~having(*needed)).count()
@@ -82,9 +89,17 @@ def sample_payload() -> Column:
     )
 
 
+def _send_to_topic(messages: DataFrame, address: str, warehouse: ParquetWarehouse) -> None:
+    """Only a crash between sending and recording makes the next run send a message again."""
+    addressed = messages.withColumn("topic", F.lit(source_identity(warehouse.spark, address)))
+    new = addressed.join(warehouse.read(DELIVERIES), list(DELIVERIES.key), "left_anti")
+    Topic.at(address).send(new)
+    warehouse.append(DELIVERIES, new, uuid.uuid4().hex)
+
+
 def _send_to_folder(messages: DataFrame, folder: str, expected: int) -> None:
     """Write the payloads as lines of UTF-8, and check that a consumer can decode them all."""
-    messages.select("payload").write.text(folder)
+    messages.select("payload").write.mode("overwrite").text(folder)
     decodable = decode_messages(messages.sparkSession.read.text(folder).toDF("payload"), ()).count()
     if decodable != expected:
         raise IntegrityError(f"Only {decodable} of {expected} messages in {folder} decode.")

@@ -4,15 +4,13 @@ Unlike the streamed layers, whose gold counts every event, this gold only sees p
 and a message that was sent again counts once.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.validity import failed_rules, is_valid
 from voltlake.operators.facts import minute_facts
 from voltlake.schemas import MEASUREMENTS, TIME
-from voltlake.sinks.layers import MINUTE_FACTS, POSITION
+from voltlake.sinks.layers import MINUTE_FACTS, MINUTE_TOTALS, POSITION
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
 from voltlake.sources.archive import read_messages
@@ -44,7 +42,6 @@ CHAINED_SILVER = Table(
 CHAINED_QUARANTINE = Table(
     "chained_quarantine", {**CHAINED_BRONZE.columns, "failed_rules": "string"}, key=tuple(POSITION)
 )
-CHAINED_FACTS = replace(MINUTE_FACTS, name="chained_facts")
 
 
 def medallion_chained_load(
@@ -52,19 +49,20 @@ def medallion_chained_load(
 ) -> DataFrame:
     """Load bronze from the topic, silver from bronze and minute facts from silver.
 
-    Every step replaces what it wrote before, so a rerun changes nothing. Returns the facts.
+    Every step replaces its whole table, so a rerun changes nothing. Returns the facts.
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
     load_bronze(warehouse, read_messages(spark, data_dir))
     load_silver(warehouse)
-    return warehouse.store(CHAINED_FACTS, minute_facts(warehouse.read(CHAINED_SILVER)))
+    facts = warehouse.store(MINUTE_FACTS, minute_facts(warehouse.read(CHAINED_SILVER)))
+    return facts.select(*MINUTE_TOTALS.columns)
 
 
 def load_bronze(warehouse: ParquetWarehouse, messages: DataFrame) -> None:
     """Store every decodable message, as its text and as typed columns."""
     events = decode_messages(messages, LAYER_COLUMNS)
     digest = F.unhex(F.sha2("payload", 256))
-    warehouse.replace(CHAINED_BRONZE, events.withColumn("payload_digest", digest))
+    warehouse.store(CHAINED_BRONZE, events.withColumn("payload_digest", digest))
 
 
 def load_silver(warehouse: ParquetWarehouse) -> None:
@@ -75,6 +73,6 @@ def load_silver(warehouse: ParquetWarehouse) -> None:
         .groupBy(*_EVENT)
         .agg(F.min("received_at").alias("received_at"), F.count("*").alias("copies"))
     )
-    warehouse.replace(CHAINED_SILVER, survivors)
+    warehouse.store(CHAINED_SILVER, survivors)
     rejected = bronze.where(~is_valid()).withColumn("failed_rules", failed_rules())
-    warehouse.replace(CHAINED_QUARANTINE, rejected)
+    warehouse.store(CHAINED_QUARANTINE, rejected)

@@ -1,13 +1,21 @@
-"""The layers as a service: from a live broker into a relational database."""
+"""The layers as a service: from a live broker into a relational database, and checks on that."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voltlake.schemas import MESSAGES
+from voltlake.functions.common import rows_from
+from voltlake.operators.joins import union_all
+from voltlake.operators.ranking import PREVIEW_ROWS, numbered_head
+from voltlake.plans.dashboard.tiles import TILES, headline_tiles
+from voltlake.schemas import MESSAGES, MINUTE, TIME
 from voltlake.sinks.jdbc import JdbcWarehouse
+from voltlake.sinks.layers import MINUTE_FACTS, PRICE_SNAPSHOTS
 from voltlake.sinks.parquet import ParquetWarehouse
+from voltlake.sinks.table import Table, Warehouse
 from voltlake.sources.broker import Topic, is_topic
+from voltlake.sources.feeds import stream_messages
 from voltlake.streaming.layers import LAYERS, start_layers, table_census
 from voltlake.streaming.replay import Replay
 from voltlake.streaming.runner import Runner, await_all, stop_all
@@ -30,13 +38,13 @@ def live_broker_to_database(
     tables = [table for layer in layers.split(",") for table in LAYERS[layer]]
     folder = ParquetWarehouse(spark, warehouse_dir)
     warehouse = JdbcWarehouse(spark, jdbc_url) if jdbc_url else folder
-    runner = Runner.beside(folder, continuous=True)
     if is_topic(data_dir):
+        runner = Runner.beside(folder, continuous=True, source=data_dir)
         await_all(start_layers(Topic.at(data_dir).stream(spark), warehouse, runner, tables))
         return table_census(warehouse, tables)
 
     replay = Replay(folder, "rehearsal", data_dir, MESSAGES, min_spans=1)
-    without_pauses = replace(runner, interval="0 seconds")
+    without_pauses = replace(replay.runner(continuous=True), interval="0 seconds")
     queries = start_layers(replay.stream(), warehouse, without_pauses, tables)
     try:
         while replay.release_next():
@@ -45,3 +53,50 @@ def live_broker_to_database(
     finally:
         stop_all(queries)
     return table_census(warehouse, tables)
+
+
+def relational_warehouse_checks(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    jdbc_url: str | None = None,
+    check_only: bool = False,
+) -> DataFrame:
+    """Check the database's layers: row counts, newest facts, current prices and headline figures.
+
+    The layers first catch up with the topic, unless ``check_only`` leaves that to a running
+    service. Without ``jdbc_url`` the tables are the Parquet ones in ``warehouse_dir``.
+    """
+    folder = ParquetWarehouse(spark, warehouse_dir)
+    warehouse = JdbcWarehouse(spark, jdbc_url) if jdbc_url else folder
+    if not check_only:
+        runner = Runner.beside(folder, source=data_dir)
+        await_all(start_layers(stream_messages(spark, data_dir), warehouse, runner))
+    return warehouse_checks(warehouse)
+
+
+def warehouse_checks(warehouse: Warehouse) -> DataFrame:
+    """One row of ``check``, ``item``, ``time`` and ``value`` per figure read from the warehouse.
+
+    The value is a table's number of rows, a new fact's mean power, a price, or a tile's figure.
+    """
+    facts, prices = warehouse.read(MINUTE_FACTS), warehouse.read(PRICE_SNAPSHOTS)
+    figures = rows_from(
+        {"item": F.concat("scope", F.lit(f".{name}")), "value": F.col(name).cast("double")}
+        for name in TILES.columns
+        if name != "scope"
+    )
+    price_order = ["effective_date", "price_value"]
+    newest_facts = numbered_head(facts.select(MINUTE, "avg_power_kw"), PREVIEW_ROWS, [MINUTE])
+    newest_prices = numbered_head(prices.where("is_current"), PREVIEW_ROWS, price_order)
+    checks = {
+        "layer_rows": table_census(warehouse).select("table_name", "last_time", "row_count"),
+        "newest_facts": newest_facts,
+        "current_prices": newest_prices.select("row_num", *price_order),
+        "headline": headline_tiles(facts).select(figures).select("item", F.lit(None), "value"),
+    }
+    shape = Table("checks", {"check": "string", "item": "string", "time": TIME, "value": "double"})
+    return union_all(
+        shape.conform(rows.select(F.lit(name), "*").toDF(*shape.columns))
+        for name, rows in checks.items()
+    )

@@ -42,8 +42,8 @@ def medallion_restart_recovery(
     each dated row has as many ``fact_events`` as ``bronze_rows``.
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    runner = Runner.beside(warehouse)
     replay = Replay(warehouse, "drill", data_dir, MESSAGES)
+    runner = replay.runner()
 
     replay.release_next()
     await_all(start_layers(replay.stream(), warehouse, runner, DRILLED_TABLES))

@@ -10,7 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltlake.sinks.layers import BRONZE, MINUTE_FACTS, PRICE_SNAPSHOTS, SILVER, TIME_DIMENSION
+from voltlake.sinks.layers import (
+    BRONZE,
+    MINUTE_FACTS,
+    MINUTE_TOTALS,
+    PRICE_SNAPSHOTS,
+    SILVER,
+    TIME_DIMENSION,
+)
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
 from voltlake.sources.feeds import stream_messages
@@ -43,7 +50,8 @@ def gold_minute_fact_stream(
 
     Events count whether plausible or not. :func:`gold_layer_stream` adds the two dimensions.
     """
-    return _fill([MINUTE_FACTS], spark, data_dir, warehouse_dir, continuous).read(MINUTE_FACTS)
+    warehouse = _fill([MINUTE_FACTS], spark, data_dir, warehouse_dir, continuous)
+    return warehouse.read(MINUTE_FACTS).select(*MINUTE_TOTALS.columns)
 
 
 def gold_time_dimension_stream(
@@ -84,6 +92,6 @@ def _fill(
     continuous: bool,
 ) -> ParquetWarehouse:
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    runner = Runner.beside(warehouse, continuous)
+    runner = Runner.beside(warehouse, continuous, data_dir)
     await_all(start_layers(stream_messages(spark, data_dir), warehouse, runner, tables))
     return warehouse

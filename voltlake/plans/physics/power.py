@@ -7,7 +7,7 @@ from voltlake.functions import electrical
 from voltlake.functions.clock import REPORTING_INTERVAL_SECONDS
 from voltlake.functions.common import having
 from voltlake.functions.faults import DROP_BELOW_PCT, SAG_BELOW_PCT
-from voltlake.operators.ranking import first_per_key
+from voltlake.operators.ranking import lowest_id_per_key
 from voltlake.sources.feeds import distinct_samples, valid_readings
 
 HOURS_PER_READING = REPORTING_INTERVAL_SECONDS / 3600
@@ -77,7 +77,7 @@ def device_energy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     totals = {**ENERGIES, "import_cost_gbp": F.col("grid_in_kw") * F.col("price_gbp")}
     return (
-        first_per_key(readings, ["event_time", "device_id"], ["reading_id"])
+        lowest_id_per_key(readings, ["event_time", "device_id"], "reading_id")
         .groupBy("device_id", F.to_date("event_time").alias("event_date"))
         .agg(
             F.count("*").alias("readings"),

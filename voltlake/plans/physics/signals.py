@@ -10,7 +10,7 @@ from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sources.feeds import distinct_samples, sample_timeline
 from voltlake.streaming.devices import SMOOTHED_SIGNALS, SMOOTHER_INPUTS, start_smoothing
 from voltlake.streaming.replay import Replay
-from voltlake.streaming.runner import Runner
+from voltlake.streaming.revisions import Revisions
 
 
 def sensor_clamping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,5 +42,5 @@ def sensor_smoothing_stream(
     warehouse = ParquetWarehouse(spark, warehouse_dir)
     replay = Replay(warehouse, SMOOTHED_SIGNALS.name, data_dir, "sensor_samples", SMOOTHER_INPUTS)
     for samples in replay.steps(continuous):
-        start_smoothing(samples, warehouse, Runner.beside(warehouse)).awaitTermination()
-    return warehouse.read(SMOOTHED_SIGNALS).drop("last_received_at")
+        start_smoothing(samples, warehouse, replay.runner(), replay.released).awaitTermination()
+    return Revisions(warehouse, SMOOTHED_SIGNALS).current().drop("last_received_at")

@@ -40,7 +40,7 @@ def reading_dedup_stream(
 ) -> DataFrame:
     """Stream plausible readings into a table that holds each device and event time once."""
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    runner = Runner.beside(warehouse, continuous)
+    runner = Runner.beside(warehouse, continuous, data_dir)
     readings = stream_table(spark, data_dir, "meter_readings")
     start_deduplication(readings, warehouse, runner).awaitTermination()
     stored = warehouse.read(UNIQUE_READINGS)

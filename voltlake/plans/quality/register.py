@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions.common import having, names_that_apply
+from voltlake.operators.joins import join_dimension
 from voltlake.sources.archive import read_table
 from voltlake.sources.feeds import read_readings
 
@@ -17,11 +18,8 @@ def meter_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_readings(spark, data_dir, "device_id")
     senders = readings.groupBy("device_id").agg(F.count("*").alias("readings"))
     zones = read_table(spark, data_dir, "stored_locations").select("grid_zone").distinct()
-    register = (
-        read_table(spark, data_dir, "meters")
-        .withColumn("is_registered", F.lit(True))
-        .join(zones.withColumn("is_known_zone", F.lit(True)), "grid_zone", "left")
-    )
+    meters = read_table(spark, data_dir, "meters").withColumn("is_registered", F.lit(True))
+    register = join_dimension(meters, zones.withColumn("is_known_zone", F.lit(True)), "grid_zone")
     issues = names_that_apply(
         unregistered=~having("is_registered"),
         silent=~having("readings"),

@@ -1,23 +1,21 @@
 """Readings that come late, and readings that don't come at all."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions.clock import (
     REPORTING_INTERVAL_SECONDS,
+    SECONDS_PER_MINUTE,
     WATERMARK_DELAY_SECONDS,
-    period_start,
     seconds,
     seconds_between,
 )
 from voltlake.functions.common import having, percentage
 from voltlake.operators.facts import per_minute
-from voltlake.operators.lookups import earlier_max
-from voltlake.operators.timeline import Timeline
+from voltlake.operators.lateness import minute_end, missed_its_minute, with_newest_before
 from voltlake.schemas import MINUTE
-from voltlake.sources.feeds import ARRIVAL_ORDER, DEVICE, read_readings
+from voltlake.sources.feeds import DEVICE, read_readings
 
-SECONDS_PER_MINUTE = 60
 # Watermark delays worth comparing, in seconds: from none up to two days.
 CANDIDATE_DELAYS = (0, 5, 30, 60, 300, 1_800, 3_600, 21_600, 86_400, 172_800)
 
@@ -53,7 +51,7 @@ def late_reading_report(
     """
     time, watermark = F.col("event_time"), F.col("watermark")
     return (
-        _with_newest_before(read_readings(spark, data_dir))
+        with_newest_before(read_readings(spark, data_dir))
         .withColumn("watermark", F.col("newest") - seconds(delay_seconds))
         .where(time < watermark)
         .select(
@@ -61,7 +59,7 @@ def late_reading_report(
             time,
             watermark,
             seconds_between(time, watermark).alias("seconds_late"),
-            (_minute_end(time) <= watermark).alias("minute_closed"),
+            missed_its_minute(F.col("newest"), delay_seconds).alias("minute_closed"),
         )
     )
 
@@ -72,9 +70,9 @@ def watermark_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     A late reading is lost if its minute has closed. Use the profile to choose the delay of a
     stream that closes its minutes: a longer one loses less, but holds every fact back as long.
     """
-    lags = _with_newest_before(read_readings(spark, data_dir)).select(
+    lags = with_newest_before(read_readings(spark, data_dir)).select(
         seconds_between("event_time", "newest").alias("behind"),
-        seconds_between(_minute_end(F.col("event_time")), "newest").alias("past_minute"),
+        seconds_between(minute_end("event_time"), "newest").alias("past_minute"),
     )
     totals = lags.select(
         F.array(
@@ -91,13 +89,3 @@ def watermark_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lost_pct = percentage(F.col("lost_readings"), F.col("readings"))
     return totals.select(F.inline("profile")).withColumn("lost_pct", lost_pct)
-
-
-def _with_newest_before(readings: DataFrame) -> DataFrame:
-    """The readings that have a time, each with the ``newest`` time that had arrived before it."""
-    arrivals = Timeline.of(readings, [], ARRIVAL_ORDER).where(having("event_time"))
-    return arrivals.annotate(newest=earlier_max("event_time")).frame()
-
-
-def _minute_end(time: Column) -> Column:
-    return period_start("minute", time) + seconds(SECONDS_PER_MINUTE)

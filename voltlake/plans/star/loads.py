@@ -1,36 +1,34 @@
 """Loading the star schema, and joining it back together."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.functions.common import having
-from voltlake.operators.constraints import Dimension, check_star
-from voltlake.operators.facts import closing_price, minute_facts, time_dimension, zone_facts
+from voltlake.functions.clock import minute_id
+from voltlake.operators.constraints import check_star
+from voltlake.operators.facts import (
+    closing_reading,
+    finished_metrics,
+    metrics,
+    per_minute,
+    time_dimension,
+    with_price_position,
+    zone_partials,
+)
 from voltlake.operators.joins import join_dimension
-from voltlake.operators.versions import EFFECTIVE, as_of, as_of_minute, version_history
+from voltlake.operators.versions import EFFECTIVE, as_of_minute
 from voltlake.plans.dimensions.locations import location_history_scd2
 from voltlake.schemas import FACT_METRICS, MINUTE, TIME
 from voltlake.session import materialize
-from voltlake.sinks.layers import MINUTE_FACTS, PRICE_HISTORY, TIME_DIMENSION
+from voltlake.sinks.layers import LOCATION_DIMENSION, STAR_PRICES, TIME_DIMENSION, ZONE_FACTS
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
 from voltlake.sources.archive import read_table
-from voltlake.sources.feeds import read_readings
-from voltlake.sources.star import read_facts, read_star
+from voltlake.sources.feeds import read_readings, stream_messages
+from voltlake.sources.star import read_facts, read_star, stored_dimensions
+from voltlake.streaming.prices import price_versions
+from voltlake.streaming.runner import Runner
+from voltlake.streaming.star import price_keys, start_star
 
-STAR_TIMES = replace(TIME_DIMENSION, name="star_dim_time")
-STAR_PRICES = replace(PRICE_HISTORY, name="star_dim_price")
-STAR_FACTS = replace(
-    MINUTE_FACTS, name="star_facts", columns={**MINUTE_FACTS.columns, "price_id": "bigint"}
-)
-STAR_ZONE_FACTS = replace(
-    STAR_FACTS,
-    name="star_zone_facts",
-    columns={"grid_zone": "string", **STAR_FACTS.columns, "location_id": "bigint"},
-    key=("grid_zone", MINUTE),
-)
 # The id of each dimension, and what the dashboard shows of it.
 SHOWN_ATTRIBUTES = {
     "stored_locations": ("location_id", "grid_zone", "location_name"),
@@ -64,8 +62,13 @@ def star_schema_load(
     so a rerun gives the same keys. Fails if a key repeats or a reference doesn't resolve.
     """
     warehouse = ParquetWarehouse(spark, warehouse_dir)
-    facts, times, prices = _load_network(warehouse, read_readings(spark, data_dir))
-    joined = facts.join(times.rows, "time_id", "left").join(prices.rows, "price_id", "left")
+    readings = with_price_position(read_readings(spark, data_dir))
+    minutes = materialize(per_minute(readings, *metrics(), *closing_reading()))
+    joined = (
+        _store_star(warehouse, minutes, minutes)
+        .join(warehouse.read(TIME_DIMENSION), "time_id", "left")
+        .join(warehouse.read(STAR_PRICES), "price_id", "left")
+    )
     return joined.select(
         "time_id",
         MINUTE,
@@ -86,20 +89,45 @@ def zone_star_load(
     A fact names the versions of its zone and of the price that were in force when its minute
     began, or null if there was none yet. Fails if a key repeats or a reference doesn't resolve.
     """
-    warehouse, readings = ParquetWarehouse(spark, warehouse_dir), read_readings(spark, data_dir)
-    network, times, prices = _load_network(warehouse, readings)
+    warehouse = ParquetWarehouse(spark, warehouse_dir)
+    meters = read_table(spark, data_dir, "meters")
+    totals = materialize(zone_partials(read_readings(spark, data_dir), meters, priced=True))
+    minutes = materialize(totals.groupBy(MINUTE).agg(*closing_reading()))
     versions = location_history_scd2(spark, data_dir, warehouse.root)
 
-    facts = zone_facts(readings, read_table(spark, data_dir, "meters"))
-    keyed = (
-        as_of_minute(facts, versions, ["grid_zone"], MINUTE, "location_id")
-        .withColumn("location_id", F.col("version.location_id"))
-        .join(network.select(MINUTE, "time_id", "price_id"), MINUTE, "left")
+    facts = totals.select(*ZONE_FACTS.key, *finished_metrics())
+    located = as_of_minute(facts, versions, ["grid_zone"], MINUTE, "location_id")
+    stored = _store_star(warehouse, located.select("*", "version.location_id"), minutes)
+    return stored.select("grid_zone", "time_id", MINUTE, *FACT_METRICS, "price_id", "location_id")
+
+
+def topic_to_dashboard_stream(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    continuous: bool = False,
+    topic: str | None = None,
+) -> DataFrame:
+    """Stream the topic into facts per zone whose time, location and price keys all resolve.
+
+    Messages come from the ``kafka://`` address in ``topic``, or else from the data folder, which
+    also has the register and the locations. Late events revise facts and prices alike. Returns the
+    stored facts with the attributes that their keys lead to, after checking every reference.
+    """
+    warehouse = ParquetWarehouse(spark, warehouse_dir)
+    meters = read_table(spark, data_dir, "meters")
+    warehouse.store(LOCATION_DIMENSION, read_table(spark, data_dir, "stored_locations"))
+    runner = Runner.beside(warehouse, continuous, topic or data_dir)
+    start_star(stream_messages(spark, runner.source), meters, warehouse, runner).awaitTermination()
+
+    _check(warehouse)
+    names = warehouse.read(LOCATION_DIMENSION).select("location_id", "location_name")
+    values = warehouse.read(STAR_PRICES).select("price_id", "price_value")
+    named = join_dimension(warehouse.read(ZONE_FACTS), names, "location_id")
+    priced = join_dimension(named, values, "price_id")
+    return priced.select(
+        *ZONE_FACTS.key, "time_id", "location_id", "location_name", "price_value", *FACT_METRICS
     )
-    stored = warehouse.store(STAR_ZONE_FACTS, keyed)
-    locations = Dimension("location", versions, "location_id")
-    check_star(stored, STAR_ZONE_FACTS.key, [times, locations, prices])
-    return stored
 
 
 def star_dataset_export(
@@ -116,21 +144,17 @@ def star_dataset_export(
     return ParquetWarehouse(spark, warehouse_dir).store(DASHBOARD_DATASET, wide)
 
 
-def _load_network(
-    warehouse: ParquetWarehouse, readings: DataFrame
-) -> tuple[DataFrame, Dimension, Dimension]:
-    """Store and check the network-wide facts, the calendar and the price history."""
-    price = closing_price("reading_id").alias("price_value")
-    minutes = materialize(minute_facts(readings, price))
+def _store_star(warehouse: ParquetWarehouse, facts: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Replace facts and price history, extend the calendar, and check the keys between them."""
+    warehouse.insert_missing(TIME_DIMENSION, time_dimension(minutes, MINUTE))
+    history = warehouse.store(STAR_PRICES, price_versions(minutes))
+    keys = price_keys(minutes, history).withColumn("time_id", minute_id(MINUTE))
+    stored = warehouse.store(ZONE_FACTS, facts.join(keys, MINUTE))
+    _check(warehouse)
+    return stored
 
-    calendar = warehouse.store(STAR_TIMES, time_dimension(minutes, MINUTE))
-    observed = minutes.where(having("price_value")).select(
-        F.col("time_id").alias("price_id"), "price_value", F.col(MINUTE).alias(EFFECTIVE)
-    )
-    history = warehouse.store(STAR_PRICES, version_history(observed, [], "price_value"))
-    priced = as_of(minutes, history, [], MINUTE, "price_id")
-    facts = warehouse.store(STAR_FACTS, priced.withColumn("price_id", F.col("version.price_id")))
 
-    times, prices = Dimension("time", calendar, "time_id"), Dimension("price", history, "price_id")
-    check_star(facts, STAR_FACTS.key, [times, prices])
-    return facts, times, prices
+def _check(warehouse: ParquetWarehouse) -> None:
+    # Inside a struct, the null zone is a key like any other.
+    facts = warehouse.read(ZONE_FACTS).withColumn("key", F.struct(*ZONE_FACTS.key))
+    check_star(facts, ["key"], stored_dimensions(warehouse))

@@ -61,6 +61,10 @@ class JdbcWarehouse:
 
     def append(self, table: Table, rows: DataFrame, load: str) -> None:
         """Add rows. Their keys reveal a repeated load, so its name isn't needed."""
+        self.insert_missing(table, rows)
+
+    def insert_missing(self, table: Table, rows: DataFrame) -> None:
+        """Add those of the rows, which have distinct keys, whose key isn't stored yet."""
         self._stage(table, rows)
         self._execute(_drop_staged_copies(table), _insert_missing(table))
 

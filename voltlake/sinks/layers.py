@@ -1,5 +1,7 @@
 """The tables of the three layers and of the star schema."""
 
+from dataclasses import replace
+
 from voltlake.schemas import FACT_METRICS, MINUTE, SCHEMAS, TIME, VALIDITY
 from voltlake.sinks.table import Table
 
@@ -11,7 +13,6 @@ BRONZE = Table(
     key=tuple(POSITION),
     date_sql="ingestion_timestamp",
     per_load=True,
-    regroup=False,
     required=("raw_data",),
 )
 
@@ -37,23 +38,42 @@ SILVER = Table(
     key=tuple(POSITION),
     date_sql="event_timestamp",
     per_load=True,
-    regroup=False,
     defaults={"processed_timestamp": "current_timestamp()"},
 )
 
-MINUTE_FACTS = Table(
-    "fact_grid_metrics",
+# Network-wide metrics per minute; several tables have this shape.
+MINUTE_TOTALS = Table(
+    "minute_totals",
     {"time_id": "bigint", MINUTE: TIME, **FACT_METRICS},
     key=("time_id", MINUTE),
     date_sql=MINUTE,
 )
 
+# The one fact table that all loads write and all dashboards read. A load leaves out what it doesn't
+# know of the optional columns, and replaces whatever is stored under its own key.
+_OPTIONAL_FACT_COLUMNS = {
+    "grid_zone": "string",
+    "location_id": "bigint",
+    "price_id": "bigint",
+    "fact_id": "bigint",
+    "update_id": "bigint",
+}
+MINUTE_FACTS = replace(
+    MINUTE_TOTALS,
+    name="fact_grid_metrics",
+    columns={**MINUTE_TOTALS.columns, **_OPTIONAL_FACT_COLUMNS},
+    defaults=dict.fromkeys(_OPTIONAL_FACT_COLUMNS, "null"),
+)
+ZONE_FACTS = replace(MINUTE_FACTS, key=("grid_zone", MINUTE))
+LOCATION_FACTS = replace(MINUTE_FACTS, key=("location_id", MINUTE))
+
 # A month of minutes is a small file, so the calendar is partitioned by month.
 TIME_DIMENSION = Table(
     "dim_time",
     SCHEMAS["stored_times"],
     key=("time_id",),
     date_sql="try_to_timestamp(string(time_id div 1000000), 'yyyyMM')",
+    per_load=True,
 )
 
 # The simplified price dimension: every price seen in a minute, never closed.
@@ -62,10 +82,13 @@ PRICE_SNAPSHOTS = Table(
     {"price_value": "double", **VALIDITY},
     key=("price_value", "effective_date"),
     date_sql="effective_date",
+    per_load=True,
     defaults={"is_current": "true"},
 )
 
 # The full price dimension: one version per change, each closed by the next.
 PRICE_HISTORY = Table("dim_price_history", SCHEMAS["stored_prices"], key=("price_id",))
+# The price history that the facts' keys point to.
+STAR_PRICES = replace(PRICE_HISTORY, name="star_dim_price", date_sql="effective_date")
 
 LOCATION_DIMENSION = Table("dim_location", SCHEMAS["stored_locations"], key=("location_id",))

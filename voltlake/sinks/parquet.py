@@ -1,16 +1,17 @@
 """A warehouse of partitioned Parquet tables, one folder each, that any Spark job can read.
 
-Every write adds or swaps single partitions, and only after all its tasks have succeeded. A lost
-executor therefore costs a retry and never rows, and a write that a crash has cut short can be
-repeated. Dates for which a write has no rows stay as they are. Plain Parquet has no transactions:
-give each table one writer at a time.
+A write publishes its files only after all its tasks have succeeded. A lost executor therefore costs
+a retry and never rows, and a write that a crash has cut short can be repeated. All writes but
+``store`` add or swap single partitions, and leave the dates alone for which they have no rows.
+Plain Parquet has no transactions: give each table one writer at a time.
 """
 
 import io
+import json
 import logging
 import uuid
 from collections.abc import Callable, Collection
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -19,16 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from voltlake.filesystem import Location
+from voltlake.functions.clock import in_range
 from voltlake.operators.joins import join_nullsafe
 from voltlake.operators.upserts import supersede
 from voltlake.schemas import ddl
 from voltlake.session import cached, prepare, scratch_folder
+from voltlake.sinks.compaction import LOAD, UNDATED, Compaction, Selection
 from voltlake.sinks.table import Table
 
 log = logging.getLogger(__name__)
 
 DATE = "partition_date"
-LOAD = "partition_load"
 # The load of rows that replace a table's content. It is the only partition where there is no date.
 WHOLE = "whole"
 # How Spark names the partition of a null date.
@@ -36,6 +38,8 @@ NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 # Where Parquet readers look for the schema of a folder.
 SCHEMA_FILE = "_common_metadata"
 
+Dates = Collection[date | str | None]
+
 
 class ParquetWarehouse:
     """Tables below ``root``; without a root, below a new folder in the cluster's shared folder."""
@@ -66,54 +70,93 @@ class ParquetWarehouse:
         """Whether no row has ever been written to the table."""
         return not self._partitions(table)
 
-    def read(self, table: Table, dates: Collection[date | str | None] | None = None) -> DataFrame:
+    def dates(self, table: Table) -> list[str | None]:
+        """The dates that have a partition, in ascending order. None is that of rows without one."""
+        names = (name.removeprefix(f"{DATE}=") for name in sorted(self._partitions(table)))
+        return [None if name == NO_DATE else name for name in names]
+
+    def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """The stored rows; given ``dates``, only those partitions are even listed."""
-        partitions = self._partitions(table)
+        folders = {name: f"{self.path(table)}/{name}" for name in self._partitions(table)}
+        if table.per_load:
+            folders = self._compaction(table).with_pending(folders)
         if dates is not None:
-            partitions &= {f"{DATE}={day or NO_DATE}" for day in dates}
-        if not partitions:
+            folders = {name: folders[name] for name in map(_partition, dates) if name in folders}
+        if not folders:
             return self._no_rows(table)
-        folders = [f"{self.path(table)}/{partition}" for partition in sorted(partitions)]
         reader = self.spark.read.schema(ddl(table.columns)).option("recursiveFileLookup", True)
-        return reader.parquet(*folders)
+        return reader.parquet(*sorted(folders.values()))
 
-    def read_between(self, table: Table, first: date, last: date) -> DataFrame:
+    def read_between(self, table: Table, first: date | str, last: date | str) -> DataFrame:
         """The stored rows of the dates from ``first`` through ``last``."""
-        dates = (name.removeprefix(f"{DATE}=") for name in self._partitions(table))
-        return self.read(table, [day for day in dates if str(first) <= day <= str(last)])
+        dates = (day for day in self.dates(table) if day and str(first) <= day[:10] <= str(last))
+        return self.read(table, list(dates))
+
+    def read_range(self, table: Table, start: datetime | None, end: datetime | None) -> DataFrame:
+        """The rows of a table dated by a column, from ``start`` up to ``end``. None is no bound."""
+        if not (start or end):
+            return self.read(table)
+        first, last = (start or datetime.min).date(), (end or datetime.max).date()
+        return self.read_between(table, first, last).where(in_range(table.date_sql, start, end))
+
+    def dates_of(self, table: Table, rows: DataFrame) -> list[str | None]:
+        """The dates of the table that ``rows`` fall into."""
+        return [day for (day,) in rows.select(self._date(table)).distinct().collect()]
 
     def read_beside(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows in the partitions that ``rows`` fall into."""
         if table.date_sql is None or self.is_empty(table):
             return self.read(table)
-        dates = rows.select(self._date(table).cast("string")).distinct().collect()
-        return self.read(table, [day for (day,) in dates])
+        return self.read(table, self.dates_of(table, rows))
+
+    def look_up(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``rows``. Only their partitions and times are read."""
+        if table.date_sql in table.key and not self.is_empty(table):
+            stored = self._read_during(table, rows)
+        else:
+            stored = self.read_beside(table, rows)
+        # If the keys prove to be few, Spark broadcasts them and shuffles no stored rows.
+        return join_nullsafe(stored, rows.select(*table.key), table.key, "left_semi")
+
+    def replace(self, table: Table, rows: DataFrame, dates: Dates = ()) -> None:
+        """Make ``rows`` the whole content of their dates, or of a table that has no dates.
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of their dates, or of a table that has no dates."""
-        whole = f"{self.path(table)}/{LOAD}={WHOLE}"
-        old_files = Location(self.spark, whole).children()
+        Any of the given ``dates`` for which there are no rows are left empty.
+        """
+        names = map(_partition, dates) if table.date_sql else [f"{LOAD}={WHOLE}"]
+        folders = [f"{self.path(table)}/{name}" for name in names]
+        old_files = [Location(self.spark, folder).children() for folder in folders]
         self._write(table, rows, WHOLE)
-        if old_files and old_files == Location(self.spark, whole).children():
-            # There were no rows, so Spark had no partition to swap in.
-            self._no_rows(table).write.mode("overwrite").parquet(whole)
+        for folder, files in zip(folders, old_files):
+            if files and files == Location(self.spark, folder).children():
+                # There were no rows, so Spark had no partition to swap in.
+                self._no_rows(table).write.mode("overwrite").parquet(folder)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Like :meth:`replace`, and return the table as it is then."""
-        self.replace(table, rows)
+        """Make ``rows``, which must not come from the table, its whole content, and read it back."""
+        if table.date_sql:
+            self.recover(table)
+            self._write(table, rows, WHOLE, overwrite="static")
+        else:
+            self.replace(table, rows)
         return self.read(table)
 
     def seed(self, table: Table, rows: DataFrame) -> None:
-        """Give the table its first rows, unless an earlier run has finished doing so."""
-        mark = Location(self.spark, f"{self.path(table)}/_SEEDED")
-        if not mark.exists():
+        """Give the table its first rows, unless an earlier run or another job has filled it."""
+        begun, done = (self._journal_file(table, state) for state in ("_SEEDING", "_SEEDED"))
+        if begun.exists() or (self.is_empty(table) and not done.exists()):
+            begun.settle("")
             self.replace(table, rows)
-            mark.make_file(b"")
+            begun.move_to(done)
 
     def append(self, table: Table, rows: DataFrame, load: str) -> None:
         """Add a load in partitions of its own, which a repeat of that load replaces."""
         if not table.per_load:
             raise ValueError(f"{table.name} is not declared to grow by loads.")
+        compaction = self._compaction(table)
+        compaction.finish()
+        if absorbed := compaction.parts_holding(load):
+            rows = table.conform(rows).where(~self._part(table).isin(absorbed))
         self._write(table, rows, load)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -125,7 +168,7 @@ class ParquetWarehouse:
         table: Table,
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        dates: Collection[str] | None = None,
+        dates: Collection[str | None] | None = None,
     ) -> None:
         """Rewrite the partitions that ``rows`` fall into with ``combine(stored, rows)``.
 
@@ -133,39 +176,76 @@ class ParquetWarehouse:
         from which the next merge finishes it if a crash cuts the swap of partitions short. So
         derive changes from ``stored``, never from an earlier read of the table.
         """
-        self._apply_journal(table)
+        self.recover(table)
         if self.is_empty(table):
             self.replace(table, combine(self.read(table), rows))
             return
         if dates is None and table.date_sql:
             with cached(rows):
-                self.replace(table.journal, combine(self.read_beside(table, rows), rows))
+                dates = self.dates_of(table, rows)
+                self.replace(table.journal, combine(self.read(table, dates), rows))
         else:
             self.replace(table.journal, combine(self.read(table, dates), rows))
-        self._journal_mark(table, "_PENDING").make_file(b"")
-        self._apply_journal(table)
+        self._merge_mark(table, "_PENDING").settle(json.dumps(list(dates or ())))
+        self.recover(table)
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         """Add those of the rows, which have distinct keys, whose key isn't stored yet."""
         # Spark's append mode would also publish the task files that a crashed job has left.
         load = uuid.uuid4().hex
+        self.recover(table)
         if self.is_empty(table):
             self.append(table, rows, load)
             return
         with cached(table.conform(rows)) as new:
-            stored = self.read_beside(table, new).select(*table.key)
-            # If the new keys prove to be few, Spark broadcasts them and shuffles no stored ones.
-            known = join_nullsafe(stored, new.select(*table.key), table.key, "left_semi")
+            known = self.look_up(table, new).select(*table.key)
             self.append(table, join_nullsafe(new, known, table.key, "left_anti"), load)
 
-    def _apply_journal(self, table: Table) -> None:
-        pending = self._journal_mark(table, "_PENDING")
-        if pending.exists():
-            self.replace(table, self.read(table.journal))
-            pending.move_to(self._journal_mark(table, "_APPLIED"))
+    def compact(
+        self, table: Table, before: date | None = None, keep: Selection | None = None
+    ) -> None:
+        """Merge the small files of each date, or of those ``before`` one, in a table of loads.
+
+        Dates that are compact already stay untouched. The others keep exactly their rows, unless
+        ``keep`` chooses among these. Of merged loads, only a stream's newest may be repeated.
+        """
+        compaction = self._compaction(table)
+        compaction.finish()
+        parts = (part for part in self._parts(table) if not before or part < _partition(before))
+        compaction.rewrite(list(filter(compaction.is_scattered, parts)), keep)
+
+    def prune(self, table: Table, keep: Selection) -> None:
+        """Rewrite a whole table of loads with the rows that ``keep`` chooses."""
+        compaction = self._compaction(table)
+        compaction.finish()
+        compaction.rewrite(self._parts(table), keep)
+
+    def recover(self, table: Table) -> None:
+        """Finish a merge or a compaction that a crash has cut short."""
+        if table.per_load:
+            self._compaction(table).finish()
+        elif (pending := self._merge_mark(table, "_PENDING")).exists():
+            self.replace(table, self.read(table.journal), json.loads(pending.text()))
+            pending.move_to(self._merge_mark(table, "_APPLIED"))
+
+    def _read_during(self, table: Table, rows: DataFrame) -> DataFrame:
+        """In each partition of ``rows``, the stored rows from their first to their last time."""
+        time = table.date_sql
+        bounds = (extreme(time).cast("string") for extreme in (F.min, F.max))
+        spans = rows.groupBy(self._date(table)).agg(*bounds).collect()
+        ranges = (f"{time} BETWEEN '{first}' AND '{last}'" for day, first, last in spans if day)
+        stored = self.read(table, [day for day, _, _ in spans])
+        return stored.where(" OR ".join([f"{time} IS NULL", *ranges]))
 
-    def _journal_mark(self, table: Table, state: str) -> Location:
-        return Location(self.spark, f"{self.path(table.journal)}/{LOAD}={WHOLE}/{state}")
+    def _compaction(self, table: Table) -> Compaction:
+        journal = f"{self.path(table.journal)}/compaction"
+        return Compaction(self.spark, self.path(table), journal, table.columns, self._part(table))
+
+    def _merge_mark(self, table: Table, state: str) -> Location:
+        return self._journal_file(table, f"{LOAD}={WHOLE}/{state}")
+
+    def _journal_file(self, table: Table, name: str) -> Location:
+        return Location(self.spark, f"{self.path(table.journal)}/{name}")
 
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = (f"cast(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
@@ -175,14 +255,28 @@ class ParquetWarehouse:
         names = Location(self.spark, self.path(table)).children()
         return {name for name in names if name.startswith((f"{DATE}=", f"{LOAD}="))}
 
+    def _parts(self, table: Table) -> list[str]:
+        """The folders that hold the table's loads."""
+        partitions = sorted(self._partitions(table))
+        return partitions if table.date_sql or not partitions else [UNDATED]
+
+    def _part(self, table: Table) -> Column:
+        """Which of the table's parts a row belongs in."""
+        if table.date_sql is None:
+            return F.lit(UNDATED)
+        return F.concat(F.lit(f"{DATE}="), F.coalesce(self._date(table), F.lit(NO_DATE)))
+
     @staticmethod
     def _date(table: Table) -> Column:
-        return F.expr(table.date_sql).cast("date")
+        day = f"string(date({table.date_sql}))"
+        hour = f" || 'T' || lpad(hour({table.date_sql}), 2, '0')"
+        return F.expr(day + hour if table.by_hour else day)
 
-    def _write(self, table: Table, rows: DataFrame, load: str) -> None:
+    def _write(self, table: Table, rows: DataFrame, load: str, overwrite: str = "dynamic") -> None:
         rows, partitions = table.conform(rows), []
         if table.date_sql:
-            rows = rows.withColumn(DATE, self._date(table))
+            day = self._date(table) if table.by_hour else F.expr(table.date_sql).cast("date")
+            rows = rows.withColumn(DATE, day)
             partitions.append(DATE)
             if table.regroup:
                 # This gathers a small date into one file and splits a large one over many.
@@ -190,5 +284,11 @@ class ParquetWarehouse:
         if table.per_load or not table.date_sql:
             rows = rows.withColumn(LOAD, F.lit(load))
             partitions.append(LOAD)
-        writer = rows.write.partitionBy(*partitions).option("partitionOverwriteMode", "dynamic")
+        if table.by_hour:
+            rows = rows.sortWithinPartitions(*partitions, table.date_sql)
+        writer = rows.write.partitionBy(*partitions).option("partitionOverwriteMode", overwrite)
         writer.mode("overwrite").parquet(self.path(table))
+
+
+def _partition(day: date | str | None) -> str:
+    return f"{DATE}={day or NO_DATE}"

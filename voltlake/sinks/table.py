@@ -19,9 +19,10 @@ class Table:
         key: The columns that identify a row.
         date_sql: SQL over the columns for the date by which it is partitioned; a key must always
             have the same date. Without it, the table is kept in one piece.
+        by_hour: Whether each hour of a date is a partition, for a large table that is looked into.
         per_load: Whether it only grows, by one load at a time.
         regroup: Whether rows are shuffled by date for writing, which gives fewer files. That
-            doesn't pay for a table with a row per event, or for writes of only a few rows.
+            doesn't pay for rows that come grouped already, or for writes of only a few rows.
         required: Columns without which a row is not stored.
         defaults: SQL for the value of a column that is absent or null.
     """
@@ -30,6 +31,7 @@ class Table:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     date_sql: str | None = None
+    by_hour: bool = False
     per_load: bool = False
     regroup: bool = True
     required: tuple[str, ...] = ()
@@ -63,3 +65,6 @@ class Warehouse(Protocol):
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Store rows with distinct keys in place of those stored under the same keys."""
+
+    def insert_missing(self, table: Table, rows: DataFrame) -> None:
+        """Add those of the rows, which have distinct keys, whose key isn't stored yet."""

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltlake.filesystem import Location
 from voltlake.functions.common import having
 from voltlake.functions.validity import is_valid
 from voltlake.operators.timeline import Timeline
@@ -24,6 +25,11 @@ def stream_messages(spark: SparkSession, source: str) -> DataFrame:
     return stream_table(spark, source, MESSAGES)
 
 
+def source_identity(spark: SparkSession, source: str) -> str:
+    """One spelling for each topic or folder, without options that may change or be secret."""
+    return source.partition("?")[0] if is_topic(source) else Location(spark, source).uri()
+
+
 def read_readings(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
     """The meter readings that have a value in each ``required`` column, valid or not."""
     return read_table(spark, data_dir, "meter_readings").where(having(*required))

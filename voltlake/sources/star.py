@@ -1,4 +1,4 @@
-"""The star schema, from an archive or straight from a warehouse that the gold layer fills.
+"""The star schema, from an archive or straight from a warehouse that a load or a stream fills.
 
 Both come in the archive's shape, so the dashboard and the integrity reports take either folder.
 """
@@ -8,31 +8,53 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.functions.clock import in_range
+from voltlake.operators.constraints import Dimension
 from voltlake.schemas import MINUTE, SCHEMAS
-from voltlake.sinks.layers import LOCATION_DIMENSION, MINUTE_FACTS, PRICE_SNAPSHOTS, TIME_DIMENSION
+from voltlake.sinks.layers import (
+    LOCATION_DIMENSION,
+    MINUTE_FACTS,
+    PRICE_SNAPSHOTS,
+    STAR_PRICES,
+    TIME_DIMENSION,
+)
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
 from voltlake.sources.archive import read_table
 
-# The warehouse table behind each archived one, and SQL for the ids that it doesn't store.
-_GOLD_TABLES = {
-    "stored_facts": (
-        MINUTE_FACTS,
-        {"fact_id": "time_id", "location_id": "null", "price_id": "null"},
-    ),
-    "stored_times": (TIME_DIMENSION, {}),
-    "stored_locations": (LOCATION_DIMENSION, {}),
-    "stored_prices": (PRICE_SNAPSHOTS, {"price_id": "xxhash64(price_value, effective_date)"}),
+# The warehouse table behind each archived dimension.
+DIMENSION_TABLES = {
+    "stored_times": TIME_DIMENSION,
+    "stored_locations": LOCATION_DIMENSION,
+    "stored_prices": STAR_PRICES,
 }
+# Rows that are stored without an id get one from their key.
+_FACT_ID = f"xxhash64(time_id, {MINUTE}, grid_zone, location_id)"
+_ARCHIVED_FACTS = Table("stored_facts", SCHEMAS["stored_facts"], defaults={"fact_id": _FACT_ID})
+_SNAPSHOT_ID = {"price_id": "xxhash64(price_value, effective_date)"}
+_ARCHIVED_SNAPSHOTS = Table("stored_prices", SCHEMAS["stored_prices"], defaults=_SNAPSHOT_ID)
 
 
 def read_star(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The facts or one of the dimensions, by the name that it has in an archive."""
+    """The facts or one of the dimensions, by the name that it has in an archive.
+
+    A warehouse without a price history shows the gold layer's price snapshots instead.
+    """
     warehouse = ParquetWarehouse(spark, data_dir)
     if not warehouse.exists(MINUTE_FACTS):
         return read_table(spark, data_dir, name)
-    table, _ = _GOLD_TABLES[name]
-    return _as_archived(warehouse.read(table), name)
+    if name == _ARCHIVED_FACTS.name:
+        return _ARCHIVED_FACTS.conform(warehouse.read(MINUTE_FACTS))
+    if name == _ARCHIVED_SNAPSHOTS.name and not warehouse.exists(STAR_PRICES):
+        return _ARCHIVED_SNAPSHOTS.conform(warehouse.read(PRICE_SNAPSHOTS))
+    return warehouse.read(DIMENSION_TABLES[name])
+
+
+def stored_dimensions(warehouse: ParquetWarehouse) -> list[Dimension]:
+    """The calendar, the locations and the prices that a warehouse's facts point to."""
+    return [
+        Dimension(table.key[0].removesuffix("_id"), warehouse.read(table), table.key[0])
+        for table in DIMENSION_TABLES.values()
+    ]
 
 
 def read_facts(
@@ -40,14 +62,6 @@ def read_facts(
 ) -> DataFrame:
     """The facts from ``start`` up to ``end``. Of a warehouse, only those days are read."""
     warehouse = ParquetWarehouse(spark, data_dir)
-    if (start or end) and warehouse.exists(MINUTE_FACTS):
-        first, last = (start or datetime.min).date(), (end or datetime.max).date()
-        facts = _as_archived(warehouse.read_between(MINUTE_FACTS, first, last), "stored_facts")
-    else:
-        facts = read_star(spark, data_dir, "stored_facts")
-    return facts.where(in_range(MINUTE, start, end))
-
-
-def _as_archived(rows: DataFrame, name: str) -> DataFrame:
-    _, ids = _GOLD_TABLES[name]
-    return Table(name, SCHEMAS[name], defaults=ids).conform(rows)
+    if warehouse.exists(MINUTE_FACTS):
+        return _ARCHIVED_FACTS.conform(warehouse.read_range(MINUTE_FACTS, start, end))
+    return read_table(spark, data_dir, "stored_facts").where(in_range(MINUTE, start, end))

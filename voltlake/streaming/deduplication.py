@@ -16,8 +16,8 @@ UNIQUE_READINGS = Table(
     SCHEMAS["meter_readings"],
     key=("event_time", "device_id"),
     date_sql="event_time",
+    by_hour=True,
     per_load=True,
-    regroup=False,
 )
 
 
@@ -27,7 +27,7 @@ def start_deduplication(
     """Append the valid, timed readings whose key isn't stored yet.
 
     The table is its own memory. A watermark would forget keys, and a state store without one would
-    grow forever, while a batch only has to read the key columns of the days that it touches.
+    grow forever, while a batch only reads the keys of its own hours, and there of its own times.
     """
 
     def store(batch: DataFrame, _: Load) -> None:

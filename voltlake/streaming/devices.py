@@ -1,63 +1,56 @@
 """Streams in which every device carries something from one sample to the next.
 
-Samples must come in arrival order from batch to batch; within a batch their order is free. Spark's
-per-key stateful operators would hand a busy device's whole batch to one Python worker. Here the
-state is a table with one row per device, and a batch is spread over timeline slices instead.
+Spark's per-key stateful operators would hand a busy device's whole batch to one Python worker. Here
+the state is a table by device, of which a batch revises only its own devices, and the batch is
+spread over timeline slices instead.
+
+Within a batch the order of samples is free. If a batch brings one that arrived before a sample that
+its device has already taken in, the device starts over from the ``history`` of all samples so far.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from voltlake.errors import IntegrityError
+from voltlake.functions.clock import position
 from voltlake.functions.common import having
 from voltlake.functions.electrical import POWER_INPUTS, real_power
 from voltlake.functions.signals import SMOOTHED_COLUMNS, SMOOTHING
 from voltlake.operators.classification import with_fault
+from voltlake.operators.joins import join_dimension, join_nullsafe
 from voltlake.operators.lookups import earlier_max, previous
 from voltlake.operators.ranking import last_per_key
 from voltlake.operators.smoothing import apply_step, smoothing_step, step, total_steps
 from voltlake.operators.timeline import Timeline
 from voltlake.schemas import TIME
-from voltlake.session import cached
+from voltlake.session import cached, materialize
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
 from voltlake.sources.feeds import DEVICE
+from voltlake.streaming.revisions import REVISION, Revisions, revised
 from voltlake.streaming.runner import Load, Runner
 
 ARRIVAL = ("received_at", "sample_id")
 CLASSIFIER_INPUTS = (*DEVICE, *ARRIVAL, "sampled_at", *POWER_INPUTS)
 SMOOTHER_INPUTS = (*DEVICE, *ARRIVAL, *SMOOTHING)
 
-CLASSIFIED_SAMPLES = Table(
-    "classified_samples",
-    {
-        "sample_id": "bigint",
-        "device_id": "bigint",
-        "sampled_at": TIME,
-        "power_kw": "double",
-        "fault_num": "int",
-        "fault_indicator": "string",
-    },
-    key=("sample_id",),
-    per_load=True,
-)
-_MEMORY_COLUMNS = {"device_id": "bigint", "sampled_at": TIME, "power_kw": "double"}
-# A batch reads one of the two and writes the other, so a replay finds what the first try found.
-_MEMORIES = (Table("after_even_batch", _MEMORY_COLUMNS), Table("after_odd_batch", _MEMORY_COLUMNS))
-
-SMOOTHED_SIGNALS = Table(
-    "smoothed_signals",
-    {
-        "device_id": "bigint",
-        "samples": "bigint",
-        "last_received_at": TIME,
-        "last_sample_id": "bigint",
-        **dict.fromkeys(SMOOTHED_COLUMNS.values(), "double"),
-    },
-    key=("device_id",),
-)
+History = Callable[[], DataFrame]
+
+_LAST_ARRIVAL = {"last_received_at": TIME, "last_sample_id": "bigint"}
+_AS_LAST_ARRIVAL = dict(zip(ARRIVAL, _LAST_ARRIVAL))
+_REMEMBERED = {"device_id": "bigint", "sampled_at": TIME, "power_kw": "double"}
+_VERDICT = {"sample_id": "bigint", **_REMEMBERED, "fault_num": "int", "fault_indicator": "string"}
+_AVERAGES = dict.fromkeys(SMOOTHED_COLUMNS.values(), "double")
+_SIGNALS = {"device_id": "bigint", "samples": "bigint", **_LAST_ARRIVAL, **_AVERAGES}
+
+CLASSIFIED_SAMPLES = revised(Table("classified_samples", _VERDICT, key=("sample_id",)))
+LAST_ACCEPTED = revised(Table("last_accepted_samples", _REMEMBERED | _LAST_ARRIVAL, key=DEVICE))
+SMOOTHED_SIGNALS = revised(Table("smoothed_signals", _SIGNALS, key=DEVICE))
 # The columns of a sample, and their counterparts in the stored state.
-_STORED_NAMES = {**{name: f"last_{name}" for name in ARRIVAL}, **SMOOTHED_COLUMNS}
+_STORED_NAMES = {**_AS_LAST_ARRIVAL, **SMOOTHED_COLUMNS}
 
 
 def classify_arrivals(samples: DataFrame, memory: DataFrame) -> DataFrame:
@@ -77,34 +70,38 @@ def classify_arrivals(samples: DataFrame, memory: DataFrame) -> DataFrame:
         .annotate(previous_power_kw=previous("power_kw"))
         .where(having("sample_id"))
     )
-    return with_fault(accepted.frame()).select(*CLASSIFIED_SAMPLES.columns)
+    return with_fault(accepted.frame()).select(*_VERDICT, "received_at")
 
 
 def start_fault_classification(
-    samples: DataFrame, warehouse: ParquetWarehouse, runner: Runner
+    samples: DataFrame, warehouse: ParquetWarehouse, runner: Runner, history: History | None = None
 ) -> StreamingQuery:
     """Append the fault class of every complete sample that isn't stale or repeated."""
-    # The memory belongs to the stream's progress, so it lies beside that.
-    folder = f"{runner.checkpoints}/{CLASSIFIED_SAMPLES.name}_memory"
-    memories = ParquetWarehouse(warehouse.spark, folder)
+    memories = Revisions(warehouse, LAST_ACCEPTED)
+    is_complete = having("sampled_at", *POWER_INPUTS)
 
     def store(batch: DataFrame, load: Load) -> None:
-        memory = memories.read(_MEMORIES[(load.batch_id - 1) % 2])
-        with cached(batch), cached(classify_arrivals(batch, memory)) as classified:
-            warehouse.append(CLASSIFIED_SAMPLES, classified, load.name)
-            seen = memory.unionByName(classified.select(*_MEMORY_COLUMNS))
-            newest = last_per_key(seen, DEVICE, ["sampled_at"])
-            memories.replace(_MEMORIES[load.batch_id % 2], newest)
-
-    complete = samples.where(having("sampled_at", *POWER_INPUTS)).select(*CLASSIFIER_INPUTS)
+        with cached(batch):
+            memory = materialize(memories.before(load, batch.select(*DEVICE).distinct()))
+            batch, memory, restarted = _in_order(batch, memory, history, CLASSIFIER_INPUTS)
+            verdicts = classify_arrivals(batch.where(is_complete), memory.select(*_REMEMBERED))
+            with cached(verdicts):
+                numbered = verdicts.withColumn(REVISION, F.lit(load.batch_id))
+                warehouse.append(CLASSIFIED_SAMPLES, numbered, load.name)
+                newest = last_per_key(verdicts.drop("fault_indicator"), DEVICE, ["sampled_at"])
+                memories.add(load, newest.withColumnsRenamed(_AS_LAST_ARRIVAL))
+        if restarted is not None:
+            warehouse.prune(CLASSIFIED_SAMPLES, lambda rows: _still_valid(rows, restarted, load))
+
+    complete = samples.where(is_complete).select(*CLASSIFIER_INPUTS)
     return runner.start(CLASSIFIED_SAMPLES.name, complete, store)
 
 
 def advance_signals(stored: DataFrame, samples: DataFrame) -> DataFrame:
-    """Every device's state after the samples.
+    """The devices' states after samples that didn't arrive before their stored ones.
 
     A stored state takes the place of its last sample in the timeline, as a step that sets the
-    stored values. That cancels every step before it, so a replayed batch changes nothing.
+    stored values.
     """
     as_sample = {stored_name: name for name, stored_name in _STORED_NAMES.items()}
     rows = samples.unionByName(stored.withColumnsRenamed(as_sample), allowMissingColumns=True)
@@ -121,12 +118,46 @@ def advance_signals(stored: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def start_smoothing(
-    samples: DataFrame, warehouse: ParquetWarehouse, runner: Runner
+    samples: DataFrame, warehouse: ParquetWarehouse, runner: Runner, history: History | None = None
 ) -> StreamingQuery:
     """Keep each device's smoothed and limited signals current in a stored table."""
+    signals = Revisions(warehouse, SMOOTHED_SIGNALS)
 
-    def store(batch: DataFrame, _: Load) -> None:
+    def store(batch: DataFrame, load: Load) -> None:
         with cached(batch):
-            warehouse.merge(SMOOTHED_SIGNALS, batch, advance_signals)
+            stored = materialize(signals.before(load, batch.select(*DEVICE).distinct()))
+            batch, stored, _ = _in_order(batch, stored, history, SMOOTHER_INPUTS)
+            signals.add(load, advance_signals(stored, batch))
 
     return runner.start(SMOOTHED_SIGNALS.name, samples.select(*SMOOTHER_INPUTS), store)
+
+
+def _in_order(
+    batch: DataFrame, states: DataFrame, history: History | None, columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Samples and the states that they follow, and the devices that start over, if any do."""
+    first = batch.groupBy(*DEVICE).agg(F.min(position(*ARRIVAL)).alias("first"))
+    is_overtaken = F.col("first") < position(*_LAST_ARRIVAL)
+    overtaken = join_nullsafe(states, first, DEVICE, "inner").where(is_overtaken).select(*DEVICE)
+    if overtaken.isEmpty():
+        return batch, states, None
+    if history is None:
+        raise IntegrityError("Samples came out of arrival order, and no history was given.")
+    devices = materialize(overtaken)
+    replayed = _of_devices(history().select(*columns), devices, "left_semi")
+    samples = materialize(_of_devices(batch, devices, "left_anti").unionByName(replayed))
+    return samples, _of_devices(states, devices, "left_anti"), devices
+
+
+def _still_valid(verdicts: DataFrame, restarted: DataFrame, load: Load) -> DataFrame:
+    """All verdicts but those that the restarted devices had before the load."""
+    is_older = F.col(REVISION) < load.batch_id
+    others = _of_devices(verdicts.where(is_older), restarted, "left_anti")
+    return others.unionByName(verdicts.where(~is_older))
+
+
+def _of_devices(rows: DataFrame, devices: DataFrame, how: str) -> DataFrame:
+    # Inside a struct, the null device equals itself.
+    key = F.struct(*DEVICE).alias("_device")
+    joined = join_dimension(rows.select("*", key), devices.select(key), "_device", how)
+    return joined.drop("_device")

@@ -75,11 +75,14 @@ class _Feed(NamedTuple):
 
     rows: Callable[[DataFrame], DataFrame]
     columns: tuple[str, ...]
+    # Whether every event makes a row of its own. Otherwise the key determines the whole row, so
+    # that an upsert comes down to adding the keys that are new.
+    per_event: bool = False
 
 
 _STATELESS_FEEDS = {
-    BRONZE.name: _Feed(bronze_rows, LAYER_COLUMNS),
-    SILVER.name: _Feed(silver_rows, LAYER_COLUMNS),
+    BRONZE.name: _Feed(bronze_rows, LAYER_COLUMNS, per_event=True),
+    SILVER.name: _Feed(silver_rows, LAYER_COLUMNS, per_event=True),
     TIME_DIMENSION.name: _Feed(time_dimension, ()),
     PRICE_SNAPSHOTS.name: _Feed(price_snapshots, ("price_gbp",)),
 }
@@ -90,13 +93,17 @@ def start_layers(
 ) -> list[StreamingQuery]:
     """Create those of ``tables`` that are missing, and start or resume filling them.
 
-    Progress is saved for the set of tables. Resuming bronze or silver within another set would
-    append their messages a second time, so that is refused.
+    Progress is saved for the set of tables and the source. Resuming bronze or silver within another
+    set, or any table from another source, would count messages twice, so that is refused.
     """
+    spark = messages.sparkSession
     stateless = [table for table in tables if table.name in _STATELESS_FEEDS]
-    name, appended = _stream_name(stateless), {table.name for table in tables if table.per_load}
-    for saved in Location(messages.sparkSession, runner.checkpoints).children():
-        if saved != name and appended.intersection(saved.split("-")):
+    name = _stream_name(stateless)
+    appended = {table.name for table in stateless if _STATELESS_FEEDS[table.name].per_event}
+    for saved in Location(spark, runner.checkpoints).children():
+        if saved == name or (saved == MINUTE_FACTS.name and MINUTE_FACTS in tables):
+            runner.claim(spark, saved)
+        elif appended.intersection(saved.split("-")):
             raise ValueError(f"This warehouse is loaded as {saved}; it can't resume as {name}.")
 
     for table in tables:
@@ -119,11 +126,11 @@ def _start_stateless(
     def store(batch: DataFrame, load: Load) -> None:
         with cached(batch) if len(tables) > 1 else nullcontext():
             for table in tables:
-                rows = _STATELESS_FEEDS[table.name].rows(batch)
-                if table.per_load:
-                    warehouse.append(table, rows, load.name)
+                feed = _STATELESS_FEEDS[table.name]
+                if feed.per_event:
+                    warehouse.append(table, feed.rows(batch), load.name)
                 else:
-                    warehouse.upsert(table, rows)
+                    warehouse.insert_missing(table, feed.rows(batch))
 
     events = decode_messages(messages, columns).drop("payload")
     return runner.start(_stream_name(tables), events, store)

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltlake.functions.clock import WATERMARK_DELAY_SECONDS, period_start, seconds
+from voltlake.functions.clock import WATERMARK_DELAY_SECONDS, minute_id, period_start, seconds
 from voltlake.functions.common import having
-from voltlake.operators.facts import minute_facts
+from voltlake.operators.facts import metrics, minute_facts, per_minute
+from voltlake.operators.lateness import missed_its_minute, with_newest_before
 from voltlake.schemas import MINUTE, TIME
 from voltlake.session import cached
-from voltlake.sinks.layers import MINUTE_FACTS
+from voltlake.sinks.layers import MINUTE_TOTALS
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table, Warehouse
 from voltlake.streaming.runner import Load, Runner
 
-CLOSED_MINUTES = replace(MINUTE_FACTS, name="fact_closed_minutes", per_load=True, regroup=False)
-TREND_MINUTES = replace(MINUTE_FACTS, name="trend_minutes")
+CLOSED_MINUTES = replace(MINUTE_TOTALS, name="fact_closed_minutes", per_load=True, regroup=False)
+TREND_MINUTES = replace(MINUTE_TOTALS, name="trend_minutes")
 TREND_HOURS = Table(
     "trend_hours",
     {
@@ -32,6 +33,32 @@ TREND_HOURS = Table(
     key=("hour_start",),
     date_sql="hour_start",
 )
+NEWEST_TIMES = Table(
+    "_closed_minutes_newest", {"batch_id": "bigint", "newest": TIME}, key=("batch_id",)
+)
+# Spark's watermark starts at 1970, so times are moved on by 2,000 years while it sees them.
+WATERMARK_SHIFT = "INTERVAL 730485 DAYS"
+
+
+def timely_readings(
+    warehouse: ParquetWarehouse, delay_seconds: int, readings: DataFrame, load: Load
+) -> DataFrame:
+    """Those of a load's readings whose minute was still open when they arrived.
+
+    Spark moves its watermark only between batches, so that it keeps more late readings the larger
+    these are. After this filter it finds nothing to drop, however the readings are batched.
+    """
+    warehouse.recover(NEWEST_TIMES)
+    earlier = warehouse.read(NEWEST_TIMES).where(F.col("batch_id") < load.batch_id)
+    # As text, the time passes through Python unchanged whatever its year.
+    before = F.lit(earlier.select(F.max("newest").cast("string")).first()[0]).cast(TIME)
+    after = F.greatest(F.max("event_time"), before)
+    marks = F.create_map(F.lit(load.batch_id - 1), before, F.lit(load.batch_id), after)
+    both = readings.select(marks.alias("marks")).select(F.explode("marks"))
+    warehouse.merge(NEWEST_TIMES, both.toDF(*NEWEST_TIMES.columns), lambda _, new: new)
+
+    is_lost = missed_its_minute(F.greatest("newest", before), delay_seconds)
+    return with_newest_before(readings).where(~is_lost).drop("newest")
 
 
 def start_closed_minutes(
@@ -45,12 +72,14 @@ def start_closed_minutes(
     Readings for a closed minute are dropped. The watermark follows the newest event time of the
     whole stream, so raise the delay if some of its partitions lag behind the others.
     """
+    shift = F.expr(WATERMARK_SHIFT)
     # A watermark needs a zoned time.
-    zoned = readings.withColumn("event_time", F.to_timestamp("event_time"))
-    timed = zoned.where(having("event_time"))
+    shifted = readings.withColumn("event_time", F.to_timestamp("event_time") + shift)
+    timed = shifted.where(having("event_time"))
+    minutes = per_minute(timed.withWatermark("event_time", f"{delay_seconds} seconds"), *metrics())
     return runner.start_totals(
         CLOSED_MINUTES.name,
-        minute_facts(timed.withWatermark("event_time", f"{delay_seconds} seconds")),
+        minutes.withColumn(MINUTE, F.col(MINUTE) - shift).withColumn("time_id", minute_id(MINUTE)),
         lambda closed, load: warehouse.append(CLOSED_MINUTES, closed, load.name),
         output_mode="append",
     )

@@ -1,6 +1,6 @@
 """Streams that watch the network and the ingest itself."""
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,23 +12,26 @@ from voltlake.functions.faults import BLACKOUT_RISK
 from voltlake.functions.validity import CHECKED_COLUMNS, is_valid
 from voltlake.operators.joins import with_zone
 from voltlake.schemas import TIME
+from voltlake.session import cached
 from voltlake.sinks.parquet import ParquetWarehouse
-from voltlake.sinks.table import Table, Warehouse
+from voltlake.sinks.table import Table
 from voltlake.sources.payloads import parse_messages
+from voltlake.streaming.revisions import Revisions, revised
 from voltlake.streaming.runner import Load, Runner
 
-ZONE_ALERTS = Table(
-    "zone_alerts",
-    {
-        "grid_zone": "string",
-        "alert_minute": TIME,
-        "blackout_readings": "bigint",
-        "first_event_time": TIME,
-        "min_voltage_v": "double",
-        "last_load": "string",
-    },
-    key=("grid_zone", "alert_minute"),
-    date_sql="alert_minute",
+ZONE_ALERTS = revised(
+    Table(
+        "zone_alerts",
+        {
+            "grid_zone": "string",
+            "alert_minute": TIME,
+            "blackout_readings": "bigint",
+            "first_event_time": TIME,
+            "min_voltage_v": "double",
+        },
+        key=("grid_zone", "alert_minute"),
+        date_sql="alert_minute",
+    )
 )
 
 INGEST_TOTALS = Table(
@@ -45,6 +48,9 @@ INGEST_TOTALS = Table(
     key=("batch_id", "kafka_partition"),
     per_load=True,
 )
+LATEST_TOTALS = replace(
+    INGEST_TOTALS, name="ingest_totals_latest", key=("kafka_partition",), per_load=False
+)
 
 
 def _alert_totals() -> list[Column]:
@@ -68,21 +74,6 @@ def zone_alerts(blackouts: DataFrame, meters: DataFrame) -> DataFrame:
     return with_zone(per_device, meters).groupBy(*ZONE_ALERTS.key).agg(*_alert_totals())
 
 
-def add_alerts(stored: DataFrame, alerts: DataFrame, load: str) -> DataFrame:
-    """Add a load's alerts to the stored ones, except where that load is already counted."""
-    is_new = F.col("last_load").isNull()
-    is_counted = F.bool_or(F.col("last_load") == load)
-    both = stored.unionByName(alerts, allowMissingColumns=True)
-    stored_count = F.sum(F.when(~is_new, F.col("blackout_readings")))
-    count = F.when(is_counted, stored_count).otherwise(F.sum("blackout_readings"))
-    return both.groupBy(*ZONE_ALERTS.key).agg(
-        count.alias("blackout_readings"),
-        F.min("first_event_time").alias("first_event_time"),
-        F.min("min_voltage_v").alias("min_voltage_v"),
-        F.when(F.bool_or(is_new), load).otherwise(F.max("last_load")).alias("last_load"),
-    )
-
-
 def start_zone_alerts(
     readings: DataFrame, meters: DataFrame, warehouse: ParquetWarehouse, runner: Runner
 ) -> StreamingQuery:
@@ -91,10 +82,12 @@ def start_zone_alerts(
     Alerts grow with zones and minutes and may be revised at any age, so their totals live in the
     table and not in a state store.
     """
+    revisions = Revisions(warehouse, ZONE_ALERTS)
 
     def store(batch: DataFrame, load: Load) -> None:
-        alerts = zone_alerts(batch, meters)
-        warehouse.merge(ZONE_ALERTS, alerts, partial(add_alerts, load=load.name))
+        with cached(zone_alerts(batch, meters)) as alerts:
+            both = revisions.before(load, alerts).unionByName(alerts)
+            revisions.add(load, both.groupBy(*ZONE_ALERTS.key).agg(*_alert_totals()))
 
     blackouts = readings.where(having("event_time") & (F.col("fault_num") == BLACKOUT_RISK))
     needed = blackouts.select("device_id", "event_time", "voltage_v")
@@ -115,12 +108,12 @@ def ingest_totals(messages: DataFrame) -> DataFrame:
 
 
 def start_ingest_totals(
-    messages: DataFrame, warehouse: Warehouse, runner: Runner
+    messages: DataFrame, warehouse: ParquetWarehouse, runner: Runner
 ) -> StreamingQuery:
-    """Record the running totals of every partition after each batch."""
+    """Record the running totals of every partition after each batch, and the latest apart."""
 
     def store(totals: DataFrame, load: Load) -> None:
-        recorded = totals.withColumn("batch_id", F.lit(load.batch_id))
-        warehouse.append(INGEST_TOTALS, recorded, load.name)
+        numbered = totals.withColumn("batch_id", F.lit(load.batch_id))
+        warehouse.append(INGEST_TOTALS, warehouse.store(LATEST_TOTALS, numbered), load.name)
 
     return runner.start_totals(INGEST_TOTALS.name, ingest_totals(messages), store, "complete")

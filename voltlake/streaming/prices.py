@@ -1,79 +1,100 @@
 """The full price history, kept right under late events.
 
 A late event can split a closed version or join two, and the versions alone don't tell which. So
-the stream keeps each minute's price, and derives the versions anew from the first minute that a
-batch touches. Both tables have at most one row per minute of the calendar.
+the stream keeps each minute's price, derives the versions anew from the first day that a batch
+touches, and writes the days on which they differ. A day of either table has 1,440 rows at most.
 """
 
-from datetime import datetime
-from functools import partial
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltlake.functions.clock import period_start, time_literal
+from voltlake.functions.clock import minute_id, time_literal
 from voltlake.functions.common import having
-from voltlake.operators.ranking import last_per_key
+from voltlake.operators.facts import closing_reading, per_minute
 from voltlake.operators.versions import EFFECTIVE, version_history
-from voltlake.schemas import TIME, VALIDITY
-from voltlake.session import cached
-from voltlake.sinks.layers import POSITION
+from voltlake.schemas import MINUTE, TIME
+from voltlake.session import cached, materialize
+from voltlake.sinks.layers import POSITION, STAR_PRICES
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sinks.table import Table
 from voltlake.sources.payloads import decode_messages
-from voltlake.streaming.runner import Load, Runner
+from voltlake.streaming.runner import Runner
 
+LIVE_PRICE_HISTORY = replace(STAR_PRICES, name="dim_price_live")
 MINUTE_PRICES = Table(
     "minute_prices",
-    {EFFECTIVE: TIME, "price_value": "double", "event_time": TIME, **POSITION},
-    key=(EFFECTIVE,),
-    date_sql=f"trunc({EFFECTIVE}, 'month')",
-)
-LIVE_PRICE_HISTORY = Table(
-    "dim_price_live", {"price_value": "double", **VALIDITY}, key=(EFFECTIVE,)
+    {MINUTE: TIME, "price_gbp": "double", "price_position": "decimal(38,0)"},
+    key=(MINUTE,),
+    date_sql=MINUTE,
 )
+# Orders a minute's events by their whole second, then by partition and then by offset.
+_MESSAGE_POSITION = f"second(event_time) * {2**96}BD + kafka_partition * {2**64}BD + kafka_offset"
 
 
-def minute_prices(priced_events: DataFrame) -> DataFrame:
-    """The latest event of each minute, ties going to the highest partition and offset."""
-    return last_per_key(priced_events, [EFFECTIVE], ["event_time", *POSITION])
+def price_versions(minute_prices: DataFrame) -> DataFrame:
+    """The history of the minutes' prices. A version's id is its first minute, so it is stable."""
+    observed = minute_prices.where(having("price_gbp")).select(
+        minute_id(MINUTE).alias("price_id"),
+        F.col("price_gbp").alias("price_value"),
+        F.col(MINUTE).alias(EFFECTIVE),
+    )
+    return version_history(observed, [], "price_value")
 
 
-def revise_history(history: DataFrame, prices: DataFrame, since: datetime) -> DataFrame:
-    """The history with all from ``since`` on derived again from the minutes' prices."""
+def revise_history(history: DataFrame, minute_prices: DataFrame, since: date) -> DataFrame:
+    """The history with all from ``since`` on derived again from the prices of those minutes."""
     start = time_literal(since)
     earlier = history.where(F.col(EFFECTIVE) < start)
     ends_earlier = F.coalesce(F.col("expiry_date") < start, F.lit(False))
-    # The version in force just before that minute may now end elsewhere, so it is derived too.
-    observations = (
-        earlier.where(~ends_earlier)
-        .select(EFFECTIVE, "price_value")
-        .unionByName(prices.where(F.col(EFFECTIVE) >= start).select(EFFECTIVE, "price_value"))
-    )
-    return earlier.where(ends_earlier).unionByName(version_history(observations, [], "price_value"))
+    # The version in force just before then may now end elsewhere, so it is derived too.
+    in_force = earlier.where(~ends_earlier).select(EFFECTIVE, "price_value")
+    observations = minute_prices.select(MINUTE, "price_gbp").union(in_force)
+    return earlier.where(ends_earlier).unionByName(price_versions(observations))
+
+
+def merge_prices(warehouse: ParquetWarehouse, history: Table, events: DataFrame) -> date | None:
+    """Merge events into a stored history. Returns the first day on which prices may have changed."""
+    minutes = replace(MINUTE_PRICES, name=f"{history.name}_minutes")
+    priced = events.where(having("price_gbp"))
+    placed = priced.withColumn("price_position", F.expr(_MESSAGE_POSITION))
+    with cached(per_minute(placed, *closing_reading())) as latest:
+        if not (days := warehouse.dates_of(minutes, latest)):
+            return None
+        warehouse.merge(minutes, latest, _later_prices, days)
+
+    since = date.fromisoformat(min(days))
+    warehouse.recover(history)
+    stored = versions_since(warehouse, history, since)
+    prices = warehouse.read_between(minutes, since, date.max)
+    revised = materialize(history.conform(revise_history(stored, prices, since)))
+    if days := warehouse.dates_of(history, revised.subtract(stored).union(stored.subtract(revised))):
+        changed = revised.where(F.to_date(EFFECTIVE).isin(days))
+        warehouse.merge(history, changed, lambda _, new: new, days)
+    return since
+
+
+def versions_since(warehouse: ParquetWarehouse, history: Table, since: date) -> DataFrame:
+    """The stored versions from the day of the one that was in force just before ``since``."""
+    earlier = (day for day in reversed(warehouse.dates(history)) if day and day < str(since))
+    first = next((day for day in earlier if not warehouse.read(history, [day]).isEmpty()), since)
+    return warehouse.read_between(history, first, date.max)
 
 
 def start_price_history(
     messages: DataFrame, warehouse: ParquetWarehouse, runner: Runner
 ) -> StreamingQuery:
     """Merge every batch of the topic into the stored price history."""
-
-    def store(batch: DataFrame, _: Load) -> None:
-        with cached(minute_prices(batch)) as latest:
-            since = latest.select(F.min(EFFECTIVE)).first()[0]
-            if since is None:
-                return
-            warehouse.merge(
-                MINUTE_PRICES, latest, lambda stored, new: minute_prices(stored.unionByName(new))
-            )
-        prices = warehouse.read(MINUTE_PRICES)
-        warehouse.merge(LIVE_PRICE_HISTORY, prices, partial(revise_history, since=since))
-
-    priced = (
-        decode_messages(messages, ["price_gbp"])
-        .where(having("event_time", "price_gbp"))
-        .withColumn(EFFECTIVE, period_start("minute", "event_time"))
-        .withColumnRenamed("price_gbp", "price_value")
+    events = decode_messages(messages, ["price_gbp"]).select("event_time", "price_gbp", *POSITION)
+    return runner.start(
+        LIVE_PRICE_HISTORY.name,
+        events,
+        lambda batch, _: merge_prices(warehouse, LIVE_PRICE_HISTORY, batch),
     )
-    return runner.start(LIVE_PRICE_HISTORY.name, priced.select(*MINUTE_PRICES.columns), store)
+
+
+def _later_prices(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.unionByName(new).groupBy(MINUTE).agg(*closing_reading())

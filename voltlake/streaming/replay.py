@@ -1,19 +1,22 @@
 """Feeding an archived table to a streaming job in the order in which it arrived.
 
 An archive's files are in no particular order, but watermarks and per-device state depend on
-arrival. A replay cuts the table into spans of ``received_at`` in one pass and releases them one
-by one into a landing folder that the job reads.
+arrival. A replay cuts the table by ``received_at`` into spans of about as many rows each, and
+releases them one by one into a landing folder that the job reads. The size of the spans only bounds
+a batch: no job's result may depend on where they are cut.
 """
 
+import json
 import math
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.filesystem import Location
 from voltlake.functions.clock import epoch_micros
+from voltlake.schemas import SCHEMAS, ddl
 from voltlake.sinks.parquet import ParquetWarehouse
 from voltlake.sources import archive
 from voltlake.streaming.runner import CHECKPOINT_SECONDS, Load, Runner
@@ -29,6 +32,7 @@ class Replay:
 
     Opened again, it continues where it stopped and then goes on with the files that the archive
     has gained. Naming the ``columns`` that are read saves copying the others, which come as nulls.
+    ``admit`` sees the new rows of each opening all at once, and returns those that are replayed.
     """
 
     def __init__(
@@ -39,7 +43,9 @@ class Replay:
         table: str,
         columns: Sequence[str] = ("*",),
         min_spans: int = 2,
+        admit: Callable[[DataFrame, Load], DataFrame] = lambda rows, _: rows,
     ):
+        self._warehouse, self._data_dir, self._admit = warehouse, data_dir, admit
         self._folder = f"{warehouse.root}/_replays/{consumer}"
         self._spark, self._table, self._min_spans = warehouse.spark, table, min_spans
         self._waiting, self._landing = f"{self._folder}/waiting", f"{self._folder}/landing"
@@ -52,6 +58,14 @@ class Replay:
         """The released rows as a stream. A batch never splits a span, whose files are unordered."""
         return archive.stream_reader(self._spark, self._table).parquet(f"{self._landing}/*")
 
+    def runner(self, continuous: bool = False) -> Runner:
+        """A runner for the streams that consume this replay."""
+        return Runner.beside(self._warehouse, continuous, source=self._landing)
+
+    def released(self) -> DataFrame:
+        """All the rows that have been released so far."""
+        return self._spark.read.schema(ddl(SCHEMAS[self._table])).parquet(f"{self._landing}/*")
+
     def release_next(self) -> bool:
         """Release the oldest waiting span; false if none is left."""
         names = Location(self._spark, self._waiting).children()
@@ -78,15 +92,22 @@ class Replay:
             self._take_unseen_files()
 
     def _take_unseen_files(self) -> None:
-        cutting = Runner(self._folder).start("progress", self._unseen, self._cut_into_spans)
-        cutting.awaitTermination()
+        runner = Runner(self._folder, source=self._data_dir)
+        runner.start("progress", self._unseen, self._cut_into_spans).awaitTermination()
 
     def _cut_into_spans(self, rows: DataFrame, load: Load) -> None:
-        count, first, last = rows.select(F.count("*"), F.min("_arrival"), F.max("_arrival")).first()
+        count = rows.count()
         if not count:
             return
         span_rows = SPAN_ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
-        width = (last - first) // max(self._min_spans, math.ceil(count / span_rows)) + 1
-        span = load.batch_id * SPANS_PER_OPENING + F.floor((F.col("_arrival") - first) / width)
-        writer = rows.withColumn(SPAN, span).drop("_arrival").write.partitionBy(SPAN)
+        spans = max(self._min_spans, math.ceil(count / span_rows))
+        shares = [number / spans for number in range(1, spans + 1)]
+        *borders, _ = rows.select(F.percentile_approx("_arrival", shares)).first()[0]
+        # Estimates vary, and a second try has to replace exactly the spans of the first.
+        noted = Location(self._spark, f"{self._folder}/borders/{load.batch_id}")
+        borders = F.lit(json.loads(noted.settle(json.dumps(borders)))).cast("array<bigint>")
+        passed = F.size(F.filter(borders, lambda border: border < F.col("_arrival")))
+        span = load.batch_id * SPANS_PER_OPENING + passed.cast("bigint")
+        admitted = self._admit(rows, load)
+        writer = admitted.withColumn(SPAN, span).drop("_arrival").write.partitionBy(SPAN)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._waiting)

@@ -4,11 +4,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from voltlake.filesystem import Location
 from voltlake.session import overridden
 from voltlake.sinks.parquet import ParquetWarehouse
+from voltlake.sources.feeds import source_identity
 
 # A continuous stream writes and saves its progress this often.
 CHECKPOINT_SECONDS = 10
@@ -36,25 +38,38 @@ class Runner:
     """Runs streams that keep their progress below ``checkpoints``.
 
     A stream either runs continuously, one batch per ``interval``, or stops once it has caught up
-    with its source.
+    with its source. If that ``source`` is named, progress is tied to it: another one would look
+    all new to the stream, which would then count everything twice.
     """
 
     checkpoints: str
     continuous: bool = False
     interval: str = f"{CHECKPOINT_SECONDS} seconds"
+    source: str | None = None
 
     @classmethod
-    def beside(cls, warehouse: ParquetWarehouse, continuous: bool = False) -> "Runner":
+    def beside(
+        cls, warehouse: ParquetWarehouse, continuous: bool = False, source: str | None = None
+    ) -> "Runner":
         """Keep the progress with the tables that it describes."""
-        return cls(f"{warehouse.root}/_checkpoints", continuous)
+        return cls(f"{warehouse.root}/_checkpoints", continuous, source=source)
 
     @property
     def trigger(self) -> dict[str, str | bool]:
         """The arguments for Spark's trigger."""
         return {"processingTime": self.interval} if self.continuous else {"availableNow": True}
 
+    def claim(self, spark: SparkSession, name: str) -> None:
+        """Note the source beside the stream's progress, and refuse if another one is noted."""
+        if self.source is not None:
+            source = source_identity(spark, self.source)
+            noted = Location(spark, f"{self.checkpoints}/{name}/source").settle(source)
+            if noted != source:
+                raise ValueError(f"{name} is loaded from {noted}; it can't resume from {source}.")
+
     def writer(self, name: str, stream: DataFrame) -> DataStreamWriter:
         """A writer that has its trigger and the place for its progress, but no sink yet."""
+        self.claim(stream.sparkSession, name)
         checkpoint = f"{self.checkpoints}/{name}"
         named = stream.writeStream.queryName(checkpoint).option("checkpointLocation", checkpoint)
         return named.trigger(**self.trigger)
