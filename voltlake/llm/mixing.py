@@ -71,7 +71,7 @@ def mix_sources(
     """
     size = F.greatest(size.cast("long"), F.lit(0))
     source = F.col(source_column)
-    key = _exponential_key(F.col(id_column), quality, seed)
+    key = exponential_key(F.col(id_column), quality, seed)
     draws = stored(documents.select(source.alias("source"), key.alias("key"), size.alias("size")))
     draws = draws.withColumns(
         {"pool": _pool(F.col("source")), "bin": F.floor(F.log2("key") * BINS_PER_DOUBLING)}
@@ -100,8 +100,8 @@ def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     return rows.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).drop(copy)
 
 
-def _exponential_key(identifier: Column, quality: Column, seed: int) -> Column:
-    """The key comes from a hash, so a task that runs again draws the same one."""
+def exponential_key(identifier: Column, quality: Column, seed: int) -> Column:
+    """An exponential variate with the quality as its rate. It is hashed, so retries agree."""
     uniform = (F.shiftrightunsigned(F.xxhash64(identifier, F.lit(seed)), 12) + 0.5) / 2.0**52
     known = F.coalesce(F.nanvl(quality.cast("double"), F.lit(1.0)), F.lit(1.0))
     return -F.log(uniform) / F.least(F.greatest(known, F.lit(LEAST_QUALITY)), F.lit(GREATEST_QUALITY))
