@@ -17,7 +17,7 @@ from voltlake.llm.training import Adam
 FEATURE_BITS = 18
 # Scores are limited to this, so that no product of potentials underflows.
 MAX_SCORE = 30.0
-EPOCHS, LEAST_STEPS = 3, 200
+EPOCHS, LEAST_STEPS = 2, 100
 LEARNING_RATE = 0.15
 # The rows of the transition scores are for a clean token, a tagged one and the start of a text.
 START = 2

@@ -5,8 +5,10 @@ labels from the words and stems that best explain which documents are toxic. A l
 turns a document's highest marginals into its score.
 """
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,10 @@ TOXIC_STRENGTH = 0.1
 # A document is scored by this many of its highest marginals.
 PEAKS = 3
 SCORE_RIDGE, SCORE_STEPS = 0.1, 25
+SCORE_FOLDS = 3
+
+# The starts and ends of a text's toxic spans, in code points.
+Spans = Sequence[tuple[int, int]]
 
 
 @dataclass(frozen=True)
@@ -53,24 +59,21 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls,
-        texts: Sequence[str],
-        is_toxic: Sequence[bool],
-        spans: Sequence[Sequence[tuple[int, int]]] | None = None,
+        cls, texts: Sequence[str], is_toxic: Sequence[bool], spans: Sequence[Spans] | None = None
     ) -> "ToxicityModel":
-        """Learn from labelled texts and, if annotators have marked them, their toxic spans."""
-        labels = np.array(is_toxic, bool)
-        parts = list(chunks(np.array([len(text) for text in texts]), TRAINING_CHUNK_CHARACTERS))
-        if spans is None:
-            cues = _Cues([texts[part] for part in parts], labels)
-        batches = []
-        for part in parts:
-            words = Words(texts[part], is_alphanumeric)
-            tags = cues.tags(words) if spans is None else _tags_within(words, spans[part])
-            batches.append((_chains(words), tags))
-        tagger = ChainModel.fit(batches)
-        peaks = [_peaks(tagger.marginals(chains), chains.counts) for chains, _ in batches]
-        return cls(tagger, _fit_logistic(np.vstack([np.zeros((0, PEAKS)), *peaks]), labels))
+        """Learn from labelled texts and, if annotators have marked them, their toxic spans.
+
+        A tagger is too sure of the texts that it has learned from. So the score is fitted to the
+        marginals that each text gets from a tagger that was trained without it.
+        """
+        examples = list(map(_Example, texts, map(bool, is_toxic), spans or itertools.repeat(None)))
+        peaks = np.zeros((len(examples), PEAKS))
+        for fold in range(SCORE_FOLDS):
+            tagger = _fit_tagger([e for n, e in enumerate(examples) if n % SCORE_FOLDS != fold])
+            for rows, words in _in_batches(examples[fold::SCORE_FOLDS]):
+                marginals = tagger.marginals(_chains(words))
+                peaks[fold::SCORE_FOLDS][rows] = _peaks(marginals, words.counts)
+        return cls(_fit_tagger(examples), _fit_logistic(peaks, np.array(is_toxic, bool)))
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
         """The ``score`` and the ``spans`` of texts that aren't null."""
@@ -109,6 +112,27 @@ def assess_toxicity(text: Column | str, model: ToxicityModel) -> Column:
     return map_texts(text, model.assess, fields)
 
 
+class _Example(NamedTuple):
+    text: str
+    is_toxic: bool
+    spans: Spans | None
+
+
+def _in_batches(examples: Sequence[_Example]) -> Iterator[tuple[slice, Words]]:
+    texts = [example.text for example in examples]
+    for rows in chunks(np.array([len(text) for text in texts]), TRAINING_CHUNK_CHARACTERS):
+        yield rows, Words(texts[rows], is_alphanumeric)
+
+
+def _fit_tagger(examples: Sequence[_Example]) -> ChainModel:
+    cues = _Cues(examples) if any(example.spans is None for example in examples) else None
+    batches = [
+        (_chains(words), cues.tags(words) if cues else _marked_tags(words, examples[rows]))
+        for rows, words in _in_batches(examples)
+    ]
+    return ChainModel.fit(batches)
+
+
 class _Cues:
     """Words and stems, each with the probability that it makes a text toxic by itself.
 
@@ -116,9 +140,9 @@ class _Cues:
     merely accompanies toxic ones explains nothing further, and so fades away.
     """
 
-    def __init__(self, batches: Sequence[Sequence[str]], is_toxic: np.ndarray):
-        per_text = [forms for texts in batches for forms in _distinct_forms(texts)]
-        toxic = [forms for forms, label in zip(per_text, is_toxic) if label]
+    def __init__(self, examples: Sequence[_Example]):
+        per_text = [forms for _, words in _in_batches(examples) for forms in _distinct_forms(words)]
+        toxic = [forms for forms, example in zip(per_text, examples) if example.is_toxic]
         forms, in_toxic = np.unique(_joined(toxic), return_counts=True)
         self._forms, in_toxic = forms[in_toxic >= CUE_SUPPORT], in_toxic[in_toxic >= CUE_SUPPORT]
         in_all = np.zeros(len(self._forms) + 1)
@@ -153,8 +177,7 @@ def _forms(words: Words) -> np.ndarray:
     return hashes + np.arange(len(hashes), dtype=np.uint64)[:, None] * GOLDEN_GAMMA
 
 
-def _distinct_forms(texts: Sequence[str]) -> list[np.ndarray]:
-    words = Words(texts, is_alphanumeric)
+def _distinct_forms(words: Words) -> list[np.ndarray]:
     per_text = np.split(_forms(words), np.cumsum(words.counts)[:-1], axis=1)
     return [np.unique(forms, return_counts=True)[0] for forms in per_text]
 
@@ -167,11 +190,11 @@ def _chains(words: Words) -> Chains:
     return Chains((_forms(words) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32), words.counts)
 
 
-def _tags_within(words: Words, spans: Sequence[Sequence[tuple[int, int]]]) -> np.ndarray:
+def _marked_tags(words: Words, examples: Sequence[_Example]) -> np.ndarray:
     tags, borders = np.zeros(len(words.starts), bool), offsets_of(words.counts)
-    for first, stop, marked in zip(borders, borders[1:], spans):
+    for first, stop, example in zip(borders, borders[1:], examples):
         starts, lengths = words.starts[first:stop], words.lengths[first:stop]
-        for start, end in marked:
+        for start, end in example.spans:
             tags[first:stop] |= (starts < end) & (starts + lengths > start)
     return tags
 
