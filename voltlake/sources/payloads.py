@@ -158,8 +158,9 @@ def _member_of(event: Column, member: Member) -> Column:
     value = F.try_variant_get(event, f"$['{member.name}']", "variant")
     typed = value.try_cast(member.kind)
     if member == TIMESTAMP:
-        # A variant holds up to 38 digits exactly, so the fraction is cut before any rounding.
-        typed = F.coalesce(value.try_cast("bigint").cast(member.kind), typed)
+        # A variant holds up to 38 digits exactly, so it tells if the double left its second.
+        whole = value.try_cast("bigint")
+        typed = F.when(typed.try_cast("bigint") != whole, whole.cast(member.kind)).otherwise(typed)
     return F.when(is_of_kind(value, member.kind), typed)
 
 
