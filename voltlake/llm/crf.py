@@ -19,6 +19,8 @@ FEATURE_BITS = 18
 MAX_SCORE = 30.0
 EPOCHS, LEAST_STEPS = 2, 100
 LEARNING_RATE = 0.15
+# A Gaussian prior keeps clean words' weights near 0, so that unseen words are clean as well.
+PRIOR_VARIANCE = 10.0
 # The rows of the transition scores are for a clean token, a tagged one and the start of a text.
 START = 2
 
@@ -46,7 +48,7 @@ class ChainModel:
 
     @classmethod
     def fit(cls, batches: Sequence[tuple[Chains, np.ndarray]], seed: int = 0) -> "ChainModel":
-        """Maximise the likelihood of the tags, one boolean per token. Without any, tag nothing."""
+        """Fit the tags, one boolean per token. If none is true, the model tags nothing."""
         unlikely = np.tile([0.0, -6.0], (3, 1))
         model = cls(np.zeros(2**FEATURE_BITS, np.float32), unlikely)
         batches = [batch for batch in batches if len(batch[1])]
@@ -56,7 +58,9 @@ class ChainModel:
         steps = max(LEAST_STEPS, EPOCHS * len(batches))
         order = np.resize(np.random.default_rng(seed).permutation(len(batches)), steps)
         for step, index in enumerate(order):
-            optimiser.descend(model.gradients(*batches[index]), LEARNING_RATE * (1 - step / steps))
+            by_weight, by_transition = model.gradients(*batches[index])
+            by_weight += model.weights / (PRIOR_VARIANCE * len(batches))
+            optimiser.descend([by_weight, by_transition], LEARNING_RATE * (1 - step / steps))
         return model
 
     def marginals(self, chains: Chains) -> np.ndarray:
