@@ -1,4 +1,4 @@
-"""A convolutional network over bytes: embeddings, filters of several widths, max pooling, softmax."""
+"""A network over bytes: embeddings, convolutions of several widths, max pooling and softmax."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

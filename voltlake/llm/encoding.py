@@ -115,9 +115,9 @@ class Codec:
         return pa.concat_arrays(texts)
 
     def _normalised_alike(self, texts: pa.Array, normalised: pa.Array) -> np.ndarray:
-        expected = (self._text_checker.normalize(text.as_py()) for text in texts)
-        pairs = zip(normalised, expected)
-        return np.array([ours.as_py() == theirs.replace(MARKER, " ") for ours, theirs in pairs], bool)
+        marked = (self._text_checker.normalize(text.as_py()) for text in texts)
+        expected = (text.replace(MARKER, " ") for text in marked)
+        return np.array([ours.as_py() == theirs for ours, theirs in zip(normalised, expected)])
 
     @cached_property
     def _text_checker(self) -> SentencePieceProcessor:

@@ -31,7 +31,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     cohort = F.when(F.isnull("host"), lot).otherwise(F.pmod(lot, F.coalesce("cohorts", F.lit(1))))
     dealt = join_dimension(rows, stored(hosts.where("cohorts > 1")), "host")
     schema = pages.select("page_id", "url", F.lit("").alias("text")).schema
-    return dealt.withColumn("cohort", cohort).groupBy("host", "cohort").applyInArrow(_extract, schema)
+    cohorts = dealt.withColumn("cohort", cohort).groupBy("host", "cohort")
+    return cohorts.applyInArrow(_extract, schema)
 
 
 def _extract(cohort: pa.Table) -> pa.Table:

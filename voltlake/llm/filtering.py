@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from voltlake.llm.runtime import having_key, lacking_key, stored
 
 
-def keep_decided(documents: DataFrame, decisions: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def keep_decided(
+    documents: DataFrame, decisions: DataFrame, id_column: str = "doc_id"
+) -> DataFrame:
     """Remove the documents that ``decisions`` doesn't mark as ``kept``, and keep the others once.
 
     Rows that share an id are taken for one document. Rows without an id or without a decision stay.

@@ -33,13 +33,16 @@ IMPLIED_ENDS = {
 # Elements, ARIA roles and words in class names or ids by which pages mark their furniture.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination popup "
     "promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
+# An element with the main heading and this share of the page's text wraps the story.
+WRAPPER_SHARE = 1 / 3
 # Elements below this depth are laid side by side, as browsers do, and keep their text.
 MAX_DEPTH = 128
 TEXT = "#text"
@@ -201,7 +204,8 @@ class _Layout:
             or not FURNITURE_WORDS.isdisjoint(_name_words(element))
         )
         may_wrap = element.tag == "form" or element.tag not in FURNITURE_TAGS
-        return is_marked and not (may_wrap and element.has_story and 3 * element.size > self.page_size)
+        is_large = element.size > WRAPPER_SHARE * self.page_size
+        return is_marked and not (may_wrap and element.has_story and is_large)
 
 
 def _name_words(element: _Element) -> list[str]:

@@ -32,7 +32,8 @@ class LanguageModel:
             probabilities = self.network.classify(Tape.of(texts.filter(has_letter).to_pylist()))
             choice[has_letter] = probabilities.argmax(axis=1)
             score[has_letter] = probabilities.max(axis=1)
-        return struct_array(lang=pa.array([*self.languages, UNDETERMINED]).take(choice), score=score)
+        names = pa.array([*self.languages, UNDETERMINED])
+        return struct_array(lang=names.take(choice), score=score)
 
 
 def fit_languages(

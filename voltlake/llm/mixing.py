@@ -58,7 +58,7 @@ def mix_sources(
     source_column: str = "source",
     output: str = "mix",
 ) -> DataFrame:
-    """Add ``output``, a struct of ``size``, ``source_size``, ``target`` and ``copies``, to each row.
+    """Add ``output``: a struct of ``size``, ``source_size``, ``target`` and ``copies``.
 
     The sources share ``budget_share`` times the size of the corpus by the weights that ``weigh``
     gives their names. A target stops at ``max_epochs`` times its source's size, and the others
@@ -104,7 +104,8 @@ def exponential_key(identifier: Column, quality: Column, seed: int) -> Column:
     """An exponential variate with the quality as its rate. It is hashed, so retries agree."""
     uniform = (F.shiftrightunsigned(F.xxhash64(identifier, F.lit(seed)), 12) + 0.5) / 2.0**52
     known = F.coalesce(F.nanvl(quality.cast("double"), F.lit(1.0)), F.lit(1.0))
-    return -F.log(uniform) / F.least(F.greatest(known, F.lit(LEAST_QUALITY)), F.lit(GREATEST_QUALITY))
+    rate = F.least(F.greatest(known, F.lit(LEAST_QUALITY)), F.lit(GREATEST_QUALITY))
+    return -F.log(uniform) / rate
 
 
 def _pool(source: Column) -> Column:

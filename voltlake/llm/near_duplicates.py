@@ -133,7 +133,9 @@ def _links_to_centres(followers: DataFrame, shingles: DataFrame, threshold: floa
     return alike.select("node", "centre")
 
 
-def _links_between_classes(members: DataFrame, shingles: DataFrame, likeness: Likeness) -> DataFrame:
+def _links_between_classes(
+    members: DataFrame, shingles: DataFrame, likeness: Likeness
+) -> DataFrame:
     mixed = stored(_mixed_buckets(members))
     crowded = mixed.where(F.col("rest_load") > likeness.block_weight).select("bucket")
     if not crowded.isEmpty():
@@ -180,7 +182,7 @@ def _linkable(crowd: DataFrame, shingles: DataFrame, threshold: float) -> DataFr
 
 
 def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Send each member to every pair of blocks that it is in. Main blocks needn't meet each other."""
+    """Send each member to every pair of blocks that it is in. Two main blocks needn't meet."""
     rest, main = (F.ceil(F.col(load) / block_weight) for load in ("rest_load", "main_load"))
     is_main, lot = F.col("class_id") == F.col("main"), F.xxhash64("node")
     block = F.when(is_main, rest + F.pmod(lot, main)).otherwise(F.pmod(lot, rest))
@@ -199,10 +201,10 @@ def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
 
 
 def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
-    """Fewer links than the tile has classes, which join them just as all its similar pairs would."""
+    """Fewer links than the tile has classes, which join them as all its similar pairs would."""
     classes = tile["class_id"].to_numpy().copy()
     weights = pc.list_value_length(tile["shingles"]).to_numpy()
-    codes = pc.list_flatten(tile["shingles"]).combine_chunks().dictionary_encode().indices.to_numpy()
+    codes = tile["shingles"].combine_chunks().flatten().dictionary_encode().indices.to_numpy()
     is_shared = np.bincount(codes)[codes] > 1
     codes, holders = codes[is_shared], owners(weights)[is_shared]
     shared = np.bincount(holders, minlength=len(weights))

@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by Euclidean distance, with multiprobe p-stable hashing.
 
-Every vector is put into one bucket of each table, and buckets are hashed to *cells* of bounded size.
+Every vector lies in one bucket of each table, and buckets are hashed to *cells* of bounded size.
 A query travels to the cells of the buckets that it probes. Candidates are ranked there by their
 exact distance, so only the best leave a task, and those of all tables are merged at the end. A cell
 that a hot bucket overfills, with vectors or with queries, is split into blocks of both.
@@ -59,10 +59,10 @@ class NeighbourIndex:
     ) -> "NeighbourIndex":
         """Index all rows, choosing the finest buckets and the fewest probes that reach the target.
 
-        Recall is measured for at most ``tuning_queries`` random rows, against their exact neighbours
-        among all rows. Rows without an id take no part, nor do vectors that are null or zero, hold
-        a null or non-finite component, or differ from the most common length. Repeated rows count
-        once, and other columns are ignored. An empty table makes an index that finds nothing.
+        Recall is measured for at most ``tuning_queries`` random rows, against their exact
+        neighbours among all rows. Rows without an id take no part, nor do vectors that are null or
+        zero, hold a null or non-finite component, or differ from the most common length. Repeated
+        rows count once, and other columns are ignored. The index of an empty table finds nothing.
         """
         ship_library(rows.sparkSession)
         usable = _usable(rows, id_column, vector_column)
@@ -87,12 +87,12 @@ class NeighbourIndex:
         vector_column: str = "embedding",
         cell_bytes: int = CELL_BYTES,
     ) -> DataFrame:
-        """The ``k`` nearest found per query: ``query_id``, ``rank`` from 1, ``id`` and ``distance``.
+        """The ``k`` nearest found: ``query_id``, ``rank`` from 1, ``id`` and ``distance``.
 
         Distances are exact, in double precision, and ties go to the smaller id. A row with the
-        query's own id is never found. A query whose buckets hold fewer than ``k`` others is compared
-        with all rows. Queries that couldn't be indexed get no rows, and repeated ones count once.
-        ``cell_bytes`` bounds a task's memory and has no effect on results.
+        query's own id is never found. A query whose buckets hold fewer than ``k`` others is
+        compared with all rows. Queries that couldn't be indexed get no rows, and repeated ones
+        count once. ``cell_bytes`` bounds a task's memory and has no effect on results.
         """
         dimensions = self.tables.directions.shape[2]
         capacity = max(1, cell_bytes // (8 * dimensions))

@@ -23,7 +23,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten nearest other embeddings for each one whose id is divisible by 100."""
     embeddings = corpus.read_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0)
-    return NeighbourIndex.fit(embeddings).search(queries).toDF("query_id", "rank", "vec_id", "score")
+    found = NeighbourIndex.fit(embeddings).search(queries)
+    return found.toDF("query_id", "rank", "vec_id", "score")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

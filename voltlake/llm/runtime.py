@@ -1,4 +1,4 @@
-"""What the corpus operators need from the cluster: their code on the executors, and shared files."""
+"""What the corpus operators need of the cluster: their code on executors, and shared files."""
 
 import io
 import weakref
@@ -19,7 +19,7 @@ _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let the executors' Python workers import this library, whether or not it is installed there."""
+    """Let the executors' Python workers import this library, even if it isn't installed there."""
     context = spark.sparkContext
     if context in _supplied_contexts:
         return
@@ -57,7 +57,7 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Few keys are broadcast, which spares wide rows a shuffle. Otherwise both sides are shuffled."""
+    """Few keys are broadcast, to spare wide rows a shuffle. Otherwise both sides are shuffled."""
     [name] = keys.columns
     keys = keys.toDF("key")
     side = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys

@@ -1,4 +1,4 @@
-"""Hash tables from 2-stable projections, probed in the order of likely success (Lv et al., 2007)."""
+"""Hash tables from 2-stable projections, probed in order of likely success (Lv et al., 2007)."""
 
 from dataclasses import dataclass, replace
 

@@ -114,11 +114,12 @@ class TokenCounter:
         order = step.argsort(kind="stable")
         cuts, matches = np.flatnonzero(np.diff(step[order])) + 1, inside[order]
         end = (np.arange(len(joined)) + owners(sizes) + 1)[position[matches]]
-        columns = (np.split(values, cuts) for values in (end - length[matches], end, piece[matches]))
+        start = end - length[matches]
+        columns = (np.split(values, cuts) for values in (start, end, piece[matches]))
         return Lattice(len(joined) + len(texts), np.cumsum(sizes + 1) - 1, list(zip(*columns)))
 
     def _viterbi(self, lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:
-        """Count and score of each best path. Only a strictly better match displaces a longer one."""
+        """Count and score of each best path. A shorter match wins only if it is strictly better."""
         best = np.zeros(lattice.nodes)
         counts, lasts = np.zeros((2, lattice.nodes), np.int64)
         for start, end, piece in lattice.steps:
@@ -149,7 +150,7 @@ class TokenCounter:
         lasts[end] = piece
 
     def _merges_back(self, pair: int) -> bool:
-        """Whether merging the letters of two pieces, best and then leftmost first, restores them."""
+        """Whether merging two pieces' letters, best and then leftmost first, restores them."""
         left, right = (self._pieces[number] for number in divmod(pair, len(self._pieces)))
         parts = list(left + right)
         while len(parts) > 1:

@@ -29,7 +29,9 @@ BATCH_BYTES = 4 * 1024**2
 # What a record's columns take besides its payload, roughly.
 ROW_BYTES = 1024
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 FILE_SCHEMA = pa.schema({"path": pa.string(), "records": pa.int64(), "bytes": pa.int64()})
 RECORD_SCHEMA = pa.schema(
@@ -71,7 +73,7 @@ def write_warc(
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(
         F.col("page_id").cast("long"),
-        F.coalesce(F.make_valid_utf8(F.col("url").cast("string")), F.lit("about:blank")).alias("url"),
+        F.coalesce(F.make_valid_utf8("url"), F.lit("about:blank")).alias("url"),
         payload.alias("payload"),
         # SHA-1 has known collisions, so it doesn't decide which payloads are equal.
         F.unhex(F.sha2(payload, 256)).alias("content"),

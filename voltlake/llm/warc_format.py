@@ -98,4 +98,5 @@ def _matches(stated: str | None, content: bytes) -> bool:
     if algorithm not in DIGEST_ALGORITHMS:
         return False
     digest = hashlib.new(algorithm, content).digest()
-    return value.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+    in_base32 = base64.b32encode(digest).decode().lower()
+    return value.rstrip("=") in (in_base32.rstrip("="), digest.hex())

@@ -36,7 +36,7 @@ class Slot:
 
     @classmethod
     def of(cls, block: Block, page: int) -> "Slot":
-        """The wrapper of one page. Paragraphs of one kind share a slot, since their number varies."""
+        """The wrapper of one page. Paragraphs of a kind share a slot, as their number varies."""
         is_list = len(block.children) > MAX_LAYOUT_CHILDREN
         children: dict[object, Slot] = {}
         for child in block.children:
@@ -159,7 +159,7 @@ def _weigh(block: Block, template: set[Block], weights: dict[Block, float]) -> f
 
 
 def _article(block: Block, weights: dict[Block, float]) -> Block:
-    """Descend into the container that holds the bulk of the content, for as long as there is one."""
+    """Descend into the container that holds the bulk of the content, as long as there is one."""
     while block.tag != "article" and (inner := _dominant_child(block, weights)) is not None:
         block = inner
     return block
@@ -175,12 +175,13 @@ def _dominant_child(block: Block, weights: dict[Block, float]) -> Block | None:
         return both[0]
     if not containers or any(child.tag == "h1" and weights[child] for child in block.children):
         return None
-    for candidates, share in ((marked, HEADED_SHARE), (headed, HEADED_SHARE), (containers, DOMINANT_SHARE)):
+    choices = (marked, HEADED_SHARE), (headed, HEADED_SHARE), (containers, DOMINANT_SHARE)
+    for candidates, share in choices:
         best = max(candidates, key=weights.get, default=None)
         if best is None or weights[best] < share * total or not weights[best]:
             continue
-        has_twin = sum((child.tag, child.style) == (best.tag, best.style) for child in containers) > 1
-        is_part = has_twin and (best.style != "" or best.tag in ("article", "section"))
+        alike = sum((child.tag, child.style) == (best.tag, best.style) for child in containers)
+        is_part = alike > 1 and (best.style != "" or best.tag in ("article", "section"))
         is_inset = candidates is containers and prose >= PROSE_SHARE * total
         return None if is_part or is_inset else best
     return None
