@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.llm.support import PAGES, sample_table, with_clashes
+from tests.support.failures import failing_once
 from tests.support.results import assert_same_rows, rows_of
 from voltlake.llm import warc_format
 from voltlake.llm.queries import archived_pages
@@ -75,6 +76,13 @@ def test_payloads_come_back_and_revisits_resolve(spark, tmp_path: Path):
         write_warc(pages, str(folder))
 
 
+def test_the_files_of_a_failed_attempt_are_never_published(spark, tmp_path: Path):
+    pages = spark.range(30_000, numPartitions=1).selectExpr("id page_id", "'u' url", "id html")
+    write_warc(failing_once(pages), str(tmp_path), archive_bytes=1_000_000)
+    ids = read_warc(spark, str(tmp_path)).selectExpr("bigint(headers['page-id'])").collect()
+    assert sorted(number for (number,) in ids) == list(range(30_000))
+
+
 def test_records_are_found_however_the_file_is_read(monkeypatch):
     blocks = [b"", b"one", os.urandom(500)]
     archive = b"".join(warc_format.compress_record({"WARC-Type": "resource"}, b) for b in blocks)

@@ -89,7 +89,8 @@ def write_warc(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_partition, folder=target.uri(), date=date, limit=archive_bytes)
     records = rows.join(stored(originals), "content", "left")
-    return stored(records.mapInArrow(write, from_arrow_schema(FILE_SCHEMA)))
+    drafts = stored(records.mapInArrow(write, from_arrow_schema(FILE_SCHEMA)))
+    return stored(drafts.mapInArrow(_publish, drafts.schema))
 
 
 def read_warc(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
@@ -109,24 +110,36 @@ def read_warc(spark: SparkSession, folder: str, strict: bool = True) -> DataFram
 def _write_partition(
     batches: Iterable[pa.RecordBatch], folder: str, date: str, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """Files appear whole, under names that a second attempt of the task replaces."""
-    files, root = _file_system(folder)
+    """Write hidden drafts. Spark keeps the list of just one successful attempt of each task."""
     rows = (row for batch in batches for row in batch.to_struct_array())
     members = (_member(row.as_py(), date) for row in rows)
-    for number, first in enumerate(members):
-        name = f"part-{TaskContext.get().partitionId():05}-{number:03}.warc.gz"
-        draft, records, size = f"{root}/.{name}.{uuid.uuid4().hex}", 0, 0
-        with files.open_output_stream(draft, compression=None, buffer_size=BATCH_BYTES) as file:
+    for first in members:
+        path = f"{folder}/part-{TaskContext.get().partitionId():05}-{uuid.uuid4()}.warc.gz"
+        (files, name), records, size = _file_system(path), 0, 0
+        with files.open_output_stream(_draft(name), None, BATCH_BYTES) as file:
             for member in itertools.chain([first], members):
                 file.write(member)
                 records, size = records + 1, size + len(member)
                 if size >= limit:
                     break
-        files.move(draft, f"{root}/{name}")
-        written = {"path": f"{folder}/{name}", "records": records, "bytes": size}
+        written = {"path": path, "records": records, "bytes": size}
         yield pa.RecordBatch.from_pylist([written], FILE_SCHEMA)
 
 
+def _publish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give the listed drafts their names. Those of lost or repeated attempts stay hidden."""
+    for batch in batches:
+        for files, name in map(_file_system, batch["path"].to_pylist()):
+            if files.get_file_info(name).type == fs.FileType.NotFound:
+                files.move(_draft(name), name)
+        yield batch
+
+
+def _draft(name: str) -> str:
+    folder, _, file = name.rpartition("/")
+    return f"{folder}/.{file}.draft"
+
+
 def _member(page: dict, date: str) -> bytes:
     original, payload = page["original"], page["payload"]
     is_revisit = original is not None and original["page_id"] != page["page_id"]
