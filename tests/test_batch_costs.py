@@ -66,7 +66,8 @@ def test_one_more_row_rewrites_little(spark, tmp_path, warehouse, name, table, r
 def test_deduplication_looks_only_into_the_hours_of_its_batch(spark, tmp_path, warehouse):
     archive = write_archive(tmp_path, meter_readings=[reading(n, n * HOUR / 2) for n in range(20)])
     reading_dedup_stream(spark, archive, warehouse.root)
-    known = warehouse.look_up(UNIQUE_READINGS, read_readings(spark, archive).where("reading_id = 3"))
+    batch = read_readings(spark, archive).where("reading_id = 3")
+    known = warehouse.look_up(UNIQUE_READINGS, batch)
     assert [row.reading_id for row in known.collect()] == [3]
     [file] = (name for name in known.inputFiles() if UNIQUE_READINGS.name in name)
     assert "2024-03-02T13" in file

@@ -103,15 +103,15 @@ def test_every_undecodable_payload_gets_its_reason(messages):
 
 
 def test_a_fraction_too_fine_for_a_double_is_still_cut_off(spark):
-    payloads = [('{"timestamp": 1709380859.99999999}',), ('{"timestamp": 1709380860, "a": 0.9999}',)]
+    payloads = [('{"timestamp": 1709380859.99999999}',), ('{"timestamp": 60, "a": 0.9999}',)]
     parsed = parse_messages(spark.createDataFrame(payloads, "payload string"))
     assert [row.event_time.second for row in parsed.collect()] == [59, 0]
 
 
 def test_objects_beyond_the_limits_of_spark_s_parser_are_set_aside_as_malformed(spark):
     def outsized(depth, digits, letters):
-        members = (f'"a": {"[" * depth}{"]" * depth}', f'"a": {"1" * digits}', f'"{"a" * letters}": 1')
-        return [(f"{{{member}}}",) for member in members]
+        members = [("a", "[" * depth + "]" * depth), ("a", "1" * digits), ("a" * letters, "1")]
+        return [(f'{{"{name}": {value}}}',) for name, value in members]
 
     payloads = outsized(900, 1_000, 50_000) + outsized(1_200, 1_500, 60_000)
     parsed = parse_messages(spark.createDataFrame(payloads, "payload string"))

@@ -71,13 +71,15 @@ def test_a_late_price_points_stored_facts_of_later_days_anew(spark, tmp_path, wa
     JOBS["topic_to_dashboard_stream"](spark, archive, warehouse.root)
 
     dataset = JOBS["star_dataset_export"](spark, warehouse.root)
-    assert sorted(dataset.select("aggregated_timestamp", "price_value", "location_name").collect()) == [
+    shown = dataset.select("aggregated_timestamp", "price_value", "location_name")
+    assert sorted(shown.collect()) == [
         (at(0), 0.1, "North"),
         (at(60), 0.2, "North"),
         (at(DAY), 0.2, "North"),
         (at(2 * DAY), 0.2, None),
     ]
-    assert by_key(warehouse.read(STAR_PRICES), "price_value", "expiry_date") == {0.1: at(60), 0.2: None}
+    expiries = by_key(warehouse.read(STAR_PRICES), "price_value", "expiry_date")
+    assert expiries == {0.1: at(60), 0.2: None}
 
 
 def test_the_refresh_cycle_leaves_the_tiles_of_its_last_stage(spark, awkward_dir, warehouse):
@@ -87,7 +89,8 @@ def test_the_refresh_cycle_leaves_the_tiles_of_its_last_stage(spark, awkward_dir
 
 
 def test_repairing_a_repaired_warehouse_changes_nothing(spark, awkward_dir, warehouse):
-    repair, tables = JOBS["warehouse_integrity_repair"], (ZONE_FACTS, STAR_PRICES, QUARANTINED_FACTS)
+    repair = JOBS["warehouse_integrity_repair"]
+    tables = (ZONE_FACTS, STAR_PRICES, QUARANTINED_FACTS)
     outcomes = by_key(repair(spark, awkward_dir, warehouse.root), "fact_id", "outcome")
     rejected = {key: value for key, value in outcomes.items() if value in ("no_key", "duplicate")}
     assert rejected and by_key(warehouse.read(QUARANTINED_FACTS), "fact_id", "outcome") == rejected
@@ -101,7 +104,8 @@ def test_repairing_a_repaired_warehouse_changes_nothing(spark, awkward_dir, ware
 
 def test_a_range_of_bronze_is_profiled_without_the_rest(spark, tmp_path, warehouse):
     messages = [event(0, 0), event(1, DAY, wind_kw=4), event(2, DAY)]
-    JOBS["bronze_ingest_stream"](spark, write_archive(tmp_path, topic_messages=messages), warehouse.root)
+    archive = write_archive(tmp_path, topic_messages=messages)
+    JOBS["bronze_ingest_stream"](spark, archive, warehouse.root)
     profile = JOBS["bronze_json_profile"](spark, warehouse.root, members="wind_kw", start=at(DAY))
     assert profile.collect() == [(date(2024, 3, 3), "wind_kw", 2, 1, 4.0, 4.0, 4.0)]
     assert len(profile.inputFiles()) == 1
@@ -127,7 +131,8 @@ def test_events_without_voltage_reach_bronze_and_gold_but_not_silver(
 
 
 def test_a_fact_s_location_version_worked_out_by_hand(spark, tmp_path):
-    locations = [location(1, "Old", 0, 120), location(2, "New", 120), location(3, "Far", 0, zone="south")]
+    elsewhere = location(3, "Far", 0, zone="south")
+    locations = [location(1, "Old", 0, 120), location(2, "New", 120), elsewhere]
     facts = [
         {"fact_id": number, "location_id": 1, "aggregated_timestamp": at(seconds)}
         for number, seconds in enumerate((-60, 60, 120))
@@ -140,8 +145,9 @@ def test_a_fact_s_location_version_worked_out_by_hand(spark, tmp_path):
 def test_the_delay_profile_worked_out_by_hand(spark, tmp_path):
     times = (0, 100, 96, 50)
     readings = [reading(n, time, received_at=at(200 + n)) for n, time in enumerate(times)]
-    profile = JOBS["watermark_delay_profile"](spark, write_archive(tmp_path, meter_readings=readings))
-    counts = {row.delay_seconds: (row.late_readings, row.lost_readings) for row in profile.collect()}
+    archive = write_archive(tmp_path, meter_readings=readings)
+    profile = JOBS["watermark_delay_profile"](spark, archive).collect()
+    counts = {row.delay_seconds: (row.late_readings, row.lost_readings) for row in profile}
     assert [counts[delay] for delay in (0, 5, 30, 60)] == [(2, 1), (1, 1), (1, 1), (0, 0)]
 
 

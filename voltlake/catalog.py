@@ -6,6 +6,8 @@ import pkgutil
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,20 +29,27 @@ def all_jobs() -> dict[str, Job]:
     """Every public function of ``voltlake.plans`` that takes a session and a data folder."""
     jobs = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = function
+        jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines and that take a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def defining_sql(job: Job, name: str | None = None) -> str | None:
     """DuckDB SQL over the archived tables that gives the job's result, if there is such SQL.
 
     Where SQL can only state a part of the result, or its bounds, that statement has a ``name``.
     """
-    path = files(job.__module__.rpartition(".")[0]) / f"{name or job.__name__}.sql"
+    path = Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
     return _with_shared_views(path.read_text(encoding="utf-8")) if path.is_file() else None
 
 

@@ -18,7 +18,6 @@ from voltlake.streaming.minutes import (
     timely_readings,
 )
 from voltlake.streaming.replay import Replay
-from voltlake.streaming.runner import Runner
 
 log = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from voltlake.functions.clock import (
     seconds,
     seconds_between,
 )
-from voltlake.functions.common import having, percentage
+from voltlake.functions.common import percentage
 from voltlake.operators.facts import per_minute
 from voltlake.operators.lateness import minute_end, missed_its_minute, with_newest_before
 from voltlake.schemas import MINUTE

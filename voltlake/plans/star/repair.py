@@ -1,4 +1,4 @@
-"""Mending facts and dimensions together, so that every key is unique and points to the right row."""
+"""Mending facts and dimensions together, so that keys are unique and point to the right rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

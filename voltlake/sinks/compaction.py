@@ -51,7 +51,7 @@ class Compaction:
         return not is_merged and sum(n.endswith(".parquet") for n in names) > self._files_for(part)
 
     def rewrite(self, parts: Sequence[str], keep: Selection | None = None) -> None:
-        """Give each part as few files as it needs, with all its rows or those that it is to keep."""
+        """Give each part as few files as it needs, with all its rows or those to ``keep``."""
         if not parts:
             return
         rows = self._read(*map(self._path, parts))
@@ -77,7 +77,7 @@ class Compaction:
         """The folders to read by partition, with the journal's in place of half-swapped ones."""
         pending = {part: self._copy(number) for number, part in enumerate(self._pending())}
         sound = {} if UNDATED in pending else {p: f for p, f in folders.items() if p not in pending}
-        return sound | {p: copy for p, copy in pending.items() if Location(self.spark, copy).exists()}
+        return sound | {p: f for p, f in pending.items() if Location(self.spark, f).exists()}
 
     def parts_holding(self, load: str) -> list[str]:
         """The parts into which a stream's load has been merged, and which its replay must skip."""

@@ -133,7 +133,7 @@ class ParquetWarehouse:
                 self._no_rows(table).write.mode("overwrite").parquet(folder)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which must not come from the table, its whole content, and read it back."""
+        """Make ``rows``, which must not come from the table, its whole content, and return it."""
         if table.date_sql:
             self.recover(table)
             self._write(table, rows, WHOLE, overwrite="static")

@@ -57,7 +57,7 @@ def revise_history(history: DataFrame, minute_prices: DataFrame, since: date) ->
 
 
 def merge_prices(warehouse: ParquetWarehouse, history: Table, events: DataFrame) -> date | None:
-    """Merge events into a stored history. Returns the first day on which prices may have changed."""
+    """Merge events into a stored history. Returns the first day whose prices may have changed."""
     minutes = replace(MINUTE_PRICES, name=f"{history.name}_minutes")
     priced = events.where(having("price_gbp"))
     placed = priced.withColumn("price_position", F.expr(_MESSAGE_POSITION))
@@ -71,7 +71,8 @@ def merge_prices(warehouse: ParquetWarehouse, history: Table, events: DataFrame)
     stored = versions_since(warehouse, history, since)
     prices = warehouse.read_between(minutes, since, date.max)
     revised = materialize(history.conform(revise_history(stored, prices, since)))
-    if days := warehouse.dates_of(history, revised.subtract(stored).union(stored.subtract(revised))):
+    differences = revised.subtract(stored).union(stored.subtract(revised))
+    if days := warehouse.dates_of(history, differences):
         changed = revised.where(F.to_date(EFFECTIVE).isin(days))
         warehouse.merge(history, changed, lambda _, new: new, days)
     return since

@@ -40,7 +40,7 @@ class Revisions:
         return self._newest(stored.where(F.col(REVISION) < load.batch_id)).drop(REVISION)
 
     def add(self, load: Load, rows: DataFrame) -> None:
-        """Store the load's rows as the newest of their keys. This ends a batch's use of the table."""
+        """Store the load's rows as the newest of their keys. Call it last in a batch."""
         revision = rows.withColumn(REVISION, F.lit(load.batch_id))
         self._warehouse.append(self._table, revision, load.name)
         if (load.batch_id + 1) % BATCHES_PER_COMPACTION == 0:
