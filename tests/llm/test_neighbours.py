@@ -60,7 +60,7 @@ def test_hot_buckets_are_split_without_changing_the_result(spark):
     rows = embeddings_of(spark, list(vectors.items()))
     index, queries = NeighbourIndex.fit(rows), rows.where("vec_id % 50 = 0")
     found = sorted(index.search(queries).collect())
-    assert index.sample_recall >= 0.975 and len(np.unique(index.tables.buckets(points))) > 200
+    assert index.sample_recall >= 0.99 and len(np.unique(index.tables.buckets(points))) > 200
     assert recall_of(found, vectors, range(0, 3000, 50)) >= 0.9
     assert sorted(index.search(queries, cell_bytes=40_000).collect()) == found
 

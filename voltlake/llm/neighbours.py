@@ -51,7 +51,7 @@ class NeighbourIndex:
         cls,
         rows: DataFrame,
         k: int = 10,
-        target_recall: float = 0.975,
+        target_recall: float = 0.99,
         tuning_queries: int = 200,
         seed: int = 0,
         id_column: str = "vec_id",
