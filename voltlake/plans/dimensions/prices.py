@@ -35,6 +35,7 @@ MERGED_SNAPSHOTS = replace(
     PRICE_SNAPSHOTS,
     name="dim_price_merged",
     columns={**PRICE_HISTORY.columns, "was_observed": "boolean"},
+    per_load=False,
     defaults={**PRICE_SNAPSHOTS.defaults, "was_observed": "null"},
 )
 
