@@ -99,6 +99,19 @@ def test_of_equal_scores_the_longest_last_piece_wins():
     assert counts == {"n_tokens": 2, "viterbi_tokens": 2, "viterbi_score": -4.0}
 
 
+@pytest.mark.parametrize("model", [byte_pair_model, unigram_model, tiny_model])
+def test_long_segments_are_counted_like_short_ones(model, monkeypatch):
+    counter = tools(model)[1]
+    texts = pa.array([*ODD_TEXTS, "ab[sep]c🦜🦜abc", " ".join(prose(1, 500, "abcé"))])
+    in_arrays = counter.count(texts)
+    monkeypatch.setattr("voltlake.llm.token_counts.LONG_SEGMENT_BYTES", 0)
+    assert counter.count(texts) == in_arrays
+
+
+def test_a_very_long_run_without_a_break():
+    assert_as_sentencepiece(byte_pair_model, ["a" * 300_001])
+
+
 def test_parity_exposes_a_wrong_backend(monkeypatch):
     monkeypatch.setattr(encoding, "_merges", lambda model: [])
     found = Codec(byte_pair_model()).encode(pa.array(["hello", "1"]))

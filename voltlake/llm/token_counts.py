@@ -7,6 +7,8 @@ carries only a score and a count from position to position; there is no path to
 import itertools
 import math
 import re
+from collections import deque
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -22,6 +24,8 @@ from voltlake.llm.pieces import MARKER, Kind, PieceModel
 # The larger a chunk, the more of its words are repeats that need no work.
 COUNTING_CHUNK_BYTES = 16 * 1024 * 1024
 LATTICE_BYTES = 256 * 1024
+# Segments advance together in arrays, a step per letter. That doesn't pay for the rare long ones.
+LONG_SEGMENT_BYTES = 128
 # An unknown character scores this much less than the rarest piece.
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_PAIRS = 2**18
@@ -73,6 +77,7 @@ class TokenCounter:
         self._pieces = ["", *[MARKER] * LAST_UNKNOWN, *scores]
         self._scores = np.array([0.0, *[unknown_score] * LAST_UNKNOWN, *scores.values()])
         self._lengths = np.array([len(piece) for piece in self._pieces])
+        self._longest = int(self._lengths.max())
         self._automaton = ahocorasick.Automaton()
         for number, piece in enumerate(scores, LAST_UNKNOWN + 1):
             self._automaton.add_word(piece, number)
@@ -85,8 +90,13 @@ class TokenCounter:
         segments = self._model.segment(self._model.normalise(texts))
         tokens, viterbi_tokens = np.zeros((2, len(segments.distinct)), np.int64)
         scores = np.zeros(len(segments.distinct))
-        for part in chunks(pc.binary_length(segments.distinct).to_numpy(), LATTICE_BYTES):
-            lattice = self._lattice(segments.distinct[part].to_pylist())
+        sizes = pc.binary_length(segments.distinct).to_numpy()
+        for row in np.flatnonzero(sizes > LONG_SEGMENT_BYTES):
+            [text] = self._with_symbols_marked(segments.distinct.take([row]))
+            tokens[row], viterbi_tokens[row], scores[row] = self._count_long(text)
+        short = np.flatnonzero(sizes <= LONG_SEGMENT_BYTES)
+        for part in (short[rows] for rows in chunks(sizes[short], LATTICE_BYTES)):
+            lattice = self._lattice(self._with_symbols_marked(segments.distinct.take(part)))
             viterbi_tokens[part], scores[part] = self._viterbi(lattice)
             tokens[part] = viterbi_tokens[part] if self._model.is_unigram else self._merged(lattice)
         return struct_array(
@@ -95,9 +105,43 @@ class TokenCounter:
             viterbi_score=segments.totals(scores),
         )
 
+    def _with_symbols_marked(self, segments: pa.Array) -> list[str]:
+        texts = segments.to_pylist()
+        return [self._symbols.sub(MARKER, text) for text in texts] if self._symbols else texts
+
+    def _count_long(self, text: str) -> tuple[int, int, float]:
+        """Both passes letter by letter, remembering only as many places as a piece can span."""
+        lengths, scores = self._lengths.data, self._scores.data
+        best = deque([0.0], self._longest)
+        viterbi, merged = (deque([(0, 0)], self._longest) for _ in range(2))
+
+        def extend(paths: deque, piece: int) -> None:
+            count, last = paths[-lengths[piece]]
+            if_unknown = piece if self._model.byte_fallback else not 0 < last <= LAST_UNKNOWN
+            paths.append((count + (if_unknown if piece <= LAST_UNKNOWN else 1), piece))
+
+        def fits(piece: int) -> bool:
+            return self._stay_apart(merged[-lengths[piece]][1] * len(self._pieces) + piece)
+
+        for pieces in self._matches_by_letter(text):
+            totals = [best[-lengths[piece]] + scores[piece] for piece in pieces]
+            best.append(max(totals))
+            extend(viterbi, chosen := pieces[totals.index(best[-1])])
+            extend(merged, chosen if self._model.is_unigram else next(filter(fits, pieces)))
+        return merged[-1][0], viterbi[-1][0], best[-1]
+
+    def _matches_by_letter(self, text: str) -> Iterator[list[int]]:
+        """For each letter, the pieces that end with it, the longest first."""
+        matches = self._automaton.iter(text)
+        match = next(matches, None)
+        for position, letter in enumerate(text):
+            pieces = []
+            while match and match[0] == position:
+                pieces.append(match[1])
+                match = next(matches, None)
+            yield pieces if letter in self._merge_scores else [*pieces, len(letter.encode())]
+
     def _lattice(self, texts: list[str]) -> Lattice:
-        if self._symbols:
-            texts = [self._symbols.sub(MARKER, text) for text in texts]
         joined, sizes = "".join(texts), np.array([len(text) for text in texts])
         found = np.fromiter(itertools.chain.from_iterable(self._automaton.iter(joined)), np.int32)
         position, piece = found[::2], found[1::2]
@@ -109,7 +153,7 @@ class TokenCounter:
 
         depth, length = ranges(np.ones_like(sizes), sizes)[position], self._lengths[piece]
         inside = np.flatnonzero(length <= depth)
-        step = (depth * self._lengths.max() - length)[inside]
+        step = (depth * self._longest - length)[inside]
         step = step.astype(np.min_scalar_type(step.max()))
         order = step.argsort(kind="stable")
         cuts, matches = np.flatnonzero(np.diff(step[order])) + 1, inside[order]
