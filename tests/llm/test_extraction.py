@@ -60,6 +60,23 @@ def test_alignment_alone_tells_template_from_content():
     assert extract_articles(pages[:1]) != [" ".join(story(0))]
 
 
+def test_rotating_adverts_and_remarks_inside_the_article_s_box_are_left_out():
+    def page(number: int) -> str:
+        first, *rest = story(number)
+        remarks = "".join(
+            f"<div class='c6'><b>{line((number, n), 1)}</b><p>{line((n, number, 0), 20)}</p></div>"
+            for n in range(number % 4)
+        )
+        return (
+            f"<div class='c1'>{line((number, 'teaser'), 30)}</div><div class='c2'><h1>{number}</h1>"
+            f"<p>{first}</p><div class='c3'>{line(('offer', number % 5), 9)}</div>"
+            f"{paragraphs(rest)}<div class='c5'>{remarks}</div></div>"
+        )
+
+    expected = [" ".join([str(number), *story(number)]) for number in range(20)]
+    assert extract_articles(list(map(page, range(20)))) == expected
+
+
 def test_a_story_that_fills_a_site_is_not_template():
     article = f"<div><h1>Title</h1>{paragraphs(story(1))}</div>"
     pages = [f"<div>{line(number, 9)}</div>{article}" for number in range(9)]

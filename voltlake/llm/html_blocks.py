@@ -59,6 +59,8 @@ class Block:
     text: str = ""
     # How many characters of the text lie within links.
     linked: int = 0
+    # The class attribute as it is written.
+    classes: str = ""
 
     def leaves(self) -> Iterator["Block"]:
         """The blocks with text, in page order."""
@@ -186,10 +188,10 @@ class _Layout:
             return []
         tag = "main" if element.attributes.get("role") == "main" else element.tag
         children = self.blocks(element, in_article or tag == "article", in_link)
-        style = " ".join(_name_words(element))
+        style, classes = " ".join(_name_words(element)), element.attributes.get("class") or ""
         if len(children) == 1 and children[0].tag == TEXT:
-            return [Block(tag, style, text=children[0].text, linked=children[0].linked)]
-        return [Block(tag, style, children)] if children else []
+            return [Block(tag, style, [], children[0].text, children[0].linked, classes)]
+        return [Block(tag, style, children, classes=classes)] if children else []
 
     def _is_furniture(self, element: _Element) -> bool:
         """Marks don't count on an element that wraps the story, like ``class="has-sidebar"``."""

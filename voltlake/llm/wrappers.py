@@ -15,8 +15,10 @@ from voltlake.llm.html_blocks import CONTAINERS, HEADINGS, TEXT, Block, parse_pa
 CONSTANT_SHARE = 0.8
 # It takes this many stories to call a slot constant, or one line among a slot's varying ones.
 CONSTANT_SLOT_STORIES, CONSTANT_LINE_STORIES = 2, 4
-# More children than this are a list, whose items share slots, and not a layout.
-MAX_LAYOUT_CHILDREN = 32
+# A box of short texts is template too if this share of them recurs, as rotating adverts do.
+ROTATING_SHARE, ROTATING_CHARACTERS = 0.5, 300
+# More children than this, in all or of one kind, are a list whose items share slots.
+MAX_LAYOUT_CHILDREN, MAX_LAYOUT_TWINS = 32, 8
 # A container is the article's if it has this share of its parent's content, or less with a heading.
 DOMINANT_SHARE, HEADED_SHARE = 0.6, 0.25
 # Paragraphs with this share of their parent's content make the parent itself the article.
@@ -38,9 +40,12 @@ class Slot:
     def of(cls, block: Block, page: int) -> "Slot":
         """The wrapper of one page. Paragraphs of a kind share a slot, as their number varies."""
         is_list = len(block.children) > MAX_LAYOUT_CHILDREN
+        twins = Counter((child.tag, child.classes) for child in block.children)
         children: dict[object, Slot] = {}
         for child in block.children:
-            kind = child if child.tag in CONTAINERS else (child.tag, child.style)
+            kind = (child.tag, child.classes)
+            if child.tag in CONTAINERS and twins[kind] <= MAX_LAYOUT_TWINS:
+                kind = child
             slot = cls.of(child, page)
             if (first := children.setdefault(child.tag if is_list else kind, slot)) is not slot:
                 first.absorb(slot)
@@ -93,7 +98,8 @@ def extract_articles(pages: Sequence[str]) -> list[str]:
     for slot in wrapper.walk():
         mean = sum(own[block] for _, block in slot.blocks) / len(slot.blocks)
         typical.update((block, mean) for _, block in slot.blocks)
-    articles = (_article(root, typical).leaves() for root in roots)
+    threads = {block for slot in wrapper.walk() if _is_thread(slot) for _, block in slot.blocks}
+    articles = (_without_threads(_article(root, typical), threads, typical) for root in roots)
     return [" ".join(leaf.text for leaf in leaves if leaf not in template) for leaves in articles]
 
 
@@ -128,7 +134,7 @@ def _distinct_stories(roots: Sequence[Block], titles: Sequence[str]) -> set[int]
 
 
 def _template_blocks(slot: Slot, stories: set[int]) -> list[Block]:
-    """The slot's blocks with constant text, or all of them if it is a list of links."""
+    """The slot's blocks with constant text, or all of them if it holds links or rotating text."""
     leaves = [(page, block) for page, block in slot.blocks if block.text]
     is_prose = slot.tag in HEADINGS or slot.tag in ("p", "td", TEXT)
     if not is_prose and sum(2 * block.linked - len(block.text) for _, block in leaves) > 0:
@@ -136,6 +142,8 @@ def _template_blocks(slot: Slot, stories: set[int]) -> list[Block]:
     seen = {(page, block.text) for page, block in leaves if page in stories}
     counts, voters = Counter(text for _, text in seen), len({page for page, _ in seen})
     constant = {text for text, count in counts.items() if count >= CONSTANT_SHARE * voters}
+    if not is_prose and voters >= CONSTANT_LINE_STORIES and _rotates(counts):
+        return [block for _, block in leaves]
     if len(constant) == len(counts):
         is_trusted = voters >= CONSTANT_SLOT_STORIES and slot.tag != "h1"
     else:
@@ -145,12 +153,43 @@ def _template_blocks(slot: Slot, stories: set[int]) -> list[Block]:
     return [block for _, block in leaves if is_trusted and block.text in constant]
 
 
+def _rotates(counts: Counter) -> bool:
+    recurring = sum(count for count in counts.values() if count > 1)
+    is_short = max(map(len, counts)) <= ROTATING_CHARACTERS
+    return is_short and recurring >= ROTATING_SHARE * counts.total()
+
+
+def _is_thread(slot: Slot) -> bool:
+    """Whether the slot ever lists like entries that have several parts but no heading."""
+
+    def entry_shapes(block: Block) -> Iterator[tuple]:
+        for child in block.children:
+            parts = {(part.tag, part.classes) for part in child.children}
+            if len(parts) > 1 and not any(tag in HEADINGS for tag, _ in parts):
+                yield child.tag, child.classes, frozenset(parts)
+
+    if slot.tag not in ("div", "section"):
+        return False
+    return any(max(Counter(entry_shapes(b)).values(), default=0) > 1 for _, b in slot.blocks)
+
+
+def _without_threads(
+    article: Block, threads: set[Block], weights: dict[Block, float]
+) -> Iterator[Block]:
+    """The article's leaves. A thread that follows the bulk of the text is readers' comments."""
+    before = 0.0
+    for part in article.children or [article]:
+        if part not in threads or before < weights[part]:
+            yield from part.leaves()
+        before += weights[part]
+
+
 def _weigh(block: Block, template: set[Block], weights: dict[Block, float]) -> float:
     """Record how much content, which is varying text outside links, each block holds."""
     weight = 0 if block in template else len(block.text) - block.linked
     records = defaultdict(list)
     for child in block.children:
-        shape = (child.tag, child.style, *((part.tag, part.style) for part in child.children))
+        shape = (child.tag, child.classes, *((part.tag, part.style) for part in child.children))
         records[shape if child.children else child].append(_weigh(child, template, weights))
     for alike in records.values():
         weight += sum(alike) * (RECORD_WEIGHT if len(alike) > 1 else 1)
@@ -180,8 +219,8 @@ def _dominant_child(block: Block, weights: dict[Block, float]) -> Block | None:
         best = max(candidates, key=weights.get, default=None)
         if best is None or weights[best] < share * total or not weights[best]:
             continue
-        alike = sum((child.tag, child.style) == (best.tag, best.style) for child in containers)
-        is_part = alike > 1 and (best.style != "" or best.tag in ("article", "section"))
+        alike = sum((child.tag, child.classes) == (best.tag, best.classes) for child in containers)
+        is_part = alike > 1 and (best.classes != "" or best.tag in ("article", "section"))
         is_inset = candidates is containers and prose >= PROSE_SHARE * total
         return None if is_part or is_inset else best
     return None
