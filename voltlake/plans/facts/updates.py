@@ -106,7 +106,8 @@ def _copy_dimensions(warehouse: ParquetWarehouse, data_dir: str) -> None:
     """Archived facts point to archived dimensions, so these come along where there are any."""
     for name, table in DIMENSION_TABLES.items():
         if Location(warehouse.spark, table_path(data_dir, name)).exists():
-            warehouse.store(table, read_table(warehouse.spark, data_dir, name))
+            write = warehouse.insert_missing if table.per_load else warehouse.store
+            write(table, read_table(warehouse.spark, data_dir, name))
 
 
 def _newest_wins(stored: DataFrame, updates: DataFrame) -> DataFrame:

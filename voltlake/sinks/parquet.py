@@ -1,8 +1,8 @@
 """A warehouse of partitioned Parquet tables, one folder each, that any Spark job can read.
 
-A write publishes its files only after all its tasks have succeeded. A lost executor therefore costs
-a retry and never rows, and a write that a crash has cut short can be repeated. All writes but
-``store`` add or swap single partitions, and leave the dates alone for which they have no rows.
+Every write adds or swaps single partitions, and only after all its tasks have succeeded. A lost
+executor therefore costs a retry and never rows, and a write that a crash has cut short can be
+repeated. Only ``store`` touches dates for which it has no rows, and leaves them empty.
 Plain Parquet has no transactions: give each table one writer at a time.
 """
 
@@ -133,12 +133,9 @@ class ParquetWarehouse:
                 self._no_rows(table).write.mode("overwrite").parquet(folder)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which must not come from the table, its whole content, and return it."""
-        if table.date_sql:
-            self.recover(table)
-            self._write(table, rows, WHOLE, overwrite="static")
-        else:
-            self.replace(table, rows)
+        """Make ``rows`` the whole content of the table, and return it as it is then."""
+        self.recover(table)
+        self.replace(table, rows, self.dates(table))
         return self.read(table)
 
     def seed(self, table: Table, rows: DataFrame) -> None:
@@ -272,7 +269,7 @@ class ParquetWarehouse:
         hour = f" || 'T' || lpad(hour({table.date_sql}), 2, '0')"
         return F.expr(day + hour if table.by_hour else day)
 
-    def _write(self, table: Table, rows: DataFrame, load: str, overwrite: str = "dynamic") -> None:
+    def _write(self, table: Table, rows: DataFrame, load: str) -> None:
         rows, partitions = table.conform(rows), []
         if table.date_sql:
             day = self._date(table) if table.by_hour else F.expr(table.date_sql).cast("date")
@@ -286,7 +283,7 @@ class ParquetWarehouse:
             partitions.append(LOAD)
         if table.by_hour:
             rows = rows.sortWithinPartitions(*partitions, table.date_sql)
-        writer = rows.write.partitionBy(*partitions).option("partitionOverwriteMode", overwrite)
+        writer = rows.write.partitionBy(*partitions).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path(table))
 
 
