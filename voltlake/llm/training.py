@@ -1,15 +1,17 @@
 """What the two classifiers share: a bounded sample of labelled texts, and an optimiser."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.llm.runtime import stored
-from voltlake.session import overridden
 
-GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+# Lots are first thinned out to twice as many as are wanted, plus this many.
+SPARE_LOTS = 100
 
 
 def balanced_sample(
@@ -24,29 +26,30 @@ def balanced_sample(
         F.col(text).cast("string").alias("text"), F.col(label).alias("label")
     )
     examples = examples.where(F.col("label").isNotNull() & (F.col("text") != ""))
-    examples = examples.withColumn("lot", F.xxhash64("text", "label"))
+    examples = examples.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text", "label"), 1))
     lots = stored(examples.select("label", "lot", F.octet_length("text").alias("size")).distinct())
-    labels = lots.select("label").distinct().count()
-    if labels == 0:
-        return [], []
+    lowest = pa.array(_lowest_lots(lots, max_documents, max_bytes), pa.int64())
+    drawn = labelled.sparkSession.createDataFrame(pa.table({"lot": lowest}))
+    sample = examples.join(F.broadcast(drawn), "lot").dropDuplicates(["lot"])
+    rows = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("lot")
+    return rows["text"].to_pylist(), rows["label"].to_pylist()
+
+
+def _lowest_lots(lots: DataFrame, max_documents: int, max_bytes: int) -> Iterator[int]:
+    """Each label's lowest lots within its share. However frequent a label is, few are looked at."""
+    counts = stored(lots.groupBy("label").count())
+    labels = counts.count() or 1
     if labels > max_documents:
         raise ValueError(f"{max_documents} documents can't represent {labels} labels.")
-
     documents_each, bytes_each = max_documents // labels, max_bytes // labels
-    in_order = Window.partitionBy("label").orderBy("lot")
-    drawn = (
-        lots.where(F.col("size") <= bytes_each)
-        .withColumn("place", F.row_number().over(in_order))
-        .where(F.col("place") <= documents_each)
-        .withColumn("filled", F.sum("size").over(in_order))
-        .where(F.col("filled") <= bytes_each)
-        .select("lot")
-    )
-    sample = examples.join(F.broadcast(drawn), "lot").dropDuplicates(["lot"])
-    # With this setting each task passes on only its own best lots, however frequent a label is.
-    with overridden(labelled.sparkSession, GROUP_LIMIT_SETTING, str(documents_each)):
-        rows = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("lot")
-    return rows["text"].to_pylist(), rows["label"].to_pylist()
+    is_low = F.col("lot") / 2.0**63 * F.col("count") <= 2 * documents_each + SPARE_LOTS
+    low = lots.join(F.broadcast(counts), "label").where(is_low & (F.col("size") <= bytes_each))
+    documents, sizes = Counter(), Counter()
+    for lot, label, size in sorted(low.select("lot", "label", "size").collect()):
+        documents[label] += 1
+        sizes[label] += size
+        if documents[label] <= documents_each and sizes[label] <= bytes_each:
+            yield lot
 
 
 class Adam:
