@@ -1,6 +1,7 @@
 """The byte network learns by the right gradients and names the language of unseen texts."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,7 @@ def test_the_training_sample_keeps_both_bounds(spark):
     rows = [(n, f"{n:010}", "frequent") for n in range(500)]
     rows += [(n, f"{n:0100}", "wordy") for n in range(50)] + [(0, "copy", "rare")] * 30
     documents = documents_of(spark, rows)
-    texts, labels = balanced_sample(documents, "text", "lang", max_documents=60, max_bytes=1500)
-    assert [labels.count(label) for label in ("frequent", "wordy", "rare")] == [20, 5, 1]
-    assert balanced_sample(documents.repartition(5), "text", "lang", 60, 1500) == (texts, labels)
+    sample = balanced_sample(documents, "text", "lang", max_documents=60, max_bytes=1500).collect()
+    assert Counter(row.label for row in sample) == {"frequent": 20, "wordy": 5, "rare": 1}
+    again = balanced_sample(documents.repartition(5), "text", "lang", 60, 1500).collect()
+    assert sorted(again) == sorted(sample)

@@ -1,6 +1,8 @@
 """Identifying the language of texts with a convolutional network over their bytes."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from voltlake.llm.batches import map_texts, struct_array
 from voltlake.llm.byte_network import TRAINING_STEPS, ByteNetwork, Tape
-from voltlake.llm.training import balanced_sample
+from voltlake.llm.training import balanced_sample, fit_on_executor
 
 UNDETERMINED = "und"
 MAX_TRAINING_DOCUMENTS = 8_000
@@ -24,6 +26,16 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: ByteNetwork | None
 
+    @classmethod
+    def fit(
+        cls, texts: Sequence[str], labels: Sequence[str], steps: int = TRAINING_STEPS
+    ) -> "LanguageModel":
+        """Train on texts and their languages."""
+        if not texts:
+            return cls((), None)
+        languages, classes = np.unique(np.array(labels, object), return_inverse=True)
+        return cls(tuple(languages), ByteNetwork.fit(Tape.of(texts), classes, steps))
+
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """The ``lang`` and the ``score`` of texts that aren't null."""
         choice, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
@@ -50,11 +62,8 @@ def fit_languages(
     from, the model calls every text undetermined.
     """
     examples = labelled.select(text_column, F.col(label_column).cast("string"))
-    texts, labels = balanced_sample(examples, text_column, label_column, max_documents, max_bytes)
-    if not texts:
-        return LanguageModel((), None)
-    languages, classes = np.unique(np.array(labels, object), return_inverse=True)
-    return LanguageModel(tuple(languages), ByteNetwork.fit(Tape.of(texts), classes, steps))
+    sample = balanced_sample(examples, text_column, label_column, max_documents, max_bytes)
+    return fit_on_executor(sample, partial(LanguageModel.fit, steps=steps))
 
 
 def identify_language(text: Column | str, model: LanguageModel) -> Column:

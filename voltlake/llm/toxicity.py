@@ -25,7 +25,7 @@ from voltlake.llm.batches import (
     struct_array,
 )
 from voltlake.llm.crf import FEATURE_BITS, ChainModel, Chains
-from voltlake.llm.training import balanced_sample
+from voltlake.llm.training import balanced_sample, fit_on_executor
 from voltlake.llm.words import GOLDEN_GAMMA, Words, is_alphanumeric
 
 MAX_TRAINING_DOCUMENTS = 8_000
@@ -33,8 +33,8 @@ MAX_TRAINING_BYTES = 16 * 1024 * 1024
 TRAINING_CHUNK_CHARACTERS = CHUNK_BYTES // 2
 STEM_LENGTHS = (4, 5, 6, 7)
 
-# A cue is a word or stem that occurs in this many toxic texts, and in this share of toxic ones.
-CUE_SUPPORT, CUE_PRECISION = 2, 0.6
+# A cue is a word or stem of several toxic texts. This share of all texts with it must be toxic.
+CUE_PRECISION = 0.6
 # Each cue is taken to occur in this many more clean texts, which wears rare cues down.
 CUE_DOUBT = 2.0
 CUE_ROUNDS = 20
@@ -97,7 +97,7 @@ def fit_toxicity(
     """
     examples = labelled.select(text_column, F.col(label_column).cast("boolean"))
     sample = balanced_sample(examples, text_column, label_column, max_documents, max_bytes)
-    return ToxicityModel.fit(*sample)
+    return fit_on_executor(sample, ToxicityModel.fit)
 
 
 def assess_toxicity(text: Column | str, model: ToxicityModel) -> Column:
@@ -141,12 +141,10 @@ class _Cues:
     """
 
     def __init__(self, examples: Sequence[_Example]):
-        per_text = [forms for _, words in _in_batches(examples) for forms in _distinct_forms(words)]
-        toxic = [forms for forms, example in zip(per_text, examples) if example.is_toxic]
-        forms, in_toxic = np.unique(_joined(toxic), return_counts=True)
-        self._forms, in_toxic = forms[in_toxic >= CUE_SUPPORT], in_toxic[in_toxic >= CUE_SUPPORT]
-        in_all = np.zeros(len(self._forms) + 1)
-        for forms in per_text:
+        toxic = list(_distinct_forms([example for example in examples if example.is_toxic]))
+        self._forms, in_toxic = _recurring(_joined(toxic))
+        in_all = np.append(in_toxic, 0)
+        for forms in _distinct_forms([example for example in examples if not example.is_toxic]):
             in_all[self._places(forms)] += 1
         is_precise = in_toxic >= CUE_PRECISION * in_all[:-1]
         self._forms, exposure = self._forms[is_precise], in_all[:-1][is_precise] + CUE_DOUBT
@@ -177,9 +175,17 @@ def _forms(words: Words) -> np.ndarray:
     return hashes + np.arange(len(hashes), dtype=np.uint64)[:, None] * GOLDEN_GAMMA
 
 
-def _distinct_forms(words: Words) -> list[np.ndarray]:
-    per_text = np.split(_forms(words), np.cumsum(words.counts)[:-1], axis=1)
-    return [np.unique(forms, return_counts=True)[0] for forms in per_text]
+def _distinct_forms(examples: Sequence[_Example]) -> Iterator[np.ndarray]:
+    for _, words in _in_batches(examples):
+        for forms in np.split(_forms(words), np.cumsum(words.counts)[:-1], axis=1):
+            yield np.unique(forms, return_counts=True)[0]
+
+
+def _recurring(forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The forms that occur more than once, and how often. This sorts the array in place."""
+    forms.sort()
+    recurring, repeats = np.unique(forms[1:][forms[1:] == forms[:-1]], return_counts=True)
+    return recurring, repeats + 1
 
 
 def _joined(arrays: Sequence[np.ndarray]) -> np.ndarray:

@@ -1,22 +1,41 @@
 """What the two classifiers share: a bounded sample of labelled texts, and an optimiser."""
 
+import pickle
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import itemgetter
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.llm.runtime import stored
+from voltlake.llm.runtime import ship_library, stored
 
 # Lots are first thinned out to twice as many as are wanted, plus this many.
 SPARE_LOTS = 100
 
+Model = TypeVar("Model")
+
+
+def fit_on_executor(sample: DataFrame, fit: Callable[[list[str], list], Model]) -> Model:
+    """Apply ``fit`` to the texts and labels of a :func:`balanced_sample`, and fetch the model."""
+    ship_library(sample.sparkSession)
+
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        rows.sort(key=itemgetter("lot"))
+        model = fit([row["text"] for row in rows], [row["label"] for row in rows])
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    trained = sample.repartition(1).mapInArrow(train, "model binary").collect()
+    return pickle.loads(trained[0].model) if trained else fit([], [])
+
 
 def balanced_sample(
     labelled: DataFrame, text: str, label: str, max_documents: int, max_bytes: int
-) -> tuple[list[str], list]:
+) -> DataFrame:
     """Draw distinct whole texts and their labels, giving each label an equal share of both bounds.
 
     The draw goes by a hash of the text, so it depends neither on ids nor on partitioning, and a
@@ -31,8 +50,7 @@ def balanced_sample(
     lowest = pa.array(_lowest_lots(lots, max_documents, max_bytes), pa.int64())
     drawn = labelled.sparkSession.createDataFrame(pa.table({"lot": lowest}))
     sample = examples.join(F.broadcast(drawn), "lot").dropDuplicates(["lot"])
-    rows = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("lot")
-    return rows["text"].to_pylist(), rows["label"].to_pylist()
+    return sample.withColumn("text", F.make_valid_utf8("text"))
 
 
 def _lowest_lots(lots: DataFrame, max_documents: int, max_bytes: int) -> Iterator[int]:
