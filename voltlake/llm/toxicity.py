@@ -33,11 +33,13 @@ MAX_TRAINING_BYTES = 16 * 1024 * 1024
 TRAINING_CHUNK_CHARACTERS = CHUNK_BYTES // 2
 STEM_LENGTHS = (4, 5, 6, 7)
 
-# A cue is a word or stem of several toxic texts. This share of all texts with it must be toxic.
+# A cue is a word or stem of several toxic texts. This share of its mentions must be in such.
 CUE_PRECISION = 0.6
-# Each cue is taken to occur in this many more clean texts, which wears rare cues down.
+# Each cue is taken to have this many more clean mentions, which wears rare cues down.
 CUE_DOUBT = 2.0
-CUE_ROUNDS = 20
+# A cue counts with each mention in a text, up to this many.
+CUE_MENTIONS = 4
+CUE_ROUNDS = 10
 # A token is labelled toxic if its cues alone make a text toxic with this probability.
 TOXIC_STRENGTH = 0.1
 
@@ -141,15 +143,17 @@ class _Cues:
     """
 
     def __init__(self, examples: Sequence[_Example]):
-        toxic = list(_distinct_forms([example for example in examples if example.is_toxic]))
-        self._forms, in_toxic = _recurring(_joined(toxic))
-        in_all = np.append(in_toxic, 0)
-        for forms in _distinct_forms([example for example in examples if not example.is_toxic]):
-            in_all[self._places(forms)] += 1
-        is_precise = in_toxic >= CUE_PRECISION * in_all[:-1]
-        self._forms, exposure = self._forms[is_precise], in_all[:-1][is_precise] + CUE_DOUBT
-
-        found = [places[places >= 0] for places in map(self._places, toxic)]
+        toxic = [example for example in examples if example.is_toxic]
+        self._forms = _recurring(_joined(list(_mentions(toxic, 1))))
+        counts = np.zeros((2, len(self._forms) + 1))
+        for example, forms in zip(examples, _mentions(examples, CUE_MENTIONS)):
+            np.add.at(counts[int(example.is_toxic)], self._places(forms), 1)
+        in_toxic, in_all = counts[1, :-1], counts.sum(axis=0)[:-1]
+        is_precise = in_toxic >= CUE_PRECISION * in_all
+        self._forms, exposure = self._forms[is_precise], in_all[is_precise] + CUE_DOUBT
+
+        placed = map(self._places, _mentions(toxic, CUE_MENTIONS))
+        found = [places[places >= 0] for places in placed]
         cue, text = _joined(found).astype(np.intp), owners([len(places) for places in found])
         strength = np.full(len(self._forms), 0.01)
         for _ in range(CUE_ROUNDS):
@@ -175,17 +179,18 @@ def _forms(words: Words) -> np.ndarray:
     return hashes + np.arange(len(hashes), dtype=np.uint64)[:, None] * GOLDEN_GAMMA
 
 
-def _distinct_forms(examples: Sequence[_Example]) -> Iterator[np.ndarray]:
+def _mentions(examples: Sequence[_Example], most: int) -> Iterator[np.ndarray]:
+    """Each text's forms in ascending order, with repeats, but none more than ``most`` times."""
     for _, words in _in_batches(examples):
-        for forms in np.split(_forms(words), np.cumsum(words.counts)[:-1], axis=1):
-            yield np.unique(forms, return_counts=True)[0]
+        for own in np.split(_forms(words), np.cumsum(words.counts)[:-1], axis=1):
+            forms = np.sort(own, axis=None)
+            yield np.append(forms[:most], forms[most:][forms[most:] != forms[:-most]])
 
 
-def _recurring(forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The forms that occur more than once, and how often. This sorts the array in place."""
+def _recurring(forms: np.ndarray) -> np.ndarray:
+    """The forms that occur more than once. This sorts the array in place."""
     forms.sort()
-    recurring, repeats = np.unique(forms[1:][forms[1:] == forms[:-1]], return_counts=True)
-    return recurring, repeats + 1
+    return np.unique(forms[1:][forms[1:] == forms[:-1]])
 
 
 def _joined(arrays: Sequence[np.ndarray]) -> np.ndarray:
