@@ -92,6 +92,17 @@ def test_marked_spans_can_stand_in_for_inferred_ones():
     assert [(span["start"], span["end"]) for span in found["spans"]] == [(4, 12)]
 
 
+def test_a_table_may_mark_the_spans_of_only_some_texts(spark):
+    # These made-up texts count as clean, so only their marks can teach that "quux" is toxic.
+    texts = [f"{' '.join(prose(n, 9))} quux then" for n in range(30)]
+    marked = [(text, 0, [(len(text) - 9, len(text) - 5), (None, 3), None]) for text in texts]
+    unmarked = [(text, label, None) for text, label in labelled_texts(200)]
+    schema = "text string, toxic int, marks array<struct<start: int, end: int>>"
+    model = fit_toxicity(spark.createDataFrame(marked + unmarked, schema), spans_column="marks")
+    [found] = model.assess(pa.array(["abc quux then zurq def"])).to_pylist()
+    assert [(span["start"], span["end"]) for span in found["spans"]] == [(4, 8), (14, 18)]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     empty = documents_of(spark, [])
     model = fit_toxicity(empty.withColumn("toxic", F.lit(1)))

@@ -61,9 +61,9 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, texts: Sequence[str], is_toxic: Sequence[bool], spans: Sequence[Spans] | None = None
+        cls, texts: Sequence[str], is_toxic: Sequence[bool], spans: Sequence[Spans | None] = ()
     ) -> "ToxicityModel":
-        """Learn from labelled texts and, if annotators have marked them, their toxic spans.
+        """Learn from labelled texts and, where annotators have marked them, their toxic spans.
 
         A tagger is too sure of the texts that it has learned from. So the score is fitted to the
         marginals that each text gets from a tagger that was trained without it.
@@ -91,14 +91,25 @@ def fit_toxicity(
     label_column: str = "toxic",
     max_documents: int = MAX_TRAINING_DOCUMENTS,
     max_bytes: int = MAX_TRAINING_BYTES,
+    spans_column: str | None = None,
 ) -> ToxicityModel:
     """Fit a model on a sample of at most ``max_documents`` texts and ``max_bytes``, half per class.
 
     A label other than 0 means toxic. Rows without a label or a text are left out, and copies count
     once. Without toxic examples, the model scores every text below a half and finds no spans.
+
+    ``spans_column`` holds what annotators have marked, as structs with a ``start`` and an ``end``
+    like those of :func:`assess_toxicity`. A span with a null border marks nothing. The tokens of a
+    text whose spans are null are labelled by inference, as are all without this column.
     """
-    examples = labelled.select(text_column, F.col(label_column).cast("boolean"))
-    sample = balanced_sample(examples, text_column, label_column, max_documents, max_bytes)
+    examples = labelled.withColumn(label_column, F.col(label_column).cast("boolean"))
+    if spans_column is not None:
+        whole = F.filter(spans_column, lambda span: span["start"] < span["end"])
+        borders = F.transform(whole, lambda span: F.array(span["start"], span["end"]))
+        examples = examples.withColumn(spans_column, borders)
+    sample = balanced_sample(
+        examples, text_column, label_column, max_documents, max_bytes, spans_column
+    )
     return fit_on_executor(sample, ToxicityModel.fit)
 
 
@@ -129,7 +140,7 @@ def _in_batches(examples: Sequence[_Example]) -> Iterator[tuple[slice, Words]]:
 def _fit_tagger(examples: Sequence[_Example]) -> ChainModel:
     cues = _Cues(examples) if any(example.spans is None for example in examples) else None
     batches = [
-        (_chains(words), cues.tags(words) if cues else _marked_tags(words, examples[rows]))
+        (_chains(words), _tags(words, examples[rows], cues))
         for rows, words in _in_batches(examples)
     ]
     return ChainModel.fit(batches)
@@ -201,11 +212,13 @@ def _chains(words: Words) -> Chains:
     return Chains((_forms(words) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32), words.counts)
 
 
-def _marked_tags(words: Words, examples: Sequence[_Example]) -> np.ndarray:
-    tags, borders = np.zeros(len(words.starts), bool), offsets_of(words.counts)
+def _tags(words: Words, examples: Sequence[_Example], cues: _Cues | None) -> np.ndarray:
+    """Whether each word is toxic: by its text's marked spans, or without any by the cues."""
+    is_inferred = np.repeat([example.spans is None for example in examples], words.counts)
+    tags, borders = is_inferred & (cues.tags(words) if cues else False), offsets_of(words.counts)
     for first, stop, example in zip(borders, borders[1:], examples):
         starts, lengths = words.starts[first:stop], words.lengths[first:stop]
-        for start, end in example.spans:
+        for start, end in example.spans or ():
             tags[first:stop] |= (starts < end) & (starts + lengths > start)
     return tags
 

@@ -19,37 +19,46 @@ SPARE_LOTS = 100
 Model = TypeVar("Model")
 
 
-def fit_on_executor(sample: DataFrame, fit: Callable[[list[str], list], Model]) -> Model:
-    """Apply ``fit`` to the texts and labels of a :func:`balanced_sample`, and fetch the model."""
+def fit_on_executor(sample: DataFrame, fit: Callable[..., Model]) -> Model:
+    """Give ``fit`` a :func:`balanced_sample`'s texts, labels and any marks; fetch the model."""
     ship_library(sample.sparkSession)
+    inputs = sample.drop("lot").columns
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in batch.to_pylist()]
         rows.sort(key=itemgetter("lot"))
-        model = fit([row["text"] for row in rows], [row["label"] for row in rows])
+        model = fit(*([row[name] for row in rows] for name in inputs))
         yield pa.record_batch({"model": [pickle.dumps(model)]})
 
     trained = sample.repartition(1).mapInArrow(train, "model binary").collect()
-    return pickle.loads(trained[0].model) if trained else fit([], [])
+    return pickle.loads(trained[0].model) if trained else fit(*([] for _ in inputs))
 
 
 def balanced_sample(
-    labelled: DataFrame, text: str, label: str, max_documents: int, max_bytes: int
+    labelled: DataFrame,
+    text: str,
+    label: str,
+    max_documents: int,
+    max_bytes: int,
+    marks: str | None = None,
 ) -> DataFrame:
     """Draw distinct whole texts and their labels, giving each label an equal share of both bounds.
 
     The draw goes by a hash of the text, so it depends neither on ids nor on partitioning, and a
     text counts once however often it was copied. Rows without a label or a text are left out.
+    The column ``marks`` comes along; where copies differ in it, the greatest value counts.
     """
-    examples = labelled.select(
-        F.col(text).cast("string").alias("text"), F.col(label).alias("label")
-    )
+    columns = {"text": F.col(text).cast("string"), "label": F.col(label)}
+    if marks is not None:
+        columns["marks"] = F.col(marks)
+    examples = labelled.select(*(column.alias(name) for name, column in columns.items()))
     examples = examples.where(F.col("label").isNotNull() & (F.col("text") != ""))
     examples = examples.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text", "label"), 1))
     lots = stored(examples.select("label", "lot", F.octet_length("text").alias("size")).distinct())
     lowest = pa.array(_lowest_lots(lots, max_documents, max_bytes), pa.int64())
     drawn = labelled.sparkSession.createDataFrame(pa.table({"lot": lowest}))
-    sample = examples.join(F.broadcast(drawn), "lot").dropDuplicates(["lot"])
+    copies = examples.join(F.broadcast(drawn), "lot").groupBy("lot")
+    sample = copies.agg(*(F.max(name).alias(name) for name in columns))
     return sample.withColumn("text", F.make_valid_utf8("text"))
 
 
