@@ -38,12 +38,14 @@ def test_the_sample_corpus_is_grouped_as_sql_groups_it(spark, sample_dir):
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
-def test_odd_and_empty_tables(spark, rows):
+def test_odd_and_empty_tables(spark, either_path, rows):
     documents = documents_of(spark, rows)
     assert_as_stated(exact_duplicates(documents), documents.toArrow())
 
 
-def test_state_outlives_a_run_and_a_replay_and_colliding_keys_merge_nothing(spark, tmp_path: Path):
+def test_state_outlives_a_run_and_a_replay_and_colliding_keys_merge_nothing(
+    spark, either_path, tmp_path: Path
+):
     source, state = str(tmp_path / "source folder"), tmp_path / "state"
     # With one byte of key, these 600 distinct texts must collide.
     stream = ExactDeduplicator(spark, source, str(state), key_bytes=1)

@@ -77,7 +77,7 @@ def test_a_signature_depends_on_neither_the_limit_nor_the_other_texts(monkeypatc
     np.testing.assert_allclose(alone, together, rtol=1e-12)
 
 
-def test_components_of_a_shuffled_chain_and_a_hub(spark):
+def test_components_of_a_shuffled_chain_and_a_hub(spark, either_path):
     chain = random.Random(2).sample(range(-30, 30), 60)
     links = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(100, 140)), (500, 500)]
     expected = smallest_reachable({node for link in links for node in link}, links)
@@ -92,14 +92,14 @@ def test_the_sample_corpus_equals_all_pairs(spark, sample_dir):
 
 
 @pytest.mark.parametrize("block_weight", [100_000, 1_500], ids=["whole buckets", "blocks"])
-def test_crowded_buckets_lose_no_link(spark, block_weight):
+def test_crowded_buckets_lose_no_link(spark, either_path, block_weight):
     texts = tangled_texts()
     documents = documents_of(spark, list(texts.items()))
     found = near_duplicates(documents, Likeness(block_weight=block_weight))
     assert by_key(found, "doc_id", "class_id") == classes_by_all_pairs(texts)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_path):
     long, verse, edge = prose("long", 100_000), prose("verse", 20), prose("edge", 54)
     rows = [
         (1, None),

@@ -52,7 +52,7 @@ def test_the_sample_pages(spark, sample_dir):
 
 
 @pytest.mark.parametrize("pages", [ODD_PAGES, []], ids=["odd", "empty"])
-def test_odd_and_empty_tables(spark, tmp_path: Path, pages):
+def test_odd_and_empty_tables(spark, either_path, tmp_path: Path, pages):
     with_clashes(spark.createDataFrame(pages, PAGES)).write.parquet(str(tmp_path / "pages.parquet"))
     assert_same_rows(rows_of(archived_pages(spark, str(tmp_path))), expected_records(pages))
 

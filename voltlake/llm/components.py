@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.llm.lanes import Lanes
 from voltlake.llm.runtime import stored
 
 
@@ -12,18 +13,32 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round points every node at its smallest neighbour and moves all links up by one such step
     (Liu and Tarjan, 2019). Chains halve in length and links never multiply. A hub only meets
-    partial aggregates and joins, which Spark can split.
+    partial aggregates, and joins in which its links are dealt into lanes.
     """
     edges = stored(_downwards(links, *map(F.col, links.columns)))
     while not _are_stars(edges):
-        best = stored(edges.groupBy("node").agg(F.min("root").alias("best")))
-        above = best.select(F.col("node").alias("root"), F.col("best").alias("above"))
-        placed = edges.join(best, "node").join(above, "root", "left")
+        nodes = edges.groupBy("node").agg(F.min("root").alias("best"), F.count("*").alias("count"))
+        nodes = stored(nodes)
+        best = nodes.select("node", "best")
+        placed = Lanes.plan(nodes, "node", "root").join(_with_step_up(edges, best), best)
         lower_end = F.when(F.col("root") == F.col("best"), F.col("node")).otherwise(F.col("best"))
-        edges = stored(_downwards(placed, lower_end, F.coalesce("above", "root")))
+        edges = stored(_downwards(placed, lower_end, F.col("above")))
     return edges
 
 
+def united(components: DataFrame, unions: DataFrame) -> DataFrame:
+    """Merge components by ``unions``: the components of links between their roots or lone nodes."""
+    moved = _with_step_up(components, unions)
+    return unions.union(moved.select("node", "above"))
+
+
+def _with_step_up(edges: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add ``above``: where each edge's root leads by the steps, or the root if it has no step."""
+    by_root = Lanes.plan(edges.groupBy("root").count(), "root", "node")
+    stepped = by_root.join(edges, steps.toDF("root", "above"), "left")
+    return stepped.withColumn("above", F.coalesce("above", "root"))
+
+
 def _downwards(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     return rows.where(one != other).select(*ends).distinct()

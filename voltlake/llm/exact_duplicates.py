@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.filesystem import Location
+from voltlake.llm.lanes import Lanes, lanes_for
 from voltlake.llm.runtime import having_key, ship_library, stored
-from voltlake.operators.joins import join_nullsafe
 from voltlake.session import overridden, prepare, scratch_folder
 from voltlake.sources.archive import BATCH_BYTES_PER_CORE
 
@@ -34,7 +34,7 @@ STATE_SETTINGS = {
     # Otherwise every partition of the state reserves megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
-# The copies of one text are compared with their witness in lanes of about this many.
+# The copies of one text are compared with their witness in lanes of this many or more.
 HITS_PER_LANE = 64
 LEDGER_SCHEMA = "id long, digest binary, witness_id long, state_key binary, collision binary"
 
@@ -91,13 +91,15 @@ class ExactDeduplicator:
         folder = f"{self.state_dir}/ledger"
         Location(self.spark, folder).make_folder()
         ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(folder)
-        content = ["state_key", "collision"]
-        groups = ledger.groupBy(content).agg(F.max("id").alias("last"), F.count("*").alias("rows"))
+        rows = ledger.select("id", "digest", F.struct("state_key", "collision").alias("content"))
+        groups = rows.groupBy("content").agg(F.max("id").alias("last"), F.count("*").alias("count"))
+        copied = stored(groups.where("count > 1"))
+        grouped = Lanes.plan(copied, "content", "id").join(rows, copied, "left")
         keep_id = F.coalesce("last", "id")
-        return join_nullsafe(ledger, stored(groups.where("rows > 1")), content, "left").select(
+        return grouped.select(
             F.col("id").alias(self.id_column),
             keep_id.alias("keep_id"),
-            F.coalesce("rows", F.lit(1)).alias("group_size"),
+            F.coalesce("count", F.lit(1)).alias("group_size"),
             keep_id.eqNullSafe(F.col("id")).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
@@ -128,7 +130,7 @@ class ExactDeduplicator:
         batch = stored(batch)
         state = batch.where("seen IS NOT NULL").select("state_key", "witness", "seen")
         arrivals = batch.where("seen IS NULL").drop("witness", "seen")
-        met = stored(arrivals.join(state, "state_key"))
+        met = stored(Lanes.plan(state, "state_key", "locator", "seen").join(arrivals, state))
         hits = met.where(F.col("locator") != F.col("witness.locator"))
         verdicts = met.join(stored(self._collisions(hits)), "locator", "left").select(
             "id", "digest", F.col("witness.id").alias("witness_id"), "state_key", "collision"
@@ -137,7 +139,7 @@ class ExactDeduplicator:
 
     def _collisions(self, hits: DataFrame) -> DataFrame:
         """The locators and normalised texts of the hits whose bytes differ from their witness's."""
-        lane = F.pmod(F.xxhash64("locator"), F.ceil(F.col("seen") / HITS_PER_LANE))
+        lane = F.pmod(F.xxhash64("locator"), lanes_for(self.spark, F.col("seen"), HITS_PER_LANE))
         hits = hits.select("locator", F.col("witness.locator").alias("witness"), lane.alias("lane"))
         sides = hits.withColumn("locator", F.explode(F.array("locator", "witness"))).distinct()
         texts = stored(self._with_content(stored(sides)))
@@ -151,7 +153,10 @@ class ExactDeduplicator:
         )
 
     def _with_content(self, wanted: DataFrame) -> DataFrame:
-        """Fetch the normalised text at each row's locator, opening only the files that have any."""
+        """Fetch the normalised text at each row's locator, opening only the files that have any.
+
+        Their names are collected. They are among those that Spark lists for the source anyway.
+        """
         files = [row.file for row in wanted.select("locator.file").distinct().collect()]
         rows = (
             wanted.sparkSession.read.schema(self._schema)

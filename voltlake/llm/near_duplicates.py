@@ -9,6 +9,8 @@ accounted for, yet the pairs of a bucket are never listed:
    buckets, however large, with one comparison per member.
 3. Where the other members of a bucket still fall into several classes, they are cut into blocks of
    bounded weight. Pairs of blocks are compared exactly, and yield only the links that join classes.
+
+A bag, bucket, centre or shingle may have a large share of all rows, so joins on them use lanes.
 """
 
 from dataclasses import dataclass
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 from voltlake.functions.common import computed_once
 from voltlake.llm.bag_minhash import Bags, band_keys, signatures
 from voltlake.llm.batches import list_array, map_texts, offsets_of, owners, struct_array
-from voltlake.llm.components import connected_components
+from voltlake.llm.components import connected_components, united
+from voltlake.llm.lanes import Lanes
 from voltlake.llm.runtime import having_key, stored
 
 # Signing takes about a thousand points per text, however short, so a chunk's rows are limited too.
@@ -65,19 +68,30 @@ def near_duplicates(
         F.col(id_column).cast("long").alias("node"), F.col(text_column).alias("text")
     ).where(F.col("node").isNotNull())
     signed = stored(_signed(texts, likeness))
-    distinct = stored(signed.groupBy("bag").agg(F.min("node").alias("node")))
-    members = stored(_bucket_members(signed.join(distinct, ["bag", "node"], "left_semi")))
+    bags = stored(
+        signed.groupBy("bag").agg(F.min("node").alias("node"), F.count("*").alias("count"))
+    )
+    classes = _classes(signed.join(bags, ["bag", "node"], "left_semi"), texts, likeness)
+    class_of_bag = stored(_with_class(bags, classes).select("bag", "class_id"))
+    copies = Lanes.plan(bags, "bag", "node").join(signed.select("node", "bag"), class_of_bag)
+    return copies.select(
+        F.col("node").alias(id_column), "class_id", F.expr("node = class_id").alias("kept")
+    )
+
+
+def _classes(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The connected components of the links between signed nodes, whose bags are distinct."""
+    entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "weight")
+    shared = stored(entries.groupBy("bucket").count().where("count > 1"))
+    by_bucket = Lanes.plan(shared, "bucket", "node")
+    members = stored(_bucket_members(entries, shared, by_bucket))
     shingles = stored(_shingled(texts, stored(members.select("node").distinct()), likeness))
 
-    followers = stored(_with_centres(members))
+    followers = stored(_with_centres(members, by_bucket))
     classes = connected_components(_links_to_centres(followers, shingles, likeness.threshold))
-    undecided = _relabelled(followers.withColumn("class_id", F.col("node")), classes)
-    unions = connected_components(_links_between_classes(stored(undecided), shingles, likeness))
-
-    copies = signed.select("node", "bag").join(distinct.toDF("bag", "class_id"), "bag")
-    return _relabelled(_relabelled(copies, classes), unions).select(
-        F.col("node").alias(id_column), "class_id", F.expr("node = class_id").alias("kept")
-    )
+    undecided = stored(_with_class(followers, classes))
+    links = _links_between_classes(undecided, by_bucket, shingles, likeness)
+    return united(classes, connected_components(links))
 
 
 def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -108,25 +122,24 @@ def _shingled(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFra
     return wanted.select("node", map_texts("text", shingle, "array<long>").alias("shingles"))
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
+def _bucket_members(entries: DataFrame, shared: DataFrame, by_bucket: Lanes) -> DataFrame:
     """The members of the buckets that have several. A node in many large ones is ``central``."""
-    entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "weight")
-    shared = stored(entries.groupBy("bucket").count().where("count > 1"))
-    members = having_key(entries, shared.select("bucket")).distinct().join(shared, "bucket")
+    members = by_bucket.join(entries, shared).distinct()
     central = F.sum("count").over(Window.partitionBy("node"))
     return members.select("bucket", "node", "weight", central.alias("central"))
 
 
-def _with_centres(members: DataFrame) -> DataFrame:
+def _with_centres(members: DataFrame, by_bucket: Lanes) -> DataFrame:
     """Each bucket's other members, with the most central one as their ``centre``."""
     centre = F.max(F.struct("central", "node")).getField("node")
     centres = stored(members.groupBy("bucket").agg(centre.alias("centre")))
-    return members.join(centres, "bucket").where("node != centre").drop("central")
+    return by_bucket.join(members, centres).where("node != centre").drop("central")
 
 
 def _links_to_centres(followers: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    pairs = followers.select("node", "centre").distinct().join(shingles, "node")
-    pairs = pairs.join(shingles.toDF("centre", "others"), "centre")
+    pairs = stored(followers.select("node", "centre").distinct())
+    by_centre = Lanes.plan(pairs.groupBy("centre").count(), "centre", "node")
+    pairs = by_centre.join(pairs.join(shingles, "node"), shingles.toDF("centre", "others"))
     overlap = computed_once(F.size(F.array_intersect("shingles", "others")))
     similarity = F.expr("overlap / (size(shingles) + size(others) - overlap)")
     alike = pairs.withColumn("overlap", overlap).where(similarity >= threshold)
@@ -134,20 +147,20 @@ def _links_to_centres(followers: DataFrame, shingles: DataFrame, threshold: floa
 
 
 def _links_between_classes(
-    members: DataFrame, shingles: DataFrame, likeness: Likeness
+    members: DataFrame, by_bucket: Lanes, shingles: DataFrame, likeness: Likeness
 ) -> DataFrame:
     mixed = stored(_mixed_buckets(members))
     crowded = mixed.where(F.col("rest_load") > likeness.block_weight).select("bucket")
     if not crowded.isEmpty():
-        crowd = stored(members.join(crowded, "bucket", "left_semi"))
+        crowd = stored(by_bucket.join(members, crowded, "left_semi"))
         hopeful = crowd.join(_linkable(crowd, shingles, likeness.threshold), "node", "left_semi")
-        members = stored(members.join(crowded, "bucket", "left_anti").unionByName(hopeful))
+        members = stored(by_bucket.join(members, crowded, "left_anti").unionByName(hopeful))
         mixed = stored(_mixed_buckets(members))
 
     def link(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, likeness.threshold)
 
-    tiles = _tiles(members.join(mixed, "bucket"), likeness.block_weight).join(shingles, "node")
+    tiles = _tiles(by_bucket.join(members, mixed), likeness.block_weight).join(shingles, "node")
     return tiles.groupBy("bucket", "first", "second").applyInArrow(link, "one long, other long")
 
 
@@ -175,8 +188,10 @@ def _linkable(crowd: DataFrame, shingles: DataFrame, threshold: float) -> DataFr
     """
     nodes = crowd.select("node", "class_id", "weight").distinct().join(shingles, "node")
     held = nodes.select("node", "class_id", "weight", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg((F.min("class_id") < F.max("class_id")).alias("several"))
-    shared = held.join(stored(holders.where("several")), "shingle", "left_semi")
+    several = (F.min("class_id") < F.max("class_id")).alias("several")
+    holders = held.groupBy("shingle").agg(several, F.count("*").alias("count"))
+    common = stored(holders.where("several"))
+    shared = Lanes.plan(common, "shingle", "node").join(held, common.select("shingle"), "left_semi")
     counted = shared.groupBy("node", "weight").count()
     return counted.where(F.col("count") / F.col("weight") >= threshold).select("node")
 
@@ -225,7 +240,6 @@ def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"one": one, "other": other})
 
 
-def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    roots = components.toDF("class_id", "root")
-    relabelled = rows.join(roots, "class_id", "left")
-    return relabelled.withColumn("class_id", F.coalesce("root", "class_id")).drop("root")
+def _with_class(rows: DataFrame, components: DataFrame) -> DataFrame:
+    placed = rows.join(components, "node", "left")
+    return placed.withColumn("class_id", F.coalesce("root", "node")).drop("root")

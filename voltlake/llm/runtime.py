@@ -38,7 +38,7 @@ def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as a table in the shared folder, and read it back.
 
     The table outlives any executor. Unlike a checkpoint it is compressed and has a true size, by
-    which Spark chooses how to join it; and Spark can split the hot keys of a join between tables.
+    which Spark chooses how to join it.
     """
     spark = prepare(rows.sparkSession)
     folder = scratch_folder(spark)

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from voltlake.filesystem import Location
 from voltlake.llm import warc_format
+from voltlake.llm.lanes import Lanes
 from voltlake.llm.runtime import ship_library, stored
 
 ARCHIVE_BYTES = 1024**3
@@ -79,16 +80,16 @@ def write_warc(
         F.unhex(F.sha2(payload, 256)).alias("content"),
     )
     first = F.min(F.struct(F.isnull("page_id").alias("is_unnamed"), "page_id", "url"))
-    originals = (
+    originals = stored(
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("content")
-        .agg(first.alias("original"), F.count("*").alias("pages"))
-        .where("pages > 1")
-        .select("content", "original")
+        .agg(first.alias("original"), F.count("*").alias("count"))
+        .where("count > 1")
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_partition, folder=target.uri(), date=date, limit=archive_bytes)
-    records = rows.join(stored(originals), "content", "left")
+    by_content = Lanes.plan(originals, "content", "page_id")
+    records = by_content.join(rows, originals.drop("count"), "left")
     drafts = stored(records.mapInArrow(write, from_arrow_schema(FILE_SCHEMA)))
     return stored(drafts.mapInArrow(_publish, drafts.schema))
 
