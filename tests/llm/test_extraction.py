@@ -95,6 +95,36 @@ def test_marked_furniture_references_and_white_space():
     assert extract_articles([page]) == ["Fish & chips One twofold €5 <i> A link. first second"]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article class='post category-social tag-cookies'>{}</article>",
+        "<div class='has-sidebar'><div>{}</div><div class='sidebar'>More</div></div>",
+        "<div class='content-sidebar-wrap'><article>{}</article><aside>More</aside></div>",
+        "<article>{}<ol class='commentlist'><li>First!</ol></article>",
+    ],
+    ids=["topics", "surroundings", "wrapper", "comment list"],
+)
+def test_an_article_survives_names_that_only_sound_like_furniture(layout):
+    page = "<header><h1>Site</h1></header>" + layout.format(f"<h2>Title</h2>{paragraphs(story(1))}")
+    assert extract_articles([page]) == [" ".join(["Title", *story(1)])]
+
+
+def test_anchors_of_headings_and_coloured_code_are_no_furniture():
+    page = """<article><h1>Title</h1><h2 id="related-work">Related work</h2>
+        <pre><code>x = 1 <span class="token comment"># why</span></code></pre></article>"""
+    assert extract_articles([page]) == ["Title Related work x = 1 # why"]
+
+
+def test_a_headline_in_a_box_of_its_own_belongs_to_the_text_and_the_site_s_name_does_not():
+    pages = [
+        f"<div class='a'><h1>Site</h1></div><div class='b'><div class='c'><h1>{number}</h1></div>"
+        f"<div class='d'>{paragraphs(story(number))}</div></div>"
+        for number in range(3)
+    ]
+    assert extract_articles(pages) == [" ".join([str(n), *story(n)]) for n in range(3)]
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS.split())), min_size=1))
 def test_broken_markup_gives_one_tidy_text_per_page(pages):

@@ -37,10 +37,13 @@ FURNITURE_ROLES = frozenset(
     "search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination popup "
-    "promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist "
+    "comments consent cookie cookies footer masthead menu nav navbar navigation newsletter notice "
+    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
+# Class names that tell an element's topic or surroundings, and not what it is.
+DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S+")
 # An element with the main heading and this share of the page's text wraps the story.
 WRAPPER_SHARE = 1 / 3
 # Elements below this depth are laid side by side, as browsers do, and keep their text.
@@ -92,6 +95,7 @@ class _Element:
     # The characters of visible text inside, and whether a main heading or region is among them.
     size: int = 0
     has_story: bool = False
+    in_code: bool = False
 
 
 class _TreeBuilder(HTMLParser):
@@ -109,7 +113,10 @@ class _TreeBuilder(HTMLParser):
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
         self.end_from(MAX_DEPTH)
-        element = _Element(tag, dict(attrs), has_story=tag in ("h1", "main"))
+        # Where a site keeps the h1 for its own name, its articles are headed by an h2.
+        is_headline = tag == "h2" and any(outer.tag == "article" for outer in self._open)
+        element = _Element(tag, dict(attrs), has_story=is_headline or tag in ("h1", "main"))
+        element.in_code = tag in ("code", "pre") or self._open[-1].in_code
         self._open[-1].content.append(element)
         if tag not in VOID:
             self._open.append(element)
@@ -188,13 +195,13 @@ class _Layout:
             return []
         tag = "main" if element.attributes.get("role") == "main" else element.tag
         children = self.blocks(element, in_article or tag == "article", in_link)
-        style, classes = " ".join(_name_words(element)), element.attributes.get("class") or ""
+        style, classes = " ".join(_words(_names(element))), element.attributes.get("class") or ""
         if len(children) == 1 and children[0].tag == TEXT:
             return [Block(tag, style, [], children[0].text, children[0].linked, classes)]
         return [Block(tag, style, children, classes=classes)] if children else []
 
     def _is_furniture(self, element: _Element) -> bool:
-        """Marks don't count on an element that wraps the story, like ``class="has-sidebar"``."""
+        """Marks don't count on an element that wraps the story, like ``class="sidebar-left"``."""
         attributes = element.attributes
         if element.tag in INVISIBLE or "hidden" in attributes:
             return True
@@ -203,15 +210,25 @@ class _Layout:
         is_marked = (
             element.tag in FURNITURE_TAGS
             or attributes.get("role") in FURNITURE_ROLES
-            or not FURNITURE_WORDS.isdisjoint(_name_words(element))
+            or _is_named_as_furniture(element)
         )
         may_wrap = element.tag == "form" or element.tag not in FURNITURE_TAGS
         is_large = element.size > WRAPPER_SHARE * self.page_size
         return is_marked and not (may_wrap and element.has_story and is_large)
 
 
-def _name_words(element: _Element) -> list[str]:
-    if not element.attributes:
-        return []
-    names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}"
+def _is_named_as_furniture(element: _Element) -> bool:
+    """Within code, names like ``comment`` only colour the syntax."""
+    if not element.attributes or element.in_code:
+        return False
+    return not FURNITURE_WORDS.isdisjoint(_words(DESCRIPTIVE_NAME.sub("", _names(element))))
+
+
+def _names(element: _Element) -> str:
+    """The classes and the id. A heading's id is left out, since it mostly repeats its text."""
+    own_id = None if element.tag in HEADINGS else element.attributes.get("id")
+    return f"{element.attributes.get('class') or ''} {own_id or ''}"
+
+
+def _words(names: str) -> list[str]:
     return [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)]

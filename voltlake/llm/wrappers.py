@@ -5,6 +5,7 @@ The pages' trees are aligned one after another by simple tree matching (Yang, 19
 adverts and teasers vary too, so the article is the region whose slots hold most of it.
 """
 
+import itertools
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -99,8 +100,15 @@ def extract_articles(pages: Sequence[str]) -> list[str]:
         mean = sum(own[block] for _, block in slot.blocks) / len(slot.blocks)
         typical.update((block, mean) for _, block in slot.blocks)
     threads = {block for slot in wrapper.walk() if _is_thread(slot) for _, block in slot.blocks}
-    articles = (_without_threads(_article(root, typical), threads, typical) for root in roots)
-    return [" ".join(leaf.text for leaf in leaves if leaf not in template) for leaves in articles]
+    headlines = {block for slot in wrapper.walk() if _is_headline(slot) for _, block in slot.blocks}
+
+    def main_text(root: Block) -> str:
+        article = _article(root, typical)
+        leaves = _headline_above(article, root, headlines)
+        leaves += _without_threads(article, threads, typical)
+        return " ".join(leaf.text for leaf in leaves if leaf not in template)
+
+    return list(map(main_text, roots))
 
 
 def _match_children(one: Slot, other: Slot) -> tuple[int, tuple]:
@@ -159,6 +167,20 @@ def _rotates(counts: Counter) -> bool:
     return is_short and recurring >= ROTATING_SHARE * counts.total()
 
 
+def _is_headline(slot: Slot) -> bool:
+    """A main heading that never varies is the site's name."""
+    return slot.tag == "h1" and len({block.text for _, block in slot.blocks}) > 1
+
+
+def _headline_above(article: Block, root: Block, headlines: set[Block]) -> list[Block]:
+    """The last headline before a plain container of text, if that has none of its own."""
+    if article.tag == "article" or article.holds("h1"):
+        return []
+    first = next(article.leaves(), None)
+    before = itertools.takewhile(lambda leaf: leaf is not first, root.leaves())
+    return [leaf for leaf in before if leaf in headlines][-1:]
+
+
 def _is_thread(slot: Slot) -> bool:
     """Whether the slot ever lists like entries that have several parts but no heading."""
 
