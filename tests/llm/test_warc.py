@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from tests.llm.support import PAGES, sample_table, with_clashes
+from tests.llm.support import PAGES, sample_table, stated_rows, with_clashes
 from tests.support.failures import failing_once
 from tests.support.results import assert_same_rows, rows_of
 from voltlake.llm import warc_format
@@ -47,8 +47,9 @@ def expected_records(pages: list[tuple]) -> list[dict]:
 
 
 def test_the_sample_pages(spark, sample_dir):
-    pages = [tuple(row.values()) for row in sample_table(sample_dir, "pages").to_pylist()]
-    assert_same_rows(rows_of(archived_pages(spark, sample_dir)), expected_records(pages))
+    pages, found = sample_table(sample_dir, "pages"), rows_of(archived_pages(spark, sample_dir))
+    assert_same_rows(found, expected_records([tuple(row.values()) for row in pages.to_pylist()]))
+    assert_same_rows(found, stated_rows("archived_pages", pages=pages))
 
 
 @pytest.mark.parametrize("pages", [ODD_PAGES, []], ids=["odd", "empty"])
