@@ -27,7 +27,7 @@ from voltlake.llm.bag_minhash import Bags, band_keys, signatures
 from voltlake.llm.batches import list_array, map_texts, offsets_of, owners, struct_array
 from voltlake.llm.components import connected_components, united
 from voltlake.llm.lanes import Lanes
-from voltlake.llm.runtime import having_key, stored
+from voltlake.llm.runtime import are_few, having_key, stored
 
 # Signing takes about a thousand points per text, however short, so a chunk's rows are limited too.
 TEXTS_PER_CHUNK = 256
@@ -124,9 +124,13 @@ def _shingled(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFra
 
 def _bucket_members(entries: DataFrame, shared: DataFrame, by_bucket: Lanes) -> DataFrame:
     """The members of the buckets that have several. A node in many large ones is ``central``."""
-    members = by_bucket.join(entries, shared).distinct()
+    if are_few(shared):
+        # Most entries are alone in their bucket, and this spares them a shuffle.
+        members = entries.join(F.broadcast(shared), "bucket")
+    else:
+        members = by_bucket.join(entries, shared)
     central = F.sum("count").over(Window.partitionBy("node"))
-    return members.select("bucket", "node", "weight", central.alias("central"))
+    return members.distinct().select("bucket", "node", "weight", central.alias("central"))
 
 
 def _with_centres(members: DataFrame, by_bucket: Lanes) -> DataFrame:

@@ -56,9 +56,14 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by(rows, keys, "left_anti")
 
 
+def are_few(keys: DataFrame) -> bool:
+    """Whether a stored table with a number or two per row is small enough to broadcast."""
+    return keys.count() <= MAX_BROADCAST_KEYS
+
+
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Few keys are broadcast, to spare wide rows a shuffle. Otherwise both sides are shuffled."""
     [name] = keys.columns
     keys = keys.toDF("key")
-    side = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    side = F.broadcast(keys) if are_few(keys) else keys
     return rows.join(side, rows[name] == keys["key"], how)
