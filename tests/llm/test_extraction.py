@@ -160,6 +160,34 @@ def test_a_large_host_and_odd_rows(spark):
     assert sorted(found, key=str) == sorted(((*page[:2], text) for page, text in cases), key=str)
 
 
+def extracted(spark, pages: list[str], **options) -> list[str]:
+    rows = [(number, f"https://one.example/{number}", page) for number, page in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES), **options)
+    return [row.text for row in sorted(found.collect())]
+
+
+@pytest.mark.usefixtures("either_path")
+def test_an_unmarked_host_that_is_mostly_copies_of_one_page(spark):
+    numbers = [*range(12), *[12] * 1500]
+    found = extracted(spark, list(map(anonymous_page, numbers)))
+    assert found == [" ".join(story(number)) for number in numbers]
+
+
+def test_near_copies_do_not_thin_out_the_votes_of_their_host(spark):
+    numbers = [*range(12), *[12] * 1500]
+    pages = [f"{anonymous_page(number)}<!-- {visit} -->" for visit, number in enumerate(numbers)]
+    assert extracted(spark, pages) == [" ".join(story(number)) for number in numbers]
+
+
+def test_slots_are_matched_and_votes_summed_across_cohorts(spark):
+    pages = [
+        "<div>Breaking</div>" * (n % 2) + f"{anonymous_page(n)}<div class='{line(n, 1)}'>{n}</div>"
+        for n in range(9)
+    ]
+    expected = [" ".join(story(number)) for number in range(9)]
+    assert extracted(spark, pages, cohort_pages=3) == extract_articles(pages) == expected
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_an_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).collect() == []

@@ -1,23 +1,34 @@
-"""Extracting the main text of web pages with wrappers induced per host."""
+"""Extracting the main text of web pages with wrappers induced per host.
+
+These are the steps of :func:`voltlake.llm.wrappers.extract_articles`, spread over the cluster.
+"""
+
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from voltlake.llm import sketches, wrappers
+from voltlake.llm.batches import map_texts
+from voltlake.llm.lanes import Lanes
 from voltlake.llm.runtime import ship_library, stored
-from voltlake.llm.wrappers import extract_articles
 from voltlake.operators.joins import join_dimension
 
 COHORT_PAGES = 48
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
+KEY_BYTES = 16
+MERGED = "layout binary, site binary, parent binary, slots array<int>, outline string"
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """For each ``page_id``, ``url`` and ``html``: the id, the url and the article as ``text``.
 
-    A host's pages are dealt by id into cohorts of about ``cohort_pages``, and each cohort induces a
-    wrapper from all its pages. So every page is parsed once and whole, and a host of any size is
-    spread evenly. A page that is alone, or whose url has no host, goes by its own markup and text.
+    A host has one wrapper, and all its distinct pages vote on what is template, so copies change
+    nothing. A task aligns the layouts of about ``cohort_pages`` pages at a time. A page that is
+    alone, or whose url has no host, goes by its own markup and text.
 
     Character references are decoded, and white space and block borders become single spaces. Null
     html and pages without an article give an empty text. Ids may be null, and repeated rows give
@@ -25,21 +36,159 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     """
     ship_library(pages.sparkSession)
     host = F.nullif(F.regexp_extract(F.lower("url"), HOST, 1), F.lit(""))
-    rows = pages.select("page_id", "url", F.col("html").cast("binary"), host.alias("host"))
-    hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
-    lot = F.xxhash64("page_id", "url", "html")
-    cohort = F.when(F.isnull("host"), lot).otherwise(F.pmod(lot, F.coalesce("cohorts", F.lit(1))))
-    dealt = join_dimension(rows, stored(hosts.where("cohorts > 1")), "host")
-    schema = pages.select("page_id", "url", F.lit("").alias("text")).schema
-    cohorts = dealt.withColumn("cohort", cohort).groupBy("host", "cohort")
-    return cohorts.applyInArrow(_extract, schema)
-
-
-def _extract(cohort: pa.Table) -> pa.Table:
-    """Pages are aligned in a fixed order, so that the shuffle's order can't change the result."""
-    contents = cohort["html"].fill_null(b"").to_pylist()
-    distinct = sorted(set(contents))
-    texts = extract_articles([content.decode(errors="replace") for content in distinct])
-    by_content = dict(zip(distinct, texts))
-    found = pa.array([by_content[content] for content in contents], pa.string())
-    return cohort.select(["page_id", "url"]).append_column("text", found)
+    page = _key(F.ifnull(host, F.lit("")), F.ifnull(F.col("html").cast("string"), F.lit("")))
+    rows = pages.select("page_id", "url", "html", page.alias("page"))
+    site = F.ifnull(_key(host, F.lit("")), "page")
+    sketch = _of_html(sketches.sketch, sketches.SKETCH).withField("site", site)
+    copies = rows.select("page", sketch.alias("sketch")).groupBy("page")
+    counted = copies.agg(F.first("sketch").alias("sketch"), F.count("*").alias("count"))
+    layout = _key(F.col("sketch.site"), F.col("sketch.outline")).alias("layout")
+    distinct = stored(counted.select("page", "count", layout, "sketch.*"))
+
+    chosen = stored(_chosen_leaves(distinct, max(cohort_pages, 2)))
+    leaves = _of_html(sketches.pack_leaves, "binary").alias("leaves")
+    packed = rows.select("page_id", "url", "page", leaves)
+    joined = Lanes.plan(distinct, "page", "page_id").join(packed, chosen, "left")
+    text = _of_columns(sketches.join_leaves, "string", "leaves", "chosen")
+    return joined.select("page_id", "url", text.alias("text"))
+
+
+def _chosen_leaves(pages: DataFrame, cohort_size: int) -> DataFrame:
+    """For each distinct ``page``, the numbers of the leaves that are ``chosen`` as its article."""
+    layouts = stored(pages.groupBy("layout", "site", "outline").count())
+    lanes = Lanes.plan(layouts, "layout", "page")
+    places = _places(layouts, cohort_size)
+    own_lines = pages.select("page", "layout", "story", "lines")
+    placed = stored(lanes.join(own_lines, places))
+    lines = _in_slots(placed, F.col("lines"), "page")
+    slots, constants = _vote(placed, lines)
+
+    judged = join_dimension(lines, slots, "slot").withColumn("line", F.xxhash64("slot", "text"))
+    template = join_dimension(judged, constants, "line").where("is_furniture OR is_constant")
+    marks = template.groupBy("page").agg(F.collect_list("block").alias("template"))
+    marked = pages.select("page", "layout", "tree").join(marks, "page", "left")
+    marked = stored(marked.withColumn("template", F.ifnull("template", F.array())))
+
+    roles = stored(_roles(marked, places, slots))
+    chosen = _of_columns(sketches.choose_leaves, "array<int>", "tree", "template", "roles")
+    return lanes.join(marked, roles).select("page", chosen.alias("chosen"))
+
+
+def _places(layouts: DataFrame, cohort_size: int) -> DataFrame:
+    """For each ``layout``: its ``site``, and the numbers of its ``slots`` in the site's wrapper.
+
+    Cohorts of layouts are aligned, and then cohorts of the results, until a site has only one.
+    """
+    sites = layouts.groupBy("site").agg(F.ceil(F.count("*") / cohort_size).alias("cohorts"))
+    large = stored(sites.where("cohorts > 1"))
+    parent = _key(F.col("site"), F.pmod(F.xxhash64("layout"), "cohorts").cast("string"))
+    dealt = join_dimension(layouts, large, "site").withColumn("parent", parent)
+    merged = stored(dealt.groupBy("site", "parent").applyInArrow(_merge, MERGED))
+    if large.isEmpty():
+        return merged.select("layout", "site", "slots")
+    parents = merged.where("parent IS NOT NULL AND outline IS NOT NULL")
+    above = _places(parents.select(F.col("parent").alias("layout"), "site", "outline"), cohort_size)
+    both = merged.join(above.select("layout", "slots").toDF("parent", "above"), "parent", "left")
+    slots = F.transform("slots", lambda slot: F.ifnull(F.col("above")[slot], slot))
+    return stored(both.select("layout", "site", slots.alias("slots")))
+
+
+def _merge(cohort: pa.Table) -> pa.Table:
+    """Layouts are aligned in a fixed order, the fullest first. The first row gets the result."""
+    outlines = cohort["outline"].to_pylist()
+    keys = cohort["layout"].to_pylist()
+    order = sorted(range(len(keys)), key=lambda row: (-len(outlines[row]), keys[row]))
+    outline, slots = sketches.merge_outlines([outlines[row] for row in order])
+    rows = cohort.select(["layout", "site", "parent"]).take(order)
+    rows = rows.append_column("slots", pa.array(slots, pa.list_(pa.int32())))
+    return rows.append_column("outline", pa.array([outline] + [None] * (len(order) - 1)))
+
+
+def _vote(placed: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What each slot with text is, and which lines are constant, by one vote per story."""
+    stories = placed.groupBy("site", "story").agg(
+        *(F.min_by(name, "page").alias(name) for name in ("slots", "lines"))
+    )
+    # Besides its texts, a story votes once for each of its slots, under a null text.
+    ballots = F.expr(
+        """array_union(
+            transform(lines, l -> named_struct('slot', l.slot, 'text', l.text, 'size', l.size)),
+            transform(lines, l -> named_struct('slot', l.slot, 'text', bigint(null), 'size', 0)))"""
+    )
+    voting = stories.withColumn("lines", F.filter("lines", lambda line: line["size"] > 0))
+    votes = stored(_in_slots(voting, ballots).groupBy("slot", "text", "size").count())
+    count, voters, size = F.col("count"), F.col("voters"), F.col("size")
+    turnout = votes.where(F.isnull("text")).select("slot", count.alias("voters"))
+    texts = join_dimension(votes.where(F.isnotnull("text")), turnout, "slot")
+    is_constant = count >= wrappers.CONSTANT_SHARE * voters
+    recurs = F.sum(F.when(count > 1, count).otherwise(0)) >= wrappers.ROTATING_SHARE * F.sum(count)
+    tallies = texts.groupBy("slot").agg(
+        F.max(voters).alias("voters"),
+        F.every(is_constant).alias("never_varies"),
+        F.sum(count * F.when(is_constant, size).otherwise(-size)).alias("excess"),
+        (recurs & (F.max(size) <= wrappers.ROTATING_CHARACTERS)).alias("rotates"),
+    )
+    kinds = lines.groupBy("slot", "tag").agg(
+        (F.sum(2 * F.col("linked").cast("long") - size) > 0).alias("is_menu"),
+        ((F.col("tag") == "h1") & (F.min("text") != F.max("text"))).alias("is_headline"),
+    )
+    has_quorum = voters >= wrappers.CONSTANT_LINE_STORIES
+    is_prose = F.col("tag").isin(*sorted(wrappers.RUNNING_TEXT))
+    is_furniture = ~is_prose & (F.col("is_menu") | (has_quorum & F.col("rotates")))
+    is_trusted = F.when(
+        F.col("never_varies"), (voters >= wrappers.CONSTANT_SLOT_STORIES) & (F.col("tag") != "h1")
+    ).otherwise(has_quorum & (F.col("excess") < 0))
+    verdicts = is_furniture.alias("is_furniture"), is_trusted.alias("is_trusted")
+    slots = stored(kinds.join(tallies, "slot", "left").select("slot", "is_headline", *verdicts))
+    constants = texts.where(is_constant).join(slots.where("is_trusted"), "slot", "left_semi")
+    line = F.xxhash64("slot", "text").alias("line")
+    return slots, stored(constants.select(line, F.lit(True).alias("is_constant")))
+
+
+def _roles(marked: DataFrame, places: DataFrame, slots: DataFrame) -> DataFrame:
+    """For each ``layout``, the ``roles`` that its slots have over all pages of the site."""
+    measures = _of_columns(sketches.measure, sketches.MEASURES, "tree", "template")
+    totals = [F.sum(name).alias(name) for name in ("blocks", "weight")]
+    totals.append(F.max("is_thread").alias("is_thread"))
+    own = marked.select("layout", F.inline(measures)).withColumnRenamed("slot", "number")
+    numbered = places.select("layout", "site", F.posexplode("slots").alias("number", "slot"))
+    numbered = numbered.select("layout", "number", F.xxhash64("site", "slot").alias("slot"))
+    by_layout = own.groupBy("layout", "number").agg(*totals).join(numbered, ["layout", "number"])
+    by_slot = by_layout.groupBy("slot").agg(*totals).join(slots, "slot", "left")
+    typical = (F.col("weight") / F.col("blocks")).alias("typical")
+    is_headline = F.ifnull("is_headline", F.lit(False)).alias("is_headline")
+    roles = stored(by_slot.select("slot", typical, is_headline, "is_thread"))
+    in_order = F.sort_array(F.collect_list(F.struct("number", *roles.columns[1:])))
+    layouts = join_dimension(numbered, roles, "slot").groupBy("layout")
+    return layouts.agg(F.to_json(in_order).alias("roles"))
+
+
+def _in_slots(pages: DataFrame, items: Column, *kept: str) -> DataFrame:
+    """A row per item, whose ``slot`` is no longer a number in its page but an id for all sites."""
+    ids = F.transform(
+        items, lambda item: item.withField("slot", F.xxhash64("site", F.col("slots")[item["slot"]]))
+    )
+    return pages.select(*kept, F.inline(ids))
+
+
+def _key(scope: Column, content: Column) -> Column:
+    joined = F.concat(scope.cast("binary"), F.lit(b"/"), content.cast("binary"))
+    return F.substring(F.unhex(F.sha2(joined, 256)), 1, KEY_BYTES)
+
+
+def _of_html(function: Callable, result_type: str) -> Column:
+    return map_texts("html", _row_by_row(function, result_type), result_type)
+
+
+def _of_columns(function: Callable, result_type: str, *columns: str) -> Column:
+    return F.arrow_udf(_row_by_row(function, result_type), result_type)(*columns)
+
+
+def _row_by_row(function: Callable, result_type: str) -> Callable[..., pa.Array]:
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def over_rows(*columns: pa.Array) -> pa.Array:
+        results = map(function, *(column.to_pylist() for column in columns))
+        return pa.array(list(results), arrow_type)
+
+    return over_rows

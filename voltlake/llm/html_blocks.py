@@ -72,6 +72,12 @@ class Block:
         for child in self.children:
             yield from child.leaves()
 
+    def walk(self) -> Iterator["Block"]:
+        """This block and all inside it, in page order."""
+        yield self
+        for child in self.children:
+            yield from child.walk()
+
     def holds(self, tag: str) -> bool:
         """Whether this block or one inside it has the tag."""
         return self.tag == tag or any(child.holds(tag) for child in self.children)

@@ -26,6 +26,8 @@ DOMINANT_SHARE, HEADED_SHARE = 0.6, 0.25
 PROSE_SHARE = 0.2
 # Repeated containers, such as readers' comments, count for this share of their text.
 RECORD_WEIGHT = 0.25
+# Slots of running text are never taken for menus or adverts as a whole.
+RUNNING_TEXT = HEADINGS | {"p", "td", TEXT}
 
 
 @dataclass(eq=False, slots=True)
@@ -94,31 +96,50 @@ def extract_articles(pages: Sequence[str]) -> list[str]:
 
     own: dict[Block, float] = {}
     for root in roots:
-        _weigh(root, template, own)
+        weigh(root, template, own)
     typical: dict[Block, float] = {}
     for slot in wrapper.walk():
         mean = sum(own[block] for _, block in slot.blocks) / len(slot.blocks)
         typical.update((block, mean) for _, block in slot.blocks)
-    threads = {block for slot in wrapper.walk() if _is_thread(slot) for _, block in slot.blocks}
+    threads = {block for slot in wrapper.walk() if is_thread(slot) for _, block in slot.blocks}
     headlines = {block for slot in wrapper.walk() if _is_headline(slot) for _, block in slot.blocks}
-
-    def main_text(root: Block) -> str:
-        article = _article(root, typical)
-        leaves = _headline_above(article, root, headlines)
-        leaves += _without_threads(article, threads, typical)
-        return " ".join(leaf.text for leaf in leaves if leaf not in template)
-
-    return list(map(main_text, roots))
+    return [
+        " ".join(leaf.text for leaf in article_leaves(root, template, typical, threads, headlines))
+        for root in roots
+    ]
+
+
+def article_leaves(
+    root: Block,
+    template: set[Block],
+    typical: dict[Block, float],
+    threads: set[Block],
+    headlines: set[Block],
+) -> list[Block]:
+    """The leaves of a page's article, given what its site's pages tell about each block."""
+    article = _article(root, typical)
+    leaves = _headline_above(article, root, headlines)
+    leaves += _without_threads(article, threads, typical)
+    return [leaf for leaf in leaves if leaf not in template]
+
+
+def story_marks(root: Block, title: str) -> tuple[str, ...]:
+    """Pages tell the same story if they have the same title and headings, or else the same text."""
+    leaves = list(root.leaves())
+    longest = max((leaf.text for leaf in leaves if leaf.tag == "p"), key=len, default="")
+    headings = [leaf.text for leaf in leaves if leaf.tag in HEADINGS]
+    return (title, longest, *headings) if headings else tuple(leaf.text for leaf in leaves)
 
 
 def _match_children(one: Slot, other: Slot) -> tuple[int, tuple]:
-    above = [(0, ())] * (len(other.children) + 1)
-    for index, child in enumerate(one.children):
+    columns = _matchable(other, one)
+    above = [(0, ())] * (len(columns) + 1)
+    for index, child in _matchable(one, other):
         row = [(0, ())]
-        for other_index, other_child in enumerate(other.children):
-            best = max(above[other_index + 1], row[-1], key=lambda entry: entry[0])
+        for column, (other_index, other_child) in enumerate(columns):
+            best = max(above[column + 1], row[-1], key=lambda entry: entry[0])
             size, below = simple_tree_matching(child, other_child)
-            total, matching = above[other_index]
+            total, matching = above[column]
             if total + size > best[0]:
                 best = total + size, (*matching, (index, other_index, below))
             row.append(best)
@@ -126,25 +147,24 @@ def _match_children(one: Slot, other: Slot) -> tuple[int, tuple]:
     return above[-1]
 
 
-def _distinct_stories(roots: Sequence[Block], titles: Sequence[str]) -> set[int]:
-    """One page per story, or an article that a site serves many times would look like template.
+def _matchable(one: Slot, other: Slot) -> list[tuple[int, Slot]]:
+    """The numbered children whose label the other slot's children have too."""
+    labels = {(child.tag, child.style) for child in other.children}
+    return [(n, slot) for n, slot in enumerate(one.children) if (slot.tag, slot.style) in labels]
 
-    Pages tell the same story if they have the same title and headings, or else the same text.
-    """
+
+def _distinct_stories(roots: Sequence[Block], titles: Sequence[str]) -> set[int]:
+    """One page per story, or an article that a site serves many times would look like template."""
     first_pages: dict[tuple, int] = {}
     for page, (root, title) in enumerate(zip(roots, titles)):
-        leaves = list(root.leaves())
-        longest = max((leaf.text for leaf in leaves if leaf.tag == "p"), key=len, default="")
-        headings = [leaf.text for leaf in leaves if leaf.tag in HEADINGS]
-        marks = [title, longest, *headings] if headings else [leaf.text for leaf in leaves]
-        first_pages.setdefault(tuple(marks), page)
+        first_pages.setdefault(story_marks(root, title), page)
     return set(first_pages.values())
 
 
 def _template_blocks(slot: Slot, stories: set[int]) -> list[Block]:
     """The slot's blocks with constant text, or all of them if it holds links or rotating text."""
     leaves = [(page, block) for page, block in slot.blocks if block.text]
-    is_prose = slot.tag in HEADINGS or slot.tag in ("p", "td", TEXT)
+    is_prose = slot.tag in RUNNING_TEXT
     if not is_prose and sum(2 * block.linked - len(block.text) for _, block in leaves) > 0:
         return [block for _, block in leaves]
     seen = {(page, block.text) for page, block in leaves if page in stories}
@@ -181,7 +201,7 @@ def _headline_above(article: Block, root: Block, headlines: set[Block]) -> list[
     return [leaf for leaf in before if leaf in headlines][-1:]
 
 
-def _is_thread(slot: Slot) -> bool:
+def is_thread(slot: Slot) -> bool:
     """Whether the slot ever lists like entries that have several parts but no heading."""
 
     def entry_shapes(block: Block) -> Iterator[tuple]:
@@ -206,13 +226,13 @@ def _without_threads(
         before += weights[part]
 
 
-def _weigh(block: Block, template: set[Block], weights: dict[Block, float]) -> float:
+def weigh(block: Block, template: set[Block], weights: dict[Block, float]) -> float:
     """Record how much content, which is varying text outside links, each block holds."""
     weight = 0 if block in template else len(block.text) - block.linked
     records = defaultdict(list)
     for child in block.children:
         shape = (child.tag, child.classes, *((part.tag, part.style) for part in child.children))
-        records[shape if child.children else child].append(_weigh(child, template, weights))
+        records[shape if child.children else child].append(weigh(child, template, weights))
     for alike in records.values():
         weight += sum(alike) * (RECORD_WEIGHT if len(alike) > 1 else 1)
     weights[block] = weight
