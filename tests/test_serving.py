@@ -130,6 +130,16 @@ def test_events_without_voltage_reach_bronze_and_gold_but_not_silver(
     assert (figures["headline", "all.avg_power_kw"], figures["headline", "all.alert"]) == (101, 0)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_checks_list_every_current_price_but_only_the_newest_facts(spark, tmp_path):
+    messages = [event(n, 60 * n, **{PRICE: (n + 1) / 100}) for n in range(20)]
+    archive = write_archive(tmp_path, topic_messages=messages)
+    checks = JOBS["relational_warehouse_checks"](spark, archive).collect()
+    prices = {row.item: row.value for row in checks if row.check == "current_prices"}
+    assert prices == {str(20 - n): (n + 1) / 100 for n in range(20)}
+    assert sum(row.check == "newest_facts" for row in checks) == 5
+
+
 def test_a_fact_s_location_version_worked_out_by_hand(spark, tmp_path):
     elsewhere = location(3, "Far", 0, zone="south")
     locations = [location(1, "Old", 0, 120), location(2, "New", 120), elsewhere]

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from voltlake.functions.common import rows_from
 from voltlake.operators.joins import union_all
 from voltlake.operators.ranking import PREVIEW_ROWS, numbered_head
+from voltlake.operators.timeline import with_serial
 from voltlake.plans.dashboard.tiles import TILES, headline_tiles
 from voltlake.schemas import MESSAGES, MINUTE, TIME
+from voltlake.session import materialize
 from voltlake.sinks.jdbc import JdbcWarehouse
 from voltlake.sinks.layers import MINUTE_FACTS, PRICE_SNAPSHOTS
 from voltlake.sinks.parquet import ParquetWarehouse
@@ -79,6 +81,7 @@ def warehouse_checks(warehouse: Warehouse) -> DataFrame:
     """One row of ``check``, ``item``, ``time`` and ``value`` per figure read from the warehouse.
 
     The value is a table's number of rows, a new fact's mean power, a price, or a tile's figure.
+    The five newest facts and all current prices are listed, each numbered from the newest.
     """
     facts, prices = warehouse.read(MINUTE_FACTS), warehouse.read(PRICE_SNAPSHOTS)
     figures = rows_from(
@@ -86,13 +89,11 @@ def warehouse_checks(warehouse: Warehouse) -> DataFrame:
         for name in TILES.columns
         if name != "scope"
     )
-    price_order = ["effective_date", "price_value"]
     newest_facts = numbered_head(facts.select(MINUTE, "avg_power_kw"), PREVIEW_ROWS, [MINUTE])
-    newest_prices = numbered_head(prices.where("is_current"), PREVIEW_ROWS, price_order)
     checks = {
         "layer_rows": table_census(warehouse).select("table_name", "last_time", "row_count"),
         "newest_facts": newest_facts,
-        "current_prices": newest_prices.select("row_num", *price_order),
+        "current_prices": _current_prices(prices),
         "headline": headline_tiles(facts).select(figures).select("item", F.lit(None), "value"),
     }
     shape = Table("checks", {"check": "string", "item": "string", "time": TIME, "value": "double"})
@@ -100,3 +101,11 @@ def warehouse_checks(warehouse: Warehouse) -> DataFrame:
         shape.conform(rows.select(F.lit(name), "*").toDF(*shape.columns))
         for name, rows in checks.items()
     )
+
+
+def _current_prices(prices: DataFrame) -> DataFrame:
+    """They are read once, since a running service may add more while they are being numbered."""
+    order = ["effective_date", "price_value"]
+    current = materialize(prices.where("is_current").select(*order))
+    from_newest = current.count() + 1 - F.col("serial")
+    return with_serial(current, order, "serial").select(from_newest.alias("row_num"), *order)
