@@ -188,6 +188,43 @@ def test_slots_are_matched_and_votes_summed_across_cohorts(spark):
     assert extracted(spark, pages, cohort_pages=3) == extract_articles(pages) == expected
 
 
+TABLE = "<table><thead><tr><td>{}</td></tr></thead><tbody><tr><td>{}</td></tr></tbody></table>"
+BOX = "<div class='e'><div>{}</div><p>{}</p></div>"
+# The markup of an item, the words of the paragraph before the items, and whether they are kept.
+SECTIONS = {
+    "tables": (TABLE, 3, True),
+    "lists": ("<dl><dt>{}</dt><dd>{}</dd></dl>", 3, True),
+    "figures": ("<figure><pre>{}</pre><figcaption>{}</figcaption></figure>", 3, True),
+    "boxes": (BOX, 60, True),
+    "remarks": (BOX, 3, False),
+}
+
+
+def sectioned_page(kind: str, number: int) -> tuple[str, str]:
+    """A page whose last section ends in up to three like items, and its article."""
+    markup, words, is_kept = SECTIONS[kind]
+    body, heading, lead = line(number, 200), line((number, "h"), 2), line((number, "p"), words)
+    items = [(line((number, n), 2), line((n, number, 0), 15)) for n in range(number % 4)]
+    listed = "".join(markup.format(*item) for item in items)
+    section = f"<section><h2>{heading}</h2><p>{lead}</p>{listed}</section>"
+    kept = [text for item in items for text in item if is_kept]
+    page = f"<article><h1>{number}</h1><p>{body}</p>{section}</article>"
+    return page, " ".join([str(number), body, heading, lead, *kept])
+
+
+@pytest.mark.parametrize("kind", SECTIONS)
+def test_a_section_loses_only_the_entries_of_a_thread(kind):
+    pages, articles = zip(*(sectioned_page(kind, number) for number in range(6)))
+    assert extract_articles(pages) == list(articles)
+
+
+def test_each_host_has_its_own_threads(spark):
+    cases = {f"//{kind}.test/{n}": sectioned_page(kind, n) for kind in SECTIONS for n in range(6)}
+    pages = spark.createDataFrame([(0, url, page) for url, (page, _) in cases.items()], PAGES)
+    expected = {url: article for url, (_, article) in cases.items()}
+    assert by_key(extract_main_text(pages), "url", "text") == expected
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_an_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).collect() == []

@@ -147,17 +147,23 @@ def _vote(placed: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _roles(marked: DataFrame, places: DataFrame, slots: DataFrame) -> DataFrame:
     """For each ``layout``, the ``roles`` that its slots have over all pages of the site."""
-    measures = _of_columns(sketches.measure, sketches.MEASURES, "tree", "template")
-    totals = [F.sum(name).alias(name) for name in ("blocks", "weight")]
-    totals.append(F.max("is_thread").alias("is_thread"))
+    measures = _of_columns(sketches.measure, f"array<{sketches.MEASURE}>", "tree", "template")
+    totals = [F.sum(name).alias(name) for name in ("blocks", "weight", "size")]
+    totals.append(F.max("repeats").alias("repeats"))
     own = marked.select("layout", F.inline(measures)).withColumnRenamed("slot", "number")
     numbered = places.select("layout", "site", F.posexplode("slots").alias("number", "slot"))
     numbered = numbered.select("layout", "number", F.xxhash64("site", "slot").alias("slot"))
-    by_layout = own.groupBy("layout", "number").agg(*totals).join(numbered, ["layout", "number"])
-    by_slot = by_layout.groupBy("slot").agg(*totals).join(slots, "slot", "left")
-    typical = (F.col("weight") / F.col("blocks")).alias("typical")
-    is_headline = F.ifnull("is_headline", F.lit(False)).alias("is_headline")
-    roles = stored(by_slot.select("slot", typical, is_headline, "is_thread"))
+    by_layout = own.groupBy("layout", "number", "shape").agg(*totals)
+    by_shape = by_layout.join(numbered, ["layout", "number"]).groupBy("slot", "shape").agg(*totals)
+    repeats, size = F.col("repeats"), F.col("size")
+    listed, whole = F.sum(F.when(repeats, size)), F.sum(F.when(F.isnull("shape"), size))
+    shapes = F.concat_ws(" ", F.collect_list(F.when(repeats, F.col("shape"))))
+    by_slot = by_shape.groupBy("slot").agg(
+        (F.sum("weight") / F.sum("blocks")).alias("typical"),
+        F.when(listed > wrappers.THREAD_SHARE * whole, shapes).otherwise("").alias("entry_shapes"),
+    )
+    roles = by_slot.join(slots.select("slot", "is_headline"), "slot", "left")
+    roles = stored(roles.fillna({"is_headline": False}))
     in_order = F.sort_array(F.collect_list(F.struct("number", *roles.columns[1:])))
     layouts = join_dimension(numbered, roles, "slot").groupBy("layout")
     return layouts.agg(F.to_json(in_order).alias("roles"))

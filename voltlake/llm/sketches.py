@@ -11,11 +11,11 @@ import zlib
 from collections.abc import Sequence
 
 from voltlake.llm.html_blocks import Block, parse_page
-from voltlake.llm.wrappers import Slot, article_leaves, is_thread, story_marks, weigh
+from voltlake.llm.wrappers import Slot, article_leaves, entry_kinds, story_marks, text_size, weigh
 
 LINE = "struct<block:int, slot:int, tag:string, text:bigint, size:int, linked:int>"
 SKETCH = f"struct<outline:string, story:bigint, tree:string, lines:array<{LINE}>>"
-MEASURES = "array<struct<slot:int, blocks:int, weight:double, is_thread:boolean>>"
+MEASURE = "struct<slot:int, shape:string, blocks:int, weight:double, size:bigint, repeats:boolean>"
 
 
 def sketch(html: str) -> tuple:
@@ -53,27 +53,38 @@ def merge_outlines(outlines: Sequence[str]) -> tuple[str, list[list[int]]]:
 
 
 def measure(tree: str, template: list[int]) -> list[tuple]:
-    """What the page adds to the totals of each of its slots, given its template blocks."""
+    """What the page adds to the totals of each of its slots, given its template blocks.
+
+    A slot has one row without a shape, and one more for each shape of its entries.
+    """
     blocks = list(_blank_page(json.loads(tree)).walk())
     weights: dict[Block, float] = {}
     weigh(blocks[0], {blocks[number] for number in template}, weights)
-    return [
-        (number, len(slot.blocks), sum(weights[block] for _, block in slot.blocks), is_thread(slot))
-        for number, slot in enumerate(Slot.of(blocks[0], 0).walk())
-    ]
+    rows = []
+    for number, slot in enumerate(Slot.of(blocks[0], 0).walk()):
+        own = [block for _, block in slot.blocks]
+        rows.append((number, None, len(own), sum(map(weights.get, own)), text_size(own), False))
+        for shape, entries, repeats in entry_kinds(slot):
+            rows.append((number, _shape_name(shape), 0, 0.0, text_size(entries), repeats))
+    return rows
 
 
 def choose_leaves(tree: str, template: list[int], roles: str) -> list[int]:
     """Which of the page's leaves are its article. ``roles`` is a JSON list with one per slot."""
     blocks = list(_blank_page(json.loads(tree)).walk())
     root = blocks[0]
-    slots = zip(Slot.of(root, 0).walk(), json.loads(roles), strict=True)
+    slots = list(zip(Slot.of(root, 0).walk(), json.loads(roles), strict=True))
+    entries: set[Block] = set()
+    for slot, role in slots:
+        for shape, alike, _ in entry_kinds(slot):
+            if _shape_name(shape) in role["entry_shapes"].split():
+                entries.update(alike)
     role_of = {block: role for slot, role in slots for _, block in slot.blocks}
     chosen = article_leaves(
         root,
         {blocks[number] for number in template},
         {block: role["typical"] for block, role in role_of.items()},
-        {block for block, role in role_of.items() if role["is_thread"]},
+        entries,
         {block for block, role in role_of.items() if role["is_headline"]},
     )
     numbers = {leaf: number for number, leaf in enumerate(root.leaves())}
@@ -106,6 +117,10 @@ def _blank_page(node: list) -> Block:
     return Block(tag, style, list(map(_blank_page, children)), " " * size, linked, classes)
 
 
+def _shape_name(shape: tuple) -> str:
+    return str(_hash(_json(list(shape))))
+
+
 def _hash(text: str) -> int:
     digest = hashlib.blake2b(text.encode(), digest_size=8).digest()
     return int.from_bytes(digest, "big", signed=True)

@@ -7,7 +7,7 @@ adverts and teasers vary too, so the article is the region whose slots hold most
 
 import itertools
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from voltlake.llm.html_blocks import CONTAINERS, HEADINGS, TEXT, Block, parse_page
@@ -26,6 +26,10 @@ DOMINANT_SHARE, HEADED_SHARE = 0.6, 0.25
 PROSE_SHARE = 0.2
 # Repeated containers, such as readers' comments, count for this share of their text.
 RECORD_WEIGHT = 0.25
+# A slot is a thread of comments if repeated entries hold more than this share of its text.
+THREAD_SHARE = 0.5
+# These have several parts by nature, so they are no entries, however often an article has them.
+EXHIBITS = frozenset(("dl", "figure", "table"))
 # Slots of running text are never taken for menus or adverts as a whole.
 RUNNING_TEXT = HEADINGS | {"p", "td", TEXT}
 
@@ -101,10 +105,10 @@ def extract_articles(pages: Sequence[str]) -> list[str]:
     for slot in wrapper.walk():
         mean = sum(own[block] for _, block in slot.blocks) / len(slot.blocks)
         typical.update((block, mean) for _, block in slot.blocks)
-    threads = {block for slot in wrapper.walk() if is_thread(slot) for _, block in slot.blocks}
+    entries = {block for slot in wrapper.walk() for block in _thread_entries(slot)}
     headlines = {block for slot in wrapper.walk() if _is_headline(slot) for _, block in slot.blocks}
     return [
-        " ".join(leaf.text for leaf in article_leaves(root, template, typical, threads, headlines))
+        " ".join(leaf.text for leaf in article_leaves(root, template, typical, entries, headlines))
         for root in roots
     ]
 
@@ -113,13 +117,13 @@ def article_leaves(
     root: Block,
     template: set[Block],
     typical: dict[Block, float],
-    threads: set[Block],
+    entries: set[Block],
     headlines: set[Block],
 ) -> list[Block]:
     """The leaves of a page's article, given what its site's pages tell about each block."""
     article = _article(root, typical)
     leaves = _headline_above(article, root, headlines)
-    leaves += _without_threads(article, threads, typical)
+    leaves += _without_comments(article, entries, typical)
     return [leaf for leaf in leaves if leaf not in template]
 
 
@@ -201,28 +205,47 @@ def _headline_above(article: Block, root: Block, headlines: set[Block]) -> list[
     return [leaf for leaf in before if leaf in headlines][-1:]
 
 
-def is_thread(slot: Slot) -> bool:
-    """Whether the slot ever lists like entries that have several parts but no heading."""
+def entry_kinds(slot: Slot) -> Iterator[tuple[tuple, list[Block], bool]]:
+    """The children of the slot's blocks that have several parts but no heading, by their shape.
 
-    def entry_shapes(block: Block) -> Iterator[tuple]:
+    Each shape comes with its entries, and with whether any one block repeats it.
+    """
+    if slot.tag not in ("div", "section"):
+        return
+    entries, holders = defaultdict(list), defaultdict(set)
+    for _, block in slot.blocks:
         for child in block.children:
             parts = {(part.tag, part.classes) for part in child.children}
-            if len(parts) > 1 and not any(tag in HEADINGS for tag, _ in parts):
-                yield child.tag, child.classes, frozenset(parts)
+            is_headed = any(tag in HEADINGS for tag, _ in parts)
+            if len(parts) > 1 and not is_headed and child.tag not in EXHIBITS:
+                shape = child.tag, child.classes, *sorted(parts)
+                entries[shape].append(child)
+                holders[shape].add(block)
+    for shape, alike in entries.items():
+        yield shape, alike, len(alike) > len(holders[shape])
 
-    if slot.tag not in ("div", "section"):
-        return False
-    return any(max(Counter(entry_shapes(b)).values(), default=0) > 1 for _, b in slot.blocks)
+
+def text_size(blocks: Iterable[Block]) -> int:
+    """The characters of text in these blocks."""
+    return sum(len(leaf.text) for block in blocks for leaf in block.leaves())
+
+
+def _thread_entries(slot: Slot) -> list[Block]:
+    """The entries of the shapes that the slot repeats, if they make up most of its text."""
+    entries = [entry for _, alike, repeats in entry_kinds(slot) if repeats for entry in alike]
+    is_thread = text_size(entries) > THREAD_SHARE * text_size(block for _, block in slot.blocks)
+    return entries if is_thread else []
 
 
-def _without_threads(
-    article: Block, threads: set[Block], weights: dict[Block, float]
+def _without_comments(
+    article: Block, entries: set[Block], weights: dict[Block, float]
 ) -> Iterator[Block]:
-    """The article's leaves. A thread that follows the bulk of the text is readers' comments."""
+    """The article's leaves. The entries of a thread after the bulk of the text are comments."""
     before = 0.0
     for part in article.children or [article]:
-        if part not in threads or before < weights[part]:
-            yield from part.leaves()
+        for piece in part.children or [part]:
+            if piece not in entries or before < weights[part]:
+                yield from piece.leaves()
         before += weights[part]
 
 
