@@ -80,6 +80,24 @@ def test_odd_rows(spark):
     assert {row["copies"] for row in found if row["source"] in ("é", None, "")} == {2}
 
 
+def test_the_result_does_not_read_the_texts_again(spark, sample_dir):
+    files = source_mix(spark, sample_dir).inputFiles()
+    assert files and not any("documents.parquet" in file for file in files)
+
+
+@pytest.mark.parametrize("columns", [["doc_id", "source"], ["key", "size", "_pool"]])
+def test_naming_the_columns_changes_no_decision(spark, either_path, columns):
+    rows = [(n, "word " * (n % 7) + "#1 " * (n % 3), None, "abc"[n % 3]) for n in range(60)]
+    rows += [rows[4], (4, "same id", None, "b"), (None, "no id", None, "b"), (60, "no source")]
+    rows += [(61, None, None, "b"), (62, "", None, ""), (None, None)]
+    documents = documents_of(spark, rows)
+    narrow = training_mix(documents, "result", columns)
+    whole = training_mix(documents, "result").select(*columns, "result")
+    assert narrow.dtypes == whole.dtypes
+    assert Counter(narrow.collect()) == Counter(whole.collect())
+    assert training_mix(documents.limit(0), "result", columns).collect() == []
+
+
 def test_a_source_without_weight_gives_nothing(spark):
     documents = documents_of(spark, [(1, "a b", None, "wanted"), (2, "c d", None, "other")])
     size, quality = word_count("text"), F.lit(None)

source_mix: read and measure each text once

Symptom: Mixing took 236 CPU seconds a GB, nearly all in two stages of equal cost.
Evidence: Both scanned the texts and counted their words and symbols, once for the draws (59 s of JVM CPU on 0.51 GB) and again for the result (58 s), which holds no text.
Fix: mix_sources and training_mix take the columns to keep and store them with the draws, and source_mix reads its result from there. Callers that want the text back are served as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 469 -> 228 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.62 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3582 -> 670 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.20 -> 6.19 GB, longest task 43 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 281 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,6 +1,7 @@
 """The tables of a corpus, and the settings with which the operators are applied to them."""
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,8 +47,15 @@ def tokenizer_model(spark: SparkSession, path: str | None = None) -> bytes:
     return read_model(spark, path)
 
 
-def training_mix(documents: DataFrame, output: str = "mix") -> DataFrame:
-    """Mix the documents by words, preferring plain prose where only a part of a source is taken."""
+def training_mix(
+    documents: DataFrame, output: str = "mix", columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Mix the documents by words, preferring plain prose where only a part of a source is taken.
+
+    Where the text isn't wanted afterwards, naming the ``columns`` to keep saves reading it again.
+    """
     weights = repeating_weights(SOURCE_WEIGHTS)
     size, quality = word_count("text"), prose_quality("text")
-    return mix_sources(documents, weights, size, quality, BUDGET_SHARE, MAX_EPOCHS, output=output)
+    return mix_sources(
+        documents, weights, size, quality, BUDGET_SHARE, MAX_EPOCHS, output=output, columns=columns
+    )

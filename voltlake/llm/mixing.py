@@ -57,6 +57,7 @@ def mix_sources(
     id_column: str = "doc_id",
     source_column: str = "source",
     output: str = "mix",
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``output``: a struct of ``size``, ``source_size``, ``target`` and ``copies``.
 
@@ -68,11 +69,21 @@ def mix_sources(
     null or negative size counts as 0 and a null quality as 1. Repeated rows each count, and draw
     the same key, as do rows without an id; rows that tie in their key are taken or left together.
     Other columns are kept, except one named like ``output``. An empty table stays empty.
+
+    Given ``columns``, only those are kept. They are stored with the sizes and keys, so that the
+    documents are read and measured only once; that pays if the text isn't among them.
     """
     size = F.greatest(size.cast("long"), F.lit(0))
     source = F.col(source_column)
     key = exponential_key(F.col(id_column), quality, seed)
-    draws = stored(documents.select(source.alias("source"), key.alias("key"), size.alias("size")))
+    measures = [unused_name(documents, name) for name in ("source", "key", "size")]
+    measured = documents.withColumns(dict(zip(measures, (source, key, size))))
+    measured = stored(measured.select(*(columns or ()), *measures))
+    if columns is not None:
+        documents = measured
+        source, key, size = map(F.col, measures)
+
+    draws = measured.select(*measures).toDF("source", "key", "size")
     draws = draws.withColumns(
         {"pool": _pool(F.col("source")), "bin": F.floor(F.log2("key") * BINS_PER_DOUBLING)}
     )
@@ -91,7 +102,7 @@ def mix_sources(
         planned[plan].target.alias("target"),
         (planned[plan].epochs + is_drawn.cast("int")).alias("copies"),
     )
-    return planned.withColumn(output, result).drop(pool, plan)
+    return planned.withColumn(output, result).drop(pool, plan, *measures)
 
 
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:

@@ -68,7 +68,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their weights, and tell how many words each document gives."""
     documents = corpus.read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return corpus.training_mix(documents).select(
+    return corpus.training_mix(documents, columns=["doc_id", "source"]).select(
         "doc_id",
         "mix.size",
         "mix.source_size",
