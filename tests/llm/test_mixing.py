@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents_of, sample_table
 from tests.support.results import by_key, rows_of
 from voltlake.llm.corpus import training_mix
-from voltlake.llm.mixing import exponential_key, mix_sources, repeating_weights, word_count
+from voltlake.llm.mixing import (
+    SYMBOL_RUN,
+    WORD,
+    exponential_key,
+    mix_sources,
+    repeating_weights,
+    word_count,
+)
 from voltlake.llm.queries import source_mix
 
 
@@ -98,6 +105,23 @@ def test_naming_the_columns_changes_no_decision(spark, either_path, columns):
     assert training_mix(documents.limit(0), "result", columns).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("pattern", "as_ranges"),
+    [(WORD, r"[^\x20\x09-\x0D]+"), (SYMBOL_RUN, r"[0-9#-&*+/<->@\[-`{-~]+")],
+    ids=["words", "symbols"],
+)
+def test_patterns_need_no_ranges_to_match_their_characters(spark, pattern, as_ranges):
+    assert "-" not in pattern
+    characters = [chr(point) for point in range(0x11000) if not 0xD800 <= point < 0xE000]
+    texts = [None, b"", b" \t\r\n", *(gap.join(characters).encode() for gap in ("", " ", "a"))]
+    # Broken UTF-8, made up for this test.
+    texts.append(b"\xff1 \xe2\x82 #\xc3\n\xf0\x9f$")
+    rows = spark.createDataFrame([(text,) for text in texts], "raw binary")
+    text = F.col("raw").cast("string")
+    found, expected = (F.regexp_extract_all(text, F.lit(p), 0) for p in (pattern, as_ranges))
+    assert rows.where(~found.eqNullSafe(expected)).count() == 0
+
+
 def test_a_source_without_weight_gives_nothing(spark):
     documents = documents_of(spark, [(1, "a b", None, "wanted"), (2, "c d", None, "other")])
     size, quality = word_count("text"), F.lit(None)

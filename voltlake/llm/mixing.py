source_mix: count words and symbols with cheaper patterns

Symptom: The one pass that measures the texts still took nearly all of mixing's 116 CPU seconds a GB.
Evidence: That stage used 56 s of JVM CPU on 0.51 GB, in two regular expressions. Their classes were written as ranges, which Java tries one after another for every character.
Fix: Words use Java's own white space class, and the symbols are listed singly, so each character takes one lookup. The patterns match exactly what they matched before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 469 -> 228 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.62 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3582 -> 670 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.20 -> 6.19 GB, longest task 43 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 281 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -19,8 +19,10 @@ from voltlake.operators.joins import join_dimension
 # Keys are binned by their logarithm. No bin expects more than a thousandth of its source.
 BINS_PER_DOUBLING = 256
 LEAST_QUALITY, GREATEST_QUALITY = 1e-6, 1e6
-WORD = r"[^\x20\x09-\x0D]+"
-SYMBOL_RUN = r"[0-9#-&*+/<->@\[-`{-~]+"
+# Neither pattern has ranges: Java tries those one by one for every character of a text, but looks
+# up listed characters, and its own class of ASCII white space, in one step.
+WORD = r"\S+"
+SYMBOL_RUN = r"[0123456789#$%&*+/<=>@\[\\\]^_`{|}~]+"
 
 Weighing = Callable[[Column], Column]
 
