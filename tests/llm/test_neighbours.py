@@ -4,9 +4,11 @@ import itertools
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import sample_table, with_clashes
+from voltlake.llm import neighbours
 from voltlake.llm.neighbours import NeighbourIndex
 from voltlake.llm.queries import nearest_embeddings
 from voltlake.llm.stable_hashing import HashTables
@@ -30,6 +32,53 @@ def recall_of(found, vectors: dict, queries) -> float:
     return float(np.mean(hits))
 
 
+def ranked_in_a_cell(points: np.ndarray, queries: np.ndarray, probed: list[int]) -> list[tuple]:
+    """Point ``n`` lies in bucket ``n % 3``, and the first fifty also in bucket 3."""
+    ids = np.concatenate([np.arange(len(points)), np.arange(50)])
+    buckets = np.concatenate([np.arange(len(points)) % 3, np.full(50, 3)])
+    indexed = pa.table({"id": ids, "vector": list(points[ids]), "bucket": buckets})
+    visits = [{"id": n, "vector": query, "buckets": probed} for n, query in enumerate(queries)]
+    found = neighbours._rank_candidates(10, indexed, pa.Table.from_pylist(visits))
+    return list(zip(*found.to_pydict().values()))
+
+
+def test_only_close_candidates_are_measured_exactly(monkeypatch):
+    nearest, measured = neighbours._nearest, []
+
+    def counting(query, vectors, ids, rows, k):
+        measured.append(len(rows))
+        return nearest(query, vectors, ids, rows, k)
+
+    monkeypatch.setattr(neighbours, "_nearest", counting)
+    points = np.random.default_rng(2).normal(size=(3000, 32)).astype(np.float32)
+    assert len(ranked_in_a_cell(points, points[:20], [0, 1, 2, 3])) == 200
+    assert max(measured) <= 15
+
+
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+@pytest.mark.parametrize("kind", ["plain", "tied", "far off", "tiny", "huge", "all sizes"])
+def test_rounding_never_costs_a_neighbour(kind, precision):
+    draw, limits = np.random.default_rng(3), np.finfo(precision)
+    noise, least, most = draw.normal(size=(900, 8)), limits.tiny**0.5, limits.max**0.5
+    values = {
+        "plain": noise,
+        "tied": np.sign(noise) / 10,
+        "far off": 1 + noise * limits.eps**0.5,
+        "tiny": noise * least * limits.eps**0.5,
+        "huge": noise * most / 2,
+        "all sizes": noise * draw.choice([least, 1, most], (900, 1)),
+    }[kind]
+    points, queries = values.astype(precision), values[:20]
+    for probed in ([0, 3], [0, 1, 2, 3]):
+        ids, expected = [n for n in range(900) if n % 3 in probed or n < 50], []
+        with np.errstate(over="ignore"):
+            for own, query in enumerate(queries):
+                distances = np.sqrt(np.square(points[ids] - query).sum(axis=1))
+                ranked = [(own, n, d) for d, n in sorted(zip(distances, ids)) if n != own]
+                expected += ranked[:10]
+            assert ranked_in_a_cell(points, queries, probed) == expected
+
+
 def test_probes_come_in_the_order_of_their_border_distances():
     tables = HashTables.random(tables=1, hashes=5, dimensions=4, slot_width=1.0, seed=3)
     vector = np.array([[0.3, -1.2, 0.8, 2.0]])

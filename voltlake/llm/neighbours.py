nearest_embeddings: shortlist candidates by dot product

Symptom: The search took 1772 CPU seconds a GB, 1049 of them in Python.
Evidence: Ranking the probed buckets took 17 s of task time on 51,282 vectors, and the exact scan for tuning 4 s. Both copied, subtracted and squared every candidate in double precision, to keep ten of thousands.
Fix: Candidates are gathered with a sort in place of np.unique, and a dot product with a margin for rounding rules out those that are certainly too far. The rest are measured exactly as before, so neighbours, ties and distances stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 306 -> 267 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2795 -> 1006 s, shuffle 3.10 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 107 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 291 -> 246 s, shuffle 0.18 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 103 MB.

@@ -30,6 +30,8 @@ MAX_HASHES = 40
 VECTORS_PER_BUCKET = 16
 MAX_PROBES = 512
 QUERIES_PER_BATCH = 64
+# Up to this many candidates per neighbour are measured faster than a shortlist is made of them.
+FEW_CANDIDATES = 8
 CELL_BYTES = 16 * 1024 * 1024
 MATCHES = "query_id long, id long, distance double"
 
@@ -126,11 +128,40 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return vectors.where(F.col("id").isNotNull() & is_finite & is_nonzero)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = np.asarray(pc.list_flatten(vectors), np.float64)
+def _matrix(vectors: pa.Array | pa.ChunkedArray, precision: type = np.float64) -> np.ndarray:
+    values = np.asarray(pc.list_flatten(vectors), precision)
     return values.reshape(len(vectors), -1) if len(vectors) else values
 
 
+def _with_squares(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors, in single precision if they are stored so, and their squared lengths."""
+    is_single = pa.types.is_float32(vectors.type.value_type)
+    matrix = _matrix(vectors, np.float32 if is_single else np.float64)
+    return matrix, np.einsum("...i,...i", matrix, matrix)
+
+
+def _shortlist(
+    query: np.ndarray, vectors: np.ndarray, squares: np.ndarray, rows: np.ndarray, k: int
+) -> np.ndarray:
+    """The rows, less those that are certainly farther from the query than ``k`` others.
+
+    ``|v|^2 - 2 v.q`` ranks like the distance and takes only a dot product. Rounding, here and in
+    the exact distance, moves it by less than ``2 (dimensions + 5) eps (|v|^2 + |q|^2)``, and each
+    row gets twice that margin. If anything overflows so does the margin, and the row stays.
+    """
+    if len(rows) <= FEW_CANDIDATES * k:
+        return rows
+    limits = np.finfo(vectors.dtype)
+    with np.errstate(over="ignore", invalid="ignore"):
+        query, squares = query.astype(vectors.dtype), squares[rows]
+        are_most = 2 * len(rows) > len(vectors)
+        products = (vectors @ query)[rows] if are_most else vectors.take(rows, axis=0) @ query
+        estimates = squares - 2 * products
+        margins = 4 * (len(query) + 5) * (squares + query @ query) * limits.eps + limits.tiny
+        is_far = estimates - margins > np.partition(estimates + margins, k - 1)[k - 1]
+    return rows[~is_far]
+
+
 def _nearest(
     query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -149,8 +180,11 @@ def _exact_neighbours(vectors: DataFrame, sample: pa.Table, k: int) -> DataFrame
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, matrix = batch["id"].to_numpy(), _matrix(batch["vector"])
-            best = [_nearest(q, matrix, ids, np.flatnonzero(ids != own), k) for own, q in queries]
+            ids, best = batch["id"].to_numpy(), []
+            matrix, squares = _with_squares(batch["vector"])
+            for own, vector in queries:
+                close = _shortlist(vector, matrix, squares, np.flatnonzero(ids != own), k)
+                best.append(_nearest(vector, matrix, ids, close, k))
             rows, distances = map(np.concatenate, zip(*best))
             query = np.repeat(np.arange(len(best)), [len(found) for found, _ in best])
             yield pa.record_batch([*batch.take(rows), query, distances], names=schema.names)
@@ -236,16 +270,24 @@ def _in_blocks(entries: DataFrame, visits: DataFrame, capacity: int) -> list[Dat
 
 def _rank_candidates(k: int, indexed: pa.Table, visiting: pa.Table) -> pa.Table:
     """For each visiting query, the ``k`` nearest of the vectors in the buckets that it probes."""
-    indexed = indexed.sort_by("bucket")
+    indexed = indexed.select(["id", "vector", "bucket"]).sort_by("bucket")
     ids, buckets = indexed["id"].to_numpy(), indexed["bucket"].to_numpy()
     _, first_rows, same_id = np.unique(ids, return_index=True, return_inverse=True)
-    vectors, found = _matrix(indexed["vector"]), [(ids[:0], ids[:0], np.zeros(0))]
+    vectors, squares = _with_squares(indexed["vector"])
+    found = [(ids[:0], ids[:0], np.zeros(0))]
     queries = zip(visiting["id"].to_numpy(), _matrix(visiting["vector"]), visiting["buckets"])
     for query_id, query, probed in queries:
         keys = probed.values.to_numpy()
         starts, stops = buckets.searchsorted(keys), buckets.searchsorted(keys, side="right")
-        rows = first_rows[np.unique(same_id[ranges(starts, stops - starts)])]
+        rows = _distinct(first_rows[same_id[ranges(starts, stops - starts)]])
         if len(rows := rows[ids[rows] != query_id]):
-            rows, distances = _nearest(query, vectors, ids, rows, k)
+            close = _shortlist(query, vectors, squares, rows, k)
+            rows, distances = _nearest(query, vectors, ids, close, k)
             found.append((np.full(len(rows), query_id), ids[rows], distances))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "id", "distance"])
+
+
+def _distinct(rows: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, which takes several times as long because it hashes before it sorts."""
+    rows = np.sort(rows)
+    return np.concatenate([rows[:1], rows[1:][rows[1:] != rows[:-1]]])
