@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -122,6 +123,19 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, found)) == [(0, 1, 7, 0.0), (0, 2, -2, 3.0), (0, 3, 5, 3.0)]
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_copies_are_thinned_out_in_the_order_of_their_hashes(spark, capsys, kind):
+    copies = [(n, [1.0, -0.0 if n % 2 else 0.0]) for n in range(9)]
+    rows = [*copies, *copies[:2], (9, [0.0, 1.0]), (0, [2.0, 2.0]), (None, [1.0, 0.0]), (10, None)]
+    table = spark.createDataFrame(rows, f"id long, vector array<{kind}>")
+    index = NeighbourIndex.fit(table, k=2, id_column="id", vector_column="vector")
+    expected = [*copies[:3], (9, [0.0, 1.0]), (0, [2.0, 2.0])]
+    assert sorted(map(tuple, index.vectors.collect())) == sorted(expected)
+
+    neighbours._first_copies(table, 3).explain()
+    assert set(re.findall(r"Sort \[(\w+)", capsys.readouterr().out)) == {"digest"}
+
+
 def test_a_query_far_from_all_buckets_still_gets_its_neighbours(spark):
     vectors = dict(enumerate(np.random.default_rng(1).normal(size=(400, 6)).tolist()))
     index = NeighbourIndex.fit(embeddings_of(spark, list(vectors.items())))

nearest_embeddings: sort by a hash when thinning out equal vectors

Symptom: JVM time was the largest cost left in the search, 599 of 1067 CPU seconds a GB.
Evidence: The two sorts that keep the first copies of each vector took 3 s each on 51,282 vectors. Their key was the whole array of floats, which Spark normalises anew for every comparison.
Fix: A hash of the vector now leads the key, so arrays are compared only where hashes are equal. The vector stays in the key, so a collision changes nothing, and a frequent vector is still cut short before the shuffle.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 306 -> 267 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2795 -> 1006 s, shuffle 3.10 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 107 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 291 -> 246 s, shuffle 0.18 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 103 MB.

@@ -71,7 +71,7 @@ class NeighbourIndex:
         dimensions = usable.select(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
         usable = usable.where(F.size("vector") == dimensions).distinct()
         # Ties go to the smaller id, so later copies of a vector can't be anybody's neighbour.
-        vectors = stored(top_per_key(usable, ["vector"], ["id"], k + 1, "copy").drop("copy"))
+        vectors = stored(_first_copies(usable, k + 1))
         size = vectors.count()
 
         sample = vectors.orderBy(F.xxhash64("id", F.lit(seed))).limit(tuning_queries).toArrow()
@@ -128,6 +128,16 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return vectors.where(F.col("id").isNotNull() & is_finite & is_nonzero)
 
 
+def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """Of the rows with equal vectors, the ``count`` with the smallest ids.
+
+    Spark normalises two arrays of floats anew each time a sort compares them. With a hash in front
+    it has to compare only those whose hashes are equal.
+    """
+    hashed = vectors.withColumn("digest", F.xxhash64("vector"))
+    return top_per_key(hashed, ["digest", "vector"], ["id"], count, "copy").drop("digest", "copy")
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, precision: type = np.float64) -> np.ndarray:
     values = np.asarray(pc.list_flatten(vectors), precision)
     return values.reshape(len(vectors), -1) if len(vectors) else values
