@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.archives import read_rows, unix_seconds
+from tests.support.archives import read_rows, sample, unix_seconds, write_archive
 from tests.support.results import rows_of, sql_rows
 from voltlake.plans.ingest.publishing import PUBLISH_REPORTS, telemetry_publish
 from voltlake.sources.payloads import MEMBERS
@@ -39,3 +39,43 @@ def test_every_complete_sample_is_sent_once_with_its_derived_values(spark, data_
     (report,) = warehouse.read(PUBLISH_REPORTS).collect()
     assert (report.sent, report.not_sent) == (len(events), samples - len(events))
     assert report.error_rate_pct == (100 * report.not_sent / samples if samples else None)
+
+
+def test_the_outbox_is_not_scanned_to_count_it(spark, tmp_path, warehouse, monkeypatch):
+    counted_files, frames = [], type(spark.range(0))
+    count = frames.count
+
+    def noting_count(rows):
+        counted_files.extend(rows.inputFiles())
+        return count(rows)
+
+    monkeypatch.setattr(frames, "count", noting_count)
+    telemetry_publish(spark, write_archive(tmp_path, sensor_samples=[sample(1, 0)]), warehouse.root)
+    assert any("/outgoing/" in file for file in counted_files)
+    assert not any("/outbox/" in file for file in counted_files)
+
+
+@pytest.mark.parametrize(
+    ("samples", "sent", "not_sent"),
+    [
+        ([sample(1, 0), sample(2, 0, device_id=None), sample(3, 5, current_a=None)], 2, 1),
+        ([sample(1, 0, sampled_at=None), sample(2, 5, voltage_v=None)], 0, 2),
+    ],
+    ids=["some complete", "none complete"],
+)
+def test_each_run_counts_its_own_samples_once(spark, tmp_path, warehouse, samples, sent, not_sent):
+    for name, rows in {"first": [sample(9, 0)], "second": 2 * samples}.items():
+        archive = write_archive(tmp_path / name, sensor_samples=rows)
+        messages = telemetry_publish(spark, archive, warehouse.root)
+    reports = warehouse.read(PUBLISH_REPORTS).select("sent", "not_sent").collect()
+    assert sorted(reports) == sorted([(1, 0), (sent, not_sent)])
+    assert messages.count() == sent
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_busy_device_without_a_complete_sample_sends_nothing(spark, tmp_path, warehouse):
+    samples = [sample(number, number, power_factor=None) for number in range(200)]
+    archive = write_archive(tmp_path, sensor_samples=samples)
+    assert telemetry_publish(spark, archive, warehouse.root).isEmpty()
+    (report,) = warehouse.read(PUBLISH_REPORTS).collect()
+    assert (report.sent, report.not_sent, report.error_rate_pct) == (0, 200, 100)

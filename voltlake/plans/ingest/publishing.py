@@ -3,7 +3,7 @@
 import logging
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.errors import IntegrityError
@@ -56,8 +56,10 @@ def telemetry_publish(
     """
     warehouse, run = ParquetWarehouse(spark, warehouse_dir), uuid.uuid4().hex
     samples = classify_samples(sample_timeline(spark, data_dir, *electrical.POWER_INPUTS))
-    messages = warehouse.store(OUTBOX, samples.withColumn("payload", sample_payload()))
-    sent = messages.count()
+    written = Observation()
+    counted = samples.observe(written, F.count("*").alias("messages"))
+    messages = warehouse.store(OUTBOX, counted.withColumn("payload", sample_payload()))
+    sent = written.get["messages"]
     if topic:
         _send_to_topic(messages, topic, warehouse)
     else:
